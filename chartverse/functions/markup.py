@@ -8,7 +8,6 @@ page. Comments, scripts and styles hold neither text nor elements.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html import unescape
@@ -20,22 +19,23 @@ from pyspark.sql import functions as F
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        !--.*?(?:-->|\Z)
-      | (?i:script(?=[\s/>]){_ATTRIBUTES}.*?(?:</script(?=[\s/>])[^>]*+>|\Z))
-      | (?i:style(?=[\s/>]){_ATTRIBUTES}.*?(?:</style(?=[\s/>])[^>]*+>|\Z))
-      | (/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?
-      | [!?/][^>]*+>?
+        br/?>                                    # by far the most common tag
+      | (?i:script(?=[\s/>]){_ATTRIBUTES}[^<]*+(?:<(?!/script[\s/>])[^<]*+)*+)
+      | (?i:style(?=[\s/>]){_ATTRIBUTES}[^<]*+(?:<(?!/style[\s/>])[^<]*+)*+)
+      | (/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>?   # any other tag: its name and its attributes
+      | !--.*?(?:-->|\Z)
+      | [!?/][^>]*+>?                            # declarations and the like
     )""",
-    re.DOTALL | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])[^\s="']*/\Z""")
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """An element and the range ``start:end`` of the page's text nodes that lie inside it."""
 
@@ -80,7 +80,7 @@ class Selector:
 def outline(html: str) -> tuple[list[Element], list[str]]:
     """Return a page's elements in the order of their start tags, and its decoded text nodes."""
     elements: list[Element] = []
-    open_tags: Counter[str] = Counter()
+    open_tags: dict[str, int] = {}
     innermost: Element | None = None
 
     pieces = iter(_MARKUP.split(html))
@@ -92,15 +92,15 @@ def outline(html: str) -> tuple[list[Element], list[str]]:
             elements.append(Element(tag, attributes, innermost, len(texts), len(texts)))
             if not (attributes.endswith("/") and _SELF_CLOSING.search(attributes)):
                 innermost = elements[-1]
-                open_tags[tag] += 1
-        elif open_tags[tag := tag[1:]]:
+                open_tags[tag] = open_tags.get(tag, 0) + 1
+        elif open_tags.get(tag := tag[1:]):
             closed = None
             while closed != tag:
                 closed, innermost.end = innermost.tag, len(texts)
                 open_tags[closed] -= 1
                 innermost = innermost.parent
         if text:
-            texts.append(unescape(text))
+            texts.append(unescape(text) if "&" in text else text)
     while innermost:
         innermost.end, innermost = len(texts), innermost.parent
     return elements, texts
@@ -108,9 +108,11 @@ def outline(html: str) -> tuple[list[Element], list[str]]:
 
 def select_text(html: Column | str, selectors: Sequence[Selector]) -> Column:
     """For each selector, the texts of its elements in document order, as ``array<array<string>>``."""
+    tags = {selector.tag for selector in selectors}
 
     def read_page(page: str | None) -> list[list[str]]:
         elements, texts = outline(page or "")
+        elements = [element for element in elements if element.tag in tags]
         return [
             [selector.separator.join(texts[e.start : e.end]) for e in elements if selector.matches(e)]
             for selector in selectors

@@ -24,11 +24,11 @@ def summarize_markets(charts: DataFrame) -> DataFrame:
 
 
 def summarize_files(charts: DataFrame) -> DataFrame:
-    """Rows, tracks and streams per file."""
+    """Rows, tracks and streams per file. A total beyond 64 bits is null, so that one file fails no other."""
     return charts.groupBy(*FILE_KEY).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT uri) AS track_count"),
-        F.expr("zeroifnull(sum(streams)) AS total_streams"),
+        F.expr("try_sum(zeroifnull(streams)) AS total_streams"),
     )
 
 
