@@ -14,7 +14,13 @@ _STRICT_JSON = {
 }
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CSV_FIELD = rf'\G("{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|),'
+_ANY_FIELD = rf'\G("{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|),'
+
+# A tidy line has few fields, no control character and quotes only around whole fields.
+_TIDY_WIDTH = 12
+_TIDY_FIELD = r'(?:"(?:[^"\x00-\x1f]++|"")*+"|[^",\x00-\x1f]*+)'
+_TIDY_LINE = rf"\A{_TIDY_FIELD}(?:,{_TIDY_FIELD}){{0,{_TIDY_WIDTH - 1}}}+\z"
+_END_MARK = "\x03"
 
 
 def json_value(document: Column, path: str, value_type: str) -> Column:
@@ -46,18 +52,35 @@ def json_value(document: Column, path: str, value_type: str) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Split one CSV line into unquoted fields; null if a quoted field is left open.
+    """Split one CSV line into unquoted fields, null where empty; null as a whole if a quote is left open.
 
-    Unlike ``from_csv`` this needs no schema, so files with different headers are read in one pass, and it
-    neither pads short lines nor cuts long ones.
+    No schema is needed, so files with different headers are read in one pass, and lines are neither padded
+    nor cut. Tidy lines go to Spark's CSV parser, which is several times faster than the pattern that reads
+    the others but guesses when quotes are out of place.
     """
+    return F.when(line.rlike(_TIDY_LINE), _tidy_fields(line)).otherwise(_any_fields(line))
+
+
+def _tidy_fields(line: Column) -> Column:
+    """The parser pads to the width of its schema, so an extra field marks where the line ended."""
+    names = [f"field_{number}" for number in range(_TIDY_WIDTH + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(F.concat(line, F.lit(f',"{_END_MARK}"')), schema, {"escape": '"'})
+    padded = _let(parsed, lambda row: F.array(*(row[name] for name in names)))
+    return _let(padded, lambda fields: F.slice(fields, 1, F.array_position(fields, _END_MARK) - 1))
+
+
+def _any_fields(line: Column) -> Column:
+    """The pattern stops at an open quote, after which the fields no longer add up to the line."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+    def if_complete(fields: Column) -> Column:
+        return F.when(F.array_join(fields, ",") == line, F.transform(fields, unquote))
 
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
-    return _let(written, lambda fields: F.when(F.array_join(fields, ",") == line, F.transform(fields, unquote)))
+    return _let(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_ANY_FIELD), 1), if_complete)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

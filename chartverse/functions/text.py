@@ -43,7 +43,10 @@ def simplify_title(title: ColumnOrName) -> Column:
 
     Removing a span can expose another dash, so a second application may shorten the title further.
     """
-    return strip_brackets(strip_parentheses(title_stem(title)))
+    stem = title_stem(title)
+    # Most titles have no span to remove, and this test is far cheaper than the patterns it skips.
+    has_span = F.contains(title, F.lit("(")) | F.contains(title, F.lit("["))
+    return F.when(has_span, strip_brackets(strip_parentheses(stem))).otherwise(squeeze_whitespace(stem))
 
 
 def main_artist(artist_names: ColumnOrName) -> Column:
@@ -75,19 +78,18 @@ def has_text(text: ColumnOrName) -> Column:
 
 def fold_accents(text: ColumnOrName) -> Column:
     """Lower-case, decompose canonically and drop the combining marks."""
-    return F.regexp_replace(_decompose(F.lower(text)), r"\p{M}+", "")
+    return _decomposed_without(r"\p{M}+", F.lower(text))
 
 
 def letters_and_digits(text: ColumnOrName) -> Column:
     """What is left of a name when case, accents, spacing and punctuation are ignored."""
-    return F.regexp_replace(_decompose(F.lower(text)), r"[^\p{L}\p{N}]+", "")
+    return _decomposed_without(r"[^\p{L}\p{N}]+", F.lower(text))
 
 
-def trigrams(text: ColumnOrName) -> Column:
-    """The distinct runs of three consecutive code points."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))
+def _decomposed_without(pattern: str, text: Column) -> Column:
+    """Spark has no Unicode normalisation, so Arrow's vectorised kernels do it."""
 
+    def fold(values):
+        return pc.replace_substring_regex(pc.utf8_normalize(values, "NFD"), pattern, "")
 
-def _decompose(text: Column) -> Column:
-    """Spark has no Unicode normalisation, so Arrow's vectorised kernel does it."""
-    return F.arrow_udf(lambda values: pc.utf8_normalize(values, "NFD"), "string")(text)
+    return F.arrow_udf(fold, "string")(text)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.guards import PASSED, is_mix
-from chartverse.functions.text import TERM_SEPARATOR, letters_and_digits, simplify_title, trigrams
+from chartverse.functions.text import TERM_SEPARATOR, letters_and_digits, simplify_title
 from chartverse.learning.classifier import HOLDOUT_START, Classifier, Outcome, area_under_roc
-from chartverse.operators.keyed import first_per_key, keep_known, lookup
-from chartverse.operators.responses import current_responses, spread
+from chartverse.operators.keyed import first_per_key, keep_known, lookup, spread
+from chartverse.operators.responses import current_responses
 from chartverse.operators.search import flatten_hits, judge_hits
 from chartverse.schemas import SEARCH
 from chartverse.scratch import materialize
@@ -33,7 +33,6 @@ HIT_MATCH = Classifier(
         "title_excess": "length(found_title) - length(asked_title)",
         "artist_credited": "contains(found_artists, asked_artist)",
         "artist_likeness": _likeness("asked_artist", "left(found_artists, length(asked_artist))"),
-        "query_share_in_url": "try_divide(size(array_intersect(query_grams, url_grams)), size(query_grams))",
         "mix_agrees": "asked_mix = found_mix",
         "editorial": "verdict = 'editorial'",
         "odd_url": "verdict IN ('emulation', 'not_lyrics')",
@@ -80,7 +79,7 @@ def rank_hits(
 
 
 def _reviewed_hits(searches: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each review with its hit as that query last returned it; a hit never returned has only its url."""
+    """Each review with its hit as that query last returned it; a hit never returned has null features."""
     hits = flatten_hits(keep_known(spread(searches), reviews.select("query").distinct(), ["query"]), _HIT_FIELDS)
     latest = first_per_key(hits, _PAIR, [F.desc("fetched_at"), F.desc("response_id"), "hit_idx"])
     return _describe(lookup(reviews, latest, _PAIR))
@@ -89,7 +88,7 @@ def _reviewed_hits(searches: DataFrame, reviews: DataFrame) -> DataFrame:
 def _describe(hits: DataFrame) -> DataFrame:
     """Add the folded parts of query and hit that the features compare."""
     asked_title = F.regexp_extract("query", f"(?s)^(.*(?={TERM_SEPARATOR})|.*)", 1)
-    folded = judge_hits(hits).withColumns(
+    return judge_hits(hits).withColumns(
         {
             "asked_title": letters_and_digits(asked_title),
             "asked_artist": letters_and_digits(F.regexp_extract("query", f"(?s)^.*{TERM_SEPARATOR}(.*)", 1)),
@@ -100,6 +99,3 @@ def _describe(hits: DataFrame) -> DataFrame:
             "found_mix": is_mix(F.col("title")),
         }
     )
-    return folded.withColumns(
-        {"query_grams": trigrams(F.concat("asked_artist", "asked_title")), "url_grams": trigrams(letters_and_digits("url"))}
-    )

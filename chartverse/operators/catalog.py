@@ -19,7 +19,9 @@ def newest_line_first() -> list[Column | str]:
 
 def newest_lines(charts: DataFrame, keys: Sequence[str] = ("uri",)) -> DataFrame:
     """The newest chart line of each track. All lines without a uri count as one track."""
-    return first_per_key(charts, keys, newest_line_first())
+    # Uris share a long prefix, which defeats the sort's fast path; a hash in front restores it.
+    hashed = charts.withColumn("_hash", F.xxhash64(*keys))
+    return first_per_key(hashed, ["_hash", *keys], newest_line_first()).drop("_hash")
 
 
 def with_search_term(tracks: DataFrame) -> DataFrame:

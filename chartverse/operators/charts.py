@@ -13,6 +13,7 @@ FILE_NAME = r"^regional-([a-z0-9]+)-weekly-((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\
 REQUIRED_FIELDS = ("uri", "artist_names", "track_name")
 WHOLE_FILE = 0
 
+_LINES = r"split(replace(content, '\r\n', '\n'), '\n')"
 _NUMBER_FIELDS = [name for name, kind in CHART_FIELDS.items() if kind != "string"]
 
 
@@ -34,12 +35,12 @@ def check_files(files: DataFrame) -> DataFrame:
     """
     lines = _check_headers(files).selectExpr(
         "* EXCEPT (content)",
-        r"posexplode(IF(file_reason IS NULL, split(content, r'\r?\n'), array(content))) AS (offset, raw)",
+        f"posexplode(IF(file_reason IS NULL, {_LINES}, array(content))) AS (offset, raw)",
     )
     lines = lines.where("file_reason IS NOT NULL OR raw != ''")
     split = compute_once(lines, "fields", csv_fields(F.expr("IF(offset > 0, raw, NULL)")))
 
-    written = ", ".join(f"nullif(get(fields, {name}_at), '') AS {name}" for name in CHART_FIELDS)
+    written = ", ".join(f"get(fields, {name}_at) AS {name}" for name in CHART_FIELDS)
     bad_number = " OR ".join(
         rf"cell.{name} IS NOT NULL AND (cell.{name} NOT RLIKE r'^-?[0-9]+\z' OR {name} IS NULL)"
         for name in _NUMBER_FIELDS
@@ -95,7 +96,7 @@ def _check_headers(files: DataFrame) -> DataFrame:
         f"regexp_extract(source_file, r'{FILE_NAME}', 1) AS market",
         f"try_cast(regexp_extract(source_file, r'{FILE_NAME}', 2) AS date) AS chart_date",
     )
-    lacks_field = " OR ".join(f"NOT array_contains(header, '{name}')" for name in REQUIRED_FIELDS)
+    lacks_field = " OR ".join(f"array_position(header, '{name}') = 0" for name in REQUIRED_FIELDS)
     return named.selectExpr(
         *FILE_KEY,
         "landed_at",

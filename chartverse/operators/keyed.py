@@ -82,3 +82,13 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     through a generator, so the value is exploded from an array of one.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose documents are about to be parsed.
+
+    Documents compress so well that a modest table is read by one or two tasks. A large one already has more
+    partitions than there are cores and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -21,16 +21,6 @@ def current_responses(landed: DataFrame, endpoint: Endpoint) -> DataFrame:
     return first_per_key(landed, [endpoint.key], [F.desc(name) for name in FETCH_ORDER])
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is about to be parsed.
-
-    Payloads compress so well that a modest table is read by one or two tasks. A large one already has more
-    partitions than there are cores and is not shuffled.
-    """
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    return landed.repartition(cores) if landed.rdd.getNumPartitions() < cores else landed
-
-
 def good_payload(endpoint: Endpoint) -> Column:
     """The payload of a successful response, else null, so that failures are never parsed."""
     return F.expr(f"IF(status = {HTTP_OK}, {endpoint.payload}, NULL)")

@@ -12,13 +12,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.functions.text import trigrams
 from chartverse.operators.keyed import drop_known, keep_known, lookup, stack
 from chartverse.scratch import materialize
 
+# Loosens the bounds that prune candidates, so that rounding never prunes a pair exactly at the threshold.
 _ROUNDING = 1e-9
 
 
@@ -37,70 +38,101 @@ def similar_names(
     often. Wider bands cost more hashing and propose fewer false candidates. A bucket is crowded if it holds
     more than ``crowd`` left names, so pass the shorter list as ``left``.
     """
-    sides = stack([left.selectExpr("true AS is_left", "name"), right.selectExpr("false AS is_left", "name")])
     bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold**band_width, 1 - miss_rate)))
-    described = sides.distinct().withColumn("grams", trigrams("name")).where("length(name) >= 3")
-    names = materialize(
-        described.select(
-            "*",
-            F.monotonically_increasing_id().alias("name_id"),
-            F.size("grams").alias("size"),
-            _minhash_buckets("grams", bands, band_width).alias("buckets"),
-        ),
-        "names",
-    )
-
-    members = names.selectExpr("is_left", "name_id", "size", "size AS reach", "explode(buckets) AS bucket")
-    crowded = members.where("is_left").groupBy("bucket").count().where(F.col("count") > crowd)
-    if not crowded.isEmpty():
-        split = keep_known(members, crowded, ["bucket"]).drop("reach").join(_rarest_grams(names, threshold), "name_id")
-        members = stack(
-            [drop_known(members, crowded, ["bucket"]), split.withColumn("bucket", F.xxhash64("bucket", "gram")).drop("gram")]
-        )
+    names = _sketch_names(left, right, bands, band_width)
+    members = _bucket_members(names, threshold, crowd)
 
+    needed_overlap = (F.col("left_size") + F.col("right_size")) * (threshold / (1 + threshold) - _ROUNDING)
     candidates = (
         _side(members, "left")
         .join(_side(members, "right"), F.expr("left_bucket = right_bucket"))
-        .where(f"least(left_reach, right_reach) >= (left_size + right_size) * {threshold / (1 + threshold) - _ROUNDING}D")
-        .select("left_name_id", "right_name_id")
+        .where(F.least("left_reach", "right_reach") >= needed_overlap)
+        .select("left_id", "right_id")
         .distinct()
     )
-    spelled = names.select("is_left", "name_id", "name", "grams")
-    pairs = candidates.join(_side(spelled, "left"), "left_name_id").join(_side(spelled, "right"), "right_name_id")
-    similarity = "size(array_intersect(left_grams, right_grams)) / size(array_union(left_grams, right_grams))"
-    return pairs.selectExpr("left_name", "right_name", f"{similarity} AS similarity").where(F.col("similarity") >= threshold)
+    pairs = candidates.join(_side(names, "left"), "left_id").join(_side(names, "right"), "right_id")
+    overlaps = pairs.withColumn("overlap", F.size(F.array_intersect("left_grams", "right_grams")))
+    similarity = F.expr("overlap / (left_size + right_size - overlap)")
+    return overlaps.where(similarity >= threshold).select(
+        "left_name", "right_name", similarity.alias("similarity")
+    )
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
-    own = rows.where(F.col("is_left") == (side == "left")).drop("is_left")
-    return own.toDF(*(f"{side}_{name}" for name in own.columns))
+    return rows.where(F.col("side") == side).toDF(*(f"{side}_{name}" for name in rows.columns))
+
+
+def _sketch_names(left: DataFrame, right: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """Give each distinct name of either side an ``id``, its set of ``grams`` and one bucket per band."""
+    sides = stack([left.selectExpr("'left' AS side", "name"), right.selectExpr("'right' AS side", "name")])
+    names = sides.where("length(name) >= 3").distinct()
+    sketched = names.withColumn("sketch", _sketch("name", bands, band_width)).selectExpr(
+        "side",
+        "name",
+        "monotonically_increasing_id() AS id",
+        "array_distinct(sketch.grams) AS grams",
+        "sketch.buckets",
+    )
+    return materialize(sketched.withColumn("size", F.size("grams")), "names")
 
 
-def _rarest_grams(names: DataFrame, threshold: float) -> DataFrame:
-    """For each name, enough of its rarest trigrams that any similar name must share one of them.
+def _bucket_members(names: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """One row per name and bucket. ``reach`` bounds its overlap with a name that it meets only there."""
+    members = names.selectExpr("side", "id", "size", "size AS reach", "explode(buckets) AS bucket")
+    sizes = members.where("side = 'left'").groupBy("bucket").count()
+    crowded = materialize(sizes.where(F.col("count") > crowd), "crowded")
+    if crowded.isEmpty():
+        return members
 
-    ``reach`` bounds the overlap of two names whose rarest common trigram is this one.
-    """
-    grams = names.selectExpr("name_id", "size", "explode(grams) AS gram")
-    counted = lookup(grams, grams.groupBy("gram").count(), ["gram"])
-    rank = F.row_number().over(Window.partitionBy("name_id").orderBy("count", "gram"))
-    ranked = counted.withColumn("reach", F.col("size") - rank + 1)
-    return ranked.where(F.col("reach") >= F.col("size") * (threshold - _ROUNDING)).select("name_id", "gram", "reach")
-
-
-def _minhash_buckets(grams: str, bands: int, band_width: int) -> Column:
-    """One bucket per band. Two sets share a band's bucket with probability ``similarity ** band_width``."""
-    generator = np.random.default_rng(0)
-    multipliers = generator.integers(0, 2**64, (bands, band_width), dtype=np.uint64) | np.uint64(1)
-
-    def buckets(hashed_sets):
-        hashes = hashed_sets.flatten().to_numpy().view(np.uint64)
-        starts = hashed_sets.offsets.to_numpy()[:-1] - hashed_sets.offsets[0].as_py()
-        keys = np.zeros((bands, len(starts)), np.uint64)
-        for key, band in zip(keys, multipliers):
-            for multiplier in band:
-                key += np.minimum.reduceat(hashes * multiplier, starts)
-        offsets = np.arange(len(starts) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, keys.T.ravel().view(np.int64))
-
-    return F.arrow_udf(buckets, "array<bigint>")(F.transform(grams, lambda gram: F.xxhash64(gram)))
+    in_crowd = materialize(keep_known(members, crowded, ["bucket"]).drop("reach"), "in_crowd")
+    split = in_crowd.join(_rarest_grams(keep_known(names, in_crowd, ["id"]), threshold), "id")
+    split = split.withColumn("bucket", F.xxhash64("bucket", "gram")).drop("gram")
+    return stack([drop_known(members, crowded, ["bucket"]), materialize(split, "split")])
+
+
+def _rarest_grams(names: DataFrame, threshold: float) -> DataFrame:
+    """For each name, enough of its rarest trigrams that any similar name must share one of them."""
+    grams = names.selectExpr("id", "size", "explode(grams) AS gram")
+    ranked = lookup(grams, grams.groupBy("gram").count(), ["gram"]).selectExpr(
+        "*", "size + 1 - row_number() OVER (PARTITION BY id ORDER BY count, gram) AS reach"
+    )
+    in_prefix = F.col("reach") >= F.col("size") * (threshold - _ROUNDING)
+    return ranked.where(in_prefix).select("id", "gram", "reach")
+
+
+def _sketch(name: str, bands: int, band_width: int) -> Column:
+    """A name's trigrams and buckets. Two names share a band's bucket with chance ``similarity ** width``."""
+    multipliers = np.random.default_rng(0).integers(2**32, size=(bands, band_width), dtype=np.uint32) | 1
+
+    def sketch(names):
+        grams, offsets = _trigrams(names)
+        hashes = _scramble(grams).astype(np.uint32)
+        buckets = np.zeros((bands, len(names)), np.uint64)
+        for band, column in np.ndindex(multipliers.shape):
+            least = np.minimum.reduceat(hashes * multipliers[band, column], offsets[:-1])
+            buckets[band] = _scramble(buckets[band] ^ least)
+        lists = {
+            "grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
+            "buckets": pa.ListArray.from_arrays(
+                np.arange(len(offsets)) * bands, buckets.T.ravel().view(np.int64)
+            ),
+        }
+        return pa.StructArray.from_arrays(list(lists.values()), list(lists))
+
+    return F.arrow_udf(sketch, "struct<grams: array<bigint>, buckets: array<bigint>>")(name)
+
+
+def _trigrams(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams of all names and where each name's begin. Three 21-bit code points fit one integer."""
+    points = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    packed = points << np.uint64(42) | np.roll(points, -1) << np.uint64(21) | np.roll(points, -2)
+    lengths = pc.utf8_length(names).to_numpy()
+    ends = lengths.cumsum()
+    return np.delete(packed, np.r_[ends - 2, ends - 1]), np.r_[0, (lengths - 2).cumsum()]
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        values = (values ^ values >> np.uint64(shift)) * np.uint64(multiplier)
+    return values

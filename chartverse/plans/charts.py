@@ -2,47 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
-from chartverse.operators.charts import WHOLE_FILE, accepted_lines, check_files, rejected_lines, replace_files
+from chartverse.operators.charts import (
+    accepted_lines,
+    check_files,
+    load_ledger,
+    rejected_lines,
+    replace_files,
+)
 from chartverse.plans.counts import counting, job
 from chartverse.schemas import check_dataset
-from chartverse.scratch import cached
+from chartverse.scratch import materialize
 from chartverse.sources.workspace import Workspace
 
 
 @job
-def load_charts(workspace: Workspace, files: DataFrame) -> dict[str, int]:
-    """Replace the chart table by the accepted lines of ``files``. The rest is quarantined, not fatal."""
-    return _load(workspace, files, lambda accepted: accepted)
-
-
-@job
-def merge_charts(workspace: Workspace, files: DataFrame, loaded: DataFrame | None = None) -> dict[str, int]:
+def load_charts(workspace: Workspace, files: DataFrame, onto: DataFrame | None = None) -> dict[str, int]:
     """Add new files to the chart table and let a new edition replace a loaded file whole.
 
-    ``loaded`` defaults to the workspace's own chart table. A download without one accepted line changes
-    nothing. The merged table appears in one step, so no reader sees two editions mixed.
+    Bad files and lines are quarantined, and a download without one accepted line changes nothing. Only the
+    datasets that gain lines are rewritten. They appear in one step, so no reader sees two editions mixed.
+    ``onto`` starts the table from chart rows that were loaded elsewhere.
     """
-    if loaded is None and not workspace.charts.exists():
-        return _load(workspace, files, lambda accepted: accepted)
-    before = workspace.charts.read() if loaded is None else loaded.distinct()
-    return _load(workspace, files, lambda accepted: replace_files(before, accepted))
+    checked = materialize(check_files(files), "checked")
+    rejects, rejected = counting(
+        rejected_lines(checked), rejected_files="line_no = 0", rejected_lines="line_no > 0"
+    )
+    workspace.quarantine.publish(rejects)
+    ledger = workspace.ledger.publish(load_ledger(checked))
+
+    charts, lines = workspace.charts, accepted_lines(checked)
+    if onto is not None:
+        lines = replace_files(onto, lines)
+    elif charts.exists():
+        gaining = ledger.read().where("loaded_rows > 0").selectExpr("collect_set(dataset)").first()[0]
+        if gaining:
+            lines = replace_files(charts.read(*gaining), lines)
+    lines, written = counting(lines, written="true")
+    charts.commit_partitions(charts.stage(lines))
+    return {**written.get, **rejected.get}
 
 
 def dataset_charts(workspace: Workspace, dataset: str) -> DataFrame:
     """Read the stored charts of ``old`` or of ``new``, touching no file of the other."""
     return workspace.charts.read(check_dataset(dataset))
-
-
-def _load(workspace: Workspace, files: DataFrame, to_table: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
-    with cached(check_files(files)) as checked:
-        rejects, rejected = counting(
-            rejected_lines(checked), rejected_files=f"line_no = {WHOLE_FILE}", rejected_lines=f"line_no != {WHOLE_FILE}"
-        )
-        workspace.quarantine.publish(rejects.hint("rebalance"))
-        lines, written = counting(to_table(accepted_lines(checked)), written="true")
-        workspace.charts.publish(lines)
-    return {**written.get, **rejected.get}

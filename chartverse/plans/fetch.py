@@ -5,7 +5,6 @@ from __future__ import annotations
 import secrets
 import time
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -23,7 +22,7 @@ from chartverse.plans.counts import counting, job
 from chartverse.schemas import ENDPOINTS, REQUEST_KEY, TRACK_KEY, Endpoint
 from chartverse.scratch import materialize
 from chartverse.sources.folders import Folder
-from chartverse.sources.providers import Transport
+from chartverse.sources.providers import RateLimit, Transport
 from chartverse.sources.tables import read_responses, table_path
 from chartverse.sources.workspace import Workspace
 
@@ -39,19 +38,6 @@ _REPLY_SCHEMA = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class RateLimit:
-    """What one provider allows. The rate is shared out evenly between ``connections`` tasks.
-
-    A throttled request is sent up to ``retries`` more times, after a pause that doubles each time.
-    """
-
-    requests_per_second: float
-    connections: int = 4
-    retries: int = 2
-    pause_seconds: float = 5
-
-
 def stale_cutoff(searches: DataFrame, max_age: timedelta) -> datetime | None:
     """The instant ``max_age`` before the newest search; None without searches, so that nothing is stale."""
     newest = searches.agg(F.unix_micros(F.max("fetched_at"))).first()[0]

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartverse.operators.charts import accepted_lines, check_files, rejected_lines
-from chartverse.operators.keyed import flag_known, stack
-from chartverse.plans.charts import dataset_charts, load_charts, merge_charts
+from chartverse.operators.charts import check_files, rejected_lines
+from chartverse.operators.keyed import flag_known, spread, stack
+from chartverse.plans.charts import dataset_charts, load_charts
 from chartverse.plans.exports import export_ordered_charts
-from chartverse.reports.charts import audit_files, estimate_catalog_size, missing_weeks, summarize_files, summarize_markets
+from chartverse.reports import charts as reports
 from chartverse.schemas import DATASETS, FILE_KEY
 from chartverse.sources.chart_files import read_chart_files, unpack_chart_files
 from chartverse.sources.tables import read_table, read_tables
@@ -31,19 +31,19 @@ def ingest_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rejected chart file and line with its reason."""
-    rejects = rejected_lines(check_files(read_table(spark, data_dir, "chart_files")))
+    rejects = rejected_lines(check_files(spread(read_table(spark, data_dir, "chart_files"))))
     return Workspace.scratch(spark).quarantine.publish(rejects).read().drop("raw")
 
 
 def merge_chart_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the downloads into the chart table and say of each file whether it was added, replaced or kept."""
+    """Merge the downloads into the chart table and say of each file if it was added, replaced or kept."""
     loaded, files = read_tables(spark, data_dir, "chart_rows", "chart_files")
     workspace = Workspace.scratch(spark)
-    merge_charts(workspace, files, loaded)
+    load_charts(workspace, spread(files), onto=loaded.distinct())
 
-    summary = summarize_files(workspace.charts.read())
-    for flag, lines in (("was_loaded", loaded), ("downloaded", accepted_lines(check_files(files)))):
-        summary = flag_known(summary, lines.select(*FILE_KEY).distinct(), FILE_KEY, flag)
+    summary = reports.summarize_files(workspace.charts.read())
+    summary = flag_known(summary, loaded.select(*FILE_KEY).distinct(), FILE_KEY, "was_loaded")
+    summary = flag_known(summary, workspace.ledger.read().where("loaded_rows > 0"), FILE_KEY, "downloaded")
     return summary.selectExpr(
         *FILE_KEY,
         "CASE WHEN NOT downloaded THEN 'kept' WHEN was_loaded THEN 'replaced' ELSE 'added' END AS action",
@@ -57,7 +57,7 @@ def route_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the charts by dataset, select each dataset by name and summarise its markets."""
     workspace = Workspace.scratch(spark)
     workspace.charts.publish(read_table(spark, data_dir, "chart_rows"))
-    return summarize_markets(stack(dataset_charts(workspace, dataset) for dataset in DATASETS))
+    return reports.summarize_markets(stack(dataset_charts(workspace, dataset) for dataset in DATASETS))
 
 
 def export_charts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +67,19 @@ def export_charts_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each loaded file for repeated loads and tracks, skipped ranks, missing names and late arrival."""
-    return audit_files(read_table(spark, data_dir, "chart_rows"))
+    return reports.audit_files(read_table(spark, data_dir, "chart_rows"))
 
 
 def missing_chart_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gaps in each market's weekly charts, so that the missing files can be downloaded."""
-    return missing_weeks(read_table(spark, data_dir, "chart_rows"))
+    return reports.missing_weeks(read_table(spark, data_dir, "chart_rows"))
+
+
+def chart_rank_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the entries whose published previous rank disagrees with the loaded chart of the week before."""
+    return reports.rank_contradictions(read_table(spark, data_dir, "chart_rows"))
 
 
 def approx_catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct tracks and terms per market and year, to size a catalog and its request quota."""
-    return estimate_catalog_size(read_table(spark, data_dir, "chart_rows"))
+    return reports.estimate_catalog_size(read_table(spark, data_dir, "chart_rows"))

@@ -1,6 +1,6 @@
 """What the chart queries return, as DuckDB SQL."""
 
-from chartverse.queries.shared_sql import LINES
+from chartverse.queries.shared_sql import LINES, NEWEST_LINE
 
 _FIELD = '"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|'
 _NUMBERS = {"rank": "int", "peak_rank": "int", "previous_rank": "int", "weeks_on_chart": "int", "streams": "bigint"}
@@ -102,3 +102,16 @@ MISSING_CHART_WEEKS_SQL = """
         chart_date AS first_after, len(range(7, first_after - last_before, 7))::int AS missing_weeks
     FROM (SELECT DISTINCT market, chart_date FROM chart_rows) QUALIFY missing_weeks > 0
 """
+
+CHART_RANK_CONTRADICTIONS_SQL = f"""
+    WITH entries AS (
+        FROM chart_rows WHERE uri IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY market, chart_date, uri {NEWEST_LINE}) = 1
+    )
+    SELECT e.market, e.chart_date, e.uri, e.previous_rank,
+        CASE WHEN b.uri IS NULL THEN -1 ELSE b.rank END AS loaded_rank
+    FROM entries e
+    SEMI JOIN chart_rows w ON w.market = e.market AND w.chart_date = e.chart_date - 7
+    LEFT JOIN entries b ON b.market = e.market AND b.chart_date = e.chart_date - 7 AND b.uri = e.uri
+    WHERE e.previous_rank != loaded_rank
+"""

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from chartverse.functions.markup import Selector
 from chartverse.operators import search
 from chartverse.operators.answers import resolve_all, with_fallback_error
-from chartverse.operators.keyed import stack
+from chartverse.operators.keyed import spread, stack
 from chartverse.operators.pages import LYRICS_CONTAINER, extract_blocks
-from chartverse.operators.responses import HTTP_OK, as_requests, current_responses, spread
+from chartverse.operators.responses import HTTP_OK, as_requests, current_responses
 from chartverse.plans import exports
-from chartverse.reports import history, matching, providers
+from chartverse.reports import history, matching, providers, recovery
 from chartverse.schemas import FALLBACK_ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEARCH, Endpoint
 from chartverse.sources.tables import read_responses, read_table, read_tables
 from chartverse.sources.workspace import Workspace
@@ -100,6 +100,16 @@ def fallback_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fallback_error(resolved).selectExpr("query", "target AS song_id", "lyrics", "error_case")
 
 
+def provider_text_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the two providers' texts for the same query, as a check on matches that needs no review."""
+    return matching.text_agreement(resolve_all(read_responses(spark, data_dir), ["url"]))
+
+
+def later_hits_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the queries whose best hit has no text although the page of a later hit has some."""
+    return recovery.later_hits_with_text(*read_tables(spark, data_dir, SEARCH.table, PAGE.table))
+
+
 def provider_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count responses, throttling and errors per endpoint and day."""
     return providers.daily_health(read_responses(spark, data_dir))

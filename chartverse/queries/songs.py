@@ -8,6 +8,7 @@ from chartverse.learning.blocks import predict_lyrics
 from chartverse.learning.hits import rank_hits, score_reviews
 from chartverse.learning.retries import score_retries
 from chartverse.operators.songs import cluster_tracks, suggest_songs
+from chartverse.reports.recovery import sibling_lyrics
 from chartverse.schemas import PAGE, SEARCH
 from chartverse.sources.tables import read_table, read_tables
 from chartverse.sources.workspace import Workspace
@@ -18,6 +19,11 @@ def song_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_tracks(*read_tables(spark, data_dir, "chart_rows", SEARCH.table))
 
 
+def lyrics_from_sibling_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each stored track without text the lyrics of another release of the same song."""
+    return sibling_lyrics(song_clusters(spark, data_dir), read_table(spark, data_dir, "stored_lyrics"))
+
+
 def fuzzy_match_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest similarly spelled songs for the terms whose search found nothing."""
     return suggest_songs(*read_tables(spark, data_dir, "catalog_tracks", SEARCH.table))

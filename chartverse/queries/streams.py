@@ -1,129 +1,85 @@
-"""Replay the archived tables through each stream job and return the table that it ends with."""
+"""Replay the archived tables through each stream and return the table that it ends with."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartverse.operators.backfill import null_empty_lyrics
 from chartverse.operators.catalog import unique_tracks
 from chartverse.operators.charts import select_dataset
-from chartverse.schemas import ENDPOINTS, LYRICS_COLUMNS, PAGE, REQUEST_KEY, SEARCH, TRACK_KEY, Endpoint
-from chartverse.sources.tables import read_table, watch_responses, watch_table
+from chartverse.schemas import ENDPOINTS, PAGE, SEARCH, Endpoint
+from chartverse.sources.tables import Responses, read_table, watch_responses, watch_table
 from chartverse.sources.workspace import Workspace
-from chartverse.streaming.charts import extend_catalog, load_arriving_files
-from chartverse.streaming.lyrics import fill_from_retries, keep_enriched, track_best_hits, track_page_texts
-from chartverse.streaming.monitoring import (
-    count_search_outcomes,
-    count_throttling,
-    pair_searches_with_pages,
-    throttle_episodes,
-)
-from chartverse.streaming.replay import replay_chart_files, replay_tables
+from chartverse.streaming import charts, lyrics, monitoring
+from chartverse.streaming.replay import Replay
 
 
 def stream_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load chart files as they arrive, and return the load ledger."""
     workspace = Workspace.scratch(spark)
-    lines, quarantine, ledger = map(workspace.appended, ("live_charts", "live_quarantine", "load_ledger"))
-    files = read_table(spark, data_dir, "chart_files")
-    replay_chart_files(workspace, files, lambda inbox: load_arriving_files(inbox, lines, quarantine, ledger))
-    return ledger.read()
+    replay = Replay.of_chart_files(workspace, read_table(spark, data_dir, "chart_files"))
+    return replay.through(charts.load_arriving_files(workspace, replay.inbox))
 
 
 def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add unseen tracks to the catalog as the new charts arrive, never changing a stored one."""
     workspace = Workspace.scratch(spark)
-    charts = read_table(spark, data_dir, "chart_rows")
-    baseline = workspace.baseline.publish(unique_tracks(select_dataset(charts, "old"))).read()
-    catalog = workspace.appended("live_catalog")
-    replay_tables(
-        workspace,
-        {"chart_rows": select_dataset(charts, "new")},
-        lambda inbox: extend_catalog(watch_table(spark, inbox, "chart_rows"), baseline, catalog),
-    )
-    return catalog.read()
+    lines = read_table(spark, data_dir, "chart_rows")
+    workspace.baseline.publish(unique_tracks(select_dataset(lines, "old")))
+    replay = Replay.of_tables(workspace, {"chart_rows": select_dataset(lines, "new")})
+    return replay.through(charts.extend_catalog(workspace, watch_table(spark, replay.inbox, "chart_rows")))
 
 
 def stream_best_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each query's matched song as search responses arrive."""
-    workspace = Workspace.scratch(spark)
-    hits = workspace.keyed("live_best_hits", ["query"])
-    replay_tables(
-        workspace, _archive(spark, data_dir, SEARCH), lambda inbox: track_best_hits(watch_table(spark, inbox, SEARCH.table), hits)
-    )
-    return hits.read()
+    workspace, replay, arriving = _replay_responses(spark, data_dir, SEARCH)
+    return replay.through(lyrics.track_best_hits(workspace, arriving[SEARCH]))
 
 
 def stream_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract lyrics from pages as they land, keeping the newest good text even if a later fetch fails."""
-    workspace = Workspace.scratch(spark)
-    texts = workspace.keyed("live_page_texts", ["url"])
-    replay_tables(
-        workspace, _archive(spark, data_dir, PAGE), lambda inbox: track_page_texts(watch_table(spark, inbox, PAGE.table), texts)
-    )
-    return texts.read()
+    workspace, replay, arriving = _replay_responses(spark, data_dir, PAGE)
+    return replay.through(lyrics.track_page_texts(workspace, arriving[PAGE]))
 
 
 def stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the enriched catalog current while the responses of both providers arrive."""
-    workspace = Workspace.scratch(spark)
+    workspace, replay, arriving = _replay_responses(spark, data_dir, *ENDPOINTS)
     catalog = read_table(spark, data_dir, "catalog_tracks")
-    answers, store = workspace.keyed("live_answers", REQUEST_KEY), workspace.keyed("live_lyrics", TRACK_KEY)
-    replay_tables(
-        workspace,
-        _archive(spark, data_dir, *ENDPOINTS),
-        lambda inbox: keep_enriched(catalog, watch_responses(spark, inbox), answers, store),
-    )
-    return store.read()
+    return replay.through(lyrics.keep_enriched(workspace, catalog, arriving))
 
 
 def stream_retry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each stored track that lacks text from the first arriving retry result that has some."""
     workspace = Workspace.scratch(spark)
-    stored = null_empty_lyrics(read_table(spark, data_dir, "stored_lyrics"))
-    store = workspace.keyed("retried_lyrics", TRACK_KEY).publish(stored.selectExpr(*LYRICS_COLUMNS, "bigint(NULL) AS result_id"))
-    replay_tables(
-        workspace,
-        {"retry_results": read_table(spark, data_dir, "retry_results")},
-        lambda inbox: fill_from_retries(watch_table(spark, inbox, "retry_results"), store),
-        order="result_id",
-    )
-    return store.read()
+    results = {"retry_results": read_table(spark, data_dir, "retry_results")}
+    replay = Replay.of_tables(workspace, results, order="result_id")
+    stored = read_table(spark, data_dir, "stored_lyrics")
+    arriving = watch_table(spark, replay.inbox, "retry_results")
+    return replay.through(lyrics.fill_from_retries(workspace, stored, arriving))
 
 
 def stream_provider_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count failed and unusable searches per hour as they arrive, with late arrivals apart."""
-    workspace = Workspace.scratch(spark)
-    hours = workspace.keyed("hourly_search_outcomes", ["window_start"])
-    replay_tables(
-        workspace,
-        _archive(spark, data_dir, SEARCH),
-        lambda inbox: count_search_outcomes(watch_table(spark, inbox, SEARCH.table), hours),
-    )
-    return hours.read()
+    workspace, replay, arriving = _replay_responses(spark, data_dir, SEARCH)
+    return replay.through(monitoring.count_search_outcomes(workspace, arriving[SEARCH]))
 
 
 def stream_throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the spells in which an endpoint throttles the fetcher."""
-    workspace = Workspace.scratch(spark)
-    slots = workspace.keyed("throttled_slots", ["kind", "slot"])
-    replay_tables(
-        workspace, _archive(spark, data_dir, *ENDPOINTS), lambda inbox: count_throttling(watch_responses(spark, inbox), slots)
-    )
-    return throttle_episodes(slots.read())
+    workspace, replay, arriving = _replay_responses(spark, data_dir, *ENDPOINTS)
+    return monitoring.throttle_episodes(replay.through(monitoring.count_throttling(workspace, arriving)))
 
 
 def stream_search_to_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each search with the page fetch that followed it, exposing pages not fetched in time."""
-    workspace = Workspace.scratch(spark)
-    events, pairs = workspace.appended("fetch_events"), workspace.keyed("search_pages", ["search_id"])
-    replay_tables(
-        workspace,
-        _archive(spark, data_dir, SEARCH, PAGE),
-        lambda inbox: pair_searches_with_pages(watch_table(spark, inbox, SEARCH.table), watch_table(spark, inbox, PAGE.table), events, pairs),
-    )
-    return pairs.read()
+    workspace, replay, arriving = _replay_responses(spark, data_dir, SEARCH, PAGE)
+    return replay.through(monitoring.pair_searches_with_pages(workspace, arriving[SEARCH], arriving[PAGE]))
 
 
-def _archive(spark: SparkSession, data_dir: str, *endpoints: Endpoint) -> dict[str, DataFrame]:
-    return {endpoint.table: read_table(spark, data_dir, endpoint.table) for endpoint in endpoints}
+def _replay_responses(
+    spark: SparkSession, data_dir: str, *endpoints: Endpoint
+) -> tuple[Workspace, Replay, Responses]:
+    workspace = Workspace.scratch(spark)
+    tables = {endpoint.table: read_table(spark, data_dir, endpoint.table) for endpoint in endpoints}
+    replay = Replay.of_tables(workspace, tables)
+    return workspace, replay, watch_responses(spark, replay.inbox, endpoints)

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from chartverse.functions.text import search_term
 from chartverse.functions.times import utc_date
+from chartverse.operators.catalog import newest_lines
+from chartverse.operators.keyed import keep_known
 from chartverse.schemas import FILE_KEY, LINE_KEY
 
+# The previous_rank of a track that was not in the chart the week before.
+NOT_RANKED = -1
+
 # 2**14 registers give a standard error below 1% in 16 KB per sketch.
 _SKETCH_BITS = 14
 
@@ -72,6 +77,27 @@ def missing_weeks(charts: DataFrame) -> DataFrame:
     return gaps.where("missing_weeks > 0")
 
 
+def rank_contradictions(charts: DataFrame) -> DataFrame:
+    """The entries whose published ``previous_rank`` disagrees with the loaded chart of the week before.
+
+    Many of them in one week point to a cut-off file or a replaced edition. A week whose predecessor is not
+    loaded is not judged, and a track listed twice counts by its first line.
+    """
+    week, entry = ["market", "chart_date"], ["market", "chart_date", "uri"]
+    entries = newest_lines(charts.where("uri IS NOT NULL"), entry).selectExpr(
+        *entry,
+        "previous_rank",
+        "lag(struct(chart_date, rank)) OVER (PARTITION BY market, uri ORDER BY chart_date) AS before",
+    )
+    following = charts.selectExpr("market", "date_add(chart_date, 7) AS chart_date").distinct()
+    compared = keep_known(entries, following, week).selectExpr(
+        *entry,
+        "previous_rank",
+        f"IF(datediff(chart_date, before.chart_date) = 7, before.rank, {NOT_RANKED}) AS loaded_rank",
+    )
+    return compared.where("previous_rank != loaded_rank")
+
+
 def estimate_catalog_size(charts: DataFrame) -> DataFrame:
     """Distinct tracks and terms per market and year, with totals.
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from chartverse.functions.text import search_term
 from chartverse.functions.times import utc_midnight
 from chartverse.operators.catalog import newest_lines
+from chartverse.operators.keyed import spread
 from chartverse.operators.ordered import Timeline, as_of
 from chartverse.operators.pages import read_pages
-from chartverse.operators.responses import FETCH_ORDER, HTTP_OK, spread
+from chartverse.operators.responses import FETCH_ORDER, HTTP_OK
 from chartverse.operators.search import with_best_hit
 from chartverse.schemas import TRACK_NAMES
 
@@ -40,8 +41,8 @@ def track_name_history(charts: DataFrame) -> DataFrame:
 
 def lyrics_known_by_week(charts: DataFrame, searches: DataFrame, pages: DataFrame, grace_days: int = 7) -> DataFrame:
     """What the primary provider had said about each charting track by ``grace_days`` after the chart date."""
-    spellings = charts.select("chart_date", "uri", *TRACK_NAMES).dropna().distinct()
-    entries = spellings.select("chart_date", "uri", search_term().alias("query")).distinct()
+    named = charts.dropna(subset=["uri", *TRACK_NAMES])
+    entries = named.select("chart_date", "uri", search_term().alias("query")).distinct()
     matches = with_best_hit(spread(searches)).selectExpr("query", *FETCH_ORDER, "struct(hit.url) AS match").distinct()
     texts = read_pages(spread(pages)).selectExpr("url", *FETCH_ORDER, "lyrics IS NOT NULL AS has_text").distinct()
 

@@ -85,6 +85,23 @@ def suspect_matches(catalog: DataFrame, resolved: DataFrame) -> DataFrame:
     return matches.where(~letters_and_digits("hit_artists").contains(letters_and_digits("main_artist")))
 
 
+def text_agreement(resolved: DataFrame) -> DataFrame:
+    """For each query with text at both providers, the share of distinct words that the two texts share.
+
+    Section headings such as ``[Chorus]`` are left out. A low share means that one of the two matches is
+    another song.
+    """
+    words = r"array_distinct(regexp_extract_all(lower(regexp_replace(lyrics, r'\[[^\]\[]*+\]', ' ')), r'[\p{L}\p{M}\p{N}]+', 0))"
+    texts = resolved.where("state = 'TEXT'").selectExpr("query", "provider", f"{words} AS words")
+    both = texts.groupBy("query").pivot("provider", ["primary", "fallback"]).agg(F.first("words")).dropna()
+    return both.selectExpr(
+        "query",
+        "size(primary) AS primary_words",
+        "size(fallback) AS fallback_words",
+        "try_divide(size(array_intersect(primary, fallback)), size(array_union(primary, fallback))) AS agreement",
+    )
+
+
 def guard_accuracy(searches: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per verdict of the guards, the share of reviewed hits that people judged to be the right song."""
     pair = ["query", "url"]

@@ -12,18 +12,24 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chartverse.operators.keyed import drop_known
-from chartverse.sources.folders import Folder
+from chartverse.schemas import FILE_KEY
+from chartverse.sources.folders import Folder, listed_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_chart_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file in the dataset folders below ``root``, empty ones included."""
-    return _describe(_scan(spark.read, root)).unionByName(empty_chart_files(spark, root))
+    """Read every file in the dataset folders below ``root``, empty ones included.
+
+    The files are tiny, so they are regrouped into partitions of a useful size.
+    """
+    scan = _scan(spark.read, root)
+    return _describe(scan).unionByName(_unscanned(scan)).hint("rebalance")
 
 
 def watch_chart_files(spark: SparkSession, root: str) -> DataFrame:
@@ -32,12 +38,8 @@ def watch_chart_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def empty_chart_files(spark: SparkSession, root: str) -> DataFrame:
-    """Find the files of zero bytes, which Spark lists but leaves out of every scan."""
-    scan = _scan(spark.read, root)
-    listed = spark.createDataFrame(pa.table({"file": pa.array(scan.inputFiles(), pa.string())}))
-    scanned = _describe(scan).select("dataset", "source_file")
-    unread = listed.selectExpr("file", "current_timestamp() AS modificationTime", "'' AS content")
-    return drop_known(_describe(unread), scanned, scanned.columns)
+    """Find the files of zero bytes below ``root``, without reading the others."""
+    return _unscanned(_scan(spark.read, root))
 
 
 def unpack_chart_files(files: DataFrame, root: str, subfolder: str | None = None) -> None:
@@ -47,7 +49,7 @@ def unpack_chart_files(files: DataFrame, root: str, subfolder: str | None = None
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(root)
+        filesystem, base = FileSystem.from_uri(root.removeprefix("file:"))
         for batch in batches:
             for row in batch.to_pylist():
                 *folders, name = map(_encode_name, row["names"])
@@ -63,11 +65,17 @@ def unpack_chart_files(files: DataFrame, root: str, subfolder: str | None = None
     named.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
 
 
-def _scan(reader, root: str) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     return files.load(root).selectExpr("_metadata.file_path AS file", "modificationTime", "content")
 
 
+def _unscanned(scan: DataFrame) -> DataFrame:
+    """Spark lists a file of zero bytes but leaves it out of every scan."""
+    listed = listed_files(scan).selectExpr("file", "now() AS modificationTime", "'' AS content")
+    return drop_known(_describe(listed), _describe(scan), FILE_KEY)
+
+
 def _describe(files: DataFrame) -> DataFrame:
     def level(from_end: int) -> str:
         on_disk = f"url_decode(replace(split_part(file, '/', -{from_end}), '+', '%2B'))"

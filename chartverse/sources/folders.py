@@ -6,7 +6,8 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -55,3 +56,14 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The addresses of the files that Spark has listed for ``scan``, as the column ``file``.
+
+    ``DataFrame.inputFiles`` would fetch them from the JVM with one call each.
+    """
+    spark = scan.sparkSession
+    writer = spark.sparkContext._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    files = json.loads(writer.writeValueAsString(scan._jdf.inputFiles()))
+    return spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))

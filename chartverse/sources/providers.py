@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tomllib
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
@@ -11,6 +12,8 @@ from http.client import HTTPException
 from string import Template
 from urllib.parse import quote, urlencode, urlsplit
 
+from chartverse.schemas import ENDPOINTS
+
 # An HTTP status and payload; both are None if nothing came back.
 Reply = tuple[int | None, str | None]
 
@@ -20,6 +23,19 @@ Transport = Callable[[str, str], Reply]
 NO_REPLY: Reply = (None, None)
 
 
+@dataclass(frozen=True)
+class RateLimit:
+    """What one provider allows. The rate is shared out evenly between ``connections`` tasks.
+
+    A throttled request is sent up to ``retries`` more times, after a pause that doubles each time.
+    """
+
+    requests_per_second: float
+    connections: int = 4
+    retries: int = 2
+    pause_seconds: float = 5
+
+
 @dataclass(frozen=True)
 class Route:
     """Where requests of one kind go.
@@ -76,3 +92,14 @@ class HttpTransport:
             return urllib.request.urlopen(request, timeout=self.timeout_seconds)
         except urllib.error.HTTPError as refusal:
             return refusal
+
+
+def read_provider_settings(toml: str) -> tuple[HttpTransport, dict[str, RateLimit]]:
+    """Read the tables ``[routes.<kind>]`` and ``[limits.<provider>]``, whose keys are the fields above."""
+    settings = tomllib.loads(toml)
+    routes = {kind: Route(**route) for kind, route in settings["routes"].items()}
+    limits = {provider: RateLimit(**limit) for provider, limit in settings["limits"].items()}
+    for endpoint in ENDPOINTS:
+        if endpoint.provider in limits and endpoint.kind not in routes:
+            raise ValueError(f"the {endpoint.provider} provider needs a table [routes.{endpoint.kind}]")
+    return HttpTransport(routes), limits

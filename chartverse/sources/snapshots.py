@@ -141,6 +141,11 @@ class AppendTable(SnapshotTable):
         before = self.current().folders if self.exists() else []
         self.commit(Version(staged.schema, before + staged.folders, batch_id))
 
+    def read_last_batch(self) -> DataFrame:
+        """The rows of the last batch; right after a compaction, all rows."""
+        version = self.current()
+        return self._scan(replace(version, folders=version.folders[-1:]))
+
     def compact(self) -> None:
         """Rewrite the batches as one folder."""
         self.commit(replace(self.stage(self.read()), batch_id=self.last_batch()))
@@ -174,6 +179,10 @@ class KeyedTable(AppendTable):
         latest = first_per_key(changed, self.keys, [F.desc("_change")]) if len(changes) > 1 else changed
         return drop_known(base, changed, self.keys).unionByName(latest.drop("_change"))
 
+    def read_unmerged(self) -> DataFrame:
+        """All stored rows, superseded ones included: the cheap way to learn which keys exist."""
+        return super().read()
+
 
 def _partition_value(folder: str) -> str:
     return unquote(folder.partition("=")[2])

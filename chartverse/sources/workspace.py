@@ -67,6 +67,11 @@ class Workspace:
         """The files and lines that the last load rejected, with their raw text."""
         return self.snapshot("quarantine")
 
+    @property
+    def ledger(self) -> SnapshotTable:
+        """What became of each file in the last load."""
+        return self.snapshot("ledger")
+
     @property
     def baseline(self) -> SnapshotTable:
         """Every track of the old charts. The new catalog leaves these out."""

@@ -3,50 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from chartverse.operators.catalog import first_arrivals
-from chartverse.operators.charts import accepted_lines, check_files, load_ledger, rejected_lines, select_dataset
+from chartverse.operators.charts import (
+    accepted_lines,
+    check_files,
+    load_ledger,
+    rejected_lines,
+    select_dataset,
+)
 from chartverse.operators.keyed import drop_known
 from chartverse.schemas import FILE_KEY
 from chartverse.scratch import cached
 from chartverse.sources.chart_files import empty_chart_files, watch_chart_files
-from chartverse.sources.snapshots import AppendTable
-from chartverse.streaming.runner import for_each_batch
+from chartverse.sources.workspace import Workspace
+from chartverse.streaming.runner import Stream
 
 
-def load_arriving_files(root: str, lines: AppendTable, quarantine: AppendTable, ledger: AppendTable) -> DataStreamWriter:
-    """Validate each file that arrives below ``root``: load its good lines, quarantine the rest, log it.
+def load_arriving_files(workspace: Workspace, root: str) -> Stream:
+    """Validate each file that arrives below ``root`` and enter it in the table ``live_ledger``.
 
-    An empty file starts a batch but adds no row to it, so each batch also looks for empty files.
+    Good lines are appended to ``live_charts`` and rejects to ``live_quarantine``. An empty file starts a
+    batch but adds no row to it, so each batch also looks for empty files.
     """
-    spark = ledger.spark
-    arriving = watch_chart_files(spark, root)
+    arriving = watch_chart_files(workspace.spark, root)
     shape = check_files(arriving)
-    lines.create(accepted_lines(shape).schema)
-    quarantine.create(rejected_lines(shape).schema)
-    ledger.create(load_ledger(shape).schema)
+    lines = workspace.appended("live_charts").create(accepted_lines(shape).schema)
+    quarantine = workspace.appended("live_quarantine").create(rejected_lines(shape).schema)
+    ledger = workspace.appended("live_ledger").create(load_ledger(shape).schema)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        with cached(check_files(empty_chart_files(spark, root).unionByName(files))) as checked:
-            lines.append(accepted_lines(checked), batch_id)
-            quarantine.append(drop_known(rejected_lines(checked), quarantine.read(), FILE_KEY), batch_id)
+        with cached(check_files(empty_chart_files(workspace.spark, root).unionByName(files))) as checked:
+            lines.append(accepted_lines(checked).hint("rebalance"), batch_id)
+            rejects = drop_known(rejected_lines(checked), quarantine.read(), FILE_KEY)
+            quarantine.append(rejects.hint("rebalance"), batch_id)
             ledger.append(drop_known(load_ledger(checked), ledger.read(), FILE_KEY), batch_id)
 
-    return for_each_batch(arriving, ledger, load)
+    return Stream(arriving, ledger, load)
 
 
-def extend_catalog(charts: DataFrame, baseline: DataFrame, catalog: AppendTable) -> DataStreamWriter:
-    """Append the tracks of a stream of new chart rows that neither the baseline nor the catalog has.
+def extend_catalog(workspace: Workspace, charts: DataFrame) -> Stream:
+    """Append to ``live_catalog`` the arriving new tracks that neither it nor the baseline has.
 
     A track is never forgotten, so the catalog itself is the state and no watermark applies: a late file
     still adds its tracks.
     """
     arriving = select_dataset(charts, "new")
-    catalog.create(first_arrivals(arriving).schema)
+    baseline = workspace.baseline.read()
+    catalog = workspace.appended("live_catalog").create(first_arrivals(arriving).schema)
 
     def append_unseen(rows: DataFrame, batch_id: int) -> None:
         known = baseline.select("uri").unionByName(catalog.read().select("uri"))
         catalog.append(drop_known(first_arrivals(rows), known, ["uri"]), batch_id)
 
-    return for_each_batch(arriving, catalog, append_unseen)
+    return Stream(arriving, catalog, append_unseen)

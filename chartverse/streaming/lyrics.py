@@ -1,8 +1,7 @@
 """Keep matches, page texts and the lyrics store current while responses and retry results arrive.
 
-Responses may come late, twice or out of order, and none may be dropped. Each is decoded where it is read,
-and a streaming aggregation without a watermark keeps the newest per request. State thus holds one decoded
-row per request and never a payload.
+Responses may come late, twice or out of order, and none may be dropped. So no stream here has a
+watermark. Each response is decoded where it is read, and neither state nor shuffles ever hold a payload.
 """
 
 from __future__ import annotations
@@ -11,72 +10,82 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from chartverse.operators.answers import FIRST_HOPS, decode_answers, follow_targets
-from chartverse.operators.backfill import first_results, with_text, without_text
+from chartverse.operators.backfill import first_results, null_empty_lyrics, with_text, without_text
 from chartverse.operators.cascade import enrich, track_queries
-from chartverse.operators.keyed import keep_known, overlay, stack
+from chartverse.operators.keyed import drop_known, first_per_key, keep_known, overlay, stack
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import FETCH_ORDER
 from chartverse.operators.search import with_best_hit
-from chartverse.schemas import REQUEST_KEY, TRACK_KEY, TRACK_NAMES
+from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, TRACK_NAMES
 from chartverse.scratch import cached
-from chartverse.sources.snapshots import KeyedTable
 from chartverse.sources.tables import Responses
-from chartverse.streaming.runner import for_each_batch, upsert_into
+from chartverse.sources.workspace import Workspace
+from chartverse.streaming.runner import Stream
 
 logger = logging.getLogger(__name__)
 
 
-def track_best_hits(searches: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Keep one row per query with the best hit of its newest response. A newer failure clears the match."""
-    newest = with_best_hit(searches, ["id", "url"]).groupBy("query").agg(_newest("response_id", "hit").alias("newest"))
-    return upsert_into(newest.selectExpr("query", "newest.response_id", "newest.hit.*"), table)
+def track_best_hits(workspace: Workspace, searches: DataFrame) -> Stream:
+    """Keep in ``live_best_hits`` the best hit of each query's newest response; a failure clears it."""
+    matched = with_best_hit(searches, ["id", "url"])
+    newest = matched.groupBy("query").agg(_newest("response_id", "hit").alias("newest"))
+    rows = newest.selectExpr("query", "newest.response_id", "newest.hit.*")
+    return Stream.upserting(rows, workspace.keyed("live_best_hits", ["query"]))
 
 
-def track_page_texts(pages: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Keep one row per url with its newest state and its newest text, which outlives a failed fetch."""
-    newest = read_pages(pages).groupBy("url").agg(
-        _newest("page_state").alias("fetch"), _newest("lyrics", "fetched_at", among="lyrics IS NOT NULL").alias("text")
+def track_page_texts(workspace: Workspace, pages: DataFrame) -> Stream:
+    """Keep in ``live_page_texts`` each url's newest state and newest text, which outlives a failed fetch."""
+    last_text = _newest("lyrics", "fetched_at", among="lyrics IS NOT NULL")
+    newest = read_pages(pages).groupBy("url").agg(_newest("page_state").alias("page"), last_text.alias("text"))
+    rows = newest.selectExpr(
+        "url", "page.page_state", "text.lyrics AS last_lyrics", "text.fetched_at AS text_fetched_at"
     )
-    rows = newest.selectExpr("url", "fetch.page_state", "text.lyrics AS last_lyrics", "text.fetched_at AS text_fetched_at")
-    return upsert_into(rows, table)
+    return Stream.upserting(rows, workspace.keyed("live_page_texts", ["url"]))
 
 
-def keep_enriched(catalog: DataFrame, responses: Responses, answers: KeyedTable, store: KeyedTable) -> DataStreamWriter:
-    """Keep ``store`` equal to a full enrichment of ``catalog`` over the responses received so far.
+def keep_enriched(workspace: Workspace, catalog: DataFrame, responses: Responses) -> Stream:
+    """Keep ``live_lyrics`` equal to a full enrichment of ``catalog`` over the responses received so far.
 
-    ``answers`` holds the current answer to every request. Each batch reruns the cascade only for the tracks
-    that one of its searches, pages or texts can reach.
+    Every response is decoded once and logged in ``live_answers``. A batch then reruns the cascade only for
+    the tracks that one of its searches, pages or texts can reach, on just the answers those tracks need.
+    Tracks cataloged while the stream was stopped are added by its next batch.
     """
-    decoded = stack(decode_answers(rows, endpoint) for endpoint, rows in responses.items())
-    values = [name for name in decoded.columns if name not in REQUEST_KEY]
-    changes = decoded.groupBy(*REQUEST_KEY).agg(_newest(*values).alias("answer")).select(*REQUEST_KEY, "answer.*")
-    answers.create(changes.withColumn("batch_id", F.lit(0).cast("bigint")).schema)
+    arriving = stack(decode_answers(rows, endpoint) for endpoint, rows in responses.items())
+    answers = workspace.appended("live_answers").create(arriving.schema)
+    store = workspace.keyed("live_lyrics", TRACK_KEY)
     if not store.exists():
         store.publish(enrich(catalog, follow_targets(*_by_hop(answers.read()))))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        answers.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        answers.append(_current(batch), batch_id)
         searches, texts = _by_hop(answers.read())
-        with cached(_reached_tracks(catalog, searches, texts, batch_id)) as tracks:
+        reached = _reached_tracks(catalog, searches, answers.read_last_batch())
+        unstored = drop_known(catalog, store.read_unmerged(), TRACK_KEY)
+        with cached(stack([reached, unstored]).select(*TRACK_KEY, *TRACK_NAMES).distinct()) as tracks:
             logger.info("batch %d reaches %d tracks", batch_id, tracks.count())
-            asked = keep_known(searches, track_queries(tracks).selectExpr("query AS request_key"), ["request_key"])
-            needed = keep_known(texts, asked.selectExpr("target AS request_key"), ["request_key"])
+            asked = _current(_answering(searches, track_queries(tracks), "query"))
+            needed = _current(_answering(texts, asked, "target"))
             store.upsert(enrich(tracks, follow_targets(asked, needed)), batch_id)
 
-    return for_each_batch(changes, store, update)
+    return Stream(arriving, store, update)
 
 
-def fill_from_retries(results: DataFrame, store: KeyedTable) -> DataStreamWriter:
-    """Fill each stored track that lacks text from the first result that has some, noting its ``result_id``."""
+def fill_from_retries(workspace: Workspace, stored: DataFrame, results: DataFrame) -> Stream:
+    """Fill each track without text from the first result that has some, and note its ``result_id``.
+
+    The table ``live_retried_lyrics`` starts as a copy of ``stored``.
+    """
+    store = workspace.keyed("live_retried_lyrics", TRACK_KEY)
+    if not store.exists():
+        store.publish(null_empty_lyrics(stored).selectExpr(*LYRICS_COLUMNS, "bigint(NULL) AS result_id"))
 
     def fill(batch: DataFrame, batch_id: int) -> None:
         merged = overlay(without_text(store.read()), first_results(with_text(batch)), TRACK_KEY, "filled")
         store.upsert(merged.where("filled").drop("filled"), batch_id)
 
-    return for_each_batch(results, store, fill)
+    return Stream(results, store, fill)
 
 
 def _newest(*columns: str, among: str = "true") -> Column:
@@ -88,10 +97,17 @@ def _by_hop(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return answers.where(is_search), answers.where(~is_search)
 
 
-def _reached_tracks(catalog: DataFrame, searches: DataFrame, texts: DataFrame, batch_id: int) -> DataFrame:
-    """The tracks with a query whose search, or the target of whose search, was answered in this batch."""
-    in_batch = F.col("batch_id") == batch_id
-    new_targets = texts.where(in_batch).selectExpr("request_key AS target")
-    queries = searches.where(in_batch).unionByName(keep_known(searches, new_targets, ["target"]))
-    reached = keep_known(track_queries(catalog), queries.selectExpr("request_key AS query"), ["query"])
-    return reached.select(*TRACK_KEY, *TRACK_NAMES).distinct()
+def _current(answers: DataFrame) -> DataFrame:
+    return first_per_key(answers, REQUEST_KEY, [F.desc(name) for name in FETCH_ORDER])
+
+
+def _answering(answers: DataFrame, askers: DataFrame, key: str) -> DataFrame:
+    return keep_known(answers, askers.selectExpr(f"{key} AS request_key").distinct(), ["request_key"])
+
+
+def _reached_tracks(catalog: DataFrame, searches: DataFrame, batch: DataFrame) -> DataFrame:
+    """The tracks with a query that ``batch`` answers, or that has ever led to a target which it answers."""
+    new_searches, new_texts = _by_hop(batch)
+    leading_there = keep_known(searches, new_texts.selectExpr("request_key AS target"), ["target"])
+    queries = new_searches.unionByName(leading_there).selectExpr("request_key AS query").distinct()
+    return keep_known(track_queries(catalog), queries, ["query"])

@@ -11,15 +11,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from chartverse.operators.keyed import keep_known, stack
 from chartverse.operators.ordered import Timeline, count_earlier, last_earlier
 from chartverse.operators.responses import HTTP_THROTTLED, response_log
 from chartverse.operators.search import decode_hits, with_best_hit
-from chartverse.sources.snapshots import AppendTable, KeyedTable
 from chartverse.sources.tables import Responses
-from chartverse.streaming.runner import for_each_batch, upsert_into
+from chartverse.sources.workspace import Workspace
+from chartverse.streaming.runner import Stream
 
 # How far out of landing order files may be delivered.
 DELIVERY_SLACK = "1 day"
@@ -29,8 +28,8 @@ EPISODE_GAP = timedelta(minutes=10)
 PAGE_DEADLINE = timedelta(minutes=10)
 
 
-def count_search_outcomes(searches: DataFrame, table: KeyedTable, late_after: timedelta = LATE_AFTER) -> DataStreamWriter:
-    """Keep hourly counts of search outcomes. Responses that landed late are counted apart."""
+def count_search_outcomes(workspace: Workspace, searches: DataFrame, late_after: timedelta = LATE_AFTER) -> Stream:
+    """Keep hourly counts in ``live_search_outcomes``. Responses that landed late are counted apart."""
     outcomes = _each_once(decode_hits(searches).select("response_id", "fetched_at", "landed_at", "outcome"), "response_id")
     is_late = F.unix_micros("landed_at") - F.unix_micros("fetched_at") > _micros(late_after)
     hours = outcomes.select(
@@ -39,11 +38,12 @@ def count_search_outcomes(searches: DataFrame, table: KeyedTable, late_after: ti
     )
     counted = {"http_errors": "http_error", "bad_bodies": "bad_body", "no_hits": "no_hits", "with_hits": "hits", "late": "late"}
     counts = [F.expr(f"count_if(outcome = '{outcome}') AS {name}") for name, outcome in counted.items()]
-    return upsert_into(hours.groupBy("window_start").agg(*counts), table)
+    table = workspace.keyed("live_search_outcomes", ["window_start"])
+    return Stream.upserting(hours.groupBy("window_start").agg(*counts), table)
 
 
-def count_throttling(responses: Responses, slots: KeyedTable, gap: timedelta = EPISODE_GAP) -> DataStreamWriter:
-    """Keep the first time, last time and number of throttled responses per endpoint and slot of ``gap``.
+def count_throttling(workspace: Workspace, responses: Responses, gap: timedelta = EPISODE_GAP) -> Stream:
+    """Keep in ``live_throttling`` the span and number of 429 responses per endpoint and slot of ``gap``.
 
     A session window would send each endpoint's responses to one task. All responses of one slot belong to
     the same episode, so they are summed up in parallel and ``throttle_episodes`` only chains the slots.
@@ -52,7 +52,7 @@ def count_throttling(responses: Responses, slots: KeyedTable, gap: timedelta = E
     spans = _each_once(throttled, "kind", "response_id").groupBy("kind", _slot(gap).alias("slot")).agg(
         F.expr("min(fetched_at) AS started_at"), F.expr("max(fetched_at) AS ended_at"), F.expr("count(*) AS throttled")
     )
-    return upsert_into(spans, slots)
+    return Stream.upserting(spans, workspace.keyed("live_throttling", ["kind", "slot"]))
 
 
 def throttle_episodes(slots: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
@@ -67,9 +67,9 @@ def throttle_episodes(slots: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFra
 
 
 def pair_searches_with_pages(
-    searches: DataFrame, pages: DataFrame, events: AppendTable, pairs: KeyedTable, deadline: timedelta = PAGE_DEADLINE
-) -> DataStreamWriter:
-    """Keep, for every search with a match, the first fetch of the matched page within ``deadline``.
+    workspace: Workspace, searches: DataFrame, pages: DataFrame, deadline: timedelta = PAGE_DEADLINE
+) -> Stream:
+    """Keep in ``live_search_pages`` the first fetch of each search's matched page within ``deadline``.
 
     A stream-stream join would emit every search and page of a url that lie close together, and drop late
     rows. Instead, events are filed by url and slot of ``deadline``, a page also under the slot before its
@@ -83,17 +83,18 @@ def pair_searches_with_pages(
             pages.select("url", F.explode(F.array(slot, slot - 1)).alias("slot"), "response_id", "fetched_at", "status"),
         ]
     )
+    events = workspace.appended("live_fetch_events")
+    pairs = workspace.keyed("live_search_pages", ["search_id"])
     pairs.create(_pair_within_cells(arriving, deadline).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        known = events.read()
-        touched = known.where(F.col("batch_id") == batch_id).select("url", "slot").distinct()
-        recent = known.where(F.col("slot") >= touched.agg(F.min("slot")).scalar())
-        cells = keep_known(recent, touched, touched.columns).drop("batch_id").distinct()
+        events.append(batch, batch_id)
+        touched = events.read_last_batch().select("url", "slot").distinct()
+        recent = events.read().where(F.col("slot") >= touched.agg(F.min("slot")).scalar())
+        cells = keep_known(recent, touched, touched.columns).distinct()
         pairs.upsert(_pair_within_cells(cells, deadline), batch_id)
 
-    return for_each_batch(arriving, pairs, update)
+    return Stream(arriving, pairs, update)
 
 
 def _pair_within_cells(events: DataFrame, deadline: timedelta) -> DataFrame:

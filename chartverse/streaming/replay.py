@@ -1,68 +1,84 @@
-"""Feed archived tables through a stream job, to build its tables from history.
+"""Feed archived tables through a stream, to build its tables from history.
 
-The rows are left as they are and handed over in a few deliveries. The job runs once per delivery, each time
-from its saved progress, as it would on a schedule.
+The rows are left as they are and handed over in a few deliveries. The stream runs once per delivery, each
+time from its saved progress, as it would on a schedule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from chartverse.operators.keyed import stack
 from chartverse.sources.chart_files import unpack_chart_files
 from chartverse.sources.folders import Folder
 from chartverse.sources.tables import table_path
 from chartverse.sources.workspace import Workspace
-from chartverse.streaming.runner import catch_up
+from chartverse.streaming.runner import Stream
 
 DELIVERIES = 3
 BY_ARRIVAL = "unix_micros(landed_at)"
 
-# Builds a stream job that watches the given folder.
-StreamJob = Callable[[str], DataStreamWriter]
-
-
-def replay_tables(
-    workspace: Workspace,
-    tables: Mapping[str, DataFrame],
-    job: StreamJob,
-    order: str = BY_ARRIVAL,
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Deliver input tables as Parquet files by the integer expression ``order``; ties arrive together."""
-    rows = stack(table.withColumn("table_name", F.lit(name)) for name, table in tables.items())
-    _with_delivery(rows, order, deliveries).write.partitionBy("delivery", "table_name").parquet(workspace.path("archive"))
-
-    root = Folder(workspace.spark, workspace.root)
-    for name in tables:
-        root.make(table_path("inbox", name))
-    writer = job(workspace.path("inbox"))
-    for delivery in root.names("archive"):
-        for part in root.names(f"archive/{delivery}"):
-            inbox = table_path("inbox", part.removeprefix("table_name="))
-            root.move(f"archive/{delivery}/{part}", f"{inbox}/{delivery.removeprefix('delivery=')}")
-        catch_up(writer)
-
-
-def replay_chart_files(workspace: Workspace, files: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> None:
-    """Deliver a ``chart_files`` table as real files in their dataset folders, in the order they landed."""
-    unpack_chart_files(_with_delivery(files, BY_ARRIVAL, deliveries), workspace.path("archive"), subfolder="delivery")
-
-    root = Folder(workspace.spark, workspace.root)
-    root.make("inbox")
-    writer = job(workspace.path("inbox"))
-    for delivery in root.names("archive"):
-        root.move(f"archive/{delivery}", f"inbox/{delivery}")
-        catch_up(writer)
-
-
-def _with_delivery(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
+
+@dataclass(frozen=True)
+class Replay:
+    """Deliveries waiting below ``root``. Each maps its folders to their places in the inbox."""
+
+    root: Folder
+    deliveries: list[dict[str, str]]
+
+    @classmethod
+    def of_tables(
+        cls,
+        workspace: Workspace,
+        tables: Mapping[str, DataFrame],
+        order: str = BY_ARRIVAL,
+        count: int = DELIVERIES,
+    ) -> Replay:
+        """Deliver input tables as Parquet files by the integer expression ``order``; ties come together."""
+        root = Folder(workspace.spark, workspace.path("replay"))
+        rows = stack(table.withColumn("name", F.lit(name)) for name, table in tables.items())
+        _with_delivery(rows, order, count).write.partitionBy("delivery", "name").parquet(f"{root.path}/held")
+        for name in tables:
+            root.make(table_path("inbox", name))
+
+        def place(delivery: str, part: str) -> str:
+            return f"{table_path('inbox', part.removeprefix('name='))}/{delivery.removeprefix('delivery=')}"
+
+        deliveries = [
+            {f"held/{delivery}/{part}": place(delivery, part) for part in root.names(f"held/{delivery}")}
+            for delivery in root.names("held")
+        ]
+        return cls(root, deliveries)
+
+    @classmethod
+    def of_chart_files(cls, workspace: Workspace, files: DataFrame, count: int = DELIVERIES) -> Replay:
+        """Deliver a ``chart_files`` table as real files in dataset folders, in the order they landed."""
+        root = Folder(workspace.spark, workspace.path("replay"))
+        unpack_chart_files(_with_delivery(files, BY_ARRIVAL, count), f"{root.path}/held", "delivery")
+        root.make("inbox")
+        return cls(root, [{f"held/{delivery}": f"inbox/{delivery}"} for delivery in root.names("held")])
+
+    @property
+    def inbox(self) -> str:
+        """The folder for the stream to watch."""
+        return f"{self.root.path}/inbox"
+
+    def through(self, stream: Stream) -> DataFrame:
+        """Make all deliveries and return the table that the stream ends with."""
+        for delivery in self.deliveries:
+            for source, target in delivery.items():
+                self.root.move(source, target)
+            stream.catch_up()
+        return stream.table.read()
+
+
+def _with_delivery(rows: DataFrame, order: str, count: int) -> DataFrame:
     """Cut the rows at quantiles of ``order`` and name the parts so that they sort in that order."""
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    shares = [number / count for number in range(1, count + 1)]
     cuts = rows.agg(F.percentile_approx(F.expr(order), shares, 1000)).first()[0] or []
     number = " + ".join(["0", *(f"int({order} > {cut})" for cut in cuts)])
     return rows.withColumn("delivery", F.expr(f"format_string('%06d', {number})"))

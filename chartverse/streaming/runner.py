@@ -1,30 +1,40 @@
-"""Start streams so that they can be stopped and restarted without losing or repeating anything."""
+"""Run streams so that they can be stopped and restarted without losing or repeating anything."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chartverse.sources.snapshots import KeyedTable, SnapshotTable
 
 
-def for_each_batch(stream: DataFrame, table: SnapshotTable, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Pass each batch to ``handle``, which must ignore a replayed one.
+@dataclass(frozen=True)
+class Stream:
+    """Passes each batch of ``rows`` to ``handle``, for which a replayed batch must change nothing.
 
-    Progress is saved inside ``table``, the stream's main output, so that the two stay together. The caller
-    picks the trigger and starts the stream.
+    Progress is saved inside ``table``, the stream's main output, so that the two stay together.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{table.path}/progress")
 
+    rows: DataFrame
+    table: SnapshotTable
+    handle: Callable[[DataFrame, int], None]
 
-def upsert_into(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregation by upserting the rows that each batch changes."""
-    return for_each_batch(stream, table.create(stream.schema), table.upsert)
+    @classmethod
+    def upserting(cls, aggregation: DataFrame, table: KeyedTable) -> Stream:
+        """Keep a table equal to a streaming aggregation by upserting the rows that each batch changes."""
+        return cls(aggregation, table.create(aggregation.schema), table.upsert)
 
+    def catch_up(self) -> None:
+        """Process everything that has arrived since the last run, then stop."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    def start(self, interval: str) -> StreamingQuery:
+        """Keep running in the background, with one batch per ``interval``, such as ``"5 minutes"``."""
+        return self._writer().trigger(processingTime=interval).start()
+
+    def _writer(self) -> DataStreamWriter:
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.handle)
+        return writer.option("checkpointLocation", f"{self.table.path}/progress")

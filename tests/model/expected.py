@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import UTC, date, datetime, time, timedelta
 from itertools import count, groupby, pairwise
@@ -83,6 +84,16 @@ def missing_chart_weeks(facts):
                 yield Row(market=market, last_before=before, first_after=after, missing_weeks=weeks)
 
 
+def chart_rank_contradictions(facts):
+    weeks = group(facts.lines, "market", "chart_date")
+    entries = {key: newest(lines) for key, lines in group(facts.lines, "market", "chart_date", "uri").items()}
+    for (market, day, uri), entry in entries.items():
+        loaded = entries.get((market, day - timedelta(7), uri), Row(rank=-1)).rank
+        if (market, day - timedelta(7)) in weeks and None not in (uri, loaded, entry.previous_rank):
+            if loaded != entry.previous_rank:
+                yield entry.but(loaded_rank=loaded)
+
+
 def build_old_catalog(facts):
     return [track for track in catalogs(facts.lines) if track.dataset == "old"]
 
@@ -271,6 +282,24 @@ def fallback_lookup(facts):
     return map(facts.fallback, facts.fetches("fallback_search"))
 
 
+def provider_text_agreement(facts):
+    for query in facts.fetches("search"):
+        texts = facts.primary(query).lyrics, facts.fallback(query).lyrics
+        if all(texts):
+            one, other = (values.words(re.sub(r"\[[^][]*\]", " ", text)) for text in texts)
+            agreement = values.jaccard(one, other) if one or other else None
+            yield Row(query=query, primary_words=len(one), fallback_words=len(other), agreement=agreement)
+
+
+def later_hits_with_text(facts):
+    with_text = {page.url for page in page_text(facts) if page.lyrics}
+    passing = [hit for hit in flatten_search_hits(facts) if hit.verdict == "ok"]
+    for best, *others in group(passing, "query").values():
+        later = next((hit for hit in others if hit.url in with_text), None)
+        if later and best.url not in with_text:
+            yield later.but(best_url=best.url, same_artists=later.artist_names == best.artist_names)
+
+
 def provider_health_daily(facts):
     for kind in KINDS:
         dated = [row.but(fetch_date=row.fetched_at.date()) for row in facts.responses(kind)]
@@ -564,6 +593,16 @@ def song_clusters(facts):
     return [Row(uri=uri, cluster_uri=min(uris), cluster_size=len(uris)) for uris, _ in clusters for uri in uris]
 
 
+def lyrics_from_sibling_tracks(facts):
+    clusters = unique(song_clusters(facts), "uri")
+    clustered = [row.but(**clusters[row.uri]) for row in facts.store.values() if row.uri in clusters]
+    for rows in group(clustered, "cluster_uri").values():
+        offers = [(-len(same), min(present(same, "uri")), text) for text, same in group(rows, "lyrics").items() if text]
+        if offers:
+            votes, donor, text = min(offers)
+            yield from (row.but(donor_uri=donor, votes=-votes, lyrics=text) for row in rows if not row.lyrics)
+
+
 def stream_chart_files(facts):
     judged = group(facts.judged_lines, "dataset", "source_file")
     for file in facts.table("chart_files"):
