@@ -16,10 +16,10 @@ _STRICT_JSON = {
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ANY_FIELD = rf'\G("{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|),'
 
-# A tidy line has few fields, no control character and quotes only around whole fields.
+# A tidy line has few fields, no control character or byte order mark, and quotes only around whole fields.
 _TIDY_WIDTH = 12
 _TIDY_FIELD = r'(?:"(?:[^"\x00-\x1f]++|"")*+"|[^",\x00-\x1f]*+)'
-_TIDY_LINE = rf"\A{_TIDY_FIELD}(?:,{_TIDY_FIELD}){{0,{_TIDY_WIDTH - 1}}}+\z"
+_TIDY_LINE = rf"\A(?!\x{{FEFF}}){_TIDY_FIELD}(?:,{_TIDY_FIELD}){{0,{_TIDY_WIDTH - 1}}}+\z"
 _END_MARK = "\x03"
 
 
@@ -74,8 +74,9 @@ def _any_fields(line: Column) -> Column:
     """The pattern stops at an open quote, after which the fields no longer add up to the line."""
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, f'^"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        inside, after = (F.regexp_extract(field, f'(?s)^"({_QUOTED_TEXT})"(.*)', part) for part in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), text).otherwise(field)
 
     def if_complete(fields: Column) -> Column:
         return F.when(F.array_join(fields, ",") == line, F.transform(fields, unquote))

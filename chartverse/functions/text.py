@@ -76,6 +76,12 @@ def has_text(text: ColumnOrName) -> Column:
     return empty_to_null(text).isNotNull()
 
 
+def sung_words(lyrics: ColumnOrName) -> Column:
+    """The distinct lower-case words of a text, without section headings such as ``[Chorus]``."""
+    sung = F.lower(F.regexp_replace(lyrics, r"\[[^\]\[]*+\]", " "))
+    return F.array_distinct(F.regexp_extract_all(sung, F.lit(r"[\p{L}\p{N}_]+"), 0))
+
+
 def fold_accents(text: ColumnOrName) -> Column:
     """Lower-case, decompose canonically and drop the combining marks."""
     return _decomposed_without(r"\p{M}+", F.lower(text))

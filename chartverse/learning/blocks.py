@@ -55,18 +55,26 @@ _ELEMENT = pa.struct(
 _LAYOUT = pa.struct({"texts": pa.list_(pa.string()), "elements": pa.list_(_ELEMENT)})
 
 
-def predict_lyrics(workspace: Workspace, pages: DataFrame, holdout_start: datetime = HOLDOUT_START) -> Outcome:
+def predict_lyrics(
+    workspace: Workspace, pages: DataFrame, holdout_start: datetime = HOLDOUT_START
+) -> Outcome:
     """Train on the marked containers of earlier pages and extract lyrics from the later ones unaided."""
     current = current_responses(pages, PAGE).where(F.col("status") == HTTP_OK)
     laid_out = compute_once(current, "layout", F.arrow_udf(_layouts, from_arrow_type(_LAYOUT))("html"))
     held_out = F.col("fetched_at") >= holdout_start
-    model = LYRICS_BLOCK.train(workspace, _elements(laid_out.where(~held_out)).where("tag IS NOT NULL"), "is_container")
+    model = LYRICS_BLOCK.train(
+        workspace, _elements(laid_out.where(~held_out)).where("tag IS NOT NULL"), "is_container"
+    )
 
     scored = model.score(_elements(read_pages(laid_out.where(held_out)), "url", "page_state"))
-    block = r"IF(tag IS NOT NULL AND score > 0.5, struct(position, array_join(slice(texts, start + 1, lines), '\n') AS text), NULL)"
+    text = r"array_join(slice(texts, start + 1, lines), '\n') AS text"
+    block = f"IF(tag IS NOT NULL AND score > 0.5, struct(position, {text}), NULL) AS block"
+    in_page_order = r"nullif(array_join(sort_array(collect_list(block)).text, '\n'), '')"
     # A group holds the picked elements of a single page.
-    picked = scored.selectExpr("url", "page_state", f"{block} AS block").groupBy("url", "page_state").agg(
-        F.expr(r"nullif(array_join(sort_array(collect_list(block)).text, '\n'), '') AS predicted_lyrics")
+    picked = (
+        scored.selectExpr("url", "page_state", block)
+        .groupBy("url", "page_state")
+        .agg(F.expr(in_page_order).alias("predicted_lyrics"))
     )
     predictions = workspace.snapshot("predicted_lyrics").publish(picked).read()
     quality = predictions.where("page_state = 'unrecognized'").selectExpr(
@@ -77,7 +85,9 @@ def predict_lyrics(workspace: Workspace, pages: DataFrame, holdout_start: dateti
 
 def _elements(laid_out: DataFrame, *columns: str) -> DataFrame:
     """One row per element with text, and one row of nulls for a page without any."""
-    rows = laid_out.selectExpr(*columns, "layout.texts", "posexplode_outer(layout.elements) AS (position, element)")
+    rows = laid_out.selectExpr(
+        *columns, "layout.texts", "posexplode_outer(layout.elements) AS (position, element)"
+    )
     return rows.selectExpr(*columns, "texts", "position", "element.*")
 
 

@@ -37,9 +37,13 @@ class Classifier:
 
     def train(self, workspace: Workspace, examples: DataFrame, label: str) -> SavedModel:
         """Fit on the boolean column ``label`` and save the model in a new folder of the workspace."""
-        labelled = examples.select(self.feature_array().alias("features"), F.col(label).cast("double").alias("label"))
+        labelled = examples.select(
+            self.feature_array().alias("features"), F.col(label).cast("double").alias("label")
+        )
         # One blank example of each class acts as a prior, so even one-sided or no data gives a model.
-        prior = workspace.spark.range(2, numPartitions=1).selectExpr(f"array_repeat(-1D, {len(self.features)})", "double(id)")
+        prior = workspace.spark.range(2, numPartitions=1).selectExpr(
+            f"array_repeat(-1D, {len(self.features)})", "double(id)"
+        )
         forest = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -53,7 +57,9 @@ class Classifier:
         return SavedModel(self, workspace, path)
 
     def feature_array(self) -> Column:
-        return F.expr(f"array({', '.join(f'coalesce(double({value}), -1D)' for value in self.features.values())})")
+        return F.expr(
+            f"array({', '.join(f'coalesce(double({value}), -1D)' for value in self.features.values())})"
+        )
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,9 @@ class SavedModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Load the model from storage and add the estimated chance of a true label as ``score``."""
         forest = RandomForestClassificationModel.load(self.path)
-        scored = forest.transform(rows.withColumn("features", array_to_vector(self.classifier.feature_array())))
+        scored = forest.transform(
+            rows.withColumn("features", array_to_vector(self.classifier.feature_array()))
+        )
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
     def report(self, **quality: float | None) -> dict[str, float | None]:
@@ -89,7 +97,9 @@ def area_under_roc(scored: DataFrame, label: str) -> float | None:
 
     Scores are first counted in ten thousand steps, so only that histogram leaves the executors.
     """
-    steps = scored.groupBy(F.round(F.col("score") * _SCORE_STEPS)).agg(F.count_if(label), F.count_if(~F.col(label)))
+    steps = scored.groupBy(F.round(F.col("score") * _SCORE_STEPS)).agg(
+        F.count_if(label), F.count_if(~F.col(label))
+    )
     wins = trues = falses = 0
     for _, true_rows, false_rows in sorted(steps.collect()):
         wins += true_rows * (falses + false_rows / 2)

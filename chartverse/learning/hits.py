@@ -62,25 +62,44 @@ def rank_hits(
     examples = _reviewed_hits(searches, reviews.where(~held_out & F.col("is_match").isNotNull()))
     model = HIT_MATCH.train(workspace, examples, "is_match")
 
-    candidates = flatten_hits(current_responses(searches, SEARCH), _HIT_FIELDS).dropna(subset=["full_title", "url"])
-    ranked = model.score(_describe(candidates)).groupBy("query").agg(
-        F.expr("int(count(*)) AS candidates"),
-        F.expr("max_by(struct(hit_idx, url), struct(score, -hit_idx)) AS best"),
-        F.expr(f"min_by(url, IF(verdict = '{PASSED}', hit_idx, NULL)) AS guards_url"),
+    candidates = flatten_hits(current_responses(searches, SEARCH), _HIT_FIELDS).dropna(
+        subset=["full_title", "url"]
+    )
+    ranked = (
+        model.score(_describe(candidates))
+        .groupBy("query")
+        .agg(
+            F.expr("int(count(*)) AS candidates"),
+            F.expr("max_by(struct(hit_idx, url), struct(score, -hit_idx)) AS best"),
+            F.expr(f"min_by(url, IF(verdict = '{PASSED}', hit_idx, NULL)) AS guards_url"),
+        )
+    )
+    choices = (
+        workspace.snapshot("ranked_hits")
+        .publish(ranked.select("query", "candidates", "best.*", "guards_url"))
+        .read()
     )
-    choices = workspace.snapshot("ranked_hits").publish(ranked.select("query", "candidates", "best.*", "guards_url")).read()
 
     right_urls = reviews.where(held_out & F.col("is_match")).selectExpr("query", "url AS right_url")
-    judged = lookup(right_urls, choices, ["query"], "inner").groupBy("query").agg(
-        F.expr("max(int(right_url = url)) AS learned"), F.expr("max(int(right_url <=> guards_url)) AS guards")
+    judged = (
+        lookup(right_urls, choices, ["query"], "inner")
+        .groupBy("query")
+        .agg(
+            F.expr("max(int(right_url = url)) AS learned"),
+            F.expr("max(int(right_url <=> guards_url)) AS guards"),
+        )
+    )
+    quality = judged.selectExpr(
+        "count(*) AS queries", "avg(learned) AS accuracy", "avg(guards) AS guards_accuracy"
     )
-    quality = judged.selectExpr("count(*) AS queries", "avg(learned) AS accuracy", "avg(guards) AS guards_accuracy")
     return Outcome(choices.drop("guards_url"), model.report(**quality.first().asDict()))
 
 
 def _reviewed_hits(searches: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review with its hit as that query last returned it; a hit never returned has null features."""
-    hits = flatten_hits(keep_known(spread(searches), reviews.select("query").distinct(), ["query"]), _HIT_FIELDS)
+    hits = flatten_hits(
+        keep_known(spread(searches), reviews.select("query").distinct(), ["query"]), _HIT_FIELDS
+    )
     latest = first_per_key(hits, _PAIR, [F.desc("fetched_at"), F.desc("response_id"), "hit_idx"])
     return _describe(lookup(reviews, latest, _PAIR))
 

@@ -38,7 +38,9 @@ def score_retries(workspace: Workspace, pages: DataFrame, holdout_start: datetim
     Training uses only fetches whose next fetch also lies before that instant.
     """
     examples = _fetches_without_text(pages)
-    model = RETRY_SUCCESS.train(workspace, examples.where(F.col("next_fetched_at") < holdout_start), "next_has_text")
+    model = RETRY_SUCCESS.train(
+        workspace, examples.where(F.col("next_fetched_at") < holdout_start), "next_has_text"
+    )
     scored = model.score(examples.where(F.col("fetched_at") >= holdout_start))
     columns = ["response_id", "url", "page_state", "next_has_text", "score"]
     scores = workspace.snapshot("retry_scores").publish(scored.select(*columns)).read()
@@ -47,9 +49,16 @@ def score_retries(workspace: Workspace, pages: DataFrame, holdout_start: datetim
 
 def _fetches_without_text(pages: DataFrame) -> DataFrame:
     """Each fetch without text, with what came before it and the result of the fetch after it."""
-    read = read_pages(spread(pages)).selectExpr("url", *FETCH_ORDER, "status", "page_state", "lyrics IS NOT NULL AS has_text")
-    timeline = Timeline(read.distinct(), ["url"], FETCH_ORDER).sliced().look_back(
-        previous=last_earlier(F.struct("response_id", "page_state")), earlier_texts=count_earlier(F.col("has_text"))
+    read = read_pages(spread(pages)).selectExpr(
+        "url", *FETCH_ORDER, "status", "page_state", "lyrics IS NOT NULL AS has_text"
+    )
+    timeline = (
+        Timeline(read.distinct(), ["url"], FETCH_ORDER)
+        .sliced()
+        .look_back(
+            previous=last_earlier(F.struct("response_id", "page_state")),
+            earlier_texts=count_earlier(F.col("has_text")),
+        )
     )
     fetches = materialize(timeline.rows, "fetches")
     sequels = fetches.where("previous IS NOT NULL").selectExpr(

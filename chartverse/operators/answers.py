@@ -32,7 +32,9 @@ SEARCH_EMPTY = "2) No data for the term passed"
 TEXT_FAILED = "1) Lyrics not found. Status code: %s"
 
 
-def decode_answers(rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str] = STORED_HIT_FIELDS) -> DataFrame:
+def decode_answers(
+    rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str] = STORED_HIT_FIELDS
+) -> DataFrame:
     """Turn one endpoint's responses into answers, row by row, in batch or in a stream."""
     payload = good_payload(endpoint)
     if endpoint == SEARCH:
@@ -63,7 +65,11 @@ def follow_targets(searches: DataFrame, texts: DataFrame) -> DataFrame:
         *(["hit"] if "hit" in searches.columns else []),
     )
     fetched = texts.selectExpr(
-        "provider", "request_key AS target", "status AS target_status", "fetched_at AS target_fetched_at", "lyrics"
+        "provider",
+        "request_key AS target",
+        "status AS target_status",
+        "fetched_at AS target_fetched_at",
+        "lyrics",
     )
     return lookup(asked, fetched, ["target", "provider"]).selectExpr(
         "*", "CASE WHEN target IS NULL THEN 'NONE' WHEN lyrics IS NULL THEN 'EMPTY' ELSE 'TEXT' END AS state"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import empty_to_null, has_text
@@ -49,43 +49,51 @@ def track_status(catalog: DataFrame, stored: DataFrame) -> DataFrame:
 
 def first_results(results: DataFrame) -> DataFrame:
     """The result handed in first for each track, if it has text. One without text hides the later ones."""
-    return with_text(first_per_key(results, TRACK_KEY, ["result_id"])).selectExpr(*LYRICS_COLUMNS, "result_id")
+    return with_text(first_per_key(results, TRACK_KEY, ["result_id"])).selectExpr(
+        *LYRICS_COLUMNS, "result_id"
+    )
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Lay one update per track over the store, cell by cell, and flag those rows as ``updated``."""
-    return overlay(stored.selectExpr(*LYRICS_COLUMNS), updates.selectExpr(*LYRICS_COLUMNS), TRACK_KEY, "updated")
+    return overlay(
+        stored.selectExpr(*LYRICS_COLUMNS), updates.selectExpr(*LYRICS_COLUMNS), TRACK_KEY, "updated"
+    )
 
 
 def fill_and_insert(stored: DataFrame, results: DataFrame) -> DataFrame:
-    """Merge one result per track into the store and name the ``action`` taken on each row.
+    """Merge results for tracks without stored text into the store and name each row's ``action``.
 
-    A track that the store lacks is ``inserted``, even as a miss. A row without text is ``recovered`` if its
-    result has some, and then takes the result's non-null cells. Stored text is never replaced.
+    A track that the store lacks is ``inserted``, even as a miss. A stored one is ``recovered`` if its result
+    has text, and then takes the result's non-null cells. Rows that have text bypass the join, so the bulk of
+    the store is copied without a shuffle.
     """
     values = f"struct({', '.join(LYRICS_VALUES)})"
-    before = null_empty_lyrics(stored).selectExpr(_TRACK, f"{values} AS stored")
-    paired = before.join(results.selectExpr(_TRACK, f"{values} AS result"), "track", "full")
-    judged = paired.withColumn("action", _action("stored IS NOT NULL", "stored.lyrics IS NOT NULL", "result.lyrics"))
-    return judged.selectExpr(
-        "track.*",
-        *(f"coalesce(IF(action = 'kept', NULL, result.{name}), stored.{name}) AS {name}" for name in LYRICS_VALUES),
-        "action",
+    lacking = null_empty_lyrics(without_text(stored)).selectExpr(_TRACK, f"{values} AS stored")
+    paired = lacking.join(results.selectExpr(_TRACK, f"{values} AS result"), "track", "full").selectExpr(
+        "*",
+        """CASE
+            WHEN stored IS NULL THEN 'inserted'
+            WHEN result.lyrics != '' THEN 'recovered'
+            ELSE 'kept'
+        END AS action""",
     )
+    cells = [
+        f"coalesce(IF(action = 'kept', NULL, result.{name}), stored.{name}) AS {name}"
+        for name in LYRICS_VALUES
+    ]
+    filled = with_text(stored).selectExpr(*LYRICS_COLUMNS, "'kept' AS action")
+    return filled.unionByName(paired.selectExpr("track.*", *cells, "action"))
 
 
 def changes_between(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of a later version of the store, with the ``action`` that led to each from an earlier one."""
     earlier = before.select(*TRACK_KEY, has_text("lyrics").alias("had_text"))
-    paired = lookup(null_empty_lyrics(after), earlier, TRACK_KEY)
-    return paired.select(*LYRICS_COLUMNS, _action("had_text IS NOT NULL", "had_text", "lyrics").alias("action"))
-
-
-def _action(was_stored: str, had_text: str, new_lyrics: str) -> Column:
-    return F.expr(
-        f"""CASE
-            WHEN NOT ({was_stored}) THEN 'inserted'
-            WHEN NOT ({had_text}) AND {new_lyrics} != '' THEN 'recovered'
+    return lookup(null_empty_lyrics(after), earlier, TRACK_KEY).selectExpr(
+        *LYRICS_COLUMNS,
+        """CASE
+            WHEN had_text IS NULL THEN 'inserted'
+            WHEN NOT had_text AND lyrics IS NOT NULL THEN 'recovered'
             ELSE 'kept'
-        END"""
+        END AS action""",
     )

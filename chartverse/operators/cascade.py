@@ -83,15 +83,20 @@ def gather_attempts(tracks: DataFrame, resolved: DataFrame) -> DataFrame:
     found = ", ".join(name for name in resolved.columns if name != "provider")
     joined = lookup(track_queries(tracks), resolved, ["query"]).withColumn("_hash", F.xxhash64(*TRACK_KEY))
     # The rows of a track rarely lie together, so aggregating before the shuffle would only add a sort.
-    return joined.repartition("_hash").groupBy("_hash", *_TRACK_COLUMNS).agg(
-        *(
-            F.expr(
-                f"first(struct('{attempt.label}' AS label, {found}))"
-                f" FILTER (WHERE provider = '{attempt.provider}' AND query = {attempt.query}) AS {name}"
+    return (
+        joined.repartition("_hash")
+        .groupBy("_hash", *_TRACK_COLUMNS)
+        .agg(
+            *(
+                F.expr(
+                    f"first(struct('{attempt.label}' AS label, {found}))"
+                    f" FILTER (WHERE provider = '{attempt.provider}' AND query = {attempt.query}) AS {name}"
+                )
+                for name, attempt in ATTEMPTS.items()
             )
-            for name, attempt in ATTEMPTS.items()
         )
-    ).drop("_hash")
+        .drop("_hash")
+    )
 
 
 def winner(policy: Policy = Policy.DEFAULT) -> Column:
@@ -119,7 +124,9 @@ def run_cascade(tracks: DataFrame, resolved: DataFrame, policy: Policy = Policy.
 def try_fallback(tracks: DataFrame, resolved: DataFrame) -> DataFrame:
     """The tracks for which the fallback provider alone has text, by their term or else by their title."""
     texts = resolved.where("state = 'TEXT'").select("provider", "query", "lyrics")
-    found = gather_attempts(tracks, texts).selectExpr(*TRACK_KEY, "coalesce(fallback_term, fallback_title) AS winner")
+    found = gather_attempts(tracks, texts).selectExpr(
+        *TRACK_KEY, "coalesce(fallback_term, fallback_title) AS winner"
+    )
     return found.where("winner IS NOT NULL").selectExpr(
         *TRACK_KEY, "winner.query AS search_term", "winner.label AS lyrics_source", "winner.lyrics"
     )

@@ -36,7 +36,9 @@ def unique_tracks(charts: DataFrame) -> DataFrame:
 def first_arrivals(charts: DataFrame) -> DataFrame:
     """One row per uri as it was first delivered, with that time as ``added_at``."""
     first = first_per_key(charts, ["uri"], ["landed_at", *newest_line_first()])
-    return first.select("uri", *TRACK_NAMES, search_term().alias("search_term"), F.expr("landed_at AS added_at"))
+    return first.select(
+        "uri", *TRACK_NAMES, search_term().alias("search_term"), F.expr("landed_at AS added_at")
+    )
 
 
 def with_queries(tracks: DataFrame) -> DataFrame:
@@ -45,4 +47,6 @@ def with_queries(tracks: DataFrame) -> DataFrame:
     ``title_again`` is the title simplified a second time, which for a few titles shortens it further.
     """
     titled = compute_once(tracks, "title", simplify_title("track_name"))
-    return titled.withColumns({"term": term_for_title("title", "artist_names"), "title_again": simplify_title("title")})
+    return titled.withColumns(
+        {"term": term_for_title("title", "artist_names"), "title_again": simplify_title("title")}
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.formats import csv_fields
-from chartverse.operators.keyed import compute_once, drop_known
+from chartverse.operators.keyed import compute_once
 from chartverse.schemas import CHART_FIELDS, DATASETS, FILE_KEY, LINE_KEY, check_dataset
 
 FILE_NAME = r"^regional-([a-z0-9]+)-weekly-((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
@@ -14,6 +14,7 @@ REQUIRED_FIELDS = ("uri", "artist_names", "track_name")
 WHOLE_FILE = 0
 
 _LINES = r"split(replace(content, '\r\n', '\n'), '\n')"
+_FIRST_LINE = r"regexp_replace(split(content, '\r?\n', 2)[0], r'^\x{FEFF}', '')"
 _NUMBER_FIELDS = [name for name, kind in CHART_FIELDS.items() if kind != "string"]
 
 
@@ -83,15 +84,9 @@ def load_ledger(checked: DataFrame) -> DataFrame:
     )
 
 
-def replace_files(charts: DataFrame, editions: DataFrame) -> DataFrame:
-    """Add the lines of ``editions``, in place of all lines that their files had in ``charts``."""
-    return drop_known(charts, editions.select(*FILE_KEY).distinct(), FILE_KEY).unionByName(editions)
-
-
 def _check_headers(files: DataFrame) -> DataFrame:
     """Read each file's name and header. ``<field>_at`` is that field's place in a line, or -1."""
-    first_line = F.expr(r"regexp_replace(split(content, r'\r?\n', 2)[0], r'^﻿', '')")
-    named = compute_once(files, "header", csv_fields(first_line)).selectExpr(
+    named = compute_once(files, "header", csv_fields(F.expr(_FIRST_LINE))).selectExpr(
         "*",
         f"regexp_extract(source_file, r'{FILE_NAME}', 1) AS market",
         f"try_cast(regexp_extract(source_file, r'{FILE_NAME}', 2) AS date) AS chart_date",

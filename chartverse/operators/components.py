@@ -29,7 +29,9 @@ def link_members(memberships: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the least node of its component, its ``root``. Roots themselves are left out."""
     while True:
-        edges = checkpoint(edges.select("node", "root").mapInArrow(_merge_locally, "node string, root string"))
+        edges = checkpoint(
+            edges.select("node", "root").mapInArrow(_merge_locally, "node string, root string")
+        )
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -45,7 +47,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all the roots it points at, to the least of these roots."""
     least = edges.groupBy("node").agg(F.min("root").alias("_least"))
-    tied = lookup(edges, least, ["node"]).selectExpr("IF(root = _least, node, root) AS node", "_least AS root")
+    tied = lookup(edges, least, ["node"]).selectExpr(
+        "IF(root = _least, node, root) AS node", "_least AS root"
+    )
     return tied.distinct()
 
 

@@ -65,11 +65,19 @@ def overlay(stored: DataFrame, updates: DataFrame, keys: Sequence[str], flag: st
     cells = [name for name in updates.columns if name not in keys]
     paired = lookup(stored, updates.selectExpr(*keys, f"struct({', '.join(cells)}) AS _update"), keys)
     return paired.selectExpr(
-        *(f"coalesce(_update.{name}, {name}) AS {name}" if name in cells else name for name in stored.columns),
+        *(
+            f"coalesce(_update.{name}, {name}) AS {name}" if name in cells else name
+            for name in stored.columns
+        ),
         f"_update IS NOT NULL AS {flag}",
     )
 
 
+def replace_groups(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``rows``, in place of all stored rows that share a key with one of them."""
+    return drop_known(stored, rows.select(*keys).distinct(), keys).unionByName(rows)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chartverse.operators.keyed import Order, lookup, stack
@@ -62,7 +62,9 @@ class Timeline:
     def sliced(self) -> Timeline:
         """Spread large groups over many tasks. Groups of a known, small size can do without."""
         ranges = self.rows.repartitionByRange(*self.keys, *self.order)
-        return replace(self, rows=checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id())), is_sliced=True)
+        return replace(
+            self, rows=checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id())), is_sliced=True
+        )
 
     def look_back(self, **summaries: Earlier) -> Timeline:
         """Add one column per summary, computed over the earlier rows of each row's group."""
@@ -88,10 +90,16 @@ class Timeline:
         opens = ~value.eqNullSafe(F.col("_previous"))
         marked = self.look_back(_previous=last_earlier(value)).look_back(_opened=count_earlier(opens)).rows
         numbered = marked.select(
-            *self.keys, time, "_opened", value.alias("_value"), (F.col("_opened") + opens.cast("int")).alias("_own")
+            *self.keys,
+            time,
+            "_opened",
+            value.alias("_value"),
+            (F.col("_opened") + opens.cast("int")).alias("_own"),
         )
         # A row that opens a run is also sent to the run before, to close it.
-        shared = numbered.selectExpr("*", "explode(sequence(int(greatest(_opened, 1)), int(_own))) AS version")
+        shared = numbered.selectExpr(
+            "*", "explode(sequence(int(greatest(_opened, 1)), int(_own))) AS version"
+        )
         runs = shared.groupBy(*self.keys, "version").agg(
             F.expr("first(_value) FILTER (WHERE version = _own) AS _value"),
             F.expr(f"min({time}) FILTER (WHERE version = _own) AS valid_from"),
@@ -109,12 +117,17 @@ class Timeline:
             *self.keys,
             _SLICE,
             F.count("*").over(in_group).alias("_slices_before"),
-            *(summary.in_order(F.col(name)).over(in_group).alias(name) for name, summary in summaries.items()),
+            *(
+                summary.in_order(F.col(name)).over(in_group).alias(name)
+                for name, summary in summaries.items()
+            ),
         )
         return carried.where("_slices_before > 0").drop("_slices_before")
 
 
-def as_of(rows: DataFrame, versions: DataFrame, key: str, *, at: Column, order: Sequence[str], value: str) -> DataFrame:
+def as_of(
+    rows: DataFrame, versions: DataFrame, key: str, *, at: Column, order: Sequence[str], value: str
+) -> DataFrame:
     """Give each row the ``value`` of the last version of its ``key`` from before the time ``at``.
 
     ``order`` names the versions' time and an integer that breaks ties; ``value`` must not be null. Rows and
@@ -140,7 +153,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
     This suits a few large groups: it broadcasts one offset per key and slice.
     """
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    sliced = checkpoint(ranges.selectExpr("*", f"spark_partition_id() AS {_SLICE}", "monotonically_increasing_id() AS _id"))
+    sliced = checkpoint(
+        ranges.selectExpr("*", f"spark_partition_id() AS {_SLICE}", "monotonically_increasing_id() AS _id")
+    )
     sizes = sliced.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
     rows_before = F.zeroifnull(F.sum("_rows").over(_before(keys, [_SLICE])))
     offsets = sizes.select(*keys, _SLICE, (rows_before + 1 - F.col("_first_id")).alias("_offset"))
@@ -148,5 +163,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
     return placed.selectExpr(*rows.columns, f"_id + _offset AS {position}")
 
 
-def _before(keys: Sequence[str], order: Sequence[str]):
+def _before(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

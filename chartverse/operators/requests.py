@@ -37,10 +37,14 @@ def plan_requests(tracks: DataFrame, resolved: DataFrame) -> DataFrame:
     for name, condition in _MADE_IF.items():
         attempt = ATTEMPTS[name]
         search, text = (endpoint.kind for endpoint in ENDPOINTS if endpoint.provider == attempt.provider)
-        for kind, key, time in ((search, attempt.query, "searched_at"), (text, f"{name}.target", "target_fetched_at")):
+        for kind, key, time in (
+            (search, attempt.query, "searched_at"), (text, f"{name}.target", "target_fetched_at")
+        ):
             request = f"struct('{kind}' AS kind, {key} AS request_key, {name}.{time} AS last_fetched_at)"
             requests.append(f"IF(({condition}) AND {key} IS NOT NULL, {request}, NULL)")
-    return gather_attempts(tracks, found).selectExpr(*TRACK_KEY, f"array_compact(array({', '.join(requests)})) AS requests")
+    return gather_attempts(tracks, found).selectExpr(
+        *TRACK_KEY, f"array_compact(array({', '.join(requests)})) AS requests"
+    )
 
 
 def trace(planned: DataFrame) -> DataFrame:
@@ -61,11 +65,17 @@ def worklist(planned: DataFrame, stale_before: datetime | None = None) -> DataFr
     requests depend on that answer and are not listed yet.
     """
     cutoff = F.lit(stale_before).cast("timestamp")
-    due = F.filter("requests", lambda request: request.last_fetched_at.isNull() | (request.last_fetched_at < cutoff))
+    due = F.filter(
+        "requests", lambda request: request.last_fetched_at.isNull() | (request.last_fetched_at < cutoff)
+    )
     awaited = planned.select(F.inline(F.slice(due, 1, 1)))
-    return awaited.groupBy(*REQUEST_KEY, "last_fetched_at").count().selectExpr(
-        *REQUEST_KEY,
-        "IF(last_fetched_at IS NULL, 'missing', 'stale') AS reason",
-        "last_fetched_at",
-        "count AS tracks",
+    return (
+        awaited.groupBy(*REQUEST_KEY, "last_fetched_at")
+        .count()
+        .selectExpr(
+            *REQUEST_KEY,
+            "IF(last_fetched_at IS NULL, 'missing', 'stale') AS reason",
+            "last_fetched_at",
+            "count AS tracks",
+        )
     )

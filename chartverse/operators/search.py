@@ -78,14 +78,18 @@ def judge_hits(hits: DataFrame, guards: Guards = DEFAULT_GUARDS) -> DataFrame:
     return hits.withColumns({"query_is_remix": wants_remix, "verdict": verdict})
 
 
-def with_best_hit(searches: DataFrame, fields: Sequence[str] = ("url",), guards: Guards = DEFAULT_GUARDS) -> DataFrame:
+def with_best_hit(
+    searches: DataFrame, fields: Sequence[str] = ("url",), guards: Guards = DEFAULT_GUARDS
+) -> DataFrame:
     """Give each response its earliest hit that passes the guards, as the struct ``hit``; null if none does.
 
     The choice is made inside the response's own array, so hits are neither exploded nor shuffled.
     """
     decoded = decode_hits(searches, list(dict.fromkeys([*fields, *_GUARDED_FIELDS])))
     wants_remix = query_is_remix(F.col("query"))
-    passes = F.transform("hits.result", lambda song: guards.verdict(song.full_title, song.url, wants_remix) == PASSED)
+    passes = F.transform(
+        "hits.result", lambda song: guards.verdict(song.full_title, song.url, wants_remix) == PASSED
+    )
     judged = compute_once(decoded, "passes", passes)
     chosen = judged.withColumn("hit_idx", F.expr("int(array_position(passes, true)) - 1"))
     hit = ", ".join(["hit_idx", *_flat_fields("get(hits, hit_idx).result", fields)])

@@ -25,7 +25,9 @@ def cluster_tracks(charts: DataFrame, searches: DataFrame) -> DataFrame:
     memberships = checkpoint(matched.selectExpr("node", "coalesce('song ' || id, 'term ' || query) AS group"))
 
     roots = connected_components(link_members(memberships.where("group IS NOT NULL")))
-    clustered = lookup(memberships.select("node").distinct(), roots, ["node"]).selectExpr("node", "coalesce(root, node) AS root")
+    clustered = lookup(memberships.select("node").distinct(), roots, ["node"]).selectExpr(
+        "node", "coalesce(root, node) AS root"
+    )
     return lookup(clustered, roots.groupBy("root").count(), ["root"]).selectExpr(
         "node AS uri", "root AS cluster_uri", "zeroifnull(count) + 1 AS cluster_size"
     )
@@ -35,7 +37,9 @@ def suggest_songs(catalog: DataFrame, searches: DataFrame, threshold: float = 0.
     """For each term whose search found nothing, the similarly spelled songs that other searches returned."""
     terms = catalog.dropna(subset=TRACK_NAMES).select(search_term().alias("query")).distinct()
     unmatched = drop_known(terms, best_hits(searches, []), ["query"])
-    wanted = materialize(unmatched.select(F.col("query").alias("search_term"), fold_accents("query").alias("name")), "terms")
+    wanted = materialize(
+        unmatched.select(F.col("query").alias("search_term"), fold_accents("query").alias("name")), "terms"
+    )
 
     named = latest_songs(searches, ["title", "artist_names", "url"]).dropna(subset=["title", "artist_names"])
     name = F.concat("title", F.lit(TERM_SEPARATOR), "artist_names")

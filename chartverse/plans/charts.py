@@ -4,15 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chartverse.operators.charts import (
-    accepted_lines,
-    check_files,
-    load_ledger,
-    rejected_lines,
-    replace_files,
-)
+from chartverse.operators.charts import WHOLE_FILE, accepted_lines, check_files, load_ledger, rejected_lines
+from chartverse.operators.keyed import replace_groups
 from chartverse.plans.counts import counting, job
-from chartverse.schemas import check_dataset
+from chartverse.schemas import FILE_KEY, check_dataset
 from chartverse.scratch import materialize
 from chartverse.sources.workspace import Workspace
 
@@ -21,27 +16,28 @@ from chartverse.sources.workspace import Workspace
 def load_charts(workspace: Workspace, files: DataFrame, onto: DataFrame | None = None) -> dict[str, int]:
     """Add new files to the chart table and let a new edition replace a loaded file whole.
 
-    Bad files and lines are quarantined, and a download without one accepted line changes nothing. Only the
-    datasets that gain lines are rewritten. They appear in one step, so no reader sees two editions mixed.
-    ``onto`` starts the table from chart rows that were loaded elsewhere.
+    Bad files and lines are quarantined, and a download without one accepted line changes nothing. New files
+    are appended; an earlier load is rewritten only if one of its files is replaced. All of it appears in one
+    step, so no reader sees two editions mixed. ``onto`` starts the table anew from rows loaded elsewhere.
     """
-    checked = materialize(check_files(files), "checked")
-    rejects, rejected = counting(
-        rejected_lines(checked), rejected_files="line_no = 0", rejected_lines="line_no > 0"
+    judged, counts = counting(
+        check_files(files),
+        loaded_rows="reason IS NULL AND line_no > 1",
+        rejected_lines="reason IS NOT NULL AND line_no > 1",
+        rejected_files=f"line_no = {WHOLE_FILE}",
     )
-    workspace.quarantine.publish(rejects)
-    ledger = workspace.ledger.publish(load_ledger(checked))
+    checked = materialize(judged, "checked")
+    workspace.quarantine.publish(rejected_lines(checked))
+    workspace.ledger.publish(load_ledger(checked))
 
-    charts, lines = workspace.charts, accepted_lines(checked)
+    lines = accepted_lines(checked)
     if onto is not None:
-        lines = replace_files(onto, lines)
-    elif charts.exists():
-        gaining = ledger.read().where("loaded_rows > 0").selectExpr("collect_set(dataset)").first()[0]
-        if gaining:
-            lines = replace_files(charts.read(*gaining), lines)
-    lines, written = counting(lines, written="true")
-    charts.commit_partitions(charts.stage(lines))
-    return {**written.get, **rejected.get}
+        workspace.charts.publish(replace_groups(onto, lines, FILE_KEY))
+    elif workspace.charts.exists():
+        workspace.charts.replace_groups(lines, FILE_KEY)
+    else:
+        workspace.charts.publish(lines)
+    return counts.get
 
 
 def dataset_charts(workspace: Workspace, dataset: str) -> DataFrame:

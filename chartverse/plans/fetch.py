@@ -41,10 +41,14 @@ _REPLY_SCHEMA = pa.schema(
 def stale_cutoff(searches: DataFrame, max_age: timedelta) -> datetime | None:
     """The instant ``max_age`` before the newest search; None without searches, so that nothing is stale."""
     newest = searches.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-    return None if newest is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest) - max_age
+    return (
+        None if newest is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest) - max_age
+    )
 
 
-def publish_worklist(workspace: Workspace, planned: DataFrame, stale_before: datetime | None = None) -> DataFrame:
+def publish_worklist(
+    workspace: Workspace, planned: DataFrame, stale_before: datetime | None = None
+) -> DataFrame:
     """Write the requests to send next, split by kind, and return them as written."""
     return workspace.partitioned("worklist", "kind").publish(worklist(planned, stale_before)).read()
 
@@ -61,7 +65,8 @@ def publish_rounds(workspace: Workspace, traced: DataFrame) -> DataFrame:
         open_steps = drop_known(steps, asked.read(), REQUEST_KEY) if round_no > 1 else steps
         wanted = first_per_key(open_steps, TRACK_KEY, ["step"]).groupBy(*REQUEST_KEY, "landed").count()
         requests, counts = counting(
-            wanted.selectExpr(*REQUEST_KEY, f"{round_no} AS round_no", "count AS tracks", "landed"), requests="true"
+            wanted.selectExpr(*REQUEST_KEY, f"{round_no} AS round_no", "count AS tracks", "landed"),
+            requests="true",
         )
         asked.append(requests, round_no)
         if not counts.get["requests"]:
@@ -79,7 +84,11 @@ def send_requests(requests: DataFrame, transport: Transport, limits: Mapping[str
     replies = []
     for provider, limit in limits.items():
         kinds = [endpoint.kind for endpoint in ENDPOINTS if endpoint.provider == provider]
-        lanes = requests.where(F.col("kind").isin(kinds)).select(*REQUEST_KEY).repartition(limit.connections, *REQUEST_KEY)
+        lanes = (
+            requests.where(F.col("kind").isin(kinds))
+            .select(*REQUEST_KEY)
+            .repartition(limit.connections, *REQUEST_KEY)
+        )
         send = partial(_send_paced, transport=transport, limit=limit)
         replies.append(lanes.mapInArrow(send, from_arrow_schema(_REPLY_SCHEMA)))
     return materialize(stack(replies), "replies")
@@ -122,12 +131,16 @@ def fetch_missing(
     replies = send_requests(requests, transport, limits)
     land_replies(replies, data_dir, endpoints)
     counts = replies.selectExpr(
-        "count(*) AS replies", f"count_if(status = {HTTP_OK}) AS ok", f"count_if(status = {HTTP_THROTTLED}) AS throttled"
+        "count(*) AS replies",
+        f"count_if(status = {HTTP_OK}) AS ok",
+        f"count_if(status = {HTTP_THROTTLED}) AS throttled",
     )
     return counts.first().asDict()
 
 
-def _send_paced(batches: Iterator[pa.RecordBatch], transport: Transport, limit: RateLimit) -> Iterator[pa.RecordBatch]:
+def _send_paced(
+    batches: Iterator[pa.RecordBatch], transport: Transport, limit: RateLimit
+) -> Iterator[pa.RecordBatch]:
     """Send one task's requests in turn, at that task's share of the rate."""
     interval = limit.connections / limit.requests_per_second
     due = time.monotonic()
@@ -136,7 +149,12 @@ def _send_paced(batches: Iterator[pa.RecordBatch], transport: Transport, limit:
             time.sleep(max(0, due - time.monotonic()))
             due, fetched_at = time.monotonic() + interval, datetime.now(UTC)
             status, payload = transport(request["kind"], request["request_key"])
-            reply = {"response_id": secrets.randbits(63), "status": status, "payload": payload, "fetched_at": fetched_at}
+            reply = {
+                "response_id": secrets.randbits(63),
+                "status": status,
+                "payload": payload,
+                "fetched_at": fetched_at,
+            }
             yield pa.RecordBatch.from_pylist([request | reply], _REPLY_SCHEMA)
             if status != HTTP_THROTTLED:
                 break

@@ -46,7 +46,9 @@ def update_lyrics(
     store = workspace.lyrics
     stored_datasets = [name for name in store.partitions() if dataset in (None, name)]
     if not stored_datasets:
-        enriched, counts = counting(enrich(catalog, resolve_all(responses), policy), written="true", with_text="lyrics IS NOT NULL")
+        enriched, counts = counting(
+            enrich(catalog, resolve_all(responses), policy), written="true", with_text="lyrics IS NOT NULL"
+        )
         store.commit_partitions(store.stage(enriched, always=[dataset] if dataset else []))
         return counts.get
 
@@ -74,7 +76,9 @@ def update_lyrics(
 def merge_retries(workspace: Workspace, results: DataFrame) -> dict[str, int]:
     """Merge the results of separate retry runs into the store. Those for unknown tracks are ignored."""
     updates = checkpoint(first_results(results))
-    merged, counts = counting(merge_updates(workspace.lyrics.read(), updates), written="true", applied="updated")
+    merged, counts = counting(
+        merge_updates(workspace.lyrics.read(), updates), written="true", applied="updated"
+    )
     workspace.lyrics.publish(merged.drop("updated"))
     return {**counts.get, "ignored": updates.count() - counts.get["applied"]}
 
@@ -101,5 +105,6 @@ def _due_tracks(
         not_stored="status = 'not_stored'",
     )
     touched = Observation()
-    due = materialize(status.observe(touched, F.collect_set(F.when(is_due, F.col("dataset"))).alias("datasets")).where(is_due), "due")
+    status = status.observe(touched, F.collect_set(F.when(is_due, F.col("dataset"))).alias("datasets"))
+    due = materialize(status.where(is_due), "due")
     return due, list(touched.get["datasets"]), found.get

@@ -32,7 +32,9 @@ def refresh(
     stages = {
         "old_catalog": lambda: update_catalog(workspace, charts, "old"),
         "new_catalog": lambda: update_catalog(workspace, charts, "new"),
-        "lyrics": lambda: update_lyrics(workspace, workspace.catalog.read(), responses, policy=policy, insert_new=True),
+        "lyrics": lambda: update_lyrics(
+            workspace, workspace.catalog.read(), responses, policy=policy, insert_new=True
+        ),
     }
     reports = {}
     for stage, run in stages.items():

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartverse.functions.text import main_artist, simplify_title, strip_brackets, strip_parentheses, title_stem
+from chartverse.functions.text import (
+    main_artist,
+    simplify_title,
+    strip_brackets,
+    strip_parentheses,
+    title_stem,
+)
 from chartverse.operators.catalog import with_search_term
 from chartverse.operators.keyed import flag_known
 from chartverse.plans.catalog import import_catalog, update_catalog
@@ -95,4 +101,6 @@ def track_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_chart_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each catalog track its chart measures and the release date of its matched song."""
-    return coverage.track_facts(*read_tables(spark, data_dir, "chart_rows", "catalog_tracks", "search_responses"))
+    return coverage.track_facts(
+        *read_tables(spark, data_dir, "chart_rows", "catalog_tracks", "search_responses")
+    )

@@ -34,7 +34,8 @@ CATALOG_CSV_ROUND_TRIP_SQL = f"""
 """
 
 SIMPLIFY_TITLES_SQL = f"""
-    SELECT track_name, {sql.stem("track_name")} AS stem, {sql.without_spans("stem", "(", ")")} AS without_parens,
+    SELECT track_name, {sql.stem("track_name")} AS stem,
+        {sql.without_spans("stem", "(", ")")} AS without_parens,
         {sql.title()} AS title, {sql.title("title")} AS title_again
     FROM (SELECT DISTINCT track_name FROM chart_rows WHERE track_name IS NOT NULL)
 """

@@ -3,10 +3,14 @@
 from chartverse.queries.shared_sql import LINES, NEWEST_LINE
 
 _FIELD = '"(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|'
-_NUMBERS = {"rank": "int", "peak_rank": "int", "previous_rank": "int", "weeks_on_chart": "int", "streams": "bigint"}
+_NUMBERS = {
+    "rank": "int", "peak_rank": "int", "previous_rank": "int", "weeks_on_chart": "int", "streams": "bigint"
+}
 _TEXTS = ("uri", "artist_names", "track_name", "source")
 
-_CELLS = ", ".join(f"nullif(l.fields[list_position(f.header, '{name}')], '') AS {name}" for name in (*_TEXTS, *_NUMBERS))
+_CELLS = ", ".join(
+    f"nullif(l.fields[list_position(f.header, '{name}')], '') AS {name}" for name in (*_TEXTS, *_NUMBERS)
+)
 _BAD_NUMBER = " OR ".join(
     f"({name} NOT SIMILAR TO '-?[0-9]+' OR {name} IS NOT NULL AND try_cast({name} AS {kind}) IS NULL)"
     for name, kind in _NUMBERS.items()
@@ -15,22 +19,28 @@ _BAD_NUMBER = " OR ".join(
 JUDGED_FILES = rf"""
     WITH raw_lines AS (
         SELECT dataset, source_file, unnest(lines) AS line, generate_subscripts(lines, 1)::int AS line_no
-        FROM (SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines FROM chart_files)
+        FROM (
+            SELECT *, regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n') AS lines
+            FROM chart_files
+        )
     ), split_lines AS (
         SELECT *, CASE WHEN regexp_full_match(line || ',', '(?:(?:{_FIELD}),)*') THEN [
-            CASE WHEN field[1] = '"' THEN replace(regexp_replace(field, '^"((?:[^"]|"")*)"', '\1'), '""', '"') ELSE field END
+            CASE WHEN field[1] = '"' THEN replace(regexp_replace(field, '^"((?:[^"]|"")*)"', '\1'), '""', '"')
+                ELSE field END
             FOR field IN regexp_extract_all(line || ',', '({_FIELD}),', 1)
         ] END AS fields
         FROM raw_lines
     ), files AS (
         SELECT f.dataset, f.source_file, h.fields AS header,
-            regexp_extract(f.source_file, '^regional-([a-z0-9]+)-weekly-(\d{{4}}-\d\d-\d\d)\.csv$', ['market', 'day']) AS name,
+            regexp_extract(f.source_file, '^regional-([a-z0-9]+)-weekly-(\d{{4}}-\d\d-\d\d)\.csv$',
+                ['market', 'day']) AS name,
             name['market'] AS market, try_cast(name['day'] AS date) AS chart_date,
             CASE WHEN f.dataset NOT IN ('old', 'new') THEN 'bad_dataset'
                 WHEN chart_date IS NULL OR year(chart_date) < 1 THEN 'bad_name'
                 WHEN coalesce(content, '') = '' THEN 'empty'
                 WHEN header IS NULL OR list_unique(header) < len(header)
-                    OR NOT list_has_all(header, ['uri', 'artist_names', 'track_name']) THEN 'bad_header' END AS reason
+                    OR NOT list_has_all(header, ['uri', 'artist_names', 'track_name']) THEN 'bad_header'
+            END AS reason
         FROM chart_files f LEFT JOIN (FROM split_lines WHERE line_no = 1) h USING (dataset, source_file)
     ), lines AS (
         SELECT *, CASE WHEN malformed THEN 'malformed' WHEN {_BAD_NUMBER} THEN 'bad_number' END AS reason
@@ -45,8 +55,10 @@ JUDGED_FILES = rf"""
 
 INGEST_CHART_FILES_SQL = f"""
     {JUDGED_FILES}
-    SELECT dataset, source_file, line_no, market, chart_date, try_cast(rank AS int) AS rank, uri, artist_names,
-        track_name, source, try_cast(peak_rank AS int) AS peak_rank, try_cast(previous_rank AS int) AS previous_rank,
+    SELECT dataset, source_file, line_no, market, chart_date, try_cast(rank AS int) AS rank,
+        uri, artist_names,
+        track_name, source, try_cast(peak_rank AS int) AS peak_rank,
+        try_cast(previous_rank AS int) AS previous_rank,
         try_cast(weeks_on_chart AS int) AS weeks_on_chart, try_cast(streams AS bigint) AS streams
     FROM lines WHERE reason IS NULL
 """
@@ -67,9 +79,11 @@ MERGE_CHART_DOWNLOADS_SQL = f"""
         ) GROUP BY ALL
     )
     SELECT dataset, source_file,
-        CASE WHEN NOT downloaded THEN 'kept' WHEN count(*) OVER file = 2 THEN 'replaced' ELSE 'added' END AS action,
+        CASE WHEN NOT downloaded THEN 'kept' WHEN count(*) OVER file = 2 THEN 'replaced' ELSE 'added'
+        END AS action,
         row_count, track_count, total_streams
-    FROM editions WINDOW file AS (PARTITION BY dataset, source_file) QUALIFY downloaded = max(downloaded) OVER file
+    FROM editions WINDOW file AS (PARTITION BY dataset, source_file)
+    QUALIFY downloaded = max(downloaded) OVER file
 """
 
 ROUTE_DATASETS_SQL = """

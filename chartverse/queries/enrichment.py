@@ -10,7 +10,15 @@ from chartverse.operators.search import ALL_FIELDS
 from chartverse.plans.lyrics import update_lyrics
 from chartverse.plans.refresh import refresh
 from chartverse.reports import history, matching
-from chartverse.schemas import ENDPOINTS, FALLBACK_ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEARCH, TRACK_KEY, Endpoint
+from chartverse.schemas import (
+    ENDPOINTS,
+    FALLBACK_ENDPOINTS,
+    PAGE,
+    PRIMARY_ENDPOINTS,
+    SEARCH,
+    TRACK_KEY,
+    Endpoint,
+)
 from chartverse.sources.tables import read_responses, read_table, read_tables
 from chartverse.sources.workspace import Workspace
 
@@ -80,7 +88,9 @@ def lyrics_known_at_chart_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.lyrics_known_by_week(*read_tables(spark, data_dir, "chart_rows", SEARCH.table, PAGE.table))
 
 
-def _first_run(spark: SparkSession, data_dir: str, endpoints: tuple[Endpoint, ...], policy: Policy) -> DataFrame:
+def _first_run(
+    spark: SparkSession, data_dir: str, endpoints: tuple[Endpoint, ...], policy: Policy
+) -> DataFrame:
     workspace = Workspace.scratch(spark)
     catalog = read_table(spark, data_dir, "catalog_tracks")
     update_lyrics(workspace, catalog, read_responses(spark, data_dir, endpoints), policy=policy)
@@ -90,4 +100,6 @@ def _first_run(spark: SparkSession, data_dir: str, endpoints: tuple[Endpoint, ..
 def _catalog_and_answers(
     spark: SparkSession, data_dir: str, endpoints: tuple[Endpoint, ...] = ENDPOINTS
 ) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "catalog_tracks"), resolve_all(read_responses(spark, data_dir, endpoints))
+    return (
+        read_table(spark, data_dir, "catalog_tracks"), resolve_all(read_responses(spark, data_dir, endpoints))
+    )

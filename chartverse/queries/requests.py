@@ -24,7 +24,9 @@ def request_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct searches, pages and ids that the cascade needs next."""
-    return publish_worklist(Workspace.scratch(spark), _planned(spark, data_dir)).select(*REQUEST_KEY, "tracks")
+    return publish_worklist(
+        Workspace.scratch(spark), _planned(spark, data_dir)
+    ).select(*REQUEST_KEY, "tracks")
 
 
 def retry_worklist(spark: SparkSession, data_dir: str, max_age: timedelta = timedelta(days=365)) -> DataFrame:
@@ -46,4 +48,6 @@ def request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_requests(read_table(spark, data_dir, "catalog_tracks"), resolve_all(read_responses(spark, data_dir)))
+    return plan_requests(
+        read_table(spark, data_dir, "catalog_tracks"), resolve_all(read_responses(spark, data_dir))
+    )

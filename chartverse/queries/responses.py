@@ -49,7 +49,9 @@ def hit_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each query to a song: its earliest hit that passes all guards."""
-    return search.best_hits(read_table(spark, data_dir, SEARCH.table), ["id", "url", "full_title", "artist_names"])
+    return search.best_hits(
+        read_table(spark, data_dir, SEARCH.table), ["id", "url", "full_title", "artist_names"]
+    )
 
 
 def song_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,9 @@ def page_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_page_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract articles and advertisements from arbitrary web pages, with the extraction that songs use."""
-    return extract_blocks(spread(read_table(spark, data_dir, "pages").select("page_id", "html")), WEB_SELECTORS)
+    return extract_blocks(
+        spread(read_table(spark, data_dir, "pages").select("page_id", "html")), WEB_SELECTORS
+    )
 
 
 def primary_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

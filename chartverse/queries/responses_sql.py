@@ -12,7 +12,8 @@ def _texts(*names: str) -> str:
 COMPACT_RESPONSES_SQL = f"""
     SELECT kind, request_key, response_id, status, fetched_at, length(payload)::int AS payload_length, fetches
     FROM {sql.current(sql.RESPONSES, "kind, request_key")}
-    JOIN (SELECT kind, request_key, count(*) AS fetches FROM {sql.RESPONSES} GROUP BY ALL) USING (kind, request_key)
+    JOIN (SELECT kind, request_key, count(*) AS fetches FROM {sql.RESPONSES} GROUP BY ALL)
+        USING (kind, request_key)
 """
 
 SEARCH_OUTCOMES_SQL = f"""
@@ -32,7 +33,9 @@ FLATTEN_SEARCH_HITS_SQL = f"""
 
 HIT_VERDICTS_SQL = f"SELECT query, hit_idx, full_title, url, query_is_remix, verdict FROM {_CURRENT_HITS}"
 
-BEST_HITS_SQL = f"SELECT query, hit_idx, id, url, full_title, artist_names, surviving_hits FROM {sql.BEST_HITS}"
+BEST_HITS_SQL = (
+    f"SELECT query, hit_idx, id, url, full_title, artist_names, surviving_hits FROM {sql.BEST_HITS}"
+)
 
 SONG_DIRECTORY_SQL = f"""
     SELECT id, {_texts("title")}, artist_names, url, {_texts("language", "lyrics_state")}, release_year,
@@ -62,7 +65,8 @@ GUARD_ACCURACY_SQL = f"""
         SELECT query, url, min(hit_idx) AS hit_idx, arg_min(verdict, hit_idx) AS verdict
         FROM {_CURRENT_HITS} GROUP BY ALL
     )
-    SELECT coalesce(j.verdict, 'not_in_response') AS verdict, coalesce(j.hit_idx = b.hit_idx, false) AS chosen,
+    SELECT coalesce(j.verdict, 'not_in_response') AS verdict,
+        coalesce(j.hit_idx = b.hit_idx, false) AS chosen,
         count(*) AS pairs, count(*) FILTER (is_match) AS right_pairs, right_pairs / pairs AS right_share
     FROM labels LEFT JOIN judged j USING (query, url) LEFT JOIN {sql.BEST_HITS} b USING (query) GROUP BY 1, 2
 """
@@ -73,7 +77,8 @@ FALLBACK_LOOKUP_SQL = f"""
                 THEN '1) Term not found. Status code: ' || coalesce(s.status::text, 'none')
             WHEN song_id IS NULL THEN '2) No data for the term passed'
             WHEN t.status IS DISTINCT FROM 200
-                THEN '1) Lyrics not found. Status code: ' || coalesce(t.status::text, 'none') END AS error_case
+                THEN '1) Lyrics not found. Status code: ' || coalesce(t.status::text, 'none')
+        END AS error_case
     FROM (
         SELECT query, status, {sql.json_at("$.results.data[0]", "r")} ->> 'id' AS song_id
         FROM {sql.current("fallback_search", "query")} r
@@ -83,7 +88,8 @@ FALLBACK_LOOKUP_SQL = f"""
 PROVIDER_HEALTH_DAILY_SQL = f"""
     SELECT kind, (fetched_at AT TIME ZONE 'UTC')::date AS fetch_date, count(*) AS responses,
         count(*) FILTER (status = 200) AS ok, count(*) FILTER (status = 429) AS throttled,
-        count(*) FILTER (status IS NULL) AS no_answer, count(*) FILTER (status NOT IN (200, 429)) AS other_errors,
+        count(*) FILTER (status IS NULL) AS no_answer,
+        count(*) FILTER (status NOT IN (200, 429)) AS other_errors,
         count(*) FILTER (nth > 1) AS refetches, ok / responses AS ok_share
     FROM (
         SELECT *, row_number() OVER (PARTITION BY kind, request_key ORDER BY fetched_at, response_id) AS nth

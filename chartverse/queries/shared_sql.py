@@ -1,6 +1,6 @@
 """Building blocks of the DuckDB SQL that states, beside each query module, what its queries return.
 
-The SQL reads views named after the input tables. It documents and tests the queries and is never run by a job.
+The SQL reads views named after the input tables. It documents and tests the queries; no job runs it.
 """
 
 NEWEST_LINE = "ORDER BY chart_date DESC, source_file DESC, dataset, line_no"
@@ -39,12 +39,13 @@ def term(name: str = "track_name", artists: str = "artist_names") -> str:
 
 def current(table: str, key: str) -> str:
     return f"""(
-        FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, response_id DESC) = 1
+        FROM {table}
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY fetched_at DESC, response_id DESC) = 1
     )"""
 
 
-def json_at(path: str, response: str) -> str:
-    return f"(CASE WHEN {response}.status = 200 AND json_valid({response}.body) THEN {response}.body END -> '{path}')"
+def json_at(path: str, row: str) -> str:
+    return f"(CASE WHEN {row}.status = 200 AND json_valid({row}.body) THEN {row}.body END -> '{path}')"
 
 
 def decoded(responses: str) -> str:
@@ -87,7 +88,8 @@ def best_hits(responses: str) -> str:
 def periods(rows: str, key: str, time: str, order: str, values: str, count: str) -> str:
     return f"""
         WITH marked AS (
-            SELECT *, row({values}) IS DISTINCT FROM lag(row({values})) OVER (PARTITION BY {key} ORDER BY {order}) AS opens
+            SELECT *, row({values})
+                IS DISTINCT FROM lag(row({values})) OVER (PARTITION BY {key} ORDER BY {order}) AS opens
             FROM {rows}
         ), numbered AS (
             SELECT *, (sum(opens::int) OVER (PARTITION BY {key} ORDER BY {order}))::int AS version FROM marked
@@ -108,7 +110,8 @@ CURRENT_SEARCHES = current("search_responses", "query")
 BEST_HITS = best_hits(CURRENT_SEARCHES)
 
 RESPONSES = """(
-    SELECT 'search' AS kind, query AS request_key, response_id, status, fetched_at, body AS payload FROM search_responses
+    SELECT 'search' AS kind, query AS request_key, response_id, status, fetched_at,
+        body AS payload FROM search_responses
     UNION SELECT 'page', url, response_id, status, fetched_at, html FROM page_responses
     UNION SELECT 'fallback_search', query, response_id, status, fetched_at, body FROM fallback_search
     UNION SELECT 'fallback_text', song_id, response_id, status, fetched_at, body FROM fallback_text

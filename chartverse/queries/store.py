@@ -41,7 +41,9 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     import_catalog(workspace, catalog)
     refresh(workspace, charts, read_responses(spark, data_dir))
     appended = drop_known(workspace.catalog.read(), catalog, TRACK_KEY)
-    return flag_known(backfill.changes_between(stored, workspace.lyrics.read()), appended, TRACK_KEY, "newly_cataloged")
+    return flag_known(
+        backfill.changes_between(stored, workspace.lyrics.read()), appended, TRACK_KEY, "newly_cataloged"
+    )
 
 
 def first_retry_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most streamed tracks per dataset that still lack lyrics."""
-    return coverage.backfill_priority(*read_tables(spark, data_dir, "chart_rows", "catalog_tracks", "stored_lyrics"))
+    return coverage.backfill_priority(
+        *read_tables(spark, data_dir, "chart_rows", "catalog_tracks", "stored_lyrics")
+    )
 
 
 def profile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +90,23 @@ def profile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 15 rows of each stored catalog and lyrics table."""
     tables = {name: read_table(spark, data_dir, name) for name in ("catalog_tracks", "stored_lyrics")}
-    return inspection.preview_tables(tables).selectExpr("table_name", "dataset", "position", "uri", *LYRICS_VALUES)
+    return inspection.preview_tables(tables).selectExpr(
+        "table_name", "dataset", "position", "uri", *LYRICS_VALUES
+    )
 
 
 def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every track on which the charts, the catalog and the lyrics store disagree."""
-    return stores.integrity_problems(*read_tables(spark, data_dir, "chart_rows", "catalog_tracks", "stored_lyrics"))
+    return stores.integrity_problems(
+        *read_tables(spark, data_dir, "chart_rows", "catalog_tracks", "stored_lyrics")
+    )
 
 
 def lyrics_shared_across_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find wrong matches: the same text attached to tracks of different artists."""
-    return stores.texts_shared_across_artists(*read_tables(spark, data_dir, "catalog_tracks", "stored_lyrics"))
+    return stores.texts_shared_across_artists(
+        *read_tables(spark, data_dir, "catalog_tracks", "stored_lyrics")
+    )
 
 
 def approx_lyrics_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ _ENTRIES = f"(FROM {sql.LINES} LEFT JOIN {_TEXT_OF_URI} USING (uri))"
 
 PENDING_TRACKS_SQL = f"""
     SELECT dataset, uri, artist_names, track_name, {sql.term()} AS search_term
-    FROM catalog_tracks c SEMI JOIN stored_lyrics s ON {sql.same_track("c", "s")} AND coalesce(s.lyrics, '') = ''
+    FROM catalog_tracks c
+    SEMI JOIN stored_lyrics s ON {sql.same_track("c", "s")} AND coalesce(s.lyrics, '') = ''
 """
 
 FIRST_RETRY_RESULTS_SQL = """
@@ -29,7 +30,8 @@ PUBLISH_LYRICS_SNAPSHOT_SQL = """
 """
 
 BACKFILL_PRIORITY_SQL = f"""
-    SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY total_streams DESC, uri))::int AS priority,
+    SELECT dataset, (row_number() OVER (PARTITION BY dataset
+        ORDER BY total_streams DESC, uri))::int AS priority,
         uri, search_term, total_streams
     FROM (
         SELECT p.dataset, uri, search_term, coalesce(sum(streams), 0)::bigint AS total_streams
@@ -44,7 +46,8 @@ PROFILE_STORED_TABLES_SQL = " UNION ALL ".join(
             ELSE lower(split_part(type, ' ', 1)) END AS data_type,
         non_null, (SELECT count(*) FROM {table}) AS row_count, (count(*) OVER ())::int AS column_count
     FROM pragma_table_info('{table}')
-    JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME name VALUE non_null) USING (name)
+    JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME name VALUE non_null)
+        USING (name)
     """
     for table in ("catalog_tracks", "stored_lyrics", "chart_rows")
 )
@@ -74,11 +77,14 @@ STORE_INTEGRITY_SQL = f"""
 """
 
 LYRICS_SHARED_ACROSS_ARTISTS_SQL = rf"""
-    SELECT dataset, uri, main_artist, min(uri) OVER same_text AS group_uri, count(*) OVER same_text AS group_rows,
+    SELECT dataset, uri, main_artist, min(uri) OVER same_text AS group_uri,
+        count(*) OVER same_text AS group_rows,
         count(DISTINCT main_artist) OVER same_text AS group_artists
     FROM stored_lyrics
-    JOIN (SELECT dataset, uri, {sql.lower(sql.main_artist())} AS main_artist FROM catalog_tracks) USING (dataset, uri)
-    WHERE main_artist IS NOT NULL AND regexp_matches(lyrics, '[^\s\x0b]') AND lyrics != 'This song is an instrumental'
+    JOIN (SELECT dataset, uri, {sql.lower(sql.main_artist())} AS main_artist FROM catalog_tracks)
+        USING (dataset, uri)
+    WHERE main_artist IS NOT NULL AND regexp_matches(lyrics, '[^\s\x0b]')
+        AND lyrics != 'This song is an instrumental'
     WINDOW same_text AS (PARTITION BY lyrics) QUALIFY group_artists > 1
 """
 

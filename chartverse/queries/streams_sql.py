@@ -14,7 +14,8 @@ STREAM_CATALOG_SQL = f"""
     SELECT uri, artist_names, track_name, {sql.term()} AS search_term, landed_at AS added_at
     FROM chart_rows n ANTI JOIN chart_rows o ON o.dataset = 'old' AND n.uri IS NOT DISTINCT FROM o.uri
     WHERE dataset = 'new'
-    QUALIFY row_number() OVER (PARTITION BY uri ORDER BY landed_at, chart_date DESC, source_file DESC, line_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY uri
+        ORDER BY landed_at, chart_date DESC, source_file DESC, line_no) = 1
 """
 
 STREAM_BEST_HITS_SQL = f"""
@@ -26,13 +27,15 @@ STREAM_RETRY_MERGE_SQL = f"""
     SELECT s.dataset, s.uri, {sql.laid_over("r", "s")}, r.result_id
     FROM (SELECT * REPLACE (nullif(lyrics, '') AS lyrics) FROM stored_lyrics) s
     LEFT JOIN (
-        FROM retry_results WHERE lyrics != '' QUALIFY result_id = min(result_id) OVER (PARTITION BY dataset, uri)
+        FROM retry_results WHERE lyrics != ''
+        QUALIFY result_id = min(result_id) OVER (PARTITION BY dataset, uri)
     ) r ON {sql.same_track("s", "r")} AND s.lyrics IS NULL
 """
 
 STREAM_PROVIDER_ERRORS_SQL = f"""
     SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
-        count(*) FILTER (counted = 'http_error') AS http_errors, count(*) FILTER (counted = 'bad_body') AS bad_bodies,
+        count(*) FILTER (counted = 'http_error') AS http_errors,
+        count(*) FILTER (counted = 'bad_body') AS bad_bodies,
         count(*) FILTER (counted = 'no_hits') AS no_hits, count(*) FILTER (counted = 'hits') AS with_hits,
         count(*) FILTER (counted = 'late') AS late
     FROM (
@@ -43,7 +46,8 @@ STREAM_PROVIDER_ERRORS_SQL = f"""
 
 STREAM_THROTTLE_EPISODES_SQL = f"""
     WITH gaps AS (
-        SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY kind ORDER BY fetched_at) + INTERVAL 10 MINUTE AS opens
+        SELECT *, lag(fetched_at) OVER (PARTITION BY kind ORDER BY fetched_at) AS previous,
+            fetched_at > previous + INTERVAL 10 MINUTE AS opens
         FROM {sql.RESPONSES} WHERE status = 429
     )
     SELECT kind, min(fetched_at) AS started_at, max(fetched_at) AS ended_at, count(*) AS throttled

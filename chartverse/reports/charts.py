@@ -52,7 +52,11 @@ def audit_files(charts: DataFrame) -> DataFrame:
         F.expr("greatest(max(rank), 0) - count(DISTINCT IF(rank > 0, rank, NULL)) AS skipped_ranks"),
         F.datediff(utc_date(F.max("landed_at")), F.max("chart_date")).alias("days_to_land"),
     )
-    tracks = charts.where("uri IS NOT NULL").groupBy(*FILE_KEY, "uri").agg(F.expr("min(line_no) < max(line_no) AS repeated"))
+    tracks = (
+        charts.where("uri IS NOT NULL")
+        .groupBy(*FILE_KEY, "uri")
+        .agg(F.expr("min(line_no) < max(line_no) AS repeated"))
+    )
     repeats = tracks.where("repeated").groupBy(*FILE_KEY).count()
     return files.join(repeats, list(FILE_KEY), "left").selectExpr(
         *FILE_KEY,
@@ -68,10 +72,14 @@ def audit_files(charts: DataFrame) -> DataFrame:
 
 def missing_weeks(charts: DataFrame) -> DataFrame:
     """The gaps between each market's chart dates. The window sees one row per date, so it stays small."""
-    weeks = charts.select("market", "chart_date").distinct().selectExpr(
-        "market",
-        "lag(chart_date) OVER (PARTITION BY market ORDER BY chart_date) AS last_before",
-        "chart_date AS first_after",
+    weeks = (
+        charts.select("market", "chart_date")
+        .distinct()
+        .selectExpr(
+            "market",
+            "lag(chart_date) OVER (PARTITION BY market ORDER BY chart_date) AS last_before",
+            "chart_date AS first_after",
+        )
     )
     gaps = weeks.selectExpr("*", "int((datediff(first_after, last_before) - 1) DIV 7) AS missing_weeks")
     return gaps.where("missing_weeks > 0")

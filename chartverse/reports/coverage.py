@@ -25,7 +25,9 @@ def weekly_coverage(charts: DataFrame, stored: DataFrame) -> DataFrame:
         F.expr("min(rank) FILTER (WHERE NOT has_text) AS best_missing_rank"),
     )
     return weeks.selectExpr(
-        "* EXCEPT (best_missing_rank)", "try_divide(streams_with_text, total_streams) AS stream_share", "best_missing_rank"
+        "* EXCEPT (best_missing_rank)",
+        "try_divide(streams_with_text, total_streams) AS stream_share",
+        "best_missing_rank",
     )
 
 
@@ -35,18 +37,26 @@ def artist_coverage(charts: DataFrame, stored: DataFrame) -> DataFrame:
     tracks = lines.groupBy(F.lower(main_artist("artist_names")).alias("main_artist"), "uri").agg(
         F.expr("count(*) AS entries"), F.expr("zeroifnull(sum(streams)) AS streams")
     )
-    return _flag_text(tracks, stored).groupBy("main_artist").agg(
-        F.expr("sum(entries) AS entries"),
-        F.expr("count(*) AS tracks"),
-        F.expr("count_if(has_text) AS tracks_with_text"),
-        F.expr("sum(streams) AS total_streams"),
-        F.expr("sum(IF(has_text, 0, streams)) AS missing_streams"),
+    return (
+        _flag_text(tracks, stored)
+        .groupBy("main_artist")
+        .agg(
+            F.expr("sum(entries) AS entries"),
+            F.expr("count(*) AS tracks"),
+            F.expr("count_if(has_text) AS tracks_with_text"),
+            F.expr("sum(streams) AS total_streams"),
+            F.expr("sum(IF(has_text, 0, streams)) AS missing_streams"),
+        )
     )
 
 
-def backfill_priority(charts: DataFrame, catalog: DataFrame, stored: DataFrame, quota: int = 100) -> DataFrame:
+def backfill_priority(
+    charts: DataFrame, catalog: DataFrame, stored: DataFrame, quota: int = 100
+) -> DataFrame:
     """The ``quota`` most streamed pending tracks of each dataset."""
-    streams = distinct_lines(charts, "uri", "streams").groupBy("uri").agg(F.expr("sum(streams) AS total_streams"))
+    streams = (
+        distinct_lines(charts, "uri", "streams").groupBy("uri").agg(F.expr("sum(streams) AS total_streams"))
+    )
     pending = pending_tracks(catalog.where("uri IS NOT NULL"), stored)
     weighed = pending.join(streams, "uri", "left").fillna({"total_streams": 0})
     top = top_per_key(weighed, ["dataset"], [F.desc("total_streams"), "uri"], quota, "priority")
@@ -55,21 +65,31 @@ def backfill_priority(charts: DataFrame, catalog: DataFrame, stored: DataFrame,
 
 def track_facts(charts: DataFrame, catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """Each catalog track's chart run, and the release date of the song that its term matches."""
-    runs = distinct_lines(charts, "uri", "market", "chart_date", "rank", "streams").groupBy("uri").agg(
-        F.expr("min(chart_date) AS first_week"),
-        F.expr("max(chart_date) AS last_week"),
-        F.expr("count(DISTINCT chart_date) AS weeks"),
-        F.expr("count(DISTINCT market) AS markets"),
-        F.expr("min(rank) AS best_rank"),
-        F.expr("sum(streams) AS total_streams"),
+    runs = (
+        distinct_lines(charts, "uri", "market", "chart_date", "rank", "streams")
+        .groupBy("uri")
+        .agg(
+            F.expr("min(chart_date) AS first_week"),
+            F.expr("max(chart_date) AS last_week"),
+            F.expr("count(DISTINCT chart_date) AS weeks"),
+            F.expr("count(DISTINCT market) AS markets"),
+            F.expr("min(rank) AS best_rank"),
+            F.expr("sum(streams) AS total_streams"),
+        )
     )
     real_date = "date(try_make_timestamp_ntz(release_year, release_month, release_day, 0, 0, 0))"
     releases = best_hits(searches, list(RELEASE_PARTS)).selectExpr(
         "query", f"IF(release_year BETWEEN 1 AND 9999, {real_date}, NULL) AS release_date"
     )
     tracks = catalog.where("uri IS NOT NULL").select(*TRACK_KEY, search_term().alias("query"))
-    facts = lookup(tracks, releases, ["query"]).join(runs, "uri", "left").fillna(0, ["weeks", "markets", "total_streams"])
-    return facts.selectExpr("dataset", *runs.columns, "release_date", "datediff(first_week, release_date) AS days_to_chart")
+    facts = (
+        lookup(tracks, releases, ["query"])
+        .join(runs, "uri", "left")
+        .fillna(0, ["weeks", "markets", "total_streams"])
+    )
+    return facts.selectExpr(
+        "dataset", *runs.columns, "release_date", "datediff(first_week, release_date) AS days_to_chart"
+    )
 
 
 def _flag_text(rows: DataFrame, stored: DataFrame) -> DataFrame:

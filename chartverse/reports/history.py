@@ -27,7 +27,11 @@ def page_text_history(pages: DataFrame) -> DataFrame:
     """The revisions of each page's state and text. Failed fetches and changes of markup break no period."""
     texts = read_pages(spread(pages.where(F.col("status") == HTTP_OK)))
     revisions = texts.select("url", *FETCH_ORDER, "page_state", "lyrics").distinct()
-    return Timeline(revisions, ["url"], FETCH_ORDER).sliced().periods(["page_state", "lyrics"], count="responses")
+    return (
+        Timeline(revisions, ["url"], FETCH_ORDER)
+        .sliced()
+        .periods(["page_state", "lyrics"], count="responses")
+    )
 
 
 def track_name_history(charts: DataFrame) -> DataFrame:
@@ -39,15 +43,25 @@ def track_name_history(charts: DataFrame) -> DataFrame:
     return Timeline(weekly, ["uri"], ["chart_date"]).periods(TRACK_NAMES, count="weeks_seen")
 
 
-def lyrics_known_by_week(charts: DataFrame, searches: DataFrame, pages: DataFrame, grace_days: int = 7) -> DataFrame:
+def lyrics_known_by_week(
+    charts: DataFrame, searches: DataFrame, pages: DataFrame, grace_days: int = 7
+) -> DataFrame:
     """What the primary provider had said about each charting track by ``grace_days`` after the chart date."""
     named = charts.dropna(subset=["uri", *TRACK_NAMES])
     entries = named.select("chart_date", "uri", search_term().alias("query")).distinct()
-    matches = with_best_hit(spread(searches)).selectExpr("query", *FETCH_ORDER, "struct(hit.url) AS match").distinct()
-    texts = read_pages(spread(pages)).selectExpr("url", *FETCH_ORDER, "lyrics IS NOT NULL AS has_text").distinct()
+    matches = (
+        with_best_hit(spread(searches))
+        .selectExpr("query", *FETCH_ORDER, "struct(hit.url) AS match")
+        .distinct()
+    )
+    texts = (
+        read_pages(spread(pages)).selectExpr("url", *FETCH_ORDER, "lyrics IS NOT NULL AS has_text").distinct()
+    )
 
     by_deadline = {"at": utc_midnight(F.date_add("chart_date", grace_days)), "order": FETCH_ORDER}
-    matched = as_of(entries, matches, "query", value="match", **by_deadline).selectExpr(*entries.columns, "match.url")
+    matched = as_of(entries, matches, "query", value="match", **by_deadline).selectExpr(
+        *entries.columns, "match.url"
+    )
     return as_of(matched, texts, "url", value="has_text", **by_deadline).selectExpr(
         "chart_date",
         "uri",

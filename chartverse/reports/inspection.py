@@ -29,7 +29,9 @@ def _profile(name: str, table: DataFrame) -> DataFrame:
     names, types = map(list, zip(*table.dtypes))
     numbered = table.toDF(*(f"column_{position}" for position in range(len(names))))
     non_null = ", ".join(f"count({column})" for column in numbered.columns)
-    counts = numbered.selectExpr("count(*) AS row_count", f"posexplode(array({non_null})) AS (position, non_null)")
+    counts = numbered.selectExpr(
+        "count(*) AS row_count", f"posexplode(array({non_null})) AS (position, non_null)"
+    )
     return counts.select(
         F.lit(name).alias("table_name"),
         F.get(F.lit(names), "position").alias("column_name"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.guards import PASSED
-from chartverse.functions.text import letters_and_digits, main_artist
+from chartverse.functions.text import letters_and_digits, main_artist, sung_words
 from chartverse.operators.cascade import Policy, gather_attempts, winner
 from chartverse.operators.catalog import with_queries
 from chartverse.operators.keyed import first_per_key, lookup
@@ -17,7 +17,9 @@ from chartverse.schemas import SEARCH, TRACK_KEY
 
 def primary_attempts(catalog: DataFrame, resolved: DataFrame) -> DataFrame:
     """Both primary attempts of every track, whether or not the cascade would make them."""
-    attempts = with_queries(catalog).selectExpr(*TRACK_KEY, "stack(2, 1, term, 2, title_again) AS (attempt, query)")
+    attempts = with_queries(catalog).selectExpr(
+        *TRACK_KEY, "stack(2, 1, term, 2, title_again) AS (attempt, query)"
+    )
     return lookup(attempts, resolved.where("provider = 'primary'"), ["query"]).selectExpr(
         *attempts.columns,
         "searched_at IS NOT NULL AS landed",
@@ -88,28 +90,33 @@ def suspect_matches(catalog: DataFrame, resolved: DataFrame) -> DataFrame:
 def text_agreement(resolved: DataFrame) -> DataFrame:
     """For each query with text at both providers, the share of distinct words that the two texts share.
 
-    Section headings such as ``[Chorus]`` are left out. A low share means that one of the two matches is
-    another song.
+    A low share means that one of the two matches is another song.
     """
-    words = r"array_distinct(regexp_extract_all(lower(regexp_replace(lyrics, r'\[[^\]\[]*+\]', ' ')), r'[\p{L}\p{M}\p{N}]+', 0))"
-    texts = resolved.where("state = 'TEXT'").selectExpr("query", "provider", f"{words} AS words")
+    texts = resolved.where("state = 'TEXT'").select("query", "provider", sung_words("lyrics").alias("words"))
     both = texts.groupBy("query").pivot("provider", ["primary", "fallback"]).agg(F.first("words")).dropna()
+    shared = "size(array_intersect(primary, fallback))"
     return both.selectExpr(
         "query",
         "size(primary) AS primary_words",
         "size(fallback) AS fallback_words",
-        "try_divide(size(array_intersect(primary, fallback)), size(array_union(primary, fallback))) AS agreement",
+        f"try_divide({shared}, size(array_union(primary, fallback))) AS agreement",
     )
 
 
 def guard_accuracy(searches: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per verdict of the guards, the share of reviewed hits that people judged to be the right song."""
     pair = ["query", "url"]
-    labels = first_per_key(reviews.where("is_match IS NOT NULL"), pair, [F.desc("reviewed_at"), F.desc("review_id")])
+    labels = first_per_key(
+        reviews.where("is_match IS NOT NULL"), pair, [F.desc("reviewed_at"), F.desc("review_id")]
+    )
     hits = judge_hits(flatten_hits(current_responses(searches, SEARCH), ["full_title", "url"]))
     # Each query is down to the hits of one response here.
     first_passing = f"min(IF(verdict = '{PASSED}', hit_idx, NULL)) OVER (PARTITION BY query)"
-    judged = first_per_key(hits.selectExpr(*pair, "hit_idx", "verdict", f"hit_idx = {first_passing} AS chosen"), pair, ["hit_idx"])
+    judged = first_per_key(
+        hits.selectExpr(*pair, "hit_idx", "verdict", f"hit_idx = {first_passing} AS chosen"),
+        pair,
+        ["hit_idx"],
+    )
     scored = labels.join(judged, pair, "left").fillna({"verdict": "not_in_response", "chosen": False})
     return scored.groupBy("verdict", "chosen").agg(
         F.expr("count(*) AS pairs"),
@@ -124,4 +131,6 @@ def _attempts(catalog: DataFrame, resolved: DataFrame, *extra: str) -> DataFrame
 
 
 def _with_both_winners(attempts: DataFrame) -> DataFrame:
-    return attempts.withColumns({"by_default": winner(Policy.DEFAULT), "by_first_text": winner(Policy.FIRST_TEXT)})
+    return attempts.withColumns(
+        {"by_default": winner(Policy.DEFAULT), "by_first_text": winner(Policy.FIRST_TEXT)}
+    )

@@ -16,14 +16,21 @@ def daily_health(responses: Responses) -> DataFrame:
     """Responses per endpoint and UTC day, by status, and how many of them repeated an earlier request."""
     log = response_log(responses).withColumn("fetch_date", utc_date("fetched_at"))
     day = ["kind", "fetch_date"]
-    statuses = log.select(*day, "response_id", "status").distinct().groupBy(*day).agg(
-        F.expr("count(*) AS responses"),
-        F.expr(f"count_if(status = {HTTP_OK}) AS ok"),
-        F.expr(f"count_if(status = {HTTP_THROTTLED}) AS throttled"),
-        F.expr("count_if(status IS NULL) AS no_answer"),
+    statuses = (
+        log.select(*day, "response_id", "status")
+        .distinct()
+        .groupBy(*day)
+        .agg(
+            F.expr("count(*) AS responses"),
+            F.expr(f"count_if(status = {HTTP_OK}) AS ok"),
+            F.expr(f"count_if(status = {HTTP_THROTTLED}) AS throttled"),
+            F.expr("count_if(status IS NULL) AS no_answer"),
+        )
     )
     # Every response but a key's first is a refetch, so counting first days avoids ordering any key's rows.
-    first_fetches = log.groupBy(*REQUEST_KEY).agg(F.expr("min(fetch_date) AS fetch_date")).groupBy(*day).count()
+    first_fetches = (
+        log.groupBy(*REQUEST_KEY).agg(F.expr("min(fetch_date) AS fetch_date")).groupBy(*day).count()
+    )
     return statuses.join(first_fetches, day, "left").selectExpr(
         *statuses.columns,
         "responses - ok - throttled - no_answer AS other_errors",
@@ -59,5 +66,7 @@ def hot_requests(responses: Responses, share: float = 0.005) -> DataFrame:
     )
     marked = flag_known(response_log(responses), F.broadcast(candidates), REQUEST_KEY, "is_candidate")
     counts = marked.groupBy("kind", F.expr("IF(is_candidate, request_key, NULL) AS request_key")).count()
-    shares = counts.selectExpr(*REQUEST_KEY, "count AS approx_rows", "sum(count) OVER (PARTITION BY kind) AS table_rows")
+    shares = counts.selectExpr(
+        *REQUEST_KEY, "count AS approx_rows", "sum(count) OVER (PARTITION BY kind) AS table_rows"
+    )
     return shares.where(f"request_key IS NOT NULL AND approx_rows >= {share} * table_rows")

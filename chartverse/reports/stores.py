@@ -10,7 +10,7 @@ from chartverse.operators.answers import resolve_only
 from chartverse.operators.backfill import pending_tracks, track_status, with_text
 from chartverse.operators.cascade import enrich, track_queries
 from chartverse.operators.catalog import newest_lines, with_queries
-from chartverse.operators.keyed import drop_known, flag_known, lookup, stack
+from chartverse.operators.keyed import flag_known, lookup, stack
 from chartverse.operators.pages import INSTRUMENTAL_NOTICE
 from chartverse.schemas import DATASETS, TRACK_KEY
 from chartverse.sources.tables import Responses
@@ -20,8 +20,12 @@ _RUN_COUNTS = ("unique_tracks", "appended", "written", "already_filled", "pendin
 
 def dry_run(charts: DataFrame, catalog: DataFrame, stored: DataFrame, responses: Responses) -> DataFrame:
     """Count per dataset what a catalog run and a backfill would each do, without changing any store."""
-    seen = charts.groupBy("uri").agg(*(F.expr(f"bool_or(dataset = '{name}') AS in_{name}") for name in DATASETS))
-    charted = seen.selectExpr("uri", "stack(2, 'old', in_old, true, 'new', in_new, NOT in_old) AS (dataset, charted, eligible)")
+    seen = charts.groupBy("uri").agg(
+        *(F.expr(f"bool_or(dataset = '{name}') AS in_{name}") for name in DATASETS)
+    )
+    charted = seen.selectExpr(
+        "uri", "stack(2, 'old', in_old, true, 'new', in_new, NOT in_old) AS (dataset, charted, eligible)"
+    )
     catalog_run = flag_known(charted.where("charted"), catalog, TRACK_KEY, "listed").selectExpr(
         "dataset", "true AS unique_tracks", "eligible AND NOT listed AS appended"
     )
@@ -49,8 +53,12 @@ def catalog_drift(charts: DataFrame, catalog: DataFrame) -> DataFrame:
         "uri", "artist_names AS latest_artists", "track_name AS latest_title"
     )
     stored = catalog.selectExpr(*TRACK_KEY, "artist_names AS stored_artists", "track_name AS stored_title")
-    stale = stored.join(latest, "uri").where("NOT (stored_artists <=> latest_artists AND stored_title <=> latest_title)")
-    same_term = search_term("stored_title", "stored_artists").eqNullSafe(search_term("latest_title", "latest_artists"))
+    stale = stored.join(latest, "uri").where(
+        "NOT (stored_artists <=> latest_artists AND stored_title <=> latest_title)"
+    )
+    same_term = search_term("stored_title", "stored_artists").eqNullSafe(
+        search_term("latest_title", "latest_artists")
+    )
     return stale.select(*stored.columns, "latest_artists", "latest_title", (~same_term).alias("term_changed"))
 
 
@@ -61,10 +69,14 @@ def shared_queries(catalog: DataFrame) -> DataFrame:
         F.lower(main_artist("artist_names")).alias("artist"),
         F.expr("stack(2, 'term', term, 'title', title_again) AS (query_level, query)"),
     )
-    shared = queries.where("query IS NOT NULL").groupBy("query_level", "query").agg(
-        F.expr("count(DISTINCT uri) AS tracks"),
-        F.expr("count(DISTINCT artist) AS main_artists"),
-        F.expr("min(uri) AS first_uri"),
+    shared = (
+        queries.where("query IS NOT NULL")
+        .groupBy("query_level", "query")
+        .agg(
+            F.expr("count(DISTINCT uri) AS tracks"),
+            F.expr("count(DISTINCT artist) AS main_artists"),
+            F.expr("min(uri) AS first_uri"),
+        )
     )
     return shared.where("tracks > 1")
 
@@ -74,7 +86,9 @@ def integrity_problems(charts: DataFrame, catalog: DataFrame, stored: DataFrame)
     sightings = stack(
         [
             charts.selectExpr(*TRACK_KEY, "true AS charted"),
-            catalog.selectExpr(*TRACK_KEY, "true AS listed", "artist_names IS NULL OR track_name IS NULL AS unnamed"),
+            catalog.selectExpr(
+                *TRACK_KEY, "true AS listed", "artist_names IS NULL OR track_name IS NULL AS unnamed"
+            ),
             stored.selectExpr(*TRACK_KEY, "true AS stored"),
         ]
     )
@@ -106,7 +120,9 @@ def texts_shared_across_artists(catalog: DataFrame, stored: DataFrame) -> DataFr
     texts = stored.where(rf"lyrics RLIKE r'\S' AND lyrics != '{INSTRUMENTAL_NOTICE}'").selectExpr(
         *TRACK_KEY, "unhex(sha2(lyrics, 256)) AS digest"
     )
-    artists = catalog.where("artist_names IS NOT NULL").select(*TRACK_KEY, F.lower(main_artist("artist_names")).alias("main_artist"))
+    artists = catalog.where("artist_names IS NOT NULL").select(
+        *TRACK_KEY, F.lower(main_artist("artist_names")).alias("main_artist")
+    )
     rows = texts.join(artists, list(TRACK_KEY))
     groups = rows.groupBy("digest").agg(
         F.expr("min(uri) AS group_uri"),
@@ -126,5 +142,11 @@ def lyrics_lengths(stored: DataFrame) -> DataFrame:
         F.expr("max(length) AS max_length"),
     )
     return spread.selectExpr(
-        "lyrics_source", "texts", "min_length", "quantiles[0] AS p05", "quantiles[1] AS p50", "quantiles[2] AS p95", "max_length"
+        "lyrics_source",
+        "texts",
+        "min_length",
+        "quantiles[0] AS p05",
+        "quantiles[1] AS p50",
+        "quantiles[2] AS p95",
+        "max_length",
     )

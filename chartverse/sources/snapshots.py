@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from itertools import groupby
 from typing import Self
 from urllib.parse import unquote
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartverse.operators.keyed import drop_known, first_per_key
+from chartverse.operators.keyed import drop_known, first_per_key, keep_known, replace_groups, stack
 from chartverse.sources.folders import Folder
 
 
@@ -80,6 +80,9 @@ class SnapshotTable:
         self.commit(self.stage(rows))
         return self
 
+    def _folders(self) -> list[str]:
+        return self.current().folders if self.exists() else []
+
     def _scan(self, version: Version, **options: str) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not version.folders:
@@ -89,28 +92,20 @@ class SnapshotTable:
 
 
 class PartitionedTable(SnapshotTable):
-    """A table with one folder per value of a column. Partitions can be replaced on their own."""
+    """A table whose folders each hold one value of a column. Parts of it can be replaced on their own."""
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path)
         self.column = column
 
     def partitions(self) -> list[str]:
-        return [_partition_value(folder) for folder in self.current().folders] if self.exists() else []
+        return sorted({_partition_value(folder) for folder in self._folders()})
 
     def read(self, *partitions: str) -> DataFrame:
         """Read the named partitions, or all. The folders of the others are not even listed."""
         version = self.current()
-        writes: dict[str, list[str]] = {}
-        for folder in version.folders:
-            if not partitions or _partition_value(folder) in partitions:
-                writes.setdefault(folder.split("/")[0], []).append(folder)
-        scans = [
-            self._scan(replace(version, folders=folders), basePath=f"{self._data.path}/{write}")
-            for write, folders in writes.items()
-        ]
-        rows = reduce(DataFrame.unionByName, scans or [self._scan(replace(version, folders=[]))])
-        return rows.selectExpr(*(field["name"] for field in version.schema["fields"]))
+        wanted = [name for name in version.folders if not partitions or _partition_value(name) in partitions]
+        return self._scan_partitions(replace(version, folders=wanted))
 
     def stage(self, rows: DataFrame, *, always: Iterable[str] = ()) -> Version:
         """Write ``rows`` unseen. The partitions in ``always`` exist afterwards even without rows."""
@@ -123,10 +118,33 @@ class PartitionedTable(SnapshotTable):
     def commit_partitions(self, staged: Version) -> None:
         """Swap in all staged partitions at once and keep the others as they are."""
         replaced = {_partition_value(folder) for folder in staged.folders}
-        before = self.current().folders if self.exists() else []
-        kept = [folder for folder in before if _partition_value(folder) not in replaced]
+        kept = [folder for folder in self._folders() if _partition_value(folder) not in replaced]
         self.commit(replace(staged, folders=kept + staged.folders))
 
+    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add ``rows`` in place of the stored rows with their keys, rewriting only folders that have some."""
+        version = self.current()
+        folder = f"url_decode(regexp_extract(input_file_name(), '([^/]+/{self.column}=[^/]+)/[^/]+$'))"
+        stored = self._scan_partitions(version).selectExpr(*keys, f"{folder} AS folder").distinct()
+        touched = (
+            keep_known(stored, rows.select(*keys).distinct(), keys)
+            .selectExpr("collect_set(folder)")
+            .first()[0]
+        )
+        staged = self.stage(
+            replace_groups(self._scan_partitions(replace(version, folders=touched)), rows, keys)
+        )
+        kept = [folder for folder in version.folders if folder not in touched]
+        self.commit(replace(staged, folders=kept + staged.folders))
+
+    def _scan_partitions(self, version: Version) -> DataFrame:
+        """Spark finds partition values below one base folder at a time, so each write is its own scan."""
+        scans = [
+            self._scan(replace(version, folders=list(folders)), basePath=f"{self._data.path}/{write}")
+            for write, folders in groupby(sorted(version.folders), lambda folder: folder.split("/")[0])
+        ]
+        return stack(scans or [self._scan(version)]).selectExpr(*StructType.fromJson(version.schema).names)
+
 
 class AppendTable(SnapshotTable):
     """A table that grows by numbered batches and ignores a batch that it already holds."""
@@ -138,8 +156,7 @@ class AppendTable(SnapshotTable):
         if batch_id <= self.last_batch():
             return
         staged = self.stage(rows)
-        before = self.current().folders if self.exists() else []
-        self.commit(Version(staged.schema, before + staged.folders, batch_id))
+        self.commit(Version(staged.schema, self._folders() + staged.folders, batch_id))
 
     def read_last_batch(self) -> DataFrame:
         """The rows of the last batch; right after a compaction, all rows."""
@@ -174,8 +191,7 @@ class KeyedTable(AppendTable):
         if len(version.folders) < 2:
             return self._scan(version)
         base, *changes = (self._scan(replace(version, folders=[folder])) for folder in version.folders)
-        numbered = [rows.withColumn("_change", F.lit(number)) for number, rows in enumerate(changes)]
-        changed = reduce(DataFrame.unionByName, numbered)
+        changed = stack(rows.withColumn("_change", F.lit(number)) for number, rows in enumerate(changes))
         latest = first_per_key(changed, self.keys, [F.desc("_change")]) if len(changes) > 1 else changed
         return drop_known(base, changed, self.keys).unionByName(latest.drop("_change"))
 

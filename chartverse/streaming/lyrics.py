@@ -38,7 +38,9 @@ def track_best_hits(workspace: Workspace, searches: DataFrame) -> Stream:
 def track_page_texts(workspace: Workspace, pages: DataFrame) -> Stream:
     """Keep in ``live_page_texts`` each url's newest state and newest text, which outlives a failed fetch."""
     last_text = _newest("lyrics", "fetched_at", among="lyrics IS NOT NULL")
-    newest = read_pages(pages).groupBy("url").agg(_newest("page_state").alias("page"), last_text.alias("text"))
+    newest = (
+        read_pages(pages).groupBy("url").agg(_newest("page_state").alias("page"), last_text.alias("text"))
+    )
     rows = newest.selectExpr(
         "url", "page.page_state", "text.lyrics AS last_lyrics", "text.fetched_at AS text_fetched_at"
     )
@@ -89,7 +91,9 @@ def fill_from_retries(workspace: Workspace, stored: DataFrame, results: DataFram
 
 
 def _newest(*columns: str, among: str = "true") -> Column:
-    return F.expr(f"max_by(struct({', '.join(columns)}), IF({among}, struct({', '.join(FETCH_ORDER)}), NULL))")
+    return F.expr(
+        f"max_by(struct({', '.join(columns)}), IF({among}, struct({', '.join(FETCH_ORDER)}), NULL))"
+    )
 
 
 def _by_hop(answers: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,15 +28,25 @@ EPISODE_GAP = timedelta(minutes=10)
 PAGE_DEADLINE = timedelta(minutes=10)
 
 
-def count_search_outcomes(workspace: Workspace, searches: DataFrame, late_after: timedelta = LATE_AFTER) -> Stream:
+def count_search_outcomes(
+    workspace: Workspace, searches: DataFrame, late_after: timedelta = LATE_AFTER
+) -> Stream:
     """Keep hourly counts in ``live_search_outcomes``. Responses that landed late are counted apart."""
-    outcomes = _each_once(decode_hits(searches).select("response_id", "fetched_at", "landed_at", "outcome"), "response_id")
+    outcomes = _each_once(
+        decode_hits(searches).select("response_id", "fetched_at", "landed_at", "outcome"), "response_id"
+    )
     is_late = F.unix_micros("landed_at") - F.unix_micros("fetched_at") > _micros(late_after)
     hours = outcomes.select(
         F.timestamp_micros(_slot(timedelta(hours=1)) * _micros(timedelta(hours=1))).alias("window_start"),
         F.when(is_late, "late").otherwise(F.col("outcome")).alias("outcome"),
     )
-    counted = {"http_errors": "http_error", "bad_bodies": "bad_body", "no_hits": "no_hits", "with_hits": "hits", "late": "late"}
+    counted = {
+        "http_errors": "http_error",
+        "bad_bodies": "bad_body",
+        "no_hits": "no_hits",
+        "with_hits": "hits",
+        "late": "late",
+    }
     counts = [F.expr(f"count_if(outcome = '{outcome}') AS {name}") for name, outcome in counted.items()]
     table = workspace.keyed("live_search_outcomes", ["window_start"])
     return Stream.upserting(hours.groupBy("window_start").agg(*counts), table)
@@ -49,8 +59,14 @@ def count_throttling(workspace: Workspace, responses: Responses, gap: timedelta
     the same episode, so they are summed up in parallel and ``throttle_episodes`` only chains the slots.
     """
     throttled = response_log(responses, "landed_at").where(F.col("status") == HTTP_THROTTLED)
-    spans = _each_once(throttled, "kind", "response_id").groupBy("kind", _slot(gap).alias("slot")).agg(
-        F.expr("min(fetched_at) AS started_at"), F.expr("max(fetched_at) AS ended_at"), F.expr("count(*) AS throttled")
+    spans = (
+        _each_once(throttled, "kind", "response_id")
+        .groupBy("kind", _slot(gap).alias("slot"))
+        .agg(
+            F.expr("min(fetched_at) AS started_at"),
+            F.expr("max(fetched_at) AS ended_at"),
+            F.expr("count(*) AS throttled"),
+        )
     )
     return Stream.upserting(spans, workspace.keyed("live_throttling", ["kind", "slot"]))
 
@@ -60,8 +76,12 @@ def throttle_episodes(slots: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFra
     opens = F.unix_micros("started_at") - F.unix_micros("ended_before") > _micros(gap)
     timeline = Timeline(slots, ["kind"], ["slot"]).look_back(ended_before=last_earlier(F.col("ended_at")))
     chained = timeline.look_back(breaks=count_earlier(opens)).rows
-    episodes = chained.groupBy("kind", (F.col("breaks") + F.zeroifnull(opens.cast("int"))).alias("episode")).agg(
-        F.expr("min(started_at) AS started_at"), F.expr("max(ended_at) AS ended_at"), F.expr("sum(throttled) AS throttled")
+    episodes = (
+        chained.groupBy("kind", (F.col("breaks") + F.zeroifnull(opens.cast("int"))).alias("episode")).agg(
+            F.expr("min(started_at) AS started_at"),
+            F.expr("max(ended_at) AS ended_at"),
+            F.expr("sum(throttled) AS throttled"),
+        )
     )
     return episodes.drop("episode")
 
@@ -80,7 +100,9 @@ def pair_searches_with_pages(
     arriving = stack(
         [
             matched.select("hit.url", slot.alias("slot"), "response_id", "fetched_at", "query"),
-            pages.select("url", F.explode(F.array(slot, slot - 1)).alias("slot"), "response_id", "fetched_at", "status"),
+            pages.select(
+                "url", F.explode(F.array(slot, slot - 1)).alias("slot"), "response_id", "fetched_at", "status"
+            ),
         ]
     )
     events = workspace.appended("live_fetch_events")
@@ -100,17 +122,24 @@ def pair_searches_with_pages(
 def _pair_within_cells(events: DataFrame, deadline: timedelta) -> DataFrame:
     """Walk each cell backwards in time, so that the page last passed is the next one fetched."""
     backwards = events.selectExpr(
-        "*", "-unix_micros(fetched_at) AS time_back", "query IS NOT NULL AS is_search", "~response_id AS id_back"
+        "*",
+        "-unix_micros(fetched_at) AS time_back",
+        "query IS NOT NULL AS is_search",
+        "~response_id AS id_back",
     )
     page = F.expr("IF(is_search, NULL, struct(response_id, status, time_back))")
     timeline = Timeline(backwards, ["url", "slot"], ["time_back", "is_search", "id_back"])
     in_time = f"time_back - page.time_back <= {_micros(deadline)}"
-    return timeline.look_back(page=last_earlier(page)).rows.where("is_search").selectExpr(
-        "response_id AS search_id",
-        "query",
-        "url",
-        f"IF({in_time}, page.response_id, NULL) AS page_id",
-        f"IF({in_time}, page.status, NULL) AS page_status",
+    return (
+        timeline.look_back(page=last_earlier(page))
+        .rows.where("is_search")
+        .selectExpr(
+            "response_id AS search_id",
+            "query",
+            "url",
+            f"IF({in_time}, page.response_id, NULL) AS page_id",
+            f"IF({in_time}, page.status, NULL) AS page_status",
+        )
     )
 
 
@@ -120,7 +149,9 @@ def _each_once(responses: DataFrame, *key: str) -> DataFrame:
 
 def _slot(length: timedelta) -> Column:
     """The number of the span of ``length``, counted from 1970, in which a response was fetched."""
-    return F.expr(f"(unix_micros(fetched_at) - pmod(unix_micros(fetched_at), {_micros(length)})) DIV {_micros(length)}")
+    return F.expr(
+        f"(unix_micros(fetched_at) - pmod(unix_micros(fetched_at), {_micros(length)})) DIV {_micros(length)}"
+    )
 
 
 def _micros(span: timedelta) -> int:

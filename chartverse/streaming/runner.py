@@ -25,7 +25,15 @@ class Stream:
     @classmethod
     def upserting(cls, aggregation: DataFrame, table: KeyedTable) -> Stream:
         """Keep a table equal to a streaming aggregation by upserting the rows that each batch changes."""
-        return cls(aggregation, table.create(aggregation.schema), table.upsert)
+
+        def upsert(changes: DataFrame, batch_id: int) -> None:
+            if batch_id > table.last_batch():
+                table.upsert(changes, batch_id)
+            else:
+                # Spark saves the aggregation's state only if the batch is computed, also when replayed.
+                changes.write.format("noop").mode("append").save()
+
+        return cls(aggregation, table.create(aggregation.schema), upsert)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""

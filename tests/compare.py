@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
+
 from tests.model.facts import Row
 
 
@@ -17,11 +19,21 @@ def tuples(frame, *columns) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def evaluate(spark, function, texts) -> list:
+    """Apply a column function to each text, in order."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return rows.select(function(rows.text)).toArrow()[0].to_pylist()
+
+
 def assert_same_rows(actual, expected, columns) -> None:
     def bag(rows):
         cells = ([row.get(name) for name in columns] for row in rows)
-        return Counter(tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in cells)
+        return Counter(
+            tuple(round(cell, 9) if isinstance(cell, float) else cell for cell in row) for row in cells
+        )
 
     found, wanted = bag(actual), bag(expected)
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
-    assert not surplus and not missing, f"{columns}\n{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+    assert not surplus and not missing, (
+        f"{columns}\n{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
+    )

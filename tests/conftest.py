@@ -2,12 +2,24 @@ from __future__ import annotations
 
 import os
 
+import hypothesis
 import pytest
 
 from chartverse.session import build_session
 from chartverse.sources.workspace import Workspace
 from tests.tables import odd_tables, write_tables
 
+# One example is a whole column of values and one Spark job, so examples are large and are not shrunk.
+hypothesis.settings.register_profile(
+    "spark",
+    deadline=None,
+    phases=[hypothesis.Phase.generate],
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,11 +57,11 @@ def workspace(spark, tmp_path):
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Change session settings for one test."""
     before = {}
 
-    def change(**changes):
+    def change(changes):
         for name, value in changes.items():
             before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)

@@ -53,7 +53,9 @@ def route_datasets(facts):
         dates = present(rows, "chart_date")
         if dataset in ("old", "new"):
             files = len(group(rows, "source_file"))
-            yield rows[0].but(file_count=files, row_count=len(rows), first_date=min(dates), last_date=max(dates))
+            yield rows[0].but(
+                file_count=files, row_count=len(rows), first_date=min(dates), last_date=max(dates)
+            )
 
 
 def export_charts_newest_first(facts):
@@ -108,7 +110,9 @@ def catalog_from_chart_files(facts):
 
 def append_catalog(facts):
     added = [track for track in catalogs(facts.lines) if (track.dataset, track.uri) not in facts.catalog]
-    return [track.but(appended=False) for track in facts.catalog.values()] + [track.but(appended=True) for track in added]
+    return [track.but(appended=False) for track in facts.catalog.values()] + [
+        track.but(appended=True) for track in added
+    ]
 
 
 def catalog_csv_round_trip(facts):
@@ -135,12 +139,16 @@ def shared_search_terms(facts):
     queries = [
         track.but(query_level=level, query=query, artist=values.lower(values.artist(track.artist_names)))
         for track in facts.catalog.values()
-        for level, query in (("term", track.search_term), ("title", values.title(values.title(track.track_name))))
+        for level, query in (
+            ("term", track.search_term), ("title", values.title(values.title(track.track_name)))
+        )
         if track.uri is not None and query is not None
     ]
     for rows in group(queries, "query_level", "query").values():
         if len(uris := group(rows, "uri")) > 1:
-            yield rows[0].but(tracks=len(uris), main_artists=len(set(present(rows, "artist"))), first_uri=min(uris))
+            yield rows[0].but(
+                tracks=len(uris), main_artists=len(set(present(rows, "artist"))), first_uri=min(uris)
+            )
 
 
 def catalog_drift(facts):
@@ -201,7 +209,9 @@ def track_chart_facts(facts):
 def compact_responses(facts):
     for kind in KINDS:
         for *earlier, last in facts.fetches(kind).values():
-            yield last.but(payload_length=None if last.payload is None else len(last.payload), fetches=len(earlier) + 1)
+            yield last.but(
+                payload_length=None if last.payload is None else len(last.payload), fetches=len(earlier) + 1
+            )
 
 
 def search_outcomes(facts):
@@ -221,9 +231,16 @@ def best_hits(facts):
 
 
 def song_directory(facts):
-    seen = [hit.but(at=row.fetched_at) for row in facts.responses("search") for hit in reversed(hits(row) or [])]
+    seen = [
+        hit.but(at=row.fetched_at) for row in facts.responses("search") for hit in reversed(hits(row) or [])
+    ]
     return [
-        rows[-1].but(sightings=len(rows), queries=len(group(rows, "query")), first_seen=rows[0].at, last_seen=rows[-1].at)
+        rows[-1].but(
+            sightings=len(rows),
+            queries=len(group(rows, "query")),
+            first_seen=rows[0].at,
+            last_seen=rows[-1].at,
+        )
         for song, rows in group(seen, "id").items()
         if song is not None
     ]
@@ -242,7 +259,9 @@ def guard_accuracy(facts):
     for pair, reviews in group(decided, "query", "url").items():
         hit = judged.get(pair, Row(verdict="not_in_response", hit_idx=-1))
         last = max(reviews, key=lambda review: (review.reviewed_at, review.review_id))
-        labelled.append(last.but(verdict=hit.verdict, chosen=hit.hit_idx == best.get(pair[0], NOTHING).hit_idx))
+        labelled.append(
+            last.but(verdict=hit.verdict, chosen=hit.hit_idx == best.get(pair[0], NOTHING).hit_idx)
+        )
     for rows in group(labelled, "verdict", "chosen").values():
         right = sum(present(rows, "is_match"))
         yield rows[0].but(pairs=len(rows), right_pairs=right, right_share=right / len(rows))
@@ -250,7 +269,11 @@ def guard_accuracy(facts):
 
 def page_blocks(facts):
     fetched = [row for row in facts.currents("page") if row.status == 200]
-    return [row.but(block_idx=n, block_text=text) for row in fetched for n, text in enumerate(values.blocks(row.html))]
+    return [
+        row.but(block_idx=n, block_text=text)
+        for row in fetched
+        for n, text in enumerate(values.blocks(row.html))
+    ]
 
 
 def _read(response):
@@ -264,7 +287,9 @@ def page_text(facts):
 
 def page_text_history(facts):
     for fetches in facts.fetches("page").values():
-        yield from _periods([_read(row) for row in fetches if row.status == 200], "fetched_at", "page_state", "lyrics")
+        yield from _periods(
+            [_read(row) for row in fetches if row.status == 200], "fetched_at", "page_state", "lyrics"
+        )
 
 
 def web_page_blocks(facts):
@@ -322,7 +347,9 @@ def enrich_catalog(facts):
 
 
 def enrich_catalog_primary_only(facts):
-    return [facts.enriched(track, facts.walk(track, use_fallback=False)[0]) for track in facts.catalog.values()]
+    return [
+        facts.enriched(track, facts.walk(track, use_fallback=False)[0]) for track in facts.catalog.values()
+    ]
 
 
 def enrich_catalog_first_text(facts):
@@ -341,7 +368,9 @@ def track_attempts(facts):
     for track in facts.catalog.values():
         for attempt, query in enumerate([track.search_term, values.title(values.title(track.track_name))], 1):
             response = facts.current("search", query)
-            yield track.but(**facts.primary(query), attempt=attempt, landed=bool(response), status=response.status)
+            yield track.but(
+                **facts.primary(query), attempt=attempt, landed=bool(response), status=response.status
+            )
 
 
 def fallback_by_track(facts):
@@ -365,38 +394,54 @@ def cascade_matrix(facts):
             Row(
                 term_state=facts.primary(term).state,
                 title_state=facts.primary(title).state,
-                fallback_state="term" if facts.fallback(term).lyrics else "title" if facts.fallback(title).lyrics else "none",
+                fallback_state="term"
+                if facts.fallback(term).lyrics
+                else "title"
+                if facts.fallback(title).lyrics
+                else "none",
                 default=facts.enriched(track).lyrics,
                 first=facts.first_text(track).lyrics,
             )
         )
     for rows in group(states, "term_state", "title_state", "fallback_state").values():
-        yield rows[0].but(tracks=len(rows), text_default=len(present(rows, "default")), text_first=len(present(rows, "first")))
+        yield rows[0].but(
+            tracks=len(rows),
+            text_default=len(present(rows, "default")),
+            text_first=len(present(rows, "first")),
+        )
 
 
 def cascade_policy_diff(facts):
     for default, first in zip(enrich_catalog(facts), enrich_catalog_first_text(facts)):
         if default.lyrics != first.lyrics:
             effect = "gained" if not default.lyrics else "lost" if not first.lyrics else "replaced"
-            yield default.but(effect=effect, default_source=default.lyrics_source, first_text_source=first.lyrics_source)
+            yield default.but(
+                effect=effect, default_source=default.lyrics_source, first_text_source=first.lyrics_source
+            )
 
 
 def suspect_matches(facts):
     for track in facts.catalog.values():
         row, artist = facts.enriched(track), values.artist(track.artist_names)
-        if None not in (artist, row.artist_names) and values.alphanumeric(artist) not in values.alphanumeric(row.artist_names):
+        if None not in (artist, row.artist_names) and values.alphanumeric(artist) not in values.alphanumeric(
+            row.artist_names
+        ):
             yield row.but(main_artist=artist, hit_artists=row.artist_names, has_text=bool(row.lyrics))
 
 
 def lyrics_known_at_chart_week(facts):
     for key, line in unique(map(with_term, facts.lines), "chart_date", "uri", "search_term").items():
         if None not in key:
-            known = facts.primary(line.search_term, datetime.combine(line.chart_date + timedelta(7), time(), UTC))
+            known = facts.primary(
+                line.search_term, datetime.combine(line.chart_date + timedelta(7), time(), UTC)
+            )
             yield line.but(state=known.state, url=known.url)
 
 
 def pending_tracks(facts):
-    return [track for key, track in facts.catalog.items() if key in facts.store and not facts.store[key].lyrics]
+    return [
+        track for key, track in facts.catalog.items() if key in facts.store and not facts.store[key].lyrics
+    ]
 
 
 def backfill_with_new_tracks(facts):
@@ -404,12 +449,19 @@ def backfill_with_new_tracks(facts):
 
 
 def backfill_lyrics(facts):
-    return [row.but(recovered=row.action == "recovered") for row in facts.upserted(facts.catalog) if row.action != "inserted"]
+    return [
+        row.but(recovered=row.action == "recovered")
+        for row in facts.upserted(facts.catalog)
+        if row.action != "inserted"
+    ]
 
 
 def weekly_refresh(facts):
     grown = unique(append_catalog(facts), "dataset", "uri")
-    return [row.but(newly_cataloged=bool(grown.get((row.dataset, row.uri), NOTHING).appended)) for row in facts.upserted(grown)]
+    return [
+        row.but(newly_cataloged=bool(grown.get((row.dataset, row.uri), NOTHING).appended))
+        for row in facts.upserted(grown)
+    ]
 
 
 def _first_per_track(results):
@@ -422,7 +474,10 @@ def first_retry_results(facts):
 
 def merge_retry_results(facts):
     updates = _first_per_track(first_retry_results(facts))
-    return [laid_over(row, updates.get(key, NOTHING)).but(updated=key in updates) for key, row in facts.store.items()]
+    return [
+        laid_over(row, updates.get(key, NOTHING)).but(updated=key in updates)
+        for key, row in facts.store.items()
+    ]
 
 
 def publish_lyrics_snapshot(facts):
@@ -440,19 +495,32 @@ def run_counts(facts):
         "not_stored": [track for key, track in facts.catalog.items() if key not in facts.store],
     }
     for dataset in ("old", "new"):
-        yield Row({name: sum(row.dataset == dataset for row in rows) for name, rows in counted.items()}, dataset=dataset)
+        yield Row(
+            {name: sum(row.dataset == dataset for row in rows) for name, rows in counted.items()},
+            dataset=dataset,
+        )
 
 
 def backfill_priority(facts):
     streams = {uri: sum(present(lines, "streams")) for uri, lines in group(facts.lines, "uri").items()}
-    weighed = [track.but(total_streams=streams.get(track.uri, 0)) for track in pending_tracks(facts) if track.uri is not None]
+    weighed = [
+        track.but(total_streams=streams.get(track.uri, 0))
+        for track in pending_tracks(facts)
+        if track.uri is not None
+    ]
     for tracks in group(weighed, "dataset").values():
         ranked = sorted(tracks, key=lambda track: (-track.total_streams, track.uri))
         yield from (track.but(priority=priority) for priority, track in enumerate(ranked[:100], 1))
 
 
 def profile_stored_tables(facts):
-    types = {"string": "string", "int32": "int", "int64": "bigint", "date32[day]": "date", "timestamp[us, tz=UTC]": "timestamp"}
+    types = {
+        "string": "string",
+        "int32": "int",
+        "int64": "bigint",
+        "date32[day]": "date",
+        "timestamp[us, tz=UTC]": "timestamp",
+    }
     for table in ("catalog_tracks", "stored_lyrics", "chart_rows"):
         schema, rows = pq.read_schema(f"{facts.data_dir}/{table}.parquet"), facts.table(table)
         for position, column in enumerate(schema):
@@ -471,27 +539,37 @@ def preview_stored_tables(facts):
     for table in ("catalog_tracks", "stored_lyrics"):
         for rows in group(facts.table(table), "dataset").values():
             ordered = sorted(rows, key=lambda row: (row.uri is not None, row.uri))
-            yield from (row.but(table_name=table, position=position) for position, row in enumerate(ordered[:15], 1))
+            yield from (
+                row.but(table_name=table, position=position) for position, row in enumerate(ordered[:15], 1)
+            )
 
 
 def store_integrity(facts):
     charted, listed = group(facts.lines, "uri"), group(facts.catalog.values(), "uri")
     problems = {
         "not_enriched": facts.catalog.keys() - facts.store.keys(),
-        "in_both_catalogs": [key for key in facts.catalog if key[0] == "new" and ("old", key[1]) in facts.catalog],
+        "in_both_catalogs": [
+            key for key in facts.catalog if key[0] == "new" and ("old", key[1]) in facts.catalog
+        ],
         "never_charted": [key for key in facts.catalog if key[1] not in charted],
         "no_term": [key for key, track in facts.catalog.items() if track.search_term is None],
         "orphan_lyrics": facts.store.keys() - facts.catalog.keys(),
         "not_cataloged": [key for key in group(facts.lines, "dataset", "uri") if key[1] not in listed],
     }
-    return [Row(dataset=dataset, uri=uri, problem=problem) for problem, keys in problems.items() for dataset, uri in keys]
+    return [
+        Row(dataset=dataset, uri=uri, problem=problem)
+        for problem, keys in problems.items()
+        for dataset, uri in keys
+    ]
 
 
 def lyrics_shared_across_artists(facts):
     usable = [
         row.but(main_artist=values.lower(values.artist(facts.catalog.get(key, NOTHING).artist_names)))
         for key, row in facts.store.items()
-        if row.uri is not None and (row.lyrics or "").strip(" \t\n\r\f\v") and row.lyrics != values.INSTRUMENTAL
+        if row.uri is not None
+        and (row.lyrics or "").strip(" \t\n\r\f\v")
+        and row.lyrics != values.INSTRUMENTAL
     ]
     for rows in group([row for row in usable if row.main_artist is not None], "lyrics").values():
         if (artists := len(group(rows, "main_artist"))) > 1:
@@ -521,7 +599,11 @@ def weekly_lyrics_coverage(facts):
 
 
 def artist_lyrics_coverage(facts):
-    credited = [line.but(main_artist=values.lower(values.artist(line.artist_names))) for line in facts.lines if line.uri is not None]
+    credited = [
+        line.but(main_artist=values.lower(values.artist(line.artist_names)))
+        for line in facts.lines
+        if line.uri is not None
+    ]
     for lines in group(credited, "main_artist").values():
         uris = group(lines, "uri").keys()
         yield lines[0].but(
@@ -539,7 +621,9 @@ def request_trace(facts):
 
 def _awaited(traces, is_open):
     firsts = [next(filter(is_open, trace), None) for trace in traces]
-    return [rows[0].but(tracks=len(rows)) for rows in group(filter(None, firsts), "kind", "request_key").values()]
+    return [
+        rows[0].but(tracks=len(rows)) for rows in group(filter(None, firsts), "kind", "request_key").values()
+    ]
 
 
 def request_worklist(facts):
@@ -590,14 +674,20 @@ def song_clusters(facts):
         touched = [cluster for cluster in clusters if cluster[1] & own]
         clusters = [cluster for cluster in clusters if not cluster[1] & own]
         clusters.append(({uri}.union(*(c[0] for c in touched)), own.union(*(c[1] for c in touched))))
-    return [Row(uri=uri, cluster_uri=min(uris), cluster_size=len(uris)) for uris, _ in clusters for uri in uris]
+    return [
+        Row(uri=uri, cluster_uri=min(uris), cluster_size=len(uris)) for uris, _ in clusters for uri in uris
+    ]
 
 
 def lyrics_from_sibling_tracks(facts):
     clusters = unique(song_clusters(facts), "uri")
     clustered = [row.but(**clusters[row.uri]) for row in facts.store.values() if row.uri in clusters]
     for rows in group(clustered, "cluster_uri").values():
-        offers = [(-len(same), min(present(same, "uri")), text) for text, same in group(rows, "lyrics").items() if text]
+        offers = [
+            (-len(same), min(present(same, "uri")), text)
+            for text, same in group(rows, "lyrics").items()
+            if text
+        ]
         if offers:
             votes, donor, text = min(offers)
             yield from (row.but(donor_uri=donor, votes=-votes, lyrics=text) for row in rows if not row.lyrics)
@@ -645,9 +735,14 @@ def stream_retry_merge(facts):
 
 
 def stream_provider_errors(facts):
-    hourly = [row.but(window_start=row.fetched_at.replace(minute=0, second=0, microsecond=0)) for row in facts.responses("search")]
+    hourly = [
+        row.but(window_start=row.fetched_at.replace(minute=0, second=0, microsecond=0))
+        for row in facts.responses("search")
+    ]
     for rows in group(hourly, "window_start").values():
-        counts = Counter("late" if row.landed_at - row.fetched_at > timedelta(1) else outcome(row) for row in rows)
+        counts = Counter(
+            "late" if row.landed_at - row.fetched_at > timedelta(1) else outcome(row) for row in rows
+        )
         yield rows[0].but(
             http_errors=counts["http_error"],
             bad_bodies=counts["bad_body"],
@@ -664,13 +759,20 @@ def stream_throttle_episodes(facts):
             if not episodes or at - episodes[-1][-1] > timedelta(minutes=10):
                 episodes.append([])
             episodes[-1].append(at)
-        yield from (Row(kind=kind, started_at=times[0], ended_at=times[-1], throttled=len(times)) for times in episodes)
+        yield from (
+            Row(kind=kind, started_at=times[0], ended_at=times[-1], throttled=len(times))
+            for times in episodes
+        )
 
 
 def stream_search_to_page(facts):
     for search in facts.responses("search"):
         if hit := best_hit(search):
             fetches = facts.fetches("page").get(hit.url, [])
-            timely = [row for row in fetches if timedelta() <= row.fetched_at - search.fetched_at <= timedelta(minutes=10)]
+            timely = [
+                row
+                for row in fetches
+                if timedelta() <= row.fetched_at - search.fetched_at <= timedelta(minutes=10)
+            ]
             page = [*timely, NOTHING][0]
             yield hit.but(search_id=search.response_id, page_id=page.response_id, page_status=page.status)

@@ -110,7 +110,7 @@ def judge_file(file):
     except (TypeError, ValueError):
         name = None
     first, *lines = re.split("\r?\n", file.content or "")
-    header = values.csv_line(first.removeprefix("﻿")) or []
+    header = values.csv_line(first.removeprefix("\N{BOM}")) or []
     problems = {
         "bad_dataset": file.dataset not in ("old", "new"),
         "bad_name": not name,
@@ -119,14 +119,18 @@ def judge_file(file):
     }
     if any(problems.values()):
         return [file.but(line_no=0, reason=next(filter(problems.get, problems)))]
-    return [file.but(line_no=number, **_judge_line(header, line)) for number, line in enumerate(lines, 2) if line]
+    return [
+        file.but(line_no=number, **_judge_line(header, line)) for number, line in enumerate(lines, 2) if line
+    ]
 
 
 def _judge_line(header, line):
     fields = values.csv_line(line)
     if fields is None or len(fields) != len(header):
         return {"reason": "malformed"}
-    cells = {name: text for name, text in zip(header, fields) if text and name in (*TEXT_FIELDS, *NUMBER_BITS)}
+    cells = {
+        name: text for name, text in zip(header, fields) if text and name in (*TEXT_FIELDS, *NUMBER_BITS)
+    }
     for name in cells.keys() & NUMBER_BITS.keys():
         bound = 2 ** (NUMBER_BITS[name] - 1)
         if not re.fullmatch("-?[0-9]+", cells[name]) or not -bound <= int(cells[name]) < bound:
@@ -169,7 +173,9 @@ class Facts:
         """Each response once, in the order of fetching."""
         table, key, payload = KINDS[kind]
         once = unique(self.table(table), "response_id").values()
-        return sorted((row.but(kind=kind, request_key=row[key], payload=row[payload]) for row in once), key=fetch_order)
+        return sorted(
+            (row.but(kind=kind, request_key=row[key], payload=row[payload]) for row in once), key=fetch_order
+        )
 
     @cache
     def fetches(self, kind):
@@ -202,7 +208,9 @@ class Facts:
             return Row(query=query, error_case="2) No data for the term passed")
         text = self.current("fallback_text", song_id)
         if text.status != 200:
-            return Row(query=query, song_id=song_id, error_case=f"1) Lyrics not found. Status code: {code(text)}")
+            return Row(
+                query=query, song_id=song_id, error_case=f"1) Lyrics not found. Status code: {code(text)}"
+            )
         lyrics = values.dig(values.parse_json(text.body), "results", "description", "text")
         return Row(query=query, song_id=song_id, lyrics=lyrics or None)
 
@@ -221,7 +229,9 @@ class Facts:
             if self.fallback(query).lyrics:
                 best = self.fallback(query).but(lyrics_source=label)
                 break
-        return NOTHING if best.state == "NONE" else best, [request for request in made if request[1] is not None]
+        return (
+            NOTHING if best.state == "NONE" else best, [request for request in made if request[1] is not None]
+        )
 
     def first_text(self, track):
         queries = list(enumerate([values.term(track), values.title(values.title(track.track_name))], 1))
@@ -232,7 +242,9 @@ class Facts:
     def enriched(self, track, winner=None):
         winner = self.walk(track)[0] if winner is None else winner
         search_term = winner.query if winner else values.term(track)
-        return winner.but(dataset=track.dataset, uri=track.uri, track_name=track.track_name, search_term=search_term)
+        return winner.but(
+            dataset=track.dataset, uri=track.uri, track_name=track.track_name, search_term=search_term
+        )
 
     def trace(self, track):
         return [
@@ -248,7 +260,11 @@ class Facts:
 
     def upserted(self, catalog):
         """The store after retrying and inserting the tracks of ``catalog``."""
-        rows = [self.enriched(track).but(action="inserted") for key, track in catalog.items() if key not in self.store]
+        rows = [
+            self.enriched(track).but(action="inserted")
+            for key, track in catalog.items()
+            if key not in self.store
+        ]
         for key, stored in self.store.items():
             retry = self.enriched(catalog[key]) if key in catalog and not stored.lyrics else NOTHING
             kept = stored.but(lyrics=stored.lyrics or None, action="kept")

@@ -115,7 +115,9 @@ class Node:
     children: list = field(default_factory=list)
 
     def texts(self):
-        return [text for child in self.children for text in ([child] if isinstance(child, str) else child.texts())]
+        return [
+            text for child in self.children for text in ([child] if isinstance(child, str) else child.texts())
+        ]
 
     def find(self, tag):
         below = [node for child in self.children if isinstance(child, Node) for node in child.find(tag)]
@@ -175,7 +177,10 @@ def page(response):
     notices = [
         "".join(node.texts())
         for node in parse_html(response.html).find("div")
-        if any(name.startswith("LyricsPlaceholder__Message") for name in (node.attributes.get("class") or "").split())
+        if any(
+            name.startswith("LyricsPlaceholder__Message")
+            for name in (node.attributes.get("class") or "").split()
+        )
     ]
     known = {INSTRUMENTAL: ("instrumental", INSTRUMENTAL), UNRELEASED: ("unreleased", None)}
     return known.get(notices[0] if notices else None, ("unrecognized", None))

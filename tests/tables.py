@@ -51,10 +51,22 @@ def deliver(folder: Path, name: str, rows) -> None:
     pq.write_table(arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
 
 
+def download(root: Path, dataset: str, day: str, *lines: str) -> Path:
+    """Write one weekly chart file with the columns uri, artist_names and track_name."""
+    file = root / dataset / f"regional-xa-weekly-{day}.csv"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("\r\n".join(["uri,artist_names,track_name", *lines, ""]).encode("utf-8-sig"))
+    return file
+
+
 def chart_line(uri, title="Song", artists="Artist", *, dataset="old", week=0, line_no=2, market="xa", **rest):
     day = START.date() + timedelta(weeks=week)
-    line = Row(dataset=dataset, source_file=f"regional-{market}-weekly-{day}.csv", line_no=line_no, market=market)
-    return line.but(chart_date=day, uri=uri, track_name=title, artist_names=artists, landed_at=START).but(**rest)
+    line = Row(
+        dataset=dataset, source_file=f"regional-{market}-weekly-{day}.csv", line_no=line_no, market=market
+    )
+    return line.but(
+        chart_date=day, uri=uri, track_name=title, artist_names=artists, landed_at=START
+    ).but(**rest)
 
 
 def track(uri, title="Song", artists="Artist", dataset="old", **rest):
@@ -96,16 +108,49 @@ def text_body(text):
 
 
 _TITLES = [
-    *("Luna", "LUNA - En Vivo", "Luna (feat. Ñu) [Demo]", "Sol (x)- Norte", "Sol", "Mar (a (b) c)", "() Río (b)"),
-    *("Nube remix", "Nube (remix", "Nube~Remix", "Café", "Café", "ΟΔΟΣ", "İz", "NA", "", " ", None, "#1 🌵"),
-    *('Dijo "sí", y \\ no', "Dos\nlíneas (a\nb)", "Uno\r\nDos\r", "A \x1fB\t", "￮ alto", "Viento Largo del Sur"),
+    *(
+        "Luna",
+        "LUNA - En Vivo",
+        "Luna (feat. Ñu) [Demo]",
+        "Sol (x)- Norte",
+        "Sol",
+        "Mar (a (b) c)",
+        "() Río (b)",
+    ),
+    *(
+        "Nube remix",
+        "Nube (remix",
+        "Nube~Remix",
+        "Cafe\N{COMBINING ACUTE ACCENT}",
+        "Café",
+        "ΟΔΟΣ",
+        "İz",
+        "NA",
+        "",
+        " ",
+        None,
+        "#1 🌵",
+    ),
+    *(
+        'Dijo "sí", y \\ no',
+        "Dos\nlíneas (a\nb)",
+        "Uno\r\nDos\r",
+        "A\xa0\x1fB\t",
+        "￮ alto",
+        "Viento Largo del Sur",
+    ),
 ]
 _ARTISTS = ["Ana", "ANA, Beto", "Ána & Co", "Beto , Ana", ", Ana", "$!", "", None, "Los Vientos"]
-_TEXTS = [None, None, "", " \n", " ", "la la", "la la", "uno\r\ndos 🌵", values.INSTRUMENTAL]
-_BROKEN_BODIES = [None, "", "{}", "[]", "null", "<html>", '{"response":{"hits":null},"results":{"data":null}}']
+_TEXTS = [None, None, "", " \n", "\xa0", "la la", "la la", "uno\r\ndos 🌵", values.INSTRUMENTAL]
+_BROKEN_BODIES = [
+    None, "", "{}", "[]", "null", "<html>", '{"response":{"hits":null},"results":{"data":null}}'
+]
 _PAGES = [
     *(lyrics_page("a<br>b"), lyrics_page("a <i>b</i>", "c &amp; d"), lyrics_page(""), lyrics_page("", "")),
-    *(lyrics_page("x" + lyrics_page("y<b>z") + "w"), "<main><DIV Data-Lyrics-Container=true>open</main>after"),
+    *(
+        lyrics_page("x" + lyrics_page("y<b>z") + "w"),
+        "<main><DIV Data-Lyrics-Container=true>open</main>after",
+    ),
     *(notice_page(values.INSTRUMENTAL), notice_page(values.UNRELEASED), notice_page("Other"), "", None),
     *(f"<!-- {lyrics_page('no')} --><script>'{lyrics_page('no')}'</script>", "<p>" + lyrics_page("a<br/>b")),
     "<article>one<article>two</article><div class='ad'>buy</div><div class='ad wide'>no</div>&lt;3",
@@ -113,7 +158,11 @@ _PAGES = [
 _CSV_LINES = [
     *('1,u1,"Ana, Beto","Dijo ""sí""",L\\,1,-1,1,"5"', "2,u2,NA, x ,,,,,", '3,"","","",L,1,1,1,1', "", " "),
     *('4,u3,a"b,"c"d,L,1,1,1,1', '5,"u4,open', "6,u5,a,b", "7,u6,a,b,L,1,1,1,1,extra", "+8,u7,a,b,L,1,1,1,1"),
-    *("2147483648,u8,a,b,L,1,1,1,1", "-2147483648,u8,a,b,L,007,1,1,9223372036854775807", '9,u9,a,b,L,1,1,1,"1,2"'),
+    *(
+        "2147483648,u8,a,b,L,1,1,1,1",
+        "-2147483648,u8,a,b,L,007,1,1,9223372036854775807",
+        '9,u9,a,b,L,1,1,1,"1,2"',
+    ),
     *("1 ,u1,a,b,L,1,1,1,1", "٣,u1,a,b,L,1,1,1,1", "1,u1,a\rb,Luna,L,1,1,1,1", '1,u1,a,b,L,1,1,1,"'),
 ]
 
@@ -137,7 +186,15 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def store_row(dataset, uri):
         source = pick([None, "Genius 2", "RapidApi 1"])
-        return track(uri, pick(_TITLES), pick(_ARTISTS), dataset, search_term=pick([None, "", "x"]), lyrics_source=source, lyrics=pick(_TEXTS))
+        return track(
+            uri,
+            pick(_TITLES),
+            pick(_ARTISTS),
+            dataset,
+            search_term=pick([None, "", "x"]),
+            lyrics_source=source,
+            lyrics=pick(_TEXTS),
+        )
 
     charts = []
     for dataset, weeks in {"old": (-60, -9, -2, -1, 0), "new": (0, 1, 2, 5), "spare": (3,)}.items():
@@ -146,7 +203,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for line_no in range(2, 14):
                 uri = pick(uris[:50] if dataset == "old" else uris[:85])
                 title, artists = names[uri] if rng.random() < 0.9 else (pick(_TITLES), pick(_ARTISTS))
-                measures = {"rank": pick([None, 0, line_no, line_no - 1]), "streams": pick([None, 0, 7, 2**40])}
+                measures = {
+                    "rank": pick([None, 0, line_no, line_no - 1]), "streams": pick([None, 0, 7, 2**40])
+                }
                 place = {"dataset": dataset, "week": week, "market": market, "line_no": line_no}
                 charts.append(chart_line(uri, title, artists, **place, **measures, landed_at=landed_at))
 
@@ -162,17 +221,28 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             "id": pick([None, 2**40, *range(40)]),
             "title": title,
             "artist_names": artists,
-            "full_title": pick([f"{title} by {artists}"] * 5 + ["Luna by Genius ES", "byéApple", None]),
-            "url": pick([*urls, *urls, None, "https://songs.example/emulation-lyrics", "https://songs.example/Lyrics"]),
-            "release_date_components": pick([None, {"year": 2020}, {"year": pick([0, 1, 2021, 2024]), "month": 2, "day": pick([1, 29])}]),
+            "full_title": pick([f"{title} by\xa0{artists}"] * 5 + ["Luna by\xa0Genius ES", "byéApple", None]),
+            "url": pick(
+                [*urls, *urls, None, "https://songs.example/emulation-lyrics", "https://songs.example/Lyrics"]
+            ),
+            "release_date_components": pick(
+                [None, {"year": 2020}, {"year": pick([0, 1, 2021, 2024]), "month": 2, "day": pick([1, 29])}]
+            ),
         }
         return pick([{"result": song}] * 12 + [{"result": None}, None, 7])
 
     def maybe_broken(body):
-        return pick([body] * 24 + [body[:-1], body + "}", body + " x", body.replace('"', "'"), pick(_BROKEN_BODIES)])
+        return pick(
+            [body] * 24 + [body[:-1], body + "}", body + " x", body.replace('"', "'"), pick(_BROKEN_BODIES)]
+        )
 
     payloads = [
-        (queries, lambda: maybe_broken(json.dumps({"response": {"hits": [hit() for _ in range(rng.randrange(5))]}}))),
+        (
+            queries,
+            lambda: maybe_broken(
+                json.dumps({"response": {"hits": [hit() for _ in range(rng.randrange(5))]}})
+            ),
+        ),
         (urls, lambda: pick(_PAGES)),
         (queries, lambda: maybe_broken(ids_body(*rng.choices([None, *song_ids], k=rng.randrange(4))))),
         (song_ids, lambda: maybe_broken(text_body(pick(_TEXTS)))),
@@ -196,26 +266,45 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             ]
         )
 
-    headers = [HEADER, "﻿" + HEADER, '"rank",track_name,artist_names,uri,mood,peak_rank,a,b,streams']
-    contents = [None, "", "﻿", "\n", HEADER, "uri,uri,artist_names,track_name\n", "URI,artist_names,track_name"]
-    contents += [pick(["\n", "\r\n"]).join([pick(headers), *rng.choices(_CSV_LINES, k=14)]) for _ in range(10)]
+    headers = [HEADER, "\N{BOM}" + HEADER, '"rank",track_name,artist_names,uri,mood,peak_rank,a,b,streams']
+    contents = [
+        None, "", "\N{BOM}", "\n", HEADER, "uri,uri,artist_names,track_name\n", "URI,artist_names,track_name"
+    ]
+    contents += [
+        pick(["\n", "\r\n"]).join([pick(headers), *rng.choices(_CSV_LINES, k=14)]) for _ in range(10)
+    ]
     files = [
         (pick(["old", "new"]), f"regional-xa-weekly-{START.date() + timedelta(weeks=week)}.csv", content)
         for week, content in enumerate(contents, -11)
     ]
-    strays = [".hidden", "_x", "a%20b+c (1).csv", "ñ:*?[a].gz", "regional-XA-weekly-2023-01-05.csv", "regional-xa-weekly-2023-02-30.csv"]
-    files += [("old", name, pick([None, HEADER])) for name in strays] + [(dataset, files[0][1], "") for dataset in ("NEW", "_tmp", "..")]
+    strays = [
+        ".hidden",
+        "_x",
+        "a%20b+c (1).csv",
+        "ñ:*?[a].gz",
+        "regional-XA-weekly-2023-01-05.csv",
+        "regional-xa-weekly-2023-02-30.csv",
+    ]
+    files += [("old", name, pick([None, HEADER])) for name in strays] + [
+        (dataset, files[0][1], "") for dataset in ("NEW", "_tmp", "..")
+    ]
 
     return tables | {
         "chart_rows": with_copies(charts),
         "chart_files": [
-            {"dataset": dataset, "source_file": name, "content": content, "landed_at": START + timedelta(hours=rng.randrange(9))}
+            {
+                "dataset": dataset,
+                "source_file": name,
+                "content": content,
+                "landed_at": START + timedelta(hours=rng.randrange(9)),
+            }
             for dataset, name, content in files
         ],
         "catalog_tracks": catalog,
         "stored_lyrics": [store_row(*key) for key in some_tracks(120)],
         "retry_results": [
-            store_row(*pick(some_tracks(30))).but(result_id=result_id, finished_at=START) for result_id in rng.sample(range(-9, 999), 150)
+            store_row(*pick(some_tracks(30))).but(result_id=result_id, finished_at=START)
+            for result_id in rng.sample(range(-9, 999), 150)
         ],
         "match_reviews": [
             {

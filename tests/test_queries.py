@@ -34,7 +34,9 @@ def query(*names):
 def stated_sql(name):
     """The SQL that lies beside a query's module, if it has any."""
     module = f"{QUERIES[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), f"{name.upper()}_SQL", None)
+    return importlib.util.find_spec(module) and getattr(
+        importlib.import_module(module), f"{name.upper()}_SQL", None
+    )
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +93,9 @@ def test_catalog_size_is_within_five_percent(rows, facts):
         for market, year in product([line.market, None], [line.chart_date.year, None])
     ]
     groups = group(cells, "market", "chart_year")
-    assert_same_rows(rows, [g[0].but(row_count=len(g)) for g in groups.values()], ["market", "chart_year", "row_count"])
+    assert_same_rows(
+        rows, [g[0].but(row_count=len(g)) for g in groups.values()], ["market", "chart_year", "row_count"]
+    )
     for row, (estimate, column) in product(rows, [("approx_tracks", "uri"), ("approx_terms", "search_term")]):
         true_count = len(set(present(groups[row.market, row.chart_year], column)))
         assert abs(row[estimate] - true_count) <= max(3, 0.05 * true_count)
@@ -123,7 +127,9 @@ def test_length_quantiles_are_within_one_percent(rows, facts):
 
 @query("fuzzy_match_unmatched")
 def test_suggestions_are_exact_and_nearly_complete(rows, facts):
-    terms = set(present(facts.catalog.values(), "search_term")) - set(present(expected.best_hits(facts), "query"))
+    terms = (
+        set(present(facts.catalog.values(), "search_term")) - set(present(expected.best_hits(facts), "query"))
+    )
     songs = [song for song in expected.song_directory(facts) if None not in (song.title, song.artist_names)]
     pairs = product(
         [(term, values.grams(values.unaccented(term))) for term in terms],
@@ -155,7 +161,9 @@ def test_hit_scores_separate_held_out_verdicts(tables, rows, facts):
 @query("learned_best_hit")
 def test_ranking_picks_the_hits_that_were_later_confirmed(tables, rows, facts):
     hits = [hit for hit in expected.flatten_search_hits(facts) if hit.verdict != "incomplete"]
-    assert_same_rows(rows, [g[0].but(candidates=len(g)) for g in group(hits, "query").values()], ["query", "candidates"])
+    assert_same_rows(
+        rows, [g[0].but(candidates=len(g)) for g in group(hits, "query").values()], ["query", "candidates"]
+    )
     assert group(rows, "query", "hit_idx", "url").keys() <= group(hits, "query", "hit_idx", "url").keys()
     if tables == "sample":
         confirmed = [r for r in facts.table("match_reviews") if r.is_match and r.reviewed_at >= HOLDOUT_START]
@@ -166,7 +174,9 @@ def test_ranking_picks_the_hits_that_were_later_confirmed(tables, rows, facts):
 @query("learned_retry_success")
 def test_retry_scores_separate_held_out_fetches(tables, rows, facts):
     examples = [
-        fetch.but(page_state=values.page(fetch)[0], next_has_text=bool(values.page(later)[1]) if later else None)
+        fetch.but(
+            page_state=values.page(fetch)[0], next_has_text=bool(values.page(later)[1]) if later else None
+        )
         for fetches in facts.fetches("page").values()
         for fetch, later in pairwise([*fetches, NOTHING])
         if fetch.fetched_at >= HOLDOUT_START and not values.page(fetch)[1]
@@ -179,9 +189,14 @@ def test_retry_scores_separate_held_out_fetches(tables, rows, facts):
 
 @query("learned_lyrics_blocks")
 def test_learned_extraction_reproduces_held_out_lyrics(tables, rows, facts):
-    pages = [page for page in expected.page_text(facts) if page.status == 200 and page.fetched_at >= HOLDOUT_START]
+    pages = [
+        page for page in expected.page_text(facts) if page.status == 200 and page.fetched_at >= HOLDOUT_START
+    ]
     assert_same_rows(rows, pages, ["url", "page_state"])
     if tables == "sample":
         predicted, texts = unique(rows, "url"), group(pages, "page_state")["text"]
-        same = ["".join((predicted[page.url].predicted_lyrics or "").split()) == "".join(page.lyrics.split()) for page in texts]
+        same = [
+            "".join((predicted[page.url].predicted_lyrics or "").split()) == "".join(page.lyrics.split())
+            for page in texts
+        ]
         assert sum(same) >= 0.9 * len(texts)
