@@ -22,11 +22,11 @@ from chartverse.plans.lyrics import import_lyrics, merge_retries, update_lyrics
 from chartverse.plans.refresh import refresh
 from chartverse.queries.index import all_queries
 from chartverse.reports.inspection import preview_tables, profile_tables
-from chartverse.schemas import DATASETS, ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEARCH, TRACK_KEY
+from chartverse.schemas import DATASETS, ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEARCH, TRACK_KEY, Responses
 from chartverse.session import build_session
 from chartverse.sources.chart_files import read_chart_files
 from chartverse.sources.providers import read_provider_settings
-from chartverse.sources.tables import Responses, read_responses, read_table, watch_responses, watch_table
+from chartverse.sources.tables import read_responses, read_table, watch_responses, watch_table
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming import charts, lyrics, monitoring
 
@@ -35,6 +35,7 @@ SHOWN_ROWS = 60
 STREAMS = (
     "chart-files",
     "catalog",
+    "catalog-from-files",
     "best-hits",
     "page-texts",
     "enrichment",
@@ -183,6 +184,8 @@ def _stream(options: argparse.Namespace) -> None:
             stream = charts.load_arriving_files(workspace, inbox)
         case "catalog":
             stream = charts.extend_catalog(workspace, watch("chart_rows"))
+        case "catalog-from-files":
+            stream = charts.catalog_arriving_files(workspace, inbox)
         case "best-hits":
             stream = lyrics.track_best_hits(workspace, watch(SEARCH.table))
         case "page-texts":

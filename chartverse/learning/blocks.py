@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chartverse.functions.markup import outline
 from chartverse.learning.classifier import HOLDOUT_START, Classifier, Outcome
-from chartverse.operators.keyed import compute_once
+from chartverse.operators.frames import compute_once
 from chartverse.operators.pages import LYRICS_CONTAINER, read_pages
 from chartverse.operators.responses import HTTP_OK, current_responses
 from chartverse.schemas import PAGE

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chartverse.functions.guards import PASSED, is_mix
 from chartverse.functions.text import TERM_SEPARATOR, letters_and_digits, simplify_title
 from chartverse.learning.classifier import HOLDOUT_START, Classifier, Outcome, area_under_roc
-from chartverse.operators.keyed import first_per_key, keep_known, lookup, spread
+from chartverse.operators.frames import spread
+from chartverse.operators.keyed import first_per_key, keep_known, lookup
 from chartverse.operators.responses import current_responses
 from chartverse.operators.search import flatten_hits, judge_hits
 from chartverse.schemas import SEARCH

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.learning.classifier import HOLDOUT_START, Classifier, Outcome, area_under_roc
-from chartverse.operators.keyed import spread
+from chartverse.operators.frames import spread
 from chartverse.operators.ordered import Timeline, count_earlier, last_earlier
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import FETCH_ORDER, HTTP_THROTTLED

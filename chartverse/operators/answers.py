@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from chartverse.functions.formats import json_value
-from chartverse.operators.keyed import keep_known, lookup, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import keep_known, lookup
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import HTTP_OK, as_requests, current_responses, good_payload
 from chartverse.operators.search import with_best_hit
-from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH, Endpoint
+from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH, Endpoint, Responses
 from chartverse.scratch import materialize
-from chartverse.sources.tables import Responses
 
 FIRST_HOPS = (SEARCH, FALLBACK_SEARCH)
 SECOND_HOPS = (PAGE, FALLBACK_TEXT)

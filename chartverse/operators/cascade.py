@@ -81,22 +81,16 @@ def gather_attempts(tracks: DataFrame, resolved: DataFrame) -> DataFrame:
     hot key of that join alone: regrouping by track brings together six rows at most.
     """
     found = ", ".join(name for name in resolved.columns if name != "provider")
+    attempts = [
+        F.expr(
+            f"first(struct('{attempt.label}' AS label, {found}))"
+            f" FILTER (WHERE provider = '{attempt.provider}' AND query = {attempt.query}) AS {name}"
+        )
+        for name, attempt in ATTEMPTS.items()
+    ]
     joined = lookup(track_queries(tracks), resolved, ["query"]).withColumn("_hash", F.xxhash64(*TRACK_KEY))
     # The rows of a track rarely lie together, so aggregating before the shuffle would only add a sort.
-    return (
-        joined.repartition("_hash")
-        .groupBy("_hash", *_TRACK_COLUMNS)
-        .agg(
-            *(
-                F.expr(
-                    f"first(struct('{attempt.label}' AS label, {found}))"
-                    f" FILTER (WHERE provider = '{attempt.provider}' AND query = {attempt.query}) AS {name}"
-                )
-                for name, attempt in ATTEMPTS.items()
-            )
-        )
-        .drop("_hash")
-    )
+    return joined.repartition("_hash").groupBy("_hash", *_TRACK_COLUMNS).agg(*attempts).drop("_hash")
 
 
 def winner(policy: Policy = Policy.DEFAULT) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import search_term, simplify_title, term_for_title
-from chartverse.operators.keyed import compute_once, first_per_key
+from chartverse.operators.frames import compute_once
+from chartverse.operators.keyed import first_per_key
 from chartverse.schemas import TRACK_KEY, TRACK_NAMES
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.formats import csv_fields
-from chartverse.operators.keyed import compute_once
+from chartverse.operators.frames import compute_once
 from chartverse.schemas import CHART_FIELDS, DATASETS, FILE_KEY, LINE_KEY, check_dataset
 
 FILE_NAME = r"^regional-([a-z0-9]+)-weekly-((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
@@ -14,6 +14,7 @@ REQUIRED_FIELDS = ("uri", "artist_names", "track_name")
 WHOLE_FILE = 0
 
 _LINES = r"split(replace(content, '\r\n', '\n'), '\n')"
+_LINES_PER_CHUNK = 1000
 _FIRST_LINE = r"regexp_replace(split(content, '\r?\n', 2)[0], r'^\x{FEFF}', '')"
 _NUMBER_FIELDS = [name for name, kind in CHART_FIELDS.items() if kind != "string"]
 
@@ -29,16 +30,12 @@ def distinct_lines(charts: DataFrame, *columns: str) -> DataFrame:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Judge every file and line, without a shuffle.
+    """Judge every file and line.
 
     A rejected file gives one row with ``line_no`` 0. Any other gives one row per non-empty line, the header
     included. ``reason`` is null for what is accepted and ``raw`` holds the text that was judged.
     """
-    lines = _check_headers(files).selectExpr(
-        "* EXCEPT (content)",
-        f"posexplode(IF(file_reason IS NULL, {_LINES}, array(content))) AS (offset, raw)",
-    )
-    lines = lines.where("file_reason IS NOT NULL OR raw != ''")
+    lines = _split_lines(_check_headers(files)).where("file_reason IS NOT NULL OR raw != ''")
     split = compute_once(lines, "fields", csv_fields(F.expr("IF(offset > 0, raw, NULL)")))
 
     written = ", ".join(f"get(fields, {name}_at) AS {name}" for name in CHART_FIELDS)
@@ -107,3 +104,21 @@ def _check_headers(files: DataFrame) -> DataFrame:
             WHEN header IS NULL OR header != array_distinct(header) OR {lacks_field} THEN 'bad_header'
         END AS file_reason""",
     )
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by one row per ``raw`` line and its ``offset``; a rejected file stays in one piece.
+
+    Lines are shuffled in chunks, which both bundles tiny files and spreads a huge one over many tasks.
+    """
+    whole = files.selectExpr(
+        "* EXCEPT (content)", f"IF(file_reason IS NULL, {_LINES}, array(content)) AS lines"
+    )
+    starts = f"sequence(1, size(lines), {_LINES_PER_CHUNK})"
+    slices = f"transform({starts}, start -> slice(lines, start, {_LINES_PER_CHUNK}))"
+    chunks = whole.selectExpr("* EXCEPT (lines)", f"posexplode({slices}) AS (number, chunk)")
+    return (
+        chunks.hint("rebalance")
+        .selectExpr("* EXCEPT (chunk)", "posexplode(chunk) AS (in_chunk, raw)")
+        .withColumn("offset", F.expr(f"number * {_LINES_PER_CHUNK} + in_chunk"))
+    )

@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartverse.operators.keyed import Order, lookup, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import Order, lookup
 from chartverse.scratch import checkpoint
 
 _SLICE = "_slice"

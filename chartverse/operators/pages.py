@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.markup import Selector, select_text
-from chartverse.operators.keyed import compute_once
+from chartverse.operators.frames import compute_once
 from chartverse.operators.responses import HTTP_OK, good_payload
 from chartverse.schemas import PAGE
 

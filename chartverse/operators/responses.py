@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.keyed import first_per_key, stack
-from chartverse.schemas import Endpoint
-from chartverse.sources.tables import Responses
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import first_per_key
+from chartverse.schemas import Endpoint, Responses
 
 # The order in which the responses to one request were given.
 FETCH_ORDER = ("fetched_at", "response_id")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chartverse.functions.formats import json_value
 from chartverse.functions.guards import DEFAULT_GUARDS, PASSED, Guards, query_is_remix
-from chartverse.operators.keyed import compute_once, first_per_key, spread
+from chartverse.operators.frames import compute_once, spread
+from chartverse.operators.keyed import first_per_key
 from chartverse.operators.responses import HTTP_OK, current_responses, good_payload
 from chartverse.schemas import SEARCH
 

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.keyed import drop_known, keep_known, lookup, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import drop_known, keep_known, lookup
 from chartverse.scratch import materialize
 
 # Loosens the bounds that prune candidates, so that rounding never prunes a pair exactly at the threshold.

@@ -31,7 +31,7 @@ def update_catalog(workspace: Workspace, charts: DataFrame, dataset: str) -> dic
     else:
         raise MissingTableError(f"no baseline in {workspace.root}; build the old catalog before the new one")
 
-    appended = _append_unseen(workspace, candidates, dataset)
+    appended = append_unseen(workspace, candidates, dataset)
     workspace.catalog.create(dataset)
     return {"unique_tracks": tracks.count(), "appended": appended}
 
@@ -39,14 +39,17 @@ def update_catalog(workspace: Workspace, charts: DataFrame, dataset: str) -> dic
 @job
 def import_catalog(workspace: Workspace, tracks: DataFrame) -> dict[str, int]:
     """Bring a catalog that was kept elsewhere into the workspace, deriving its search terms."""
-    appended = _append_unseen(workspace, with_search_term(tracks))
+    appended = append_unseen(workspace, with_search_term(tracks))
     for dataset in DATASETS:
         workspace.catalog.create(dataset)
     return {"appended": appended}
 
 
-def _append_unseen(workspace: Workspace, tracks: DataFrame, dataset: str | None = None) -> int:
-    """The catalog itself records what was added, so a run that stopped part way can simply be repeated."""
+def append_unseen(workspace: Workspace, tracks: DataFrame, dataset: str | None = None) -> int:
+    """Append the tracks that the catalog lacks and count them. ``dataset`` limits which catalog is checked.
+
+    The catalog itself records what was added, so a run that stopped part way can simply be repeated.
+    """
     catalog = workspace.catalog
     if catalog.exists(dataset):
         tracks = drop_known(tracks, catalog.read(dataset), TRACK_KEY)

@@ -34,7 +34,7 @@ def load_charts(workspace: Workspace, files: DataFrame, onto: DataFrame | None =
     if onto is not None:
         workspace.charts.publish(replace_groups(onto, lines, FILE_KEY))
     elif workspace.charts.exists():
-        workspace.charts.replace_groups(lines, FILE_KEY)
+        workspace.charts.upsert_groups(lines, FILE_KEY)
     else:
         workspace.charts.publish(lines)
     return counts.get

@@ -12,8 +12,7 @@ from chartverse.operators.ordered import number_rows
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import current_responses
 from chartverse.operators.search import flatten_hits, song_directory
-from chartverse.schemas import PAGE, SEARCH, TRACK_NAMES
-from chartverse.sources.tables import Responses
+from chartverse.schemas import PAGE, SEARCH, TRACK_NAMES, Responses
 from chartverse.sources.workspace import Workspace
 
 _ENTRY_COLUMNS = ("rank", "uri", *TRACK_NAMES, "streams")

@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartverse.operators.answers import resolve_only
 from chartverse.operators.cascade import track_queries
-from chartverse.operators.keyed import drop_known, first_per_key, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import drop_known, first_per_key
 from chartverse.operators.requests import MAX_REQUESTS_PER_TRACK, plan_requests, worklist
 from chartverse.operators.responses import HTTP_OK, HTTP_THROTTLED
 from chartverse.plans.counts import counting, job

@@ -10,10 +10,9 @@ from chartverse.operators.backfill import fill_and_insert, first_results, merge_
 from chartverse.operators.cascade import Policy, enrich, track_queries
 from chartverse.operators.charts import select_dataset
 from chartverse.plans.counts import counting, job
-from chartverse.schemas import LYRICS_COLUMNS
+from chartverse.schemas import LYRICS_COLUMNS, Responses
 from chartverse.scratch import checkpoint, materialize
 from chartverse.sources.snapshots import PartitionedTable
-from chartverse.sources.tables import Responses
 from chartverse.sources.workspace import Workspace
 
 

@@ -10,7 +10,7 @@ from chartverse.operators.cascade import Policy
 from chartverse.plans.catalog import update_catalog
 from chartverse.plans.counts import Report
 from chartverse.plans.lyrics import update_lyrics
-from chartverse.sources.tables import Responses
+from chartverse.schemas import Responses
 from chartverse.sources.workspace import Workspace
 
 

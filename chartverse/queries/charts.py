@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartverse.operators.charts import check_files, rejected_lines
-from chartverse.operators.keyed import flag_known, spread, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import flag_known
 from chartverse.plans.charts import dataset_charts, load_charts
 from chartverse.plans.exports import export_ordered_charts
 from chartverse.reports import charts as reports
@@ -31,7 +32,7 @@ def ingest_chart_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rejected chart file and line with its reason."""
-    rejects = rejected_lines(check_files(spread(read_table(spark, data_dir, "chart_files"))))
+    rejects = rejected_lines(check_files(read_table(spark, data_dir, "chart_files")))
     return Workspace.scratch(spark).quarantine.publish(rejects).read().drop("raw")
 
 
@@ -39,7 +40,7 @@ def merge_chart_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the downloads into the chart table and say of each file if it was added, replaced or kept."""
     loaded, files = read_tables(spark, data_dir, "chart_rows", "chart_files")
     workspace = Workspace.scratch(spark)
-    load_charts(workspace, spread(files), onto=loaded.distinct())
+    load_charts(workspace, files, onto=loaded.distinct())
 
     summary = reports.summarize_files(workspace.charts.read())
     summary = flag_known(summary, loaded.select(*FILE_KEY).distinct(), FILE_KEY, "was_loaded")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartverse.functions.markup import Selector
 from chartverse.operators import search
 from chartverse.operators.answers import resolve_all, with_fallback_error
-from chartverse.operators.keyed import spread, stack
+from chartverse.operators.frames import spread, stack
 from chartverse.operators.pages import LYRICS_CONTAINER, extract_blocks
 from chartverse.operators.responses import HTTP_OK, as_requests, current_responses
 from chartverse.plans import exports

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartverse.operators.catalog import unique_tracks
 from chartverse.operators.charts import select_dataset
-from chartverse.schemas import ENDPOINTS, PAGE, SEARCH, Endpoint
-from chartverse.sources.tables import Responses, read_table, watch_responses, watch_table
+from chartverse.schemas import ENDPOINTS, PAGE, SEARCH, Endpoint, Responses
+from chartverse.sources.tables import read_table, watch_responses, watch_table
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming import charts, lyrics, monitoring
 from chartverse.streaming.replay import Replay

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartverse.functions.text import search_term
 from chartverse.functions.times import utc_midnight
 from chartverse.operators.catalog import newest_lines
-from chartverse.operators.keyed import spread
+from chartverse.operators.frames import spread
 from chartverse.operators.ordered import Timeline, as_of
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import FETCH_ORDER, HTTP_OK

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.keyed import stack, top_per_key
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import top_per_key
 
 PREVIEW_ROWS = 15
 

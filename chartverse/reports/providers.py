@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.times import utc_date
-from chartverse.operators.keyed import flag_known, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import flag_known
 from chartverse.operators.responses import HTTP_OK, HTTP_THROTTLED, response_log
-from chartverse.schemas import REQUEST_KEY
-from chartverse.sources.tables import Responses
+from chartverse.schemas import REQUEST_KEY, Responses
 
 
 def daily_health(responses: Responses) -> DataFrame:

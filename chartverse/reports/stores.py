@@ -10,10 +10,10 @@ from chartverse.operators.answers import resolve_only
 from chartverse.operators.backfill import pending_tracks, track_status, with_text
 from chartverse.operators.cascade import enrich, track_queries
 from chartverse.operators.catalog import newest_lines, with_queries
-from chartverse.operators.keyed import flag_known, lookup, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import flag_known, lookup
 from chartverse.operators.pages import INSTRUMENTAL_NOTICE
-from chartverse.schemas import DATASETS, TRACK_KEY
-from chartverse.sources.tables import Responses
+from chartverse.schemas import DATASETS, TRACK_KEY, Responses
 
 _RUN_COUNTS = ("unique_tracks", "appended", "written", "already_filled", "pending", "recovered", "not_stored")
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 DATASETS = ("old", "new")
 
 TRACK_KEY = ("dataset", "uri")
@@ -57,6 +60,9 @@ PRIMARY_ENDPOINTS = (SEARCH, PAGE)
 FALLBACK_ENDPOINTS = (FALLBACK_SEARCH, FALLBACK_TEXT)
 ENDPOINTS = (*PRIMARY_ENDPOINTS, *FALLBACK_ENDPOINTS)
 
+# The landed responses of the endpoints that a job may consult.
+Responses = Mapping[Endpoint, DataFrame]
+
 TABLE_SCHEMAS = {
     "chart_rows": (
         "source_file string, line_no int, dataset string, market string, chart_date date, "

@@ -11,10 +11,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartverse.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -53,11 +54,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not context.master.startswith("local"):
+    shared, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if shared:
+        if not (in_use or "").startswith(Folder(spark, shared).address()):
+            context.setCheckpointDir(shared)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or Path(_single_machine_folder().name).as_uri())
+        context.setCheckpointDir(f"file:{_single_machine_folder().name}")
     return context.getCheckpointDir()
 
 

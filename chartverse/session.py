@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON and HTML compress tenfold, so a small shuffle block still holds a task's worth of parsing.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A single page can hold hundreds of kilobytes, and a scan keeps a whole batch in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The streams emit on update, so a batch without data would only write an empty change.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

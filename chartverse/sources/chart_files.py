@@ -24,12 +24,9 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_chart_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file in the dataset folders below ``root``, empty ones included.
-
-    The files are tiny, so they are regrouped into partitions of a useful size.
-    """
+    """Read every file in the dataset folders below ``root``, empty ones included."""
     scan = _scan(spark.read, root)
-    return _describe(scan).unionByName(_unscanned(scan)).hint("rebalance")
+    return _describe(scan).unionByName(_unscanned(scan))
 
 
 def watch_chart_files(spark: SparkSession, root: str) -> DataFrame:

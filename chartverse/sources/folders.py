@@ -18,6 +18,13 @@ class Folder:
         self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The folder's absolute path with its scheme."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """List the entries that Spark would not treat as hidden; a missing folder has none."""
         folder = self._child(subfolder)

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartverse.operators.keyed import drop_known, first_per_key, keep_known, replace_groups, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import drop_known, first_per_key, keep_known, replace_groups
 from chartverse.sources.folders import Folder
 
 
@@ -45,14 +46,14 @@ class SnapshotTable:
         self._versions = Folder(spark, f"{path}/versions")
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.has(_version_file(1))
 
     def current(self) -> Version:
         """Describe the last complete version."""
-        names = self._versions.names()
-        if not names:
+        number = self._last_number()
+        if not number:
             raise MissingTableError(f"no complete version of the table at {self.path}")
-        return Version(**self._versions.read_json(names[-1]))
+        return Version(**self._versions.read_json(_version_file(number)))
 
     def read(self) -> DataFrame:
         return self._scan(self.current())
@@ -71,15 +72,23 @@ class SnapshotTable:
 
     def commit(self, version: Version) -> None:
         """Make a staged version the one that readers get."""
-        names = self._versions.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._versions.write_json(f"{number:010d}.json", asdict(version))
+        self._versions.write_json(_version_file(self._last_number() + 1), asdict(version))
 
     def publish(self, rows: DataFrame) -> Self:
         """Replace the table by ``rows``, which may have been derived from it."""
         self.commit(self.stage(rows))
         return self
 
+    def _last_number(self) -> int:
+        """Versions are numbered from 1 without gaps, and a stream leaves too many of them to list."""
+        number, step = 0, 1
+        while step:
+            if self._versions.has(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
     def _folders(self) -> list[str]:
         return self.current().folders if self.exists() else []
 
@@ -121,22 +130,20 @@ class PartitionedTable(SnapshotTable):
         kept = [folder for folder in self._folders() if _partition_value(folder) not in replaced]
         self.commit(replace(staged, folders=kept + staged.folders))
 
-    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of the stored rows with their keys, rewriting only folders that have some."""
         version = self.current()
-        folder = f"url_decode(regexp_extract(input_file_name(), '([^/]+/{self.column}=[^/]+)/[^/]+$'))"
-        stored = self._scan_partitions(version).selectExpr(*keys, f"{folder} AS folder").distinct()
-        touched = (
-            keep_known(stored, rows.select(*keys).distinct(), keys)
-            .selectExpr("collect_set(folder)")
-            .first()[0]
-        )
-        staged = self.stage(
-            replace_groups(self._scan_partitions(replace(version, folders=touched)), rows, keys)
-        )
+        touched = self._folders_holding(rows.select(*keys).distinct())
+        affected = self._scan_partitions(replace(version, folders=touched))
+        staged = self.stage(replace_groups(affected, rows, keys))
         kept = [folder for folder in version.folders if folder not in touched]
         self.commit(replace(staged, folders=kept + staged.folders))
 
+    def _folders_holding(self, groups: DataFrame) -> list[str]:
+        folder = f"url_decode(regexp_extract(input_file_name(), '([^/]+/{self.column}=[^/]+)/[^/]+$'))"
+        stored = self.read().selectExpr(*groups.columns, f"{folder} AS folder").distinct()
+        return keep_known(stored, groups, groups.columns).selectExpr("collect_set(folder)").first()[0]
+
     def _scan_partitions(self, version: Version) -> DataFrame:
         """Spark finds partition values below one base folder at a time, so each write is its own scan."""
         scans = [
@@ -147,7 +154,12 @@ class PartitionedTable(SnapshotTable):
 
 
 class AppendTable(SnapshotTable):
-    """A table that grows by numbered batches and ignores a batch that it already holds."""
+    """A table that grows by numbered batches and ignores a batch that it already holds.
+
+    Each batch is a folder. Once there are ``max_folders``, they are first rewritten as one.
+    """
+
+    max_folders = 256
 
     def last_batch(self) -> int:
         return self.current().batch_id if self.exists() else -1
@@ -155,36 +167,32 @@ class AppendTable(SnapshotTable):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
             return
-        staged = self.stage(rows)
-        self.commit(Version(staged.schema, self._folders() + staged.folders, batch_id))
+        staged, before = self.stage(rows), self._folders()
+        if len(before) >= self.max_folders:
+            before = self.stage(self.read()).folders
+        self.commit(Version(staged.schema, before + staged.folders, batch_id))
 
     def read_last_batch(self) -> DataFrame:
-        """The rows of the last batch; right after a compaction, all rows."""
         version = self.current()
         return self._scan(replace(version, folders=version.folders[-1:]))
 
-    def compact(self) -> None:
-        """Rewrite the batches as one folder."""
-        self.commit(replace(self.stage(self.read()), batch_id=self.last_batch()))
-
 
 class KeyedTable(AppendTable):
     """A table with one row per key, for streams.
 
     An upsert writes only the changed rows, so its cost follows the batch and not the table. Readers lay
-    the changes over the rest, and after ``max_changes`` upserts they are folded in for good.
+    the changes over the rest until they are folded in for good.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
+    max_folders = 16
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self.keys = keys
-        self.max_changes = max_changes
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self.append(rows, batch_id)
-        if len(self.current().folders) - 1 > self.max_changes:
-            self.compact()
 
     def read(self) -> DataFrame:
         version = self.current()
@@ -200,5 +208,9 @@ class KeyedTable(AppendTable):
         return super().read()
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_value(folder: str) -> str:
     return unquote(folder.partition("=")[2])

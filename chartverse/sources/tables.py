@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartverse.schemas import ENDPOINTS, TABLE_SCHEMAS, Endpoint
-
-Responses = Mapping[Endpoint, DataFrame]
+from chartverse.schemas import ENDPOINTS, TABLE_SCHEMAS, Endpoint, Responses
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -25,7 +25,7 @@ class RunLog:
         self._folder = Folder(spark, path)
 
     def has(self, run_id: str, stage: str) -> bool:
-        return self._name(run_id, stage) in self._folder.names()
+        return self._folder.has(self._name(run_id, stage))
 
     def add(self, run_id: str, stage: str, counts: Mapping[str, int], seconds: float) -> None:
         record = {

@@ -13,6 +13,7 @@ from chartverse.operators.charts import (
     select_dataset,
 )
 from chartverse.operators.keyed import drop_known
+from chartverse.plans.catalog import append_unseen
 from chartverse.schemas import FILE_KEY
 from chartverse.scratch import cached
 from chartverse.sources.chart_files import empty_chart_files, watch_chart_files
@@ -43,17 +44,23 @@ def load_arriving_files(workspace: Workspace, root: str) -> Stream:
 
 
 def extend_catalog(workspace: Workspace, charts: DataFrame) -> Stream:
-    """Append to ``live_catalog`` the arriving new tracks that neither it nor the baseline has.
+    """Append the unseen tracks of arriving chart rows to the new catalog, leaving out the baseline's.
 
-    A track is never forgotten, so the catalog itself is the state and no watermark applies: a late file
-    still adds its tracks.
+    ``live_catalog`` records when each track arrived. A track is never forgotten, so that table is the state
+    and no watermark applies: a late file still adds its tracks.
     """
     arriving = select_dataset(charts, "new")
     baseline = workspace.baseline.read()
-    catalog = workspace.appended("live_catalog").create(first_arrivals(arriving).schema)
+    arrivals = workspace.appended("live_catalog").create(first_arrivals(arriving).schema)
 
-    def append_unseen(rows: DataFrame, batch_id: int) -> None:
-        known = baseline.select("uri").unionByName(catalog.read().select("uri"))
-        catalog.append(drop_known(first_arrivals(rows), known, ["uri"]), batch_id)
+    def add_tracks(rows: DataFrame, batch_id: int) -> None:
+        known = baseline.select("uri").unionByName(arrivals.read().select("uri"))
+        arrivals.append(drop_known(first_arrivals(rows), known, ["uri"]), batch_id)
+        append_unseen(workspace, arrivals.read_last_batch().selectExpr("*", "'new' AS dataset"), "new")
 
-    return Stream(arriving, catalog, append_unseen)
+    return Stream(arriving, arrivals, add_tracks)
+
+
+def catalog_arriving_files(workspace: Workspace, root: str) -> Stream:
+    """Extend the new catalog straight from the raw files that arrive below ``root``."""
+    return extend_catalog(workspace, accepted_lines(check_files(watch_chart_files(workspace.spark, root))))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from chartverse.operators.answers import FIRST_HOPS, decode_answers, follow_targets
 from chartverse.operators.backfill import first_results, null_empty_lyrics, with_text, without_text
 from chartverse.operators.cascade import enrich, track_queries
-from chartverse.operators.keyed import drop_known, first_per_key, keep_known, overlay, stack
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import drop_known, first_per_key, keep_known, overlay
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import FETCH_ORDER
 from chartverse.operators.search import with_best_hit
-from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, TRACK_NAMES
+from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, TRACK_NAMES, Responses
 from chartverse.scratch import cached
-from chartverse.sources.tables import Responses
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming.runner import Stream
 

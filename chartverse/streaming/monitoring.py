@@ -11,12 +11,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chartverse.operators.keyed import keep_known, stack
-from chartverse.operators.ordered import Timeline, count_earlier, last_earlier
-from chartverse.operators.responses import HTTP_THROTTLED, response_log
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import keep_known
+from chartverse.operators.ordered import Timeline, as_of, count_earlier, last_earlier
+from chartverse.operators.responses import FETCH_ORDER, HTTP_THROTTLED, response_log
 from chartverse.operators.search import decode_hits, with_best_hit
-from chartverse.sources.tables import Responses
+from chartverse.schemas import Responses
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming.runner import Stream
 
@@ -27,6 +29,8 @@ LATE_AFTER = timedelta(hours=24)
 EPISODE_GAP = timedelta(minutes=10)
 PAGE_DEADLINE = timedelta(minutes=10)
 
+_PAIR_SCHEMA = "search_id bigint, query string, url string, page_id bigint, page_status int"
+
 
 def count_search_outcomes(
     workspace: Workspace, searches: DataFrame, late_after: timedelta = LATE_AFTER
@@ -76,12 +80,11 @@ def throttle_episodes(slots: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFra
     opens = F.unix_micros("started_at") - F.unix_micros("ended_before") > _micros(gap)
     timeline = Timeline(slots, ["kind"], ["slot"]).look_back(ended_before=last_earlier(F.col("ended_at")))
     chained = timeline.look_back(breaks=count_earlier(opens)).rows
-    episodes = (
-        chained.groupBy("kind", (F.col("breaks") + F.zeroifnull(opens.cast("int"))).alias("episode")).agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(throttled) AS throttled"),
-        )
+    numbered = chained.withColumn("episode", F.col("breaks") + F.zeroifnull(opens.cast("int")))
+    episodes = numbered.groupBy("kind", "episode").agg(
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr("sum(throttled) AS throttled"),
     )
     return episodes.drop("episode")
 
@@ -92,54 +95,42 @@ def pair_searches_with_pages(
     """Keep in ``live_search_pages`` the first fetch of each search's matched page within ``deadline``.
 
     A stream-stream join would emit every search and page of a url that lie close together, and drop late
-    rows. Instead, events are filed by url and slot of ``deadline``, a page also under the slot before its
+    rows. Instead, events are logged by url and slot of ``deadline``, a page also under the slot before its
     own. Each such cell holds all that its searches need, and a batch pairs anew the cells it touches.
     """
     slot = _slot(deadline)
     matched = with_best_hit(searches).where("surviving_hits > 0")
-    arriving = stack(
-        [
-            matched.select("hit.url", slot.alias("slot"), "response_id", "fetched_at", "query"),
-            pages.select(
-                "url", F.explode(F.array(slot, slot - 1)).alias("slot"), "response_id", "fetched_at", "status"
-            ),
-        ]
-    )
+    asked = matched.select("hit.url", slot.alias("slot"), *FETCH_ORDER, "query")
+    fetched = pages.select("url", F.explode(F.array(slot, slot - 1)).alias("slot"), *FETCH_ORDER, "status")
     events = workspace.appended("live_fetch_events")
-    pairs = workspace.keyed("live_search_pages", ["search_id"])
-    pairs.create(_pair_within_cells(arriving, deadline).schema)
+    pairs = workspace.keyed("live_search_pages", ["search_id"]).create(StructType.fromDDL(_PAIR_SCHEMA))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         events.append(batch, batch_id)
         touched = events.read_last_batch().select("url", "slot").distinct()
-        recent = events.read().where(F.col("slot") >= touched.agg(F.min("slot")).scalar())
-        cells = keep_known(recent, touched, touched.columns).distinct()
-        pairs.upsert(_pair_within_cells(cells, deadline), batch_id)
+        # A literal bound lets the scan skip the older files of the log by their statistics.
+        recent = events.read().where(F.col("slot") >= touched.agg(F.min("slot")).first()[0])
+        cells = keep_known(recent, touched, touched.columns).drop("slot").distinct()
+        pairs.upsert(_next_pages(cells, deadline), batch_id)
 
-    return Stream(arriving, pairs, update)
+    return Stream(stack([asked, fetched]), pairs, update)
 
 
-def _pair_within_cells(events: DataFrame, deadline: timedelta) -> DataFrame:
-    """Walk each cell backwards in time, so that the page last passed is the next one fetched."""
-    backwards = events.selectExpr(
-        "*",
-        "-unix_micros(fetched_at) AS time_back",
-        "query IS NOT NULL AS is_search",
-        "~response_id AS id_back",
+def _next_pages(events: DataFrame, deadline: timedelta) -> DataFrame:
+    """With time and ids reversed, the next page is the last one before the microsecond after the search."""
+    backwards = events.selectExpr("*", "-unix_micros(fetched_at) AS time_back", "~response_id AS id_back")
+    searches = backwards.where("query IS NOT NULL")
+    pages = backwards.where("query IS NULL").selectExpr("*", "struct(response_id, status, time_back) AS page")
+    paired = as_of(
+        searches, pages, "url", at=F.col("time_back") + 1, order=["time_back", "id_back"], value="page"
     )
-    page = F.expr("IF(is_search, NULL, struct(response_id, status, time_back))")
-    timeline = Timeline(backwards, ["url", "slot"], ["time_back", "is_search", "id_back"])
     in_time = f"time_back - page.time_back <= {_micros(deadline)}"
-    return (
-        timeline.look_back(page=last_earlier(page))
-        .rows.where("is_search")
-        .selectExpr(
-            "response_id AS search_id",
-            "query",
-            "url",
-            f"IF({in_time}, page.response_id, NULL) AS page_id",
-            f"IF({in_time}, page.status, NULL) AS page_status",
-        )
+    return paired.selectExpr(
+        "response_id AS search_id",
+        "query",
+        "url",
+        f"IF({in_time}, page.response_id, NULL) AS page_id",
+        f"IF({in_time}, page.status, NULL) AS page_status",
     )
 
 

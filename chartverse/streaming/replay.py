@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.keyed import stack
+from chartverse.operators.frames import stack
 from chartverse.sources.chart_files import unpack_chart_files
 from chartverse.sources.folders import Folder
 from chartverse.sources.tables import table_path

@@ -87,6 +87,14 @@ def test_loading_quarantines_rejects_and_replaces_editions_whole(spark, workspac
     assert workspace.charts.read().count() == 4 and set(workspace.charts.read().inputFiles()) > all_files
 
 
+def test_a_long_file_keeps_its_line_numbers(spark, workspace, tmp_path):
+    download(
+        tmp_path / "downloads", "old", "2022-01-06", *(f"{line_no},Ana,Luna" for line_no in range(2, 3002))
+    )
+    load_charts(workspace, read_chart_files(spark, str(tmp_path / "downloads")))
+    assert tuples(workspace.charts.read(), "line_no", "uri") == [(n, str(n)) for n in range(2, 3002)]
+
+
 @pytest.mark.parametrize("dataset", ["NEW", "", "../old"])
 def test_jobs_refuse_unknown_datasets(workspace, charts, catalog, responses, dataset):
     for run in (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartverse.plans.catalog import import_catalog
 from chartverse.scratch import scratch_path
-from chartverse.sources.snapshots import KeyedTable, MissingTableError
+from chartverse.sources.snapshots import MissingTableError
 from tests.compare import tuples
 from tests.tables import frame, track
 
@@ -50,7 +50,8 @@ def test_partitions_are_replaced_and_read_on_their_own(spark, workspace):
 
 
 def test_upserts_ignore_replays_and_survive_compaction(spark, workspace):
-    table = KeyedTable(spark, workspace.path("keyed"), ["key"], max_changes=2)
+    table = workspace.keyed("keyed", ["key"])
+    table.max_folders = 3
     expected = {}
     for batch_id, keys in enumerate([["a", None], ["b"], [None, "b"], ["c"], ["a"]]):
         rows = spark.range(1).select(F.explode(F.lit(keys)).alias("key"), F.lit(batch_id).alias("value"))
