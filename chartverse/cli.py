@@ -18,7 +18,7 @@ from chartverse.plans.catalog import import_catalog, update_catalog
 from chartverse.plans.charts import load_charts
 from chartverse.plans.exports import export_charts_with_lyrics
 from chartverse.plans.fetch import fetch_missing
-from chartverse.plans.lyrics import import_lyrics, merge_retries, update_lyrics
+from chartverse.plans.lyrics import BackfillError, import_lyrics, merge_retries, update_lyrics
 from chartverse.plans.refresh import refresh
 from chartverse.queries.index import all_queries
 from chartverse.reports.inspection import preview_tables, profile_tables
@@ -26,6 +26,7 @@ from chartverse.schemas import DATASETS, ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEA
 from chartverse.session import build_session
 from chartverse.sources.chart_files import read_chart_files
 from chartverse.sources.providers import read_provider_settings
+from chartverse.sources.snapshots import MissingTableError
 from chartverse.sources.tables import read_responses, read_table, watch_responses, watch_table
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming import charts, lyrics, monitoring
@@ -73,7 +74,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         options.workspace = Workspace(spark or build_session(), options.workspace)
     elif "data" in options:
         options.workspace = Workspace.scratch(spark or build_session())
-    options.run(options)
+    try:
+        options.run(options)
+    except (MissingTableError, BackfillError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -12,9 +12,7 @@ from chartverse.functions.text import TERM_SEPARATOR, letters_and_digits, simpli
 from chartverse.learning.classifier import HOLDOUT_START, Classifier, Outcome, area_under_roc
 from chartverse.operators.frames import spread
 from chartverse.operators.keyed import first_per_key, keep_known, lookup
-from chartverse.operators.responses import current_responses
-from chartverse.operators.search import flatten_hits, judge_hits
-from chartverse.schemas import SEARCH
+from chartverse.operators.search import all_hits, current_hits, judge_hits
 from chartverse.scratch import materialize
 from chartverse.sources.workspace import Workspace
 
@@ -63,9 +61,7 @@ def rank_hits(
     examples = _reviewed_hits(searches, reviews.where(~held_out & F.col("is_match").isNotNull()))
     model = HIT_MATCH.train(workspace, examples, "is_match")
 
-    candidates = flatten_hits(current_responses(searches, SEARCH), _HIT_FIELDS).dropna(
-        subset=["full_title", "url"]
-    )
+    candidates = current_hits(searches, _HIT_FIELDS).dropna(subset=["full_title", "url"])
     ranked = (
         model.score(_describe(candidates))
         .groupBy("query")
@@ -98,9 +94,8 @@ def rank_hits(
 
 def _reviewed_hits(searches: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review with its hit as that query last returned it; a hit never returned has null features."""
-    hits = flatten_hits(
-        keep_known(spread(searches), reviews.select("query").distinct(), ["query"]), _HIT_FIELDS
-    )
+    reviewed = keep_known(spread(searches), reviews.select("query").distinct(), ["query"])
+    hits = all_hits(reviewed, _HIT_FIELDS)
     latest = first_per_key(hits, _PAIR, [F.desc("fetched_at"), F.desc("response_id"), "hit_idx"])
     return _describe(lookup(reviews, latest, _PAIR))
 

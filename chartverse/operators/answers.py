@@ -7,15 +7,24 @@ the *answer*, so that a single join follows the second hop for both providers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartverse.functions.formats import json_value
-from chartverse.operators.frames import stack
+from chartverse.functions.text import empty_to_null
+from chartverse.operators.frames import compute_once, stack
 from chartverse.operators.keyed import keep_known, lookup
 from chartverse.operators.pages import read_pages
-from chartverse.operators.responses import HTTP_OK, as_requests, current_responses, good_payload
+from chartverse.operators.responses import (
+    HTTP_OK,
+    as_requests,
+    current_responses,
+    decode_current,
+    good_payload,
+)
 from chartverse.operators.search import with_best_hit
 from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH, Endpoint, Responses
 from chartverse.scratch import materialize
@@ -23,6 +32,10 @@ from chartverse.scratch import materialize
 FIRST_HOPS = (SEARCH, FALLBACK_SEARCH)
 SECOND_HOPS = (PAGE, FALLBACK_TEXT)
 
+_CONTENT = {
+    SEARCH: ("target", "hit"), PAGE: ("lyrics",), FALLBACK_SEARCH: ("target",), FALLBACK_TEXT: ("lyrics",)
+}
+
 # The hit fields that the lyrics store needs.
 STORED_HIT_FIELDS = ("artist_names", "url")
 
@@ -36,18 +49,7 @@ def decode_answers(
     rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str] = STORED_HIT_FIELDS
 ) -> DataFrame:
     """Turn one endpoint's responses into answers, row by row, in batch or in a stream."""
-    payload = good_payload(endpoint)
-    if endpoint == SEARCH:
-        decoded, found = with_best_hit(rows, hit_fields), ["hit.url AS target", "hit"]
-    elif endpoint == PAGE:
-        decoded, found = read_pages(rows), ["lyrics"]
-    elif endpoint == FALLBACK_SEARCH:
-        decoded = rows.withColumn("songs", json_value(payload, "results.data", "array<struct<id: string>>"))
-        found = ["get(songs, 0).id AS target"]
-    else:
-        decoded = rows.withColumn("text", json_value(payload, "results.description.text", "string"))
-        found = ["nullif(text, '') AS lyrics"]
-    return as_requests(decoded, endpoint, f"'{endpoint.provider}' AS provider", *found)
+    return _as_answers(_decode(rows, endpoint, hit_fields), endpoint)
 
 
 def follow_targets(searches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -77,16 +79,29 @@ def follow_targets(searches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def resolve_all(responses: Responses, hit_fields: Sequence[str] = STORED_HIT_FIELDS) -> DataFrame:
-    """Resolve every query that has a response. Only current responses are decoded, each once."""
-    return follow_targets(_answers(responses, FIRST_HOPS, hit_fields), _answers(responses, SECOND_HOPS))
+    """Resolve every query that has a response."""
+
+    def answers(endpoint: Endpoint) -> DataFrame:
+        decode = partial(_decode, endpoint=endpoint, hit_fields=hit_fields)
+        return _as_answers(decode_current(responses[endpoint], endpoint, decode), endpoint)
+
+    searches = stack(answers(endpoint) for endpoint in FIRST_HOPS if endpoint in responses)
+    return follow_targets(
+        searches, stack(answers(endpoint) for endpoint in SECOND_HOPS if endpoint in responses)
+    )
 
 
 def resolve_only(responses: Responses, queries: DataFrame) -> DataFrame:
     """Resolve the values of ``queries.query``, parsing no search or page that they do not lead to."""
-    wanted = queries.selectExpr("query AS request_key").distinct()
-    searches = materialize(_answers(responses, FIRST_HOPS, wanted=wanted), "searches")
-    targets = searches.selectExpr("target AS request_key").distinct()
-    return follow_targets(searches, _answers(responses, SECOND_HOPS, wanted=targets))
+
+    def answers(hops: Sequence[Endpoint], keys: DataFrame) -> Iterator[DataFrame]:
+        for endpoint in hops:
+            if endpoint in responses:
+                wanted = keep_known(responses[endpoint], keys.distinct().toDF(endpoint.key), [endpoint.key])
+                yield decode_answers(current_responses(wanted, endpoint), endpoint)
+
+    searches = materialize(stack(answers(FIRST_HOPS, queries.select("query"))), "searches")
+    return follow_targets(searches, stack(answers(SECOND_HOPS, searches.select("target"))))
 
 
 def with_fallback_error(resolved: DataFrame) -> DataFrame:
@@ -103,16 +118,18 @@ def with_fallback_error(resolved: DataFrame) -> DataFrame:
     )
 
 
-def _answers(
-    responses: Responses,
-    hops: Sequence[Endpoint],
-    hit_fields: Sequence[str] = STORED_HIT_FIELDS,
-    wanted: DataFrame | None = None,
-) -> DataFrame:
-    def current(endpoint: Endpoint) -> DataFrame:
-        landed = responses[endpoint]
-        if wanted is not None:
-            landed = keep_known(landed, wanted.toDF(endpoint.key), [endpoint.key])
-        return decode_answers(current_responses(landed, endpoint), endpoint, hit_fields)
-
-    return stack(current(endpoint) for endpoint in hops if endpoint in responses)
+def _decode(rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str]) -> DataFrame:
+    """Add the endpoint's ``_CONTENT`` columns."""
+    if endpoint == SEARCH:
+        return with_best_hit(rows, hit_fields).withColumn("target", F.expr("hit.url"))
+    if endpoint == PAGE:
+        return read_pages(rows)
+    if endpoint == FALLBACK_SEARCH:
+        songs = json_value(good_payload(endpoint), "results.data", "array<struct<id: string>>")
+        return rows.withColumn("target", F.get(songs, 0)["id"])
+    text = json_value(good_payload(endpoint), "results.description.text", "string")
+    return compute_once(rows, "text", text).withColumn("lyrics", empty_to_null("text"))
+
+
+def _as_answers(decoded: DataFrame, endpoint: Endpoint) -> DataFrame:
+    return as_requests(decoded, endpoint, f"'{endpoint.provider}' AS provider", *_CONTENT[endpoint])

@@ -31,3 +31,8 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of a frame's size; for a scan, the size of its files. Nothing is read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartverse.functions.markup import Selector, select_text
 from chartverse.operators.frames import compute_once
-from chartverse.operators.responses import HTTP_OK, good_payload
+from chartverse.operators.responses import HTTP_OK, decode_current, good_payload
 from chartverse.schemas import PAGE
 
 # Where a song page keeps its lyrics, and where it says why it has none.
@@ -28,9 +28,21 @@ def extract_blocks(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataF
 
     Each page is parsed once, however many selectors there are.
     """
-    found = F.map_from_arrays(F.lit(list(selectors)), select_text("html", list(selectors.values())))
-    per_selector = pages.select("*", F.explode(found).alias("selector", "blocks"))
-    return per_selector.selectExpr("* EXCEPT (html, blocks)", "posexplode(blocks) AS (block_idx, block_text)")
+    return _one_row_per_block(_select_blocks(pages, selectors))
+
+
+def current_blocks(landed: DataFrame, selector: Selector = LYRICS_CONTAINER) -> DataFrame:
+    """The blocks of each url's current response, if that was a success."""
+
+    def select(pages: DataFrame) -> DataFrame:
+        return _select_blocks(pages.withColumn("html", good_payload(PAGE)), {selector.tag: selector})
+
+    return _one_row_per_block(decode_current(landed, PAGE, select)).select("url", "block_idx", "block_text")
+
+
+def current_pages(landed: DataFrame) -> DataFrame:
+    """The ``page_state`` and ``lyrics`` of each url's current response."""
+    return decode_current(landed, PAGE, read_pages).select("url", "page_state", "lyrics")
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
@@ -57,3 +69,13 @@ def read_pages(pages: DataFrame) -> DataFrame:
             WHEN 'instrumental' THEN '{INSTRUMENTAL_NOTICE}'
         END AS lyrics""",
     )
+
+
+def _select_blocks(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
+    found = F.map_from_arrays(F.lit(list(selectors)), select_text("html", list(selectors.values())))
+    return pages.withColumn("found", found).drop("html")
+
+
+def _one_row_per_block(selected: DataFrame) -> DataFrame:
+    per_selector = selected.selectExpr("* EXCEPT (found)", "explode_outer(found) AS (selector, blocks)")
+    return per_selector.selectExpr("* EXCEPT (blocks)", "posexplode(blocks) AS (block_idx, block_text)")

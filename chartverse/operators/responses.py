@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.frames import stack
-from chartverse.operators.keyed import first_per_key
+from chartverse.operators.frames import estimated_bytes, stack
+from chartverse.operators.keyed import first_per_key, lookup
 from chartverse.schemas import Endpoint, Responses
 
 # The order in which the responses to one request were given.
@@ -15,12 +17,32 @@ FETCH_ORDER = ("fetched_at", "response_id")
 HTTP_OK = 200
 HTTP_THROTTLED = 429
 
+# The size in bytes up to which a response table may be shuffled with its payloads.
+PAYLOAD_SHUFFLE_SETTING = "spark.chartverse.maxPayloadShuffleBytes"
+_PAYLOAD_SHUFFLE_DEFAULT = 2**30
+
+_MAX_HOT_KEYS = 10_000
+
 
 def current_responses(landed: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The last response to each request, whatever its status: a later failure replaces a success."""
     return first_per_key(landed, [endpoint.key], [F.desc(name) for name in FETCH_ORDER])
 
 
+def decode_current(
+    landed: DataFrame, endpoint: Endpoint, decode: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The current responses, passed through ``decode``, which replaces each row's payload by its content.
+
+    A modest table is reduced first, so that nothing superseded is parsed. For a large one that shuffle would
+    dwarf the rest of the job, so its payloads are parsed where they are read and only the content travels.
+    """
+    limit = landed.sparkSession.conf.get(PAYLOAD_SHUFFLE_SETTING, str(_PAYLOAD_SHUFFLE_DEFAULT))
+    if estimated_bytes(landed) <= int(limit):
+        return decode(current_responses(landed, endpoint))
+    return current_responses(decode(_without_hot_repeats(landed, endpoint)), endpoint)
+
+
 def good_payload(endpoint: Endpoint) -> Column:
     """The payload of a successful response, else null, so that failures are never parsed."""
     return F.expr(f"IF(status = {HTTP_OK}, {endpoint.payload}, NULL)")
@@ -41,3 +63,17 @@ def as_requests(landed: DataFrame, endpoint: Endpoint, *extra: str) -> DataFrame
 def response_log(responses: Responses, *extra: str) -> DataFrame:
     """All responses in one table, without their payloads."""
     return stack(as_requests(landed, endpoint, *extra) for endpoint, landed in responses.items())
+
+
+def _without_hot_repeats(landed: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Drop the superseded responses of the most repeated requests, without moving a payload.
+
+    Fewer than ``_MAX_HOT_KEYS`` keys can each hold more than that fraction of the rows, which bounds the
+    broadcast.
+    """
+    requests = landed.groupBy(endpoint.key).agg(
+        F.count("*").alias("_fetches"), F.max_by("response_id", F.struct(*FETCH_ORDER)).alias("_current")
+    )
+    hot = requests.where(F.col("_fetches") > landed.count() / _MAX_HOT_KEYS).drop("_fetches")
+    marked = lookup(landed, F.broadcast(hot), [endpoint.key])
+    return marked.where("_current IS NULL OR _current = response_id").drop("_current")

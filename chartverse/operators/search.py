@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from chartverse.functions.formats import json_value
 from chartverse.functions.guards import DEFAULT_GUARDS, PASSED, Guards, query_is_remix
 from chartverse.operators.frames import compute_once, spread
 from chartverse.operators.keyed import first_per_key
-from chartverse.operators.responses import HTTP_OK, current_responses, good_payload
+from chartverse.operators.responses import HTTP_OK, decode_current, good_payload
 from chartverse.schemas import SEARCH
 
 # The fields of a flattened search hit. The three release parts come from "release_date_components".
@@ -65,11 +66,14 @@ def decode_hits(searches: DataFrame, fields: Sequence[str] = ("id",)) -> DataFra
     )
 
 
-def flatten_hits(searches: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
-    """One row per hit of each response, unfiltered, with its position from 0 as ``hit_idx``."""
-    response = ("query", "response_id", "fetched_at")
-    hits = decode_hits(searches, fields).selectExpr(*response, "posexplode(hits.result) AS (hit_idx, song)")
-    return hits.selectExpr(*response, "hit_idx", *_flat_fields("song", fields))
+def all_hits(landed: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """One row per hit of every stored response, unfiltered, with its position from 0 as ``hit_idx``."""
+    return _flatten(decode_hits(landed, fields), fields)
+
+
+def current_hits(landed: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """The rows of ``all_hits`` that come from each query's current response."""
+    return _flatten(decode_current(landed, SEARCH, partial(decode_hits, fields=fields)), fields)
 
 
 def judge_hits(hits: DataFrame, guards: Guards = DEFAULT_GUARDS) -> DataFrame:
@@ -103,20 +107,20 @@ def with_best_hit(
 
 def best_hits(landed: DataFrame, fields: Sequence[str], guards: Guards = DEFAULT_GUARDS) -> DataFrame:
     """One row per query whose current response has a hit that passes the guards."""
-    matched = with_best_hit(current_responses(landed, SEARCH), fields, guards)
+    matched = decode_current(landed, SEARCH, partial(with_best_hit, fields=fields, guards=guards))
     return matched.where("surviving_hits > 0").selectExpr("query", "hit.*", "surviving_hits")
 
 
 def latest_songs(landed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Every song that any search has returned, with ``fields`` as they were when it was last seen."""
-    sightings = flatten_hits(spread(landed), ["id", *fields]).where("id IS NOT NULL")
+    sightings = all_hits(spread(landed), ["id", *fields]).where("id IS NOT NULL")
     latest = first_per_key(sightings, ["id"], [F.desc("fetched_at"), F.desc("response_id"), "hit_idx"])
     return latest.selectExpr("id", *fields)
 
 
 def song_directory(landed: DataFrame) -> DataFrame:
     """Every song that any search has returned: its latest metadata, and how often and when it was seen."""
-    sightings = flatten_hits(spread(landed), ["id", *SONG_FIELDS]).where("id IS NOT NULL").distinct()
+    sightings = all_hits(spread(landed), ["id", *SONG_FIELDS]).where("id IS NOT NULL").distinct()
     # A struct compares field by field, so the greatest one carries the latest sighting's song.
     ranked_song = f"struct(fetched_at, response_id, -hit_idx, struct({', '.join(SONG_FIELDS)}) AS song)"
     songs = sightings.groupBy("id").agg(
@@ -129,6 +133,12 @@ def song_directory(landed: DataFrame) -> DataFrame:
     return songs.selectExpr("id", "song.*", "sightings", "queries", "first_seen", "last_seen")
 
 
+def _flatten(decoded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    response = ("query", "response_id", "fetched_at")
+    hits = decoded.selectExpr(*response, "posexplode(hits.result) AS (hit_idx, song)")
+    return hits.selectExpr(*response, "hit_idx", *_flat_fields("song", fields))
+
+
 def _flat_fields(song: str, fields: Sequence[str]) -> list[str]:
     paths = {name: f"release_date_components.{part}" for name, part in RELEASE_PARTS.items()}
     return [f"{song}.{paths.get(name, name)} AS {name}" for name in fields]

@@ -9,10 +9,10 @@ from chartverse.operators.backfill import with_text
 from chartverse.operators.charts import distinct_lines
 from chartverse.operators.keyed import first_per_key, lookup
 from chartverse.operators.ordered import number_rows
-from chartverse.operators.pages import read_pages
+from chartverse.operators.pages import current_pages
 from chartverse.operators.responses import current_responses
-from chartverse.operators.search import flatten_hits, song_directory
-from chartverse.schemas import PAGE, SEARCH, TRACK_NAMES, Responses
+from chartverse.operators.search import current_hits, song_directory
+from chartverse.schemas import TRACK_NAMES, Responses
 from chartverse.sources.workspace import Workspace
 
 _ENTRY_COLUMNS = ("rank", "uri", *TRACK_NAMES, "streams")
@@ -41,7 +41,7 @@ def export_charts_with_lyrics(workspace: Workspace, charts: DataFrame, stored: D
 
 def export_search_hits(workspace: Workspace, searches: DataFrame) -> DataFrame:
     """Write every hit of each query's current response as a flat, typed row."""
-    hits = flatten_hits(current_responses(searches, SEARCH)).drop("response_id", "fetched_at")
+    hits = current_hits(searches).drop("response_id", "fetched_at")
     return workspace.snapshot("search_hits").publish(hits).read()
 
 
@@ -52,8 +52,7 @@ def export_song_directory(workspace: Workspace, searches: DataFrame) -> DataFram
 
 def export_page_texts(workspace: Workspace, pages: DataFrame) -> DataFrame:
     """Write the state and the lyrics of each url's current page, without the HTML."""
-    texts = read_pages(current_responses(pages, PAGE)).select("url", "page_state", "lyrics")
-    return workspace.snapshot("page_texts").publish(texts).read()
+    return workspace.snapshot("page_texts").publish(current_pages(pages)).read()
 
 
 def compact_responses(workspace: Workspace, responses: Responses) -> Responses:

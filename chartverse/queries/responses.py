@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartverse.functions.markup import Selector
 from chartverse.operators import search
 from chartverse.operators.answers import resolve_all, with_fallback_error
 from chartverse.operators.frames import spread, stack
-from chartverse.operators.pages import LYRICS_CONTAINER, extract_blocks
-from chartverse.operators.responses import HTTP_OK, as_requests, current_responses
+from chartverse.operators.pages import current_blocks, extract_blocks
+from chartverse.operators.responses import as_requests, decode_current
 from chartverse.plans import exports
 from chartverse.reports import history, matching, providers, recovery
-from chartverse.schemas import FALLBACK_ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEARCH, Endpoint
+from chartverse.schemas import FALLBACK_ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEARCH
 from chartverse.sources.tables import read_responses, read_table, read_tables
 from chartverse.sources.workspace import Workspace
 
@@ -31,7 +30,7 @@ def compact_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each query's usable current response from a failed, unreadable or empty one."""
-    return search.decode_hits(_current(spark, data_dir, SEARCH)).selectExpr(
+    return decode_current(read_table(spark, data_dir, SEARCH.table), SEARCH, search.decode_hits).selectExpr(
         "query", "response_id", "status", "outcome", "zeroifnull(array_size(hits)) AS hit_count"
     )
 
@@ -43,7 +42,7 @@ def flatten_search_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every current search hit which guard rejects it, if any."""
-    hits = search.flatten_hits(_current(spark, data_dir, SEARCH), ["full_title", "url"])
+    hits = search.current_hits(read_table(spark, data_dir, SEARCH.table), ["full_title", "url"])
     return search.judge_hits(hits).drop("response_id", "fetched_at")
 
 
@@ -71,8 +70,7 @@ def guard_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every lyrics container of the current song pages as a block of text."""
-    pages = _current(spark, data_dir, PAGE).where(F.col("status") == HTTP_OK).select("url", "html")
-    return extract_blocks(pages, {"lyrics": LYRICS_CONTAINER}).drop("selector")
+    return current_blocks(read_table(spark, data_dir, PAGE.table))
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +120,3 @@ def provider_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the queries, pages and ids that are fetched over and over and are worth caching."""
     return providers.hot_requests(read_responses(spark, data_dir))
-
-
-def _current(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFrame:
-    return current_responses(read_table(spark, data_dir, endpoint.table), endpoint)

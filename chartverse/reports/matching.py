@@ -10,9 +10,8 @@ from chartverse.functions.text import letters_and_digits, main_artist, sung_word
 from chartverse.operators.cascade import Policy, gather_attempts, winner
 from chartverse.operators.catalog import with_queries
 from chartverse.operators.keyed import first_per_key, lookup
-from chartverse.operators.responses import current_responses
-from chartverse.operators.search import flatten_hits, judge_hits
-from chartverse.schemas import SEARCH, TRACK_KEY
+from chartverse.operators.search import current_hits, judge_hits
+from chartverse.schemas import TRACK_KEY
 
 
 def primary_attempts(catalog: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def guard_accuracy(searches: DataFrame, reviews: DataFrame) -> DataFrame:
     labels = first_per_key(
         reviews.where("is_match IS NOT NULL"), pair, [F.desc("reviewed_at"), F.desc("review_id")]
     )
-    hits = judge_hits(flatten_hits(current_responses(searches, SEARCH), ["full_title", "url"]))
+    hits = judge_hits(current_hits(searches, ["full_title", "url"]))
     # Each query is down to the hits of one response here.
     first_passing = f"min(IF(verdict = '{PASSED}', hit_idx, NULL)) OVER (PARTITION BY query)"
     judged = first_per_key(

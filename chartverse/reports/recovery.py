@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from chartverse.functions.guards import PASSED
 from chartverse.operators.backfill import with_text, without_text
 from chartverse.operators.keyed import first_per_key, lookup
-from chartverse.operators.pages import read_pages
-from chartverse.operators.responses import current_responses
-from chartverse.operators.search import flatten_hits, judge_hits
-from chartverse.schemas import PAGE, SEARCH, TRACK_KEY
+from chartverse.operators.pages import current_pages
+from chartverse.operators.search import current_hits, judge_hits
+from chartverse.schemas import TRACK_KEY
 
 
 def sibling_lyrics(clusters: DataFrame, stored: DataFrame) -> DataFrame:
@@ -35,9 +34,9 @@ def later_hits_with_text(searches: DataFrame, pages: DataFrame) -> DataFrame:
     The cascade never looks past the best hit. ``same_artists`` tells another page of the same song from a
     namesake.
     """
-    hits = flatten_hits(current_responses(searches, SEARCH), ["full_title", "url", "artist_names"])
+    hits = current_hits(searches, ["full_title", "url", "artist_names"])
     passing = judge_hits(hits).where(F.col("verdict") == PASSED)
-    texts = read_pages(current_responses(pages, PAGE)).selectExpr("url", "lyrics IS NOT NULL AS has_text")
+    texts = current_pages(pages).selectExpr("url", "lyrics IS NOT NULL AS has_text")
     hit = "struct(hit_idx, url, artist_names)"
     queries = (
         lookup(passing, texts, ["url"])

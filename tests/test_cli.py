@@ -74,3 +74,8 @@ def test_queries_are_listed_and_run_by_name(spark, data, tmp_path, capsys):
     assert tuples(spark.read.parquet(str(tmp_path / "terms")), "search_term") == [
         ("luna by artist",), ("sol by artist",)
     ]
+
+
+def test_a_missing_table_ends_with_one_line(run):
+    with pytest.raises(SystemExit, match="no complete version of the table at .*charts"):
+        run("catalog", "old")

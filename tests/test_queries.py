@@ -1,4 +1,4 @@
-"""Every query, end to end, on the sample tables, on deliberately odd ones and on empty ones."""
+"""Every query, end to end: on sample, odd and empty tables, and on odd ones planned as if large."""
 
 from __future__ import annotations
 
@@ -13,17 +13,19 @@ from itertools import pairwise, product
 import duckdb
 import pytest
 
+from chartverse.operators.responses import PAYLOAD_SHUFFLE_SETTING
 from chartverse.queries.index import all_queries
 from chartverse.schemas import TABLE_SCHEMAS
 from tests.compare import assert_same_rows
 from tests.model import expected, values
 from tests.model.facts import KINDS, NOTHING, Facts, Row, group, present, unique, with_term
+from tests.tables import odd_tables, write_tables
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if inspect.isfunction(getattr(expected, name, None))]
 HOLDOUT_START = datetime(2023, 1, 1, tzinfo=UTC)
 
-pytestmark = pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+pytestmark = pytest.mark.parametrize("tables", ["sample", "odd", "large", "empty"])
 read_facts = cache(Facts)
 
 
@@ -40,16 +42,33 @@ def stated_sql(name):
 
 
 @pytest.fixture(scope="module")
-def runs(request, spark):
+def large_spark(spark):
+    """A session that plans as for large tables, under settings that differ from the usual ones."""
+    session = spark.newSession()
+    session.conf.set(PAYLOAD_SHUFFLE_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.ansi.enabled", False)
+    return session
+
+
+@pytest.fixture(scope="module")
+def large_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("large"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, large_spark):
     """Run the selected queries side by side: on tables this small each spends most of its time planning."""
 
-    def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
+    def run(name, tables, data_dir):
+        return QUERIES[name](large_spark if tables == "large" else spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (name, tables): pool.submit(run, name, request.getfixturevalue(f"{tables}_dir"))
+            (name, tables): pool.submit(run, name, tables, request.getfixturevalue(f"{tables}_dir"))
             for name, tables in dict.fromkeys((params["name"], params["tables"]) for params in selected)
         }
         pool.shutdown(cancel_futures=True)
