@@ -33,7 +33,10 @@ FIRST_HOPS = (SEARCH, FALLBACK_SEARCH)
 SECOND_HOPS = (PAGE, FALLBACK_TEXT)
 
 _CONTENT = {
-    SEARCH: ("target", "hit"), PAGE: ("lyrics",), FALLBACK_SEARCH: ("target",), FALLBACK_TEXT: ("lyrics",)
+    SEARCH: ("target", "hit"),
+    PAGE: ("lyrics",),
+    FALLBACK_SEARCH: ("target",),
+    FALLBACK_TEXT: ("lyrics",),
 }
 
 # The hit fields that the lyrics store needs.

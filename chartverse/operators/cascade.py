@@ -22,6 +22,7 @@ class Attempt:
     label: str
 
 
+# The labels are the values that lyrics_source has in existing stores.
 ATTEMPTS = {
     "primary_term": Attempt("primary", "term", "Genius 1"),
     "primary_title_again": Attempt("primary", "title_again", "Genius 2"),

@@ -21,19 +21,17 @@ def update_catalog(workspace: Workspace, charts: DataFrame, dataset: str) -> dic
     A run for ``old`` also replaces the baseline. A run for ``new`` leaves out the baseline's tracks, so that
     no track's lyrics are fetched twice.
     """
-    tracks = unique_tracks(select_dataset(charts, dataset))
+    tracks, found = counting(unique_tracks(select_dataset(charts, dataset)), unique_tracks="true")
     if dataset == "old":
-        workspace.baseline.publish(tracks)
-        tracks = candidates = workspace.baseline.read()
+        candidates = workspace.baseline.publish(tracks).read()
     elif workspace.baseline.exists():
-        tracks = checkpoint(tracks)
-        candidates = drop_known(tracks, workspace.baseline.read(), ["uri"])
+        candidates = drop_known(checkpoint(tracks), workspace.baseline.read(), ["uri"])
     else:
         raise MissingTableError(f"no baseline in {workspace.root}; build the old catalog before the new one")
 
     appended = append_unseen(workspace, candidates, dataset)
     workspace.catalog.create(dataset)
-    return {"unique_tracks": tracks.count(), "appended": appended}
+    return {**found.get, "appended": appended}
 
 
 @job

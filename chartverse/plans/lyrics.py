@@ -11,7 +11,7 @@ from chartverse.operators.cascade import Policy, enrich, track_queries
 from chartverse.operators.charts import select_dataset
 from chartverse.plans.counts import counting, job
 from chartverse.schemas import LYRICS_COLUMNS, Responses
-from chartverse.scratch import checkpoint, materialize
+from chartverse.scratch import materialize
 from chartverse.sources.snapshots import PartitionedTable
 from chartverse.sources.workspace import Workspace
 
@@ -74,12 +74,11 @@ def update_lyrics(
 @job
 def merge_retries(workspace: Workspace, results: DataFrame) -> dict[str, int]:
     """Merge the results of separate retry runs into the store. Those for unknown tracks are ignored."""
-    updates = checkpoint(first_results(results))
-    merged, counts = counting(
-        merge_updates(workspace.lyrics.read(), updates), written="true", applied="updated"
-    )
+    usable, offered = counting(first_results(results), updates="true")
+    merged = merge_updates(workspace.lyrics.read(), materialize(usable, "updates"))
+    merged, counts = counting(merged, written="true", applied="updated")
     workspace.lyrics.publish(merged.drop("updated"))
-    return {**counts.get, "ignored": updates.count() - counts.get["applied"]}
+    return {**counts.get, "ignored": offered.get["updates"] - counts.get["applied"]}
 
 
 @job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,20 +51,13 @@ def lyrics_known_by_week(
     """What the primary provider had said about each charting track by ``grace_days`` after the chart date."""
     named = charts.dropna(subset=["uri", *TRACK_NAMES])
     entries = named.select("chart_date", "uri", search_term().alias("query")).distinct()
-    matches = (
-        with_best_hit(spread(searches))
-        .selectExpr("query", *FETCH_ORDER, "struct(hit.url) AS match")
-        .distinct()
-    )
-    texts = (
-        read_pages(spread(pages)).selectExpr("url", *FETCH_ORDER, "lyrics IS NOT NULL AS has_text").distinct()
-    )
+    matches = with_best_hit(spread(searches)).selectExpr("query", *FETCH_ORDER, "struct(hit.url) AS match")
+    texts = read_pages(spread(pages)).selectExpr("url", *FETCH_ORDER, "lyrics IS NOT NULL AS has_text")
 
-    by_deadline = {"at": utc_midnight(F.date_add("chart_date", grace_days)), "order": FETCH_ORDER}
-    matched = as_of(entries, matches, "query", value="match", **by_deadline).selectExpr(
-        *entries.columns, "match.url"
-    )
-    return as_of(matched, texts, "url", value="has_text", **by_deadline).selectExpr(
+    by_deadline = partial(as_of, at=utc_midnight(F.date_add("chart_date", grace_days)), order=FETCH_ORDER)
+    matched = by_deadline(entries, matches.distinct(), "query", value="match")
+    with_url = matched.selectExpr(*entries.columns, "match.url")
+    return by_deadline(with_url, texts.distinct(), "url", value="has_text").selectExpr(
         "chart_date",
         "uri",
         "query AS search_term",

@@ -14,6 +14,7 @@ from chartverse.operators.frames import stack
 from chartverse.operators.keyed import flag_known, lookup
 from chartverse.operators.pages import INSTRUMENTAL_NOTICE
 from chartverse.schemas import DATASETS, TRACK_KEY, Responses
+from chartverse.scratch import materialize
 
 _RUN_COUNTS = ("unique_tracks", "appended", "written", "already_filled", "pending", "recovered", "not_stored")
 
@@ -115,7 +116,7 @@ def integrity_problems(charts: DataFrame, catalog: DataFrame, stored: DataFrame)
 def texts_shared_across_artists(catalog: DataFrame, stored: DataFrame) -> DataFrame:
     """The stored rows whose text is also attached to another artist's track, which points to a wrong match.
 
-    Texts are compared by SHA-256 digest, so no text is shuffled.
+    Texts are compared by SHA-256 digest, so each is read once and none is shuffled.
     """
     texts = stored.where(rf"lyrics RLIKE r'\S' AND lyrics != '{INSTRUMENTAL_NOTICE}'").selectExpr(
         *TRACK_KEY, "unhex(sha2(lyrics, 256)) AS digest"
@@ -123,7 +124,7 @@ def texts_shared_across_artists(catalog: DataFrame, stored: DataFrame) -> DataFr
     artists = catalog.where("artist_names IS NOT NULL").select(
         *TRACK_KEY, F.lower(main_artist("artist_names")).alias("main_artist")
     )
-    rows = texts.join(artists, list(TRACK_KEY))
+    rows = materialize(texts.join(artists, list(TRACK_KEY)), "digests")
     groups = rows.groupBy("digest").agg(
         F.expr("min(uri) AS group_uri"),
         F.expr("count(*) AS group_rows"),
@@ -133,7 +134,7 @@ def texts_shared_across_artists(catalog: DataFrame, stored: DataFrame) -> DataFr
 
 
 def lyrics_lengths(stored: DataFrame) -> DataFrame:
-    """The spread of text lengths per source, with quantiles accurate to a thousandth of the rows."""
+    """The spread of text lengths per source, with quantiles accurate to a ten-thousandth of the rows."""
     lengths = with_text(stored).selectExpr("lyrics_source", "length(lyrics) AS length")
     spread = lengths.groupBy("lyrics_source").agg(
         F.expr("count(*) AS texts"),
