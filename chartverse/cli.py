@@ -10,6 +10,7 @@ from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartverse.operators.backfill import with_text
 from chartverse.operators.cascade import Policy
@@ -54,6 +55,7 @@ ARGUMENTS = {
     "--workspace": {"required": True, "help": "folder in which the jobs keep their state"},
     "--data": {"required": True, "help": "folder of input tables, each named <table>.parquet"},
     "--dataset": {"choices": DATASETS, "help": "only this dataset"},
+    "--as-dataset": {"choices": DATASETS, "help": "load a folder of any name as this dataset"},
     "--policy": {"type": Policy, "choices": list(Policy), "default": Policy.DEFAULT},
     "--no-fallback": {"action": "store_true", "help": "consult the primary provider only"},
     "--insert-new": {"action": "store_true", "help": "also enrich tracks cataloged since the first run"},
@@ -91,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **ARGUMENTS[argument])
 
     add("import", _import, "--workspace --data")
-    add("load", _load, "downloads --workspace")
+    add("load", _load, "downloads --workspace --as-dataset")
     add("catalog", _catalog, "dataset --workspace")
     add("fetch", _fetch, "--workspace --data --providers --dataset --max-age-days")
     add("lyrics", _lyrics, "--workspace --data --dataset --policy --no-fallback --insert-new --strict")
@@ -117,7 +119,10 @@ def _import(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Validate downloaded chart files and merge them into the chart table."""
-    load_charts(options.workspace, read_chart_files(options.workspace.spark, options.downloads))
+    files = read_chart_files(options.workspace.spark, options.downloads)
+    if options.as_dataset:
+        files = files.withColumn("dataset", F.lit(options.as_dataset))
+    load_charts(options.workspace, files)
 
 
 def _catalog(options: argparse.Namespace) -> None:

@@ -33,6 +33,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])[^\s="']*/\Z""")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False, slots=True)
@@ -49,7 +50,7 @@ class Element:
         if name not in self.attributes.lower():
             return None
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(self.attributes)}
-        return unescape(values[name]) if name in values else None
+        return _decode(values[name]) if name in values else None
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def outline(html: str) -> tuple[list[Element], list[str]]:
     innermost: Element | None = None
 
     pieces = iter(_MARKUP.split(html))
-    texts = [unescape(leading)] if (leading := next(pieces)) else []
+    texts = [_decode(leading)] if (leading := next(pieces)) else []
     for name, attributes, text in zip(pieces, pieces, pieces):
         if name is None or (tag := name.lower()) in VOID_TAGS:
             pass
@@ -100,7 +101,7 @@ def outline(html: str) -> tuple[list[Element], list[str]]:
                 open_tags[closed] -= 1
                 innermost = innermost.parent
         if text:
-            texts.append(unescape(text) if "&" in text else text)
+            texts.append(_decode(text) if "&" in text else text)
     while innermost:
         innermost.end, innermost = len(texts), innermost.parent
     return elements, texts
@@ -122,3 +123,8 @@ def select_text(html: Column | str, selectors: Sequence[Selector]) -> Column:
         return pa.array([read_page(page.as_py()) for page in pages], pa.list_(pa.list_(pa.string())))
 
     return F.arrow_udf(read_batch, "array<array<string>>")(html)
+
+
+def _decode(text: str) -> str:
+    """Decode entities. A character number too long for Python to parse names no character."""
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -68,5 +69,9 @@ class CatalogCsv:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.write.mode("append").options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    committer = {
+        # Under the usual attempt 0, the commit would also pick up the task files of a run that was killed.
+        "mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    return rows.write.mode("append").options(**DIALECT, **committer, maxRecordsPerFile=ROWS_PER_FILE)

@@ -7,8 +7,10 @@ response is dropped from the report.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -135,7 +137,14 @@ def _next_pages(events: DataFrame, deadline: timedelta) -> DataFrame:
 
 
 def _each_once(responses: DataFrame, *key: str) -> DataFrame:
-    return responses.withWatermark("landed_at", DELIVERY_SLACK).dropDuplicates([*key, "landed_at"])
+    """Drop copies. Streaming deduplication has no step before its shuffle, so each task thins out its own."""
+    thinned = responses.mapInArrow(_distinct_batches, responses.schema)
+    return thinned.withWatermark("landed_at", DELIVERY_SLACK).dropDuplicates([*key, "landed_at"])
+
+
+def _distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _slot(length: timedelta) -> Column:

@@ -37,8 +37,9 @@ def run(spark, workspace):
 
 
 def test_from_downloads_to_the_export(run, workspace, data, tmp_path, capsys):
-    download(tmp_path / "downloads", "old", "2022-01-06", "a,Ana,Luna (Demo)")
+    download(tmp_path, "history", "2022-01-06", "a,Ana,Luna (Demo)")
     download(tmp_path / "downloads", "new", "2023-01-05", "a,Ana,Luna", "b,Beto,Sol")
+    run("load", str(tmp_path / "history"), "--as-dataset", "old")
     run("load", str(tmp_path / "downloads"))
     run("catalog", "old")
     run("catalog", "new")

@@ -119,6 +119,10 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - started < 5
 
 
+def test_an_absurd_character_number_fails_no_page():
+    assert blocks(lyrics_page(f"a&#{'9' * 5000};b")) == ["a\N{REPLACEMENT CHARACTER}b"]
+
+
 def test_pages_are_classified(spark):
     cases = {
         lyrics_page("a<br>b", "c"): ("text", "a\nb\nc"),

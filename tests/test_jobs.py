@@ -137,6 +137,14 @@ def test_the_catalog_only_ever_gains_unseen_tracks(workspace, charts):
     assert files_in(workspace.catalog.path).items() >= written.items()
 
 
+def test_the_leftovers_of_a_killed_append_add_no_track_twice(workspace, charts):
+    finished_task = Path(workspace.catalog.path, "_temporary/0/task_202301010000_0001_m_000000/dataset=old")
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-0.csv").write_text("uri,artist_names,track_name,search_term\na,Artist,Song,x\n")
+    update_catalog(workspace, charts(chart_line("a")), "old")
+    assert tuples(workspace.catalog.read(), "uri") == [("a",)]
+
+
 def test_no_charts_give_a_catalog_that_is_only_a_header(workspace, charts):
     assert update_catalog(workspace, charts(), "old").counts == {"unique_tracks": 0, "appended": 0}
     texts = [file.read_text() for file in Path(workspace.catalog.path).rglob("*.csv")]
