@@ -148,10 +148,12 @@ def as_of(
     return known.where("NOT _is_version").selectExpr("_row.*", f"_known AS {value}")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, position: str, max_broadcast_rows: int = 1_000_000
+) -> DataFrame:
     """Number the rows of each key from 1 without gaps. The result's partitions follow that order.
 
-    This suits a few large groups: it broadcasts one offset per key and slice.
+    Each row needs the offset of its key and slice. With few keys these are broadcast and no row moves again.
     """
     ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     sliced = checkpoint(
@@ -159,8 +161,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
     )
     sizes = sliced.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
     rows_before = F.zeroifnull(F.sum("_rows").over(_before(keys, [_SLICE])))
-    offsets = sizes.select(*keys, _SLICE, (rows_before + 1 - F.col("_first_id")).alias("_offset"))
-    placed = lookup(sliced, F.broadcast(offsets), [*keys, _SLICE])
+    offsets = checkpoint(sizes.select(*keys, _SLICE, (rows_before + 1 - F.col("_first_id")).alias("_offset")))
+    if offsets.count() <= max_broadcast_rows:
+        placed = lookup(sliced, F.broadcast(offsets), [*keys, _SLICE])
+    else:
+        placed = lookup(sliced, offsets, [*keys, _SLICE]).orderBy("_id")
     return placed.selectExpr(*rows.columns, f"_id + _offset AS {position}")
 
 

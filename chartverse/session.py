@@ -15,19 +15,32 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A single page can hold hundreds of kilobytes, and a scan keeps a whole batch in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A file stream would otherwise start one listing task for every tiny chart file of a batch.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # The streams emit on update, so a batch without data would only write an empty change.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# Settings that Spark reads only at start-up.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session; leave ``master`` unset to take it from ``spark-submit``."""
-    builder = SparkSession.builder.appName("chartverse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a tuned session; leave ``master`` unset to take it from ``spark-submit``."""
+    builder = SparkSession.builder.appName("chartverse").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of ``SETTINGS`` that the cluster or the caller has not chosen. None changes a result."""
+    for name, value in SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -45,10 +45,11 @@ def write_tables(folder: Path, **tables) -> str:
 
 
 def deliver(folder: Path, name: str, rows) -> None:
-    """Add one file to a table that is laid out as a folder."""
+    """Add one file, whole, to a table that is laid out as a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def download(root: Path, dataset: str, day: str, *lines: str) -> Path:

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import pytest
 
-from chartverse.cli import main
-from chartverse.schemas import PAGE, SEARCH
+from chartverse import cli
+from chartverse.cli import STREAMS, main
+from chartverse.schemas import PAGE, SEARCH, TABLE_SCHEMAS
+from chartverse.sources.providers import RateLimit
 from tests.compare import tuples
 from tests.tables import (
     chart_line,
@@ -68,6 +70,29 @@ def test_a_stream_catches_up_and_stops(run, workspace, tmp_path):
     assert tuples(workspace.keyed("live_best_hits", ["query"]).read(), "url") == [("/luna-lyrics",)]
 
 
+def test_every_stream_starts_on_an_empty_inbox(run, workspace, data, tmp_path):
+    run("import", "--data", data)
+    run("catalog", "old")
+    for name in TABLE_SCHEMAS:
+        (tmp_path / "inbox" / f"{name}.parquet").mkdir(parents=True)
+    for stream in STREAMS:
+        run("stream", stream, "--data", str(tmp_path / "inbox"))
+    assert workspace.appended("live_ledger").read().isEmpty()
+    assert tuples(workspace.appended("live_lyrics").read(), "uri", "lyrics") == [("a", None), ("b", None)]
+
+
+def test_fetching_ends_and_skips_the_tracks_that_have_text(spark, run, data, tmp_path, monkeypatch):
+    settings = (lambda kind, key: (404, None)), {"primary": RateLimit(1000, connections=1)}
+    monkeypatch.setattr(cli, "read_provider_settings", lambda toml: settings)
+    (tmp_path / "providers.toml").touch()
+    for command in ("import", "merge-retries"):
+        run(command, "--data", data)
+    run("catalog", "old")
+    run("fetch", "--data", str(tmp_path / "landed"), "--providers", str(tmp_path / "providers.toml"))
+    searches = spark.read.parquet(str(tmp_path / "landed" / "search_responses.parquet"))
+    assert tuples(searches, "query", "status") == [("luna", 404), ("luna by artist", 404)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, data, tmp_path, capsys):
     main(["queries"])
     assert "search_terms" in capsys.readouterr().out

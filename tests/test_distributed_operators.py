@@ -89,14 +89,17 @@ def test_as_of_takes_the_last_version_strictly_before(spark, events):
     assert_same_rows(records(found), expected, ["key", "asked", "value"])
 
 
-def test_rows_are_numbered_without_gaps(spark, events):
-    found = number_rows(scattered(spark, events), ["key"], [F.desc("at"), "tie"], "position")
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_rows_are_numbered_without_gaps(spark, events, max_broadcast_rows):
+    found = number_rows(
+        scattered(spark, events), ["key"], [F.desc("at"), "tie"], "position", max_broadcast_rows
+    )
     expected = [
         row.but(position=position)
         for rows in group(events, "key").values()
         for position, row in enumerate(sorted(rows, key=lambda row: (-row.at, row.tie)), 1)
     ]
-    assert_same_rows(records(found), expected, found.columns)
+    assert records(found) == sorted(expected, key=lambda row: (row.key is not None, row.key, row.position))
 
 
 def test_components_follow_long_chains_and_hubs(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartverse.plans.catalog import import_catalog
 from chartverse.scratch import scratch_path
+from chartverse.session import tune
 from chartverse.sources.snapshots import MissingTableError
 from tests.compare import tuples
 from tests.tables import frame, track
@@ -113,3 +114,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "work")
+
+
+def test_tuning_keeps_the_settings_that_were_chosen(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "7")
+    assert tune(session).conf.get("spark.sql.parquet.columnarReaderBatchSize") == "7"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
