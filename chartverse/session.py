@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,6 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A file stream would otherwise start one listing task for every tiny chart file of a batch.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
-    # The streams emit on update, so a batch without data would only write an empty change.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
 
@@ -40,7 +39,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those of ``SETTINGS`` that the cluster or the caller has not chosen. None changes a result."""
-    for name, value in SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_unchosen(spark, SETTINGS)
     return spark
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend defaults to a stream that starts inside this block and takes its own copy of the settings."""
+    # The streams emit on update, so a batch without data would only write an empty change.
+    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if spark.sparkContext.master.startswith("local"):
+        # Partitions of state are never merged, and each costs files in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    lent = _set_unchosen(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    return unchosen

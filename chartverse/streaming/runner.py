@@ -6,8 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from chartverse.session import stream_defaults
 from chartverse.sources.snapshots import KeyedTable, SnapshotTable
 
 
@@ -37,12 +38,13 @@ class Stream:
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running in the background, with one batch per ``interval``, such as ``"5 minutes"``."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    def _writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.handle)
-        return writer.option("checkpointLocation", f"{self.table.path}/progress")
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.handle).trigger(**trigger)
+        with stream_defaults(self.rows.sparkSession):
+            return writer.option("checkpointLocation", f"{self.table.path}/progress").start()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartverse.plans.catalog import import_catalog
 from chartverse.scratch import scratch_path
-from chartverse.session import tune
+from chartverse.session import stream_defaults, tune
 from chartverse.sources.snapshots import MissingTableError
 from tests.compare import tuples
 from tests.tables import frame, track
@@ -121,3 +121,10 @@ def test_tuning_keeps_the_settings_that_were_chosen(spark):
     session.conf.set("spark.sql.parquet.columnarReaderBatchSize", "7")
     assert tune(session).conf.get("spark.sql.parquet.columnarReaderBatchSize") == "7"
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_stream_defaults_are_only_lent(spark):
+    with stream_defaults(spark):
+        assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "false"
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
