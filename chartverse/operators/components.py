@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are strings.
+"""Connected components of a graph whose nodes are strings or integers.
 
 The edges are rewritten until every component is a star around its least node, by alternating the large-star
 and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
@@ -9,6 +9,7 @@ of any degree is safe.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from chartverse.operators.keyed import lookup
 from chartverse.scratch import checkpoint
 
+# A task merges about this many edges at a time, because memory held by Python cannot spill.
+MERGED_AT_ONCE = 500_000
+
 
 def link_members(memberships: DataFrame) -> DataFrame:
     """Connect the ``node`` values that share a ``group``: one edge per member, to the group's least node."""
@@ -26,17 +30,28 @@ def link_members(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, least, ["group"]).where("node != root").select("node", "root")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, merged_at_once: int = MERGED_AT_ONCE) -> DataFrame:
     """Map each ``node`` to the least node of its component, its ``root``. Roots themselves are left out."""
+    schema = "node {0}, root {0}".format(edges.schema["node"].dataType.simpleString())
+    merge = partial(_merge_locally, limit=merged_at_once)
     while True:
-        edges = checkpoint(
-            edges.select("node", "root").mapInArrow(_merge_locally, "node string, root string")
-        )
+        edges = checkpoint(edges.select("node", "root").mapInArrow(merge, schema))
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
 
 
+def merge_labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of each ``left`` and ``right`` index. ``label`` gives the least index in each one's set."""
+    label = label.copy()
+    while (apart := label[left] != label[right]).any():
+        left, right = label[left[apart]], label[right[apart]]
+        np.minimum.at(label, np.maximum(left, right), np.minimum(left, right))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every node from its root to the least node that this root points at."""
     above = edges.groupBy(F.col("node").alias("_parent")).agg(F.min("root").alias("_above"))
@@ -60,18 +75,22 @@ def _only_stars(edges: DataFrame) -> bool:
     return roles.where("unsettled").isEmpty()
 
 
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Collapse the edges of one partition into stars, which saves passes like a combiner saves shuffle."""
-    if not (chunks := list(batches)):
-        return
-    nodes, roots = pa.Table.from_batches(chunks).columns
+def _merge_locally(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Collapse a partition's edges into stars, which saves passes like a combiner saves shuffle."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= limit:
+            yield _stars(held)
+            held = []
+    if held:
+        yield _stars(held)
+
+
+def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    nodes, roots = pa.Table.from_batches(edges).columns
     names = pc.unique(pa.chunked_array(nodes.chunks + roots.chunks)).sort()
-    left, right = (pc.index_in(ends, names).to_numpy() for ends in (nodes, roots))
     own = np.arange(len(names))
-    label = own.copy()
-    while (label[left] != label[right]).any():
-        np.minimum.at(label, np.maximum(label[left], label[right]), np.minimum(label[left], label[right]))
-        while (label[label] != label).any():
-            label = label[label]
+    label = merge_labels(own, *(pc.index_in(ends, names).to_numpy() for ends in (nodes, roots)))
     moved = own[label != own]
-    yield pa.record_batch({"node": names.take(moved), "root": names.take(label[moved])})
+    return pa.record_batch({"node": names.take(moved), "root": names.take(label[moved])})

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_SETTING = "spark.chartverse.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
@@ -36,3 +39,14 @@ def spread(scan: DataFrame) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's estimate of a frame's size; for a scan, the size of its files. Nothing is read."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: str) -> bool:
+    """Measure ``rows``, by summing the SQL expression ``row_bytes``, against the session's broadcast limit."""
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < limit
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
+    """Mark ``rows`` for broadcast if they measure small enough; otherwise the join will shuffle them."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,19 +39,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply those of ``SETTINGS`` that the cluster or the caller has not chosen. None changes a result."""
-    _set_unchosen(spark, SETTINGS)
+    set_unchosen(spark, SETTINGS)
     return spark
 
 
-@contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
     """Lend defaults to a stream that starts inside this block and takes its own copy of the settings."""
     # The streams emit on update, so a batch without data would only write an empty change.
     defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if spark.sparkContext.master.startswith("local"):
         # Partitions of state are never merged, and each costs files in every batch.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    lent = _set_unchosen(spark, defaults)
+    return lend_defaults(spark, defaults)
+
+
+@contextmanager
+def lend_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that nobody has chosen, for the length of this block."""
+    lent = set_unchosen(spark, defaults)
     try:
         yield
     finally:
@@ -59,7 +64,8 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unchosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that nobody has chosen and return their names."""
     unchosen = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unchosen:
         spark.conf.set(name, settings[name])
