@@ -1,7 +1,7 @@
 """A quality classifier on learned subword embeddings.
 
-Words and their character n-grams are hashed into a table of vectors. A text is the mean of its vectors, and a
-softmax layer turns that into class probabilities. Both are trained together by stochastic gradient descent
+Words, their character n-grams and the shapes of word n-grams are hashed into a table of vectors. A text is the
+mean of its vectors, and a softmax layer turns that into probabilities. Both are trained by stochastic gradient descent
 (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2016).
 """
 
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from chartverse.llm.arrays import offsets_of, ranges, sum_runs
 from chartverse.llm.frames import annotate, map_texts, whole_text
-from chartverse.llm.words import NON_SPACE, ngram_hashes, split_words, word_hashes
+from chartverse.llm.words import HASH_STEP, NON_SPACE, Words, ngram_hashes, split_words, word_hashes
 from chartverse.operators.keyed import first_per_key
 
 CLASSES = 2
 
-# Every text ends with this feature. It stands in for an empty text, and its share tells a text's length.
+# Every text ends with this feature, so an empty one has a vector too.
 END_OF_TEXT = 0
 
 BAG_ENTRY = np.dtype([("feature", "<i4"), ("share", "<f4")])
@@ -34,29 +34,45 @@ class Subwords:
 
     hash_bits: int = 18
     longest_ngram: int = 3
+    shape_words: int = 4
 
     def of_words(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The word number and the feature of each whole word and of each n-gram."""
         _, owners, hashes = zip(
             (0, np.arange(len(vocabulary)), word_hashes(vocabulary)), *ngram_hashes(vocabulary, self.longest_ngram)
         )
-        features = [(each >> (64 - self.hash_bits)).astype(np.int32) for each in hashes]
-        return np.concatenate(owners), np.concatenate(features)
+        return np.concatenate(owners), np.concatenate([self._rows(each) for each in hashes])
+
+    def in_context(self, words: Words) -> np.ndarray:
+        """Two more features for each word of each text: the shape of its n-gram, and its text's length class.
+
+        A shape says which of the words just before it are the same word. Unlike the n-gram itself, it carries over
+        to words that training never saw.
+        """
+        places = ranges(np.zeros_like(words.counts), words.counts)
+        shapes = np.ones(len(places), np.int64)
+        for back in range(1, self.shape_words):
+            shapes = 2 * shapes + ((words.ids == np.roll(words.ids, back)) & (places >= back))
+        length_classes = np.repeat(np.ceil(2 * np.log2(words.counts + 1)).astype(np.int64), words.counts)
+        return self._rows(np.stack([shapes, -length_classes]).view(np.uint64) * HASH_STEP)
 
     def bags(self, texts: pa.Array) -> pa.BinaryArray:
         """Each text's distinct features and their shares, as packed ``BAG_ENTRY`` records."""
         words = split_words(texts, NON_SPACE)
         owners, features = self.of_words(words.vocabulary)
         features, sizes = features[np.argsort(owners, kind="stable")], np.bincount(owners)
-        firsts = offsets_of(sizes)
+        firsts, contexts = offsets_of(sizes), self.in_context(words)
         bags = []
         for start, end in pairwise(words.offsets):
             ids = words.ids[start:end]
-            found = np.append(features[ranges(firsts[ids], sizes[ids])], np.int32(END_OF_TEXT))
+            found = np.hstack([features[ranges(firsts[ids], sizes[ids])], *contexts[:, start:end], END_OF_TEXT])
             distinct, counts = np.unique(found, return_counts=True)
             bags.append(np.rec.fromarrays([distinct, counts / len(found)], BAG_ENTRY).tobytes())
         return pa.array(bags, pa.binary())
 
+    def _rows(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (64 - self.hash_bits)).astype(np.int32)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -67,7 +83,7 @@ class Training:
     dimensions: int = 8
     epochs: int = 5
     min_steps: int = 10_000
-    learning_rate: float = 0.1
+    learning_rate: float = 0.5
     seed: int = 0
 
 
@@ -85,8 +101,10 @@ class QualityModel:
         margins = (self.embeddings @ (self.output[1] - self.output[0])).astype(np.float64)
         words = split_words(texts, NON_SPACE)
         owners, features = self.subwords.of_words(words.vocabulary)
-        totals = sum_runs(np.bincount(owners, margins[features])[words.ids], words.offsets)
-        counts = sum_runs(np.bincount(owners)[words.ids], words.offsets)
+        contexts = self.subwords.in_context(words)
+        per_word = np.bincount(owners, margins[features])[words.ids] + margins[contexts].sum(axis=0)
+        totals = sum_runs(per_word, words.offsets)
+        counts = sum_runs(np.bincount(owners)[words.ids] + len(contexts), words.offsets)
         return pa.array((1 + np.tanh((totals + margins[END_OF_TEXT]) / (counts + 1) / 2)) / 2)
 
 
@@ -136,8 +154,9 @@ def _descend(bags: list[np.ndarray], labels: np.ndarray, subwords: Subwords, tra
 
     epochs = max(training.epochs, training.min_steps // len(bags))
     examples = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    # Each vector's step shrinks with its past gradients (AdaGrad), so rare features learn as fast as common ones.
-    history = np.full(len(embeddings), 1e-8, np.float32)
+    # A long text gives each vector a tiny share, which calls for large steps. These shrink with a vector's past
+    # gradients (AdaGrad), so that the large shares of short texts cannot make it diverge.
+    history = np.full(len(embeddings), 0.01, np.float32)
     for example, rate in zip(examples, np.linspace(training.learning_rate, 0, len(examples), dtype=np.float32)):
         features, shares = bags[example]["feature"].astype(np.intp), bags[example]["share"]
         vectors = embeddings.take(features, axis=0)
