@@ -206,7 +206,7 @@ def _stream(options: argparse.Namespace) -> None:
         case "search-outcomes":
             stream = monitoring.count_search_outcomes(workspace, watch(SEARCH.table))
         case "throttling":
-            stream = monitoring.count_throttling(workspace, watch_responses(spark, inbox))
+            stream = monitoring.track_throttling(workspace, watch_responses(spark, inbox))
         case "search-pages":
             stream = monitoring.pair_searches_with_pages(workspace, watch(SEARCH.table), watch(PAGE.table))
     if options.interval:

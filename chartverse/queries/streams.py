@@ -67,7 +67,7 @@ def stream_provider_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the spells in which an endpoint throttles the fetcher."""
     workspace, replay, arriving = _replay_responses(spark, data_dir, *ENDPOINTS)
-    return monitoring.throttle_episodes(replay.through(monitoring.count_throttling(workspace, arriving)))
+    return replay.through(monitoring.track_throttling(workspace, arriving))
 
 
 def stream_search_to_page(spark: SparkSession, data_dir: str) -> DataFrame:

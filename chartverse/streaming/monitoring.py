@@ -1,36 +1,42 @@
 """Watch the providers live.
 
-Responses arrive in the order they landed but are reported by the time they were fetched, which may lie days
-earlier. The watermark is therefore set on ``landed_at``: it lets deduplication forget old ids, and no late
-response is dropped from the report.
+Responses are reported by the time they were fetched, and may arrive twice, in any order and any time later.
+No stream here has a watermark, so none is ever dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartverse.operators.frames import stack
-from chartverse.operators.keyed import keep_known
-from chartverse.operators.ordered import Timeline, as_of, count_earlier, last_earlier
+from chartverse.operators.keyed import drop_known, keep_known
+from chartverse.operators.ordered import as_of
 from chartverse.operators.responses import FETCH_ORDER, HTTP_THROTTLED, response_log
 from chartverse.operators.search import decode_hits, with_best_hit
 from chartverse.schemas import Responses
+from chartverse.scratch import cached
+from chartverse.sources.snapshots import AppendTable, KeyedTable
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming.runner import Stream
 
-# How far out of landing order files may be delivered.
-DELIVERY_SLACK = "1 day"
-
 LATE_AFTER = timedelta(hours=24)
 EPISODE_GAP = timedelta(minutes=10)
 PAGE_DEADLINE = timedelta(minutes=10)
 
+# The column that counts each outcome of a search.
+_OUTCOME_COUNTS = {
+    "http_errors": "http_error",
+    "bad_bodies": "bad_body",
+    "no_hits": "no_hits",
+    "with_hits": "hits",
+    "late": "late",
+}
+
 _PAIR_SCHEMA = "search_id bigint, query string, url string, page_id bigint, page_status int"
 
 
@@ -38,57 +44,53 @@ def count_search_outcomes(
     workspace: Workspace, searches: DataFrame, late_after: timedelta = LATE_AFTER
 ) -> Stream:
     """Keep hourly counts in ``live_search_outcomes``. Responses that landed late are counted apart."""
-    outcomes = _each_once(
-        decode_hits(searches).select("response_id", "fetched_at", "landed_at", "outcome"), "response_id"
-    )
+    hour = timedelta(hours=1)
     is_late = F.unix_micros("landed_at") - F.unix_micros("fetched_at") > _micros(late_after)
-    hours = outcomes.select(
-        F.timestamp_micros(_slot(timedelta(hours=1)) * _micros(timedelta(hours=1))).alias("window_start"),
-        F.when(is_late, "late").otherwise(F.col("outcome")).alias("outcome"),
+    outcome = F.when(is_late, "late").otherwise(F.col("outcome"))
+    events = decode_hits(searches).select(
+        "response_id",
+        F.unix_micros("landed_at").alias("landed"),
+        F.timestamp_micros(_slot(hour) * _micros(hour)).alias("window_start"),
+        *((outcome == counted).cast("long").alias(name) for name, counted in _OUTCOME_COUNTS.items()),
     )
-    counted = {
-        "http_errors": "http_error",
-        "bad_bodies": "bad_body",
-        "no_hits": "no_hits",
-        "with_hits": "hits",
-        "late": "late",
-    }
-    counts = [F.expr(f"count_if(outcome = '{outcome}') AS {name}") for name, outcome in counted.items()]
-    table = workspace.keyed("live_search_outcomes", ["window_start"])
-    return Stream.upserting(hours.groupBy("window_start").agg(*counts), table)
-
-
-def count_throttling(workspace: Workspace, responses: Responses, gap: timedelta = EPISODE_GAP) -> Stream:
-    """Keep in ``live_throttling`` the span and number of 429 responses per endpoint and slot of ``gap``.
-
-    A session window would send each endpoint's responses to one task. All responses of one slot belong to
-    the same episode, so they are summed up in parallel and ``throttle_episodes`` only chains the slots.
+    hours = workspace.keyed("live_search_outcomes", ["window_start"])
+    return Stream(events, hours, _tally_once(events, hours, dict.fromkeys(_OUTCOME_COUNTS, "sum")))
+
+
+def track_throttling(workspace: Workspace, responses: Responses, gap: timedelta = EPISODE_GAP) -> Stream:
+    """Keep in ``live_throttle_episodes`` each endpoint's spells of 429 responses at most ``gap`` apart.
+
+    A session window would send each endpoint's responses to one task. All responses of one slot of ``gap``
+    belong to the same episode, so they are summed up in parallel and only the slots are chained.
     """
     throttled = response_log(responses, "landed_at").where(F.col("status") == HTTP_THROTTLED)
-    spans = (
-        _each_once(throttled, "kind", "response_id")
-        .groupBy("kind", _slot(gap).alias("slot"))
-        .agg(
-            F.expr("min(fetched_at) AS started_at"),
-            F.expr("max(fetched_at) AS ended_at"),
-            F.expr("count(*) AS throttled"),
-        )
-    )
-    return Stream.upserting(spans, workspace.keyed("live_throttling", ["kind", "slot"]))
-
-
-def throttle_episodes(slots: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
-    """Chain slots into episodes. Their number per endpoint is bounded by the calendar, not by the traffic."""
-    opens = F.unix_micros("started_at") - F.unix_micros("ended_before") > _micros(gap)
-    timeline = Timeline(slots, ["kind"], ["slot"]).look_back(ended_before=last_earlier(F.col("ended_at")))
-    chained = timeline.look_back(breaks=count_earlier(opens)).rows
-    numbered = chained.withColumn("episode", F.col("breaks") + F.zeroifnull(opens.cast("int")))
-    episodes = numbered.groupBy("kind", "episode").agg(
-        F.expr("min(started_at) AS started_at"),
-        F.expr("max(ended_at) AS ended_at"),
-        F.expr("sum(throttled) AS throttled"),
+    events = throttled.withColumn("slot", _slot(gap)).selectExpr(
+        "response_id",
+        "unix_micros(landed_at) AS landed",
+        "kind",
+        "slot",
+        "fetched_at AS started_at",
+        "fetched_at AS ended_at",
+        "1L AS throttled",
     )
-    return episodes.drop("episode")
+    measures = {"started_at": "min", "ended_at": "max", "throttled": "sum"}
+    slots = workspace.keyed("live_throttled_slots", ["kind", "slot"])
+    update_slots = _tally_once(events, slots, measures)
+
+    def chained() -> DataFrame:
+        # The number of an endpoint's slots is bounded by the calendar, not by the traffic.
+        in_order = Window.partitionBy("kind").orderBy("slot")
+        pause = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+        numbered = slots.read().withColumn("episode", F.count_if(pause > _micros(gap)).over(in_order))
+        return _combine(numbered, ["kind", "episode"], measures).drop("episode")
+
+    episodes = workspace.snapshot("live_throttle_episodes").create(chained().schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        update_slots(batch, batch_id)
+        episodes.publish(chained())
+
+    return Stream(events, episodes, update)
 
 
 def pair_searches_with_pages(
@@ -136,15 +138,31 @@ def _next_pages(events: DataFrame, deadline: timedelta) -> DataFrame:
     )
 
 
-def _each_once(responses: DataFrame, *key: str) -> DataFrame:
-    """Drop copies. Streaming deduplication has no step before its shuffle, so each task thins out its own."""
-    thinned = responses.mapInArrow(_distinct_batches, responses.schema)
-    return thinned.withWatermark("landed_at", DELIVERY_SLACK).dropDuplicates([*key, "landed_at"])
+def _tally_once(
+    events: DataFrame, table: KeyedTable, measures: Mapping[str, str]
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that merges each response's ``measures`` into its row of ``table`` exactly once.
+
+    The responses counted so far are logged beside the table. A copy has its original's landing time, so a batch
+    reads only the part of the log that ``landed`` within its own span, and skips the rest by file statistics.
+    """
+    seen = AppendTable(table.spark, f"{table.path}/seen").create(events.schema)
+    table.create(events.select(*table.keys, *measures).schema)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            span = arrived.selectExpr("min(landed)", "max(landed)").first()
+            known = seen.read().where(F.col("landed").between(*span))
+            seen.append(drop_known(arrived, known, ["response_id", *table.keys]), batch_id)
+        added = _combine(seen.read_last_batch(), table.keys, measures)
+        before = keep_known(table.read(), added, table.keys)
+        table.upsert(_combine(added.unionByName(before), table.keys, measures), batch_id)
+
+    return update
 
 
-def _distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def _combine(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in measures.items()))
 
 
 def _slot(length: timedelta) -> Column:
