@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartverse.operators.answers import resolve_all, resolve_only
@@ -10,9 +10,9 @@ from chartverse.operators.backfill import fill_and_insert, first_results, merge_
 from chartverse.operators.cascade import Policy, enrich, track_queries
 from chartverse.operators.charts import select_dataset
 from chartverse.plans.counts import counting, job
-from chartverse.schemas import LYRICS_COLUMNS, Responses
+from chartverse.schemas import DATASETS, LYRICS_COLUMNS, Responses
 from chartverse.scratch import materialize
-from chartverse.sources.snapshots import PartitionedTable
+from chartverse.sources.snapshots import MissingTableError
 from chartverse.sources.workspace import Workspace
 
 
@@ -29,15 +29,16 @@ def update_lyrics(
     *,
     policy: Policy = Policy.DEFAULT,
     insert_new: bool = False,
+    start_stores: bool = True,
     strict: bool = False,
 ) -> dict[str, int]:
     """Bring the lyrics store of one dataset up to date, or those of all datasets in one pass.
 
-    A dataset without a store is enriched in full, misses included. Otherwise only its tracks without text
-    are retried, and with ``insert_new`` also the tracks cataloged since; if there are none, nothing is
-    written. All changes appear at once or not at all. ``strict`` turns an empty store or a retry that
-    recovers nothing into a ``BackfillError``. The fallback provider is switched off by leaving its endpoints
-    out of ``responses``.
+    A dataset without a store is enriched in full, misses included, unless ``start_stores`` is off. In a store,
+    even an empty one, only the tracks without text are retried, and with ``insert_new`` also the tracks
+    cataloged since; if there are none, nothing is written. All changes appear at once or not at all. ``strict``
+    turns an empty store or a retry that recovers nothing into a ``BackfillError``. The fallback provider is
+    switched off by leaving its endpoints out of ``responses``.
     """
     if dataset is not None:
         catalog = select_dataset(catalog, dataset)
@@ -45,13 +46,16 @@ def update_lyrics(
     store = workspace.lyrics
     stored_datasets = [name for name in store.partitions() if dataset in (None, name)]
     if not stored_datasets:
+        if not start_stores:
+            raise MissingTableError(f"there is no lyrics store to fill at {store.path}")
         enriched, counts = counting(
             enrich(catalog, resolve_all(responses), policy), written="true", with_text="lyrics IS NOT NULL"
         )
         store.commit_partitions(store.stage(enriched, always=[dataset] if dataset else []))
         return counts.get
 
-    due, due_datasets, found = _due_tracks(store, stored_datasets, catalog, insert_new)
+    is_wanted = F.lit(insert_new) | (F.lit(start_stores) & ~F.col("dataset").isin(stored_datasets))
+    due, due_datasets, found = _due_tracks(store.read(*stored_datasets), catalog, is_wanted)
     if strict and not found["stored"]:
         raise BackfillError(f"the lyrics store at {store.path} is empty")
     if not due_datasets:
@@ -83,20 +87,19 @@ def merge_retries(workspace: Workspace, results: DataFrame) -> dict[str, int]:
 
 @job
 def import_lyrics(workspace: Workspace, stored: DataFrame) -> dict[str, int]:
-    """Bring lyrics stores that were kept elsewhere into the workspace, unchanged."""
+    """Bring lyrics stores that were kept elsewhere into the workspace, unchanged, the empty ones too."""
     rows, counts = counting(stored.selectExpr(*LYRICS_COLUMNS), written="true")
-    workspace.lyrics.commit_partitions(workspace.lyrics.stage(rows))
+    workspace.lyrics.commit_partitions(workspace.lyrics.stage(rows, always=DATASETS))
     return counts.get
 
 
 def _due_tracks(
-    store: PartitionedTable, stored_datasets: list[str], catalog: DataFrame, insert_new: bool
+    stored: DataFrame, catalog: DataFrame, is_wanted: Column
 ) -> tuple[DataFrame, list[str], dict[str, int]]:
     """The tracks to enrich now, the datasets they belong to, and the state the store was found in."""
-    is_wanted = F.lit(insert_new) | ~F.col("dataset").isin(stored_datasets)
     is_due = F.expr("status = 'pending'") | (F.expr("status = 'not_stored'") & is_wanted)
     status, found = counting(
-        track_status(catalog, store.read(*stored_datasets)),
+        track_status(catalog, stored),
         stored="status != 'not_stored'",
         already_filled="status = 'filled'",
         pending="status = 'pending'",

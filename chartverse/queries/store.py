@@ -139,5 +139,6 @@ def _workspace_with(stored: DataFrame) -> Workspace:
 def _backfill(spark: SparkSession, data_dir: str, *, insert_new: bool) -> DataFrame:
     catalog, stored = read_tables(spark, data_dir, "catalog_tracks", "stored_lyrics")
     workspace = _workspace_with(stored)
-    update_lyrics(workspace, catalog, read_responses(spark, data_dir), insert_new=insert_new)
+    responses = read_responses(spark, data_dir)
+    update_lyrics(workspace, catalog, responses, insert_new=insert_new, start_stores=False)
     return backfill.changes_between(stored, workspace.lyrics.read())
