@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +14,12 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 
+# Without this, Spark takes a repeated key for a syntax error when it reads a variant.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# No document can know this key, so none can imitate the frame around it.
+_FRAME_KEY = f"frame_{secrets.token_hex(8)}"
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ANY_FIELD = rf'\G("{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+|),'
 
@@ -27,27 +34,28 @@ def json_value(document: Column, path: str, value_type: str) -> Column:
     """Read the value at a dotted ``path`` as ``value_type``; null unless the whole document is valid JSON.
 
     Spark stops reading after the first JSON value and so overlooks trailing junk. The document is therefore
-    put in a frame whose last field is reached only if nothing is left over. A valid document that holds a
-    value of an unexpected type is read again as a variant, which nulls that value alone.
+    framed as the first element of an array whose second, a closing mark, is reached only if nothing is left over.
+    A valid document that holds a value of an unexpected type is read again as a variant, which nulls that value
+    alone. The session needs ``JSON_SETTINGS``.
     """
-    framed = F.concat(F.lit('{"document":'), document, F.lit(',"closed":true}'))
-    steps = ["document", *path.split(".")]
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), document, F.lit(f',{{"{_FRAME_KEY}":true}}]}}'))
+    outermost, *inner = steps = path.split(".")
     nested_type = value_type
-    for step in reversed(steps[1:]):
+    for step in reversed(inner):
         nested_type = f"struct<{step}: {nested_type}>"
 
     def from_variant(frame: Column) -> Column:
-        closed = F.try_variant_get(frame, "$.closed", "boolean")
-        return F.when(closed, F.try_variant_get(frame, f"$.document.{path}", value_type))
+        closed = F.try_variant_get(frame, f"$.{_FRAME_KEY}[1].{_FRAME_KEY}", "boolean")
+        return F.when(closed, F.try_variant_get(frame, f"$.{_FRAME_KEY}[0].{path}", value_type))
 
     def from_struct(frame: Column) -> Column:
-        value = frame
+        value, closed = F.get(frame[_FRAME_KEY], 0), F.get(frame[_FRAME_KEY], 1)[_FRAME_KEY]
         for step in steps:
             value = value[step]
         lenient = _let(F.try_parse_json(frame["unreadable"]), from_variant)
-        return F.when(frame["unreadable"].isNotNull(), lenient).when(frame["closed"], value)
+        return F.when(frame["unreadable"].isNotNull(), lenient).when(closed, value)
 
-    schema = f"document {nested_type}, closed boolean, unreadable string"
+    schema = f"{_FRAME_KEY} array<struct<{outermost}: {nested_type}, {_FRAME_KEY}: boolean>>, unreadable string"
     return _let(F.from_json(framed, schema, _STRICT_JSON), from_struct)
 
 

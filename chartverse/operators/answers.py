@@ -13,7 +13,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.functions.formats import json_value
 from chartverse.functions.text import empty_to_null
 from chartverse.operators.frames import compute_once, stack
 from chartverse.operators.keyed import keep_known, lookup
@@ -23,7 +22,7 @@ from chartverse.operators.responses import (
     as_requests,
     current_responses,
     decode_current,
-    good_payload,
+    payload_value,
 )
 from chartverse.operators.search import with_best_hit
 from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH, Endpoint, Responses
@@ -128,9 +127,9 @@ def _decode(rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str]) -> D
     if endpoint == PAGE:
         return read_pages(rows)
     if endpoint == FALLBACK_SEARCH:
-        songs = json_value(good_payload(endpoint), "results.data", "array<struct<id: string>>")
+        songs = payload_value(rows, endpoint, "results.data", "array<struct<id: string>>")
         return rows.withColumn("target", F.get(songs, 0)["id"])
-    text = json_value(good_payload(endpoint), "results.description.text", "string")
+    text = payload_value(rows, endpoint, "results.description.text", "string")
     return compute_once(rows, "text", text).withColumn("lyrics", empty_to_null("text"))
 
 

@@ -7,9 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartverse.functions.formats import JSON_SETTINGS, json_value
 from chartverse.operators.frames import estimated_bytes, stack
 from chartverse.operators.keyed import first_per_key, lookup
 from chartverse.schemas import Endpoint, Responses
+from chartverse.session import set_unchosen
 
 # The order in which the responses to one request were given.
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -48,6 +50,12 @@ def good_payload(endpoint: Endpoint) -> Column:
     return F.expr(f"IF(status = {HTTP_OK}, {endpoint.payload}, NULL)")
 
 
+def payload_value(rows: DataFrame, endpoint: Endpoint, path: str, value_type: str) -> Column:
+    """The value at ``path`` in those of ``rows`` that succeeded with valid JSON, in any session."""
+    set_unchosen(rows.sparkSession, JSON_SETTINGS)
+    return json_value(good_payload(endpoint), path, value_type)
+
+
 def as_requests(landed: DataFrame, endpoint: Endpoint, *extra: str) -> DataFrame:
     """Rename one endpoint's rows to the shape that all endpoints share, plus ``extra`` expressions."""
     return landed.selectExpr(

@@ -8,11 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.functions.formats import json_value
 from chartverse.functions.guards import DEFAULT_GUARDS, PASSED, Guards, query_is_remix
 from chartverse.operators.frames import compute_once, spread
 from chartverse.operators.keyed import first_per_key
-from chartverse.operators.responses import HTTP_OK, decode_current, good_payload
+from chartverse.operators.responses import HTTP_OK, decode_current, payload_value
 from chartverse.schemas import SEARCH
 
 # The fields of a flattened search hit. The three release parts come from "release_date_components".
@@ -54,7 +53,7 @@ def decode_hits(searches: DataFrame, fields: Sequence[str] = ("id",)) -> DataFra
     if any(name in RELEASE_PARTS for name in fields):
         members.append("release_date_components: struct<year: int, month: int, day: int>")
     hits_type = f"array<struct<result: struct<{', '.join(members)}>>>"
-    decoded = compute_once(searches, "hits", json_value(good_payload(SEARCH), "response.hits", hits_type))
+    decoded = compute_once(searches, "hits", payload_value(searches, SEARCH, "response.hits", hits_type))
     return decoded.selectExpr(
         "* EXCEPT (body)",
         f"""CASE

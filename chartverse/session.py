@@ -7,7 +7,10 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from chartverse.functions.formats import JSON_SETTINGS
+
 SETTINGS = {
+    **JSON_SETTINGS,
     # Lookups on hot keys are shaped so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -38,7 +41,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of ``SETTINGS`` that the cluster or the caller has not chosen. None changes a result."""
+    """Apply those of ``SETTINGS`` that the cluster or the caller has not chosen."""
     set_unchosen(spark, SETTINGS)
     return spark
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 
 import pytest
@@ -28,6 +29,9 @@ def test_json_must_be_valid_as_a_whole(spark):
         '{"a": {"b": 1}}': None,
         '{"a": {"b": [1]}, "c": NaN}': None,
         '{"c": tru, "a": {"b": [1]}}': None,
+        good + ',"meta":{"status":200}': None,
+        good + ',"closed":true} junk': None,
+        '{"a": {"b": [0], "b": [1, {}]}}': [1, None],
         **dict.fromkeys(
             [good[:-1], good + "}", good + "x", good * 2, f"[{good}]", good.replace('"', "'"), "", None]
         ),
@@ -35,6 +39,24 @@ def test_json_must_be_valid_as_a_whole(spark):
     assert evaluate(spark, lambda body: json_value(body, "a.b", "array<int>"), cases) == list(cases.values())
 
 
+JSON_BODIES = st.sampled_from(['{"a": {"b": [1, 2]}, "c": "x\\"]}"}', '{"c": [], "c": 0, "a": {"b": [{}, 3]}}'])
+JSON_SCRAPS = st.lists(st.sampled_from([*'{}[],:" \n0', '"a":', "null", '{"b":[7]}', "]}", ",{}"]), max_size=5)
+
+
+@settings(max_examples=10)
+@given(edits=st.lists(st.tuples(JSON_BODIES, st.none() | st.integers(-40, -1), JSON_SCRAPS), min_size=200))
+def test_cut_and_extended_json_agrees_with_the_standard_reader(spark, edits):
+    def standard(body):
+        try:
+            numbers = json.loads(body)["a"]["b"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        return [n if isinstance(n, int) else None for n in numbers] if isinstance(numbers, list) else None
+
+    bodies = [body[:cut] + "".join(scraps) for body, cut, scraps in edits]
+    assert evaluate(spark, lambda body: json_value(body, "a.b", "array<int>"), bodies) == [*map(standard, bodies)]
+
+
 def expected_fields(line):
     fields = values.csv_line(line)
     return fields and [field or None for field in fields]
