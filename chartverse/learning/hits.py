@@ -11,7 +11,7 @@ from chartverse.functions.guards import PASSED, is_mix
 from chartverse.functions.text import TERM_SEPARATOR, letters_and_digits, simplify_title
 from chartverse.learning.classifier import HOLDOUT_START, Classifier, Outcome, area_under_roc
 from chartverse.operators.frames import spread
-from chartverse.operators.keyed import first_per_key, keep_known, lookup
+from chartverse.operators.keyed import first_per_key, keep_probably_known, lookup
 from chartverse.operators.search import all_hits, current_hits, judge_hits
 from chartverse.scratch import materialize
 from chartverse.sources.workspace import Workspace
@@ -94,7 +94,7 @@ def rank_hits(
 
 def _reviewed_hits(searches: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each review with its hit as that query last returned it; a hit never returned has null features."""
-    reviewed = keep_known(spread(searches), reviews.select("query").distinct(), ["query"])
+    reviewed = keep_probably_known(spread(searches), reviews.select("query"), "query")
     hits = all_hits(reviewed, _HIT_FIELDS)
     latest = first_per_key(hits, _PAIR, [F.desc("fetched_at"), F.desc("response_id"), "hit_idx"])
     return _describe(lookup(reviews, latest, _PAIR))

@@ -7,23 +7,18 @@ the *answer*, so that a single join follows the second hop for both providers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import empty_to_null
 from chartverse.operators.frames import compute_once, stack
-from chartverse.operators.keyed import keep_known, lookup
+from chartverse.operators.keyed import lookup
 from chartverse.operators.pages import read_pages
-from chartverse.operators.responses import (
-    HTTP_OK,
-    as_requests,
-    current_responses,
-    decode_current,
-    payload_value,
-)
+from chartverse.operators.responses import HTTP_OK, as_requests, decode_current, payload_value
 from chartverse.operators.search import with_best_hit
 from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH, Endpoint, Responses
 from chartverse.scratch import materialize
@@ -47,6 +42,13 @@ SEARCH_EMPTY = "2) No data for the term passed"
 TEXT_FAILED = "1) Lyrics not found. Status code: %s"
 
 
+class Answers(NamedTuple):
+    """The current answers of the first hop and of the second."""
+
+    searches: DataFrame
+    texts: DataFrame
+
+
 def decode_answers(
     rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str] = STORED_HIT_FIELDS
 ) -> DataFrame:
@@ -80,30 +82,26 @@ def follow_targets(searches: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def resolve_all(responses: Responses, hit_fields: Sequence[str] = STORED_HIT_FIELDS) -> DataFrame:
-    """Resolve every query that has a response."""
+def all_answers(responses: Responses, hit_fields: Sequence[str] = STORED_HIT_FIELDS) -> Answers:
+    """The answers to every request that has a response."""
+    return Answers(*(_current_answers(responses, hops, hit_fields) for hops in (FIRST_HOPS, SECOND_HOPS)))
 
-    def answers(endpoint: Endpoint) -> DataFrame:
-        decode = partial(_decode, endpoint=endpoint, hit_fields=hit_fields)
-        return _as_answers(decode_current(responses[endpoint], endpoint, decode), endpoint)
 
-    searches = stack(answers(endpoint) for endpoint in FIRST_HOPS if endpoint in responses)
-    return follow_targets(
-        searches, stack(answers(endpoint) for endpoint in SECOND_HOPS if endpoint in responses)
-    )
+def answers_for(responses: Responses, queries: DataFrame) -> Answers:
+    """The answers that the values of ``queries.query`` lead to. Few other searches or pages are parsed."""
+    searches = _current_answers(responses, FIRST_HOPS, STORED_HIT_FIELDS, queries.select("query"))
+    searches = materialize(searches, "searches")
+    return Answers(searches, _current_answers(responses, SECOND_HOPS, (), searches.select("target")))
 
 
-def resolve_only(responses: Responses, queries: DataFrame) -> DataFrame:
-    """Resolve the values of ``queries.query``, parsing no search or page that they do not lead to."""
+def resolve_all(responses: Responses, hit_fields: Sequence[str] = STORED_HIT_FIELDS) -> DataFrame:
+    """Resolve every query that has a response."""
+    return follow_targets(*all_answers(responses, hit_fields))
 
-    def answers(hops: Sequence[Endpoint], keys: DataFrame) -> Iterator[DataFrame]:
-        for endpoint in hops:
-            if endpoint in responses:
-                wanted = keep_known(responses[endpoint], keys.distinct().toDF(endpoint.key), [endpoint.key])
-                yield decode_answers(current_responses(wanted, endpoint), endpoint)
 
-    searches = materialize(stack(answers(FIRST_HOPS, queries.select("query"))), "searches")
-    return follow_targets(searches, stack(answers(SECOND_HOPS, searches.select("target"))))
+def resolve_only(responses: Responses, queries: DataFrame) -> DataFrame:
+    """Resolve the values of ``queries.query``. Rows for other queries may appear and are not to be relied on."""
+    return follow_targets(*answers_for(responses, queries))
 
 
 def with_fallback_error(resolved: DataFrame) -> DataFrame:
@@ -120,6 +118,16 @@ def with_fallback_error(resolved: DataFrame) -> DataFrame:
     )
 
 
+def _current_answers(
+    responses: Responses, hops: Sequence[Endpoint], hit_fields: Sequence[str], wanted: DataFrame | None = None
+) -> DataFrame:
+    def answers(endpoint: Endpoint) -> DataFrame:
+        decode = partial(_decode, endpoint=endpoint, hit_fields=hit_fields)
+        return _as_answers(decode_current(responses[endpoint], endpoint, decode, wanted), endpoint)
+
+    return stack(answers(endpoint) for endpoint in hops if endpoint in responses)
+
+
 def _decode(rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str]) -> DataFrame:
     """Add the endpoint's ``_CONTENT`` columns."""
     if endpoint == SEARCH:

@@ -8,6 +8,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartverse.operators.answers import Answers, follow_targets
 from chartverse.operators.catalog import with_queries
 from chartverse.operators.keyed import lookup
 from chartverse.schemas import TRACK_KEY, TRACK_NAMES
@@ -69,9 +70,13 @@ _TRACK_COLUMNS = (*TRACK_KEY, *TRACK_NAMES, "term", "title", "title_again")
 
 
 def track_queries(tracks: DataFrame) -> DataFrame:
-    """One row per track and distinct ``query`` that it may be searched with, and at least one per track."""
+    """One row per track and distinct ``query`` that it may be searched with, and at least one per track.
+
+    Tracks that come from such rows bring their terms and titles along, which are then not derived again.
+    """
     queries = "explode_outer(array_distinct(array_compact(array(term, title, title_again)))) AS query"
-    return with_queries(tracks).selectExpr(*_TRACK_COLUMNS, queries)
+    derived = tracks if set(_TRACK_COLUMNS) <= set(tracks.columns) else with_queries(tracks)
+    return derived.selectExpr(*_TRACK_COLUMNS, queries)
 
 
 def gather_attempts(tracks: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def gather_attempts(tracks: DataFrame, resolved: DataFrame) -> DataFrame:
     needed. All attempts share one join, and ``resolved`` is read once. A title that many tracks share is a
     hot key of that join alone: regrouping by track brings together six rows at most.
     """
-    found = ", ".join(name for name in resolved.columns if name != "provider")
+    found = ", ".join(resolved.columns)
     attempts = [
         F.expr(
             f"first(struct('{attempt.label}' AS label, {found}))"
@@ -99,18 +104,28 @@ def winner(policy: Policy = Policy.DEFAULT) -> Column:
     return F.expr(_WINNERS[Policy(policy)])
 
 
-def run_cascade(tracks: DataFrame, resolved: DataFrame, policy: Policy = Policy.DEFAULT) -> DataFrame:
+def run_cascade(tracks: DataFrame, answers: Answers, policy: Policy = Policy.DEFAULT) -> DataFrame:
     """One row per track with its names, the winning query, label, text and ``hit``.
 
-    A miss keeps the track's term as ``search_term`` and is marked with ``requires_callback``.
+    A miss keeps the track's term as ``search_term`` and is marked with ``requires_callback``. The winner is
+    chosen without the texts, and only its own is joined afterwards. That join has the keys of ``follow_targets``,
+    so Spark reuses its shuffle and no page is parsed twice.
     """
-    attempts = gather_attempts(tracks, resolved.select("provider", "query", "state", "hit", "lyrics"))
-    return attempts.withColumn("winner", winner(policy)).selectExpr(
+    resolved = follow_targets(*answers).select("provider", "query", "state", "hit", "target")
+    chosen = gather_attempts(tracks, resolved).withColumn("winner", winner(policy))
+    # Tracks without a text look up a target of their own at no provider, so that they do not meet in one task.
+    wanted = chosen.selectExpr(
+        "*",
+        "IF(winner.state = 'TEXT', winner.provider, NULL) AS provider",
+        "IF(winner.state = 'TEXT', winner.target, uri) AS target",
+    )
+    texts = answers.texts.selectExpr("provider", "request_key AS target", "lyrics")
+    return lookup(wanted, texts, ["target", "provider"]).selectExpr(
         *TRACK_KEY,
         *TRACK_NAMES,
         "coalesce(winner.query, term) AS search_term",
         "winner.label AS lyrics_source",
-        "winner.lyrics",
+        "lyrics",
         "IF(winner IS NULL, true, NULL) AS requires_callback",
         "winner.hit",
     )
@@ -127,8 +142,8 @@ def try_fallback(tracks: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def enrich(tracks: DataFrame, resolved: DataFrame, policy: Policy = Policy.DEFAULT) -> DataFrame:
+def enrich(tracks: DataFrame, answers: Answers, policy: Policy = Policy.DEFAULT) -> DataFrame:
     """The cascade's result as rows of the lyrics store, where ``artist_names`` is the winning hit's."""
-    return run_cascade(tracks, resolved, policy).selectExpr(
+    return run_cascade(tracks, answers, policy).selectExpr(
         *TRACK_KEY, "hit.artist_names", "track_name", "search_term", "lyrics_source", "lyrics"
     )

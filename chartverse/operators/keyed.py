@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
+# The size of a Bloom filter in words of 64 bits, and so the most rows that it broadcasts.
+_FILTER_WORDS = 1 << 20
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """Keep the first ``limit`` rows of each key and number them from 1 in the column ``rank``.
@@ -45,6 +48,23 @@ def keep_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, known.selectExpr(*keys), keys, "left_semi")
 
 
+def keep_probably_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs in the one column of ``known``, and perhaps others, without a shuffle.
+
+    A Bloom filter of fixed size lets more of the others pass as ``known`` grows beyond some millions of keys.
+    """
+
+    def word_and_bits(name: str) -> tuple[Column, Column]:
+        bits = f"shiftleft(1L, int(xxhash64({name}) >> 58)) | shiftleft(1L, int(xxhash64({name}) >> 52))"
+        return F.expr(f"pmod(xxhash64({name}), {_FILTER_WORDS})"), F.expr(bits)
+
+    word, bits = word_and_bits(*known.columns)
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(key)
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def drop_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key does not occur in ``known``."""
     return lookup(rows, known.selectExpr(*keys), keys, "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartverse.functions.formats import JSON_SETTINGS, json_value
 from chartverse.operators.frames import estimated_bytes, stack
-from chartverse.operators.keyed import first_per_key, lookup
+from chartverse.operators.keyed import first_per_key, keep_probably_known, lookup
 from chartverse.schemas import Endpoint, Responses
 from chartverse.session import set_unchosen
 
@@ -32,17 +32,25 @@ def current_responses(landed: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def decode_current(
-    landed: DataFrame, endpoint: Endpoint, decode: Callable[[DataFrame], DataFrame]
+    landed: DataFrame,
+    endpoint: Endpoint,
+    decode: Callable[[DataFrame], DataFrame],
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """The current responses, passed through ``decode``, which replaces each row's payload by its content.
 
     A modest table is reduced first, so that nothing superseded is parsed. For a large one that shuffle would
     dwarf the rest of the job, so its payloads are parsed where they are read and only the content travels.
+    If ``wanted`` holds request keys, most responses to other requests are left out at the scan.
     """
+
+    def sieve(rows: DataFrame) -> DataFrame:
+        return rows if wanted is None else keep_probably_known(rows, wanted, endpoint.key)
+
     limit = landed.sparkSession.conf.get(PAYLOAD_SHUFFLE_SETTING, str(_PAYLOAD_SHUFFLE_DEFAULT))
     if estimated_bytes(landed) <= int(limit):
-        return decode(current_responses(landed, endpoint))
-    return current_responses(decode(_without_hot_repeats(landed, endpoint)), endpoint)
+        return decode(current_responses(sieve(landed), endpoint))
+    return current_responses(decode(sieve(without_hot_repeats(landed, endpoint))), endpoint)
 
 
 def good_payload(endpoint: Endpoint) -> Column:
@@ -73,7 +81,7 @@ def response_log(responses: Responses, *extra: str) -> DataFrame:
     return stack(as_requests(landed, endpoint, *extra) for endpoint, landed in responses.items())
 
 
-def _without_hot_repeats(landed: DataFrame, endpoint: Endpoint) -> DataFrame:
+def without_hot_repeats(landed: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Drop the superseded responses of the most repeated requests, without moving a payload.
 
     Fewer than ``_MAX_HOT_KEYS`` keys can each hold more than that fraction of the rows, which bounds the

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartverse.operators.answers import resolve_all, resolve_only
+from chartverse.operators.answers import all_answers, answers_for
 from chartverse.operators.backfill import fill_and_insert, first_results, merge_updates, track_status
 from chartverse.operators.cascade import Policy, enrich, track_queries
 from chartverse.operators.charts import select_dataset
@@ -49,7 +49,7 @@ def update_lyrics(
         if not start_stores:
             raise MissingTableError(f"there is no lyrics store to fill at {store.path}")
         enriched, counts = counting(
-            enrich(catalog, resolve_all(responses), policy), written="true", with_text="lyrics IS NOT NULL"
+            enrich(catalog, all_answers(responses), policy), written="true", with_text="lyrics IS NOT NULL"
         )
         store.commit_partitions(store.stage(enriched, always=[dataset] if dataset else []))
         return counts.get
@@ -61,7 +61,7 @@ def update_lyrics(
     if not due_datasets:
         return {**found, "written": 0, "kept": found["stored"], "recovered": 0, "inserted": 0}
 
-    results = enrich(due, resolve_only(responses, track_queries(due)), policy)
+    results = enrich(due, answers_for(responses, track_queries(due)), policy)
     merged, counts = counting(
         fill_and_insert(store.read(*due_datasets), results),
         written="true",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartverse.operators.answers import resolve_all
+from chartverse.operators.answers import all_answers, resolve_all
 from chartverse.operators.cascade import Policy, run_cascade, try_fallback
 from chartverse.operators.search import ALL_FIELDS
 from chartverse.plans.lyrics import update_lyrics
@@ -47,8 +47,8 @@ def charts_to_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade's full result per track, with all metadata of the winning hit."""
-    resolved = resolve_all(read_responses(spark, data_dir), ALL_FIELDS)
-    return run_cascade(read_table(spark, data_dir, "catalog_tracks"), resolved).selectExpr(
+    answers = all_answers(read_responses(spark, data_dir), ALL_FIELDS)
+    return run_cascade(read_table(spark, data_dir, "catalog_tracks"), answers).selectExpr(
         *TRACK_KEY, "search_term", "lyrics_source", "lyrics", "requires_callback", "hit.*"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import main_artist, search_term
-from chartverse.operators.answers import resolve_only
+from chartverse.operators.answers import answers_for
 from chartverse.operators.backfill import pending_tracks, track_status, with_text
 from chartverse.operators.cascade import enrich, track_queries
 from chartverse.operators.catalog import newest_lines, with_queries
@@ -38,7 +38,7 @@ def dry_run(charts: DataFrame, catalog: DataFrame, stored: DataFrame, responses:
         "status = 'not_stored' AS not_stored",
     )
     pending = pending_tracks(catalog, stored)
-    retries = enrich(pending, resolve_only(responses, track_queries(pending)))
+    retries = enrich(pending, answers_for(responses, track_queries(pending)))
     facts = stack([catalog_run, store, retries.selectExpr("dataset", "lyrics IS NOT NULL AS recovered")])
 
     def counts_of(dataset: str) -> str:

@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from chartverse.operators.answers import resolve_all, resolve_only
+from chartverse.operators.answers import all_answers, answers_for, resolve_all
 from chartverse.operators.cascade import Policy, enrich, track_queries
 from chartverse.operators.requests import MAX_REQUESTS_PER_TRACK, plan_requests
 from chartverse.schemas import ENDPOINTS, FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH
@@ -52,7 +52,7 @@ def responses(spark):
     ],
 )
 def test_winners_over_all_combinations(catalog, responses, policy, winners, with_text):
-    rows = records(enrich(catalog, resolve_all(responses), policy))
+    rows = records(enrich(catalog, all_answers(responses), policy))
     assert Counter(row.lyrics_source for row in rows) == winners
     assert sum(row.lyrics is not None for row in rows) == with_text
     for row in rows:
@@ -65,7 +65,7 @@ def test_winners_over_all_combinations(catalog, responses, policy, winners, with
 
 def test_only_the_first_text_policy_keeps_a_successful_first_attempt(catalog, responses):
     default, first = (
-        unique(records(enrich(catalog, resolve_all(responses), policy)), "uri") for policy in Policy
+        unique(records(enrich(catalog, all_answers(responses), policy)), "uri") for policy in Policy
     )
     assert default["text text neither"].lyrics == "primary title"
     assert default["text empty term"].lyrics is None
@@ -75,8 +75,8 @@ def test_only_the_first_text_policy_keeps_a_successful_first_attempt(catalog, re
 
 def test_resolving_only_the_needed_queries_changes_no_result(catalog, responses):
     some = catalog.where("uri LIKE '%title'")
-    assert tuples(enrich(some, resolve_only(responses, track_queries(some)))) == tuples(
-        enrich(some, resolve_all(responses))
+    assert tuples(enrich(some, answers_for(responses, track_queries(some)))) == tuples(
+        enrich(some, all_answers(responses))
     )
 
 
