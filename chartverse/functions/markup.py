@@ -109,22 +109,24 @@ def outline(html: str) -> tuple[list[Element], list[str]]:
 
 def select_text(html: Column | str, selectors: Sequence[Selector]) -> Column:
     """For each selector, the texts of its elements in document order, as ``array<array<string>>``."""
-    tags = {selector.tag for selector in selectors}
-
-    def read_page(page: str | None) -> list[list[str]]:
-        elements, texts = outline(page or "")
-        elements = [element for element in elements if element.tag in tags]
-        return [
-            [selector.separator.join(texts[e.start : e.end]) for e in elements if selector.matches(e)]
-            for selector in selectors
-        ]
 
     def read_batch(pages):
-        return pa.array([read_page(page.as_py()) for page in pages], pa.list_(pa.list_(pa.string())))
+        found = [selected_texts(*outline(page.as_py() or ""), selectors) for page in pages]
+        return pa.array(found, pa.list_(pa.list_(pa.string())))
 
     return F.arrow_udf(read_batch, "array<array<string>>")(html)
 
 
+def selected_texts(elements: list[Element], texts: list[str], selectors: Sequence[Selector]) -> list[list[str]]:
+    """What ``select_text`` finds in one page, given its ``outline``."""
+    tags = {selector.tag for selector in selectors}
+    elements = [element for element in elements if element.tag in tags]
+    return [
+        [selector.separator.join(texts[e.start : e.end]) for e in elements if selector.matches(e)]
+        for selector in selectors
+    ]
+
+
 def _decode(text: str) -> str:
     """Decode entities. A character number too long for Python to parse names no character."""
     return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))

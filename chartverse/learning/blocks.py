@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chartverse.functions.markup import outline
+from chartverse.functions.markup import outline, selected_texts
 from chartverse.learning.classifier import HOLDOUT_START, Classifier, Outcome
 from chartverse.operators.frames import compute_once
-from chartverse.operators.pages import LYRICS_CONTAINER, read_pages
-from chartverse.operators.responses import HTTP_OK, current_responses
+from chartverse.operators.pages import LYRICS_CONTAINER, PAGE_SELECTORS, classify_pages
+from chartverse.operators.responses import HTTP_OK, current_responses, good_payload, without_hot_repeats
 from chartverse.schemas import PAGE
+from chartverse.scratch import materialize
 from chartverse.sources.workspace import Workspace
 
 # Tags, nesting and text only: attributes give the training label and nothing else.
@@ -52,21 +53,21 @@ _ELEMENT = pa.struct(
         "is_container": pa.bool_(),
     }
 )
-_LAYOUT = pa.struct({"texts": pa.list_(pa.string()), "elements": pa.list_(_ELEMENT)})
+_TEXTS = pa.list_(pa.string())
+_LAYOUT = pa.struct({"texts": _TEXTS, "found": pa.list_(_TEXTS), "elements": pa.list_(_ELEMENT)})
 
 
 def predict_lyrics(
     workspace: Workspace, pages: DataFrame, holdout_start: datetime = HOLDOUT_START
 ) -> Outcome:
     """Train on the marked containers of earlier pages and extract lyrics from the later ones unaided."""
-    current = current_responses(pages, PAGE).where(F.col("status") == HTTP_OK)
-    laid_out = compute_once(current, "layout", F.arrow_udf(_layouts, from_arrow_type(_LAYOUT))("html"))
+    laid_out = materialize(lay_out_pages(pages), "layouts")
     held_out = F.col("fetched_at") >= holdout_start
     model = LYRICS_BLOCK.train(
         workspace, _elements(laid_out.where(~held_out)).where("tag IS NOT NULL"), "is_container"
     )
 
-    scored = model.score(_elements(read_pages(laid_out.where(held_out)), "url", "page_state"))
+    scored = model.score(_elements(laid_out.where(held_out), "url", "page_state"))
     text = r"array_join(slice(texts, start + 1, lines), '\n') AS text"
     block = f"IF(tag IS NOT NULL AND score > 0.5, struct(position, {text}), NULL) AS block"
     in_page_order = r"nullif(array_join(sort_array(collect_list(block)).text, '\n'), '')"
@@ -83,6 +84,14 @@ def predict_lyrics(
     return Outcome(predictions, model.report(**quality.first().asDict()))
 
 
+def lay_out_pages(pages: DataFrame) -> DataFrame:
+    """The ``page_state`` and ``layout`` of each url's current page, from one parse where the page is read."""
+    layout = F.arrow_udf(_layouts, from_arrow_type(_LAYOUT))(good_payload(PAGE))
+    parsed = compute_once(without_hot_repeats(pages, PAGE), "layout", layout).drop("html")
+    split = parsed.withColumns({"found": F.col("layout.found"), "layout": F.col("layout").dropFields("found")})
+    return current_responses(classify_pages(split).drop("lyrics"), PAGE).where(F.col("status") == HTTP_OK)
+
+
 def _elements(laid_out: DataFrame, *columns: str) -> DataFrame:
     """One row per element with text, and one row of nulls for a page without any."""
     rows = laid_out.selectExpr(
@@ -95,7 +104,7 @@ def _layouts(pages):
     return pa.array([_layout(page.as_py() or "") for page in pages], _LAYOUT)
 
 
-def _layout(html: str) -> tuple[list[str], list[tuple]]:
+def _layout(html: str) -> tuple[list[str], list[list[str]], list[tuple]]:
     """Measure the elements of one page that hold text. An element's own lines lie in none of its children."""
     elements, texts = outline(html)
     characters_before = [0, *accumulate(map(len, texts))]
@@ -104,7 +113,7 @@ def _layout(html: str) -> tuple[list[str], list[tuple]]:
         depth[element] = depth[element.parent] + 1
         own_lines[element] += element.end - element.start
         own_lines[element.parent] -= element.end - element.start
-    return texts, [
+    measured = [
         (
             element.tag,
             element.parent and element.parent.tag,
@@ -119,3 +128,4 @@ def _layout(html: str) -> tuple[list[str], list[tuple]]:
         for element in elements
         if element.end > element.start
     ]
+    return texts, selected_texts(elements, texts, PAGE_SELECTORS), measured

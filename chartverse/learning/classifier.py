@@ -13,7 +13,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.scratch import cached
+from chartverse.operators.frames import spread
+from chartverse.scratch import materialize
 from chartverse.sources.folders import Folder
 from chartverse.sources.workspace import Workspace
 
@@ -27,19 +28,27 @@ _SCORE_STEPS = 10_000
 
 @dataclass(frozen=True)
 class Classifier:
-    """A model to train. ``features`` maps names to SQL expressions; null counts as -1."""
+    """A model to train. ``features`` maps names to SQL expressions; null counts as -1.
+
+    Of more than ``max_examples`` labelled rows, a uniform sample of at most that size is used.
+    """
 
     name: str
     features: Mapping[str, str]
     trees: int = 20
     depth: int = 6
     min_leaf_rows: int = 3
+    max_examples: int = 1_000_000
 
     def train(self, workspace: Workspace, examples: DataFrame, label: str) -> SavedModel:
         """Fit on the boolean column ``label`` and save the model in a new folder of the workspace."""
         labelled = examples.select(
             self.feature_array().alias("features"), F.col(label).cast("double").alias("label")
         )
+        labelled = materialize(labelled, "examples")
+        if (count := labelled.count()) > self.max_examples:
+            sample = labelled.sample(self.max_examples / count, seed=0).limit(self.max_examples)
+            labelled = spread(materialize(sample, "sampled-examples"))
         # One blank example of each class acts as a prior, so even one-sided or no data gives a model.
         prior = workspace.spark.range(2, numPartitions=1).selectExpr(
             f"array_repeat(-1D, {len(self.features)})", "double(id)"
@@ -52,8 +61,7 @@ class Classifier:
             seed=0,
         )
         path = workspace.path(f"models/{self.name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
-        with cached(labelled.union(prior).withColumn("features", array_to_vector("features"))) as training:
-            forest.fit(training).save(path)
+        forest.fit(labelled.union(prior).withColumn("features", array_to_vector("features"))).save(path)
         return SavedModel(self, workspace, path)
 
     def feature_array(self) -> Column:

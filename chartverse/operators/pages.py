@@ -15,6 +15,7 @@ from chartverse.schemas import PAGE
 # Where a song page keeps its lyrics, and where it says why it has none.
 LYRICS_CONTAINER = Selector("div", "data-lyrics-container", equals="true")
 NOTICE = Selector("div", "class", word_prefix="LyricsPlaceholder__Message", separator="")
+PAGE_SELECTORS = (LYRICS_CONTAINER, NOTICE)
 
 # The notices that the provider shows in place of lyrics.
 INSTRUMENTAL_NOTICE = "This song is an instrumental"
@@ -46,13 +47,18 @@ def current_pages(landed: DataFrame) -> DataFrame:
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``page_state`` and ``lyrics``.
+    """Replace ``html`` by ``page_state`` and ``lyrics``."""
+    found = select_text(good_payload(PAGE), PAGE_SELECTORS)
+    return classify_pages(compute_once(pages, "found", found).drop("html"))
+
+
+def classify_pages(pages: DataFrame) -> DataFrame:
+    """Replace ``found``, the texts of ``PAGE_SELECTORS``, by ``page_state`` and ``lyrics``.
 
     The notice of an instrumental counts as its lyrics, so that the track is not retried for ever.
     """
-    found = compute_once(pages, "found", select_text(good_payload(PAGE), [LYRICS_CONTAINER, NOTICE]))
-    classified = found.selectExpr(
-        "* EXCEPT (html)",
+    classified = pages.selectExpr(
+        "*",
         f"""CASE
             WHEN status IS DISTINCT FROM {HTTP_OK} THEN 'http_error'
             WHEN found[0] = array('') THEN 'empty'
