@@ -1,42 +1,61 @@
 """Downloaded chart files, laid out as ``<root>/<dataset>/<file name>``.
 
-Readers return one row per file in the shape of the ``chart_files`` table. A name that starts with a dot
-or an underscore marks a download in progress and is passed over. Names may be percent-encoded.
+Readers return one row per file in the shape of the ``chart_files`` table. Names may be percent-encoded. An entry
+whose name hides it from Spark, such as a download in progress, is reported without its content.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from chartverse.operators.keyed import drop_known
-from chartverse.schemas import FILE_KEY
-from chartverse.sources.folders import Folder, listed_files
+from chartverse.sources.folders import Folder
+from chartverse.sources.tables import watch_files
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = pa.schema({"file": pa.string(), "landed_at": pa.timestamp("us", "UTC"), "is_unlisted": pa.bool_()})
+_HIDDEN_FROM_SPARK = re.compile(r"(?s)\..*|_[^=]*|.*\._COPYING_")
+
+# File systems allow 255 bytes in a name, and Hadoop adds a few for that of the checksum file.
+_MAX_NAME_BYTES = 240
+
+# A file whose names do not fit lies in this folder under their digest, and has them as its first line.
+_SURROGATES = "%surrogates"
 
 
 def read_chart_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file in the dataset folders below ``root``, empty ones included."""
-    scan = _scan(spark.read, root)
-    return _describe(scan).unionByName(_unscanned(scan))
+    """Read every file in the dataset folders below ``root``, empty and hidden ones included."""
+    return _scan(spark.read.option("recursiveFileLookup", True), root).unionByName(skipped_chart_files(spark, root))
+
 
+def watch_chart_files(spark: SparkSession, root: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Stream the files that arrive below ``root``, except those of ``skipped_chart_files``."""
+    return _scan(watch_files(spark, max_batch_bytes), root)
 
-def watch_chart_files(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the non-empty files that arrive below ``root``."""
-    return _describe(_scan(spark.readStream, root))
 
+def skipped_chart_files(spark: SparkSession, root: str) -> DataFrame:
+    """Find what Spark leaves out of every scan: files of zero bytes, and hidden files and folders.
 
-def empty_chart_files(spark: SparkSession, root: str) -> DataFrame:
-    """Find the files of zero bytes below ``root``, without reading the others."""
-    return _unscanned(_scan(spark.read, root))
+    Tasks list the folders below ``root`` and pass on nothing but these entries.
+    """
+    address = Folder(spark, root).address()
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS file", "now() AS landed_at", "true AS is_unlisted")
+    schema = "file string, landed_at timestamp, is_unlisted boolean"
+    entries = (
+        top.mapInArrow(partial(_list_folders, address=address, descend=False), schema)
+        .repartition(spark.sparkContext.defaultParallelism, "file")
+        .mapInArrow(partial(_list_folders, address=address, descend=True), schema)
+    )
+    return _describe(entries.withColumn("content", F.lit("")))
 
 
 def unpack_chart_files(files: DataFrame, root: str, subfolder: str | None = None) -> None:
@@ -44,48 +63,79 @@ def unpack_chart_files(files: DataFrame, root: str, subfolder: str | None = None
 
     ``subfolder`` names a column whose value becomes one more folder level above the datasets.
     """
+    target = Folder(files.sparkSession, root)
+    target.make()
+    address = target.address()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(root.removeprefix("file:"))
-        for batch in batches:
-            for row in batch.to_pylist():
-                *folders, name = map(_encode_name, row["names"])
-                folder = "/".join([base, *folders])
-                filesystem.create_dir(folder)
-                with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as output:
-                    output.write(row["content"] or b"")
+        filesystem, base = FileSystem.from_uri(arrow_address(address))
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            *above, dataset, name = map(_encode_name, row["names"])
+            content = row["content"] or b""
+            if not all(0 < len(level) <= _MAX_NAME_BYTES for level in (dataset, name)):
+                true_names = f"{dataset}/{name}\n".encode()
+                dataset, name, content = _SURROGATES, hashlib.sha256(true_names).hexdigest(), true_names + content
+            folder = "/".join([base, *above, dataset])
+            filesystem.create_dir(folder)
+            with filesystem.open_output_stream(f"{folder}/{name}", compression=None) as output:
+                output.write(content)
         yield from ()
 
-    Folder(files.sparkSession, root).make()
     levels = [*([subfolder] if subfolder else []), "dataset", "source_file"]
     named = files.select(F.array(*levels).alias("names"), F.col("content").cast("binary"))
     named.mapInArrow(write, "unused int").write.format("noop").mode("append").save()
 
 
+def arrow_address(address: str) -> str:
+    """Spell a Hadoop address as Arrow's file systems expect it."""
+    if address.startswith("file:"):
+        return re.sub("^file:/*", "/", address)
+    return quote(re.sub("^s3[an]:", "s3:", address), safe=":/@")
+
+
 def _scan(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return files.load(root).selectExpr("_metadata.file_path AS file", "modificationTime", "content")
+    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(root)
+    return _describe(
+        files.selectExpr(
+            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file",
+            "modificationTime AS landed_at",
+            "make_valid_utf8(string(content)) AS content",
+        )
+    )
 
 
-def _unscanned(scan: DataFrame) -> DataFrame:
-    """Spark lists a file of zero bytes but leaves it out of every scan."""
-    listed = listed_files(scan).selectExpr("file", "now() AS modificationTime", "'' AS content")
-    return drop_known(_describe(listed), _describe(scan), FILE_KEY)
+def _list_folders(batches: Iterator[pa.RecordBatch], address: str, descend: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each unlisted folder by its skipped entries and, unless told to ``descend``, its subfolders."""
+    filesystem, base = FileSystem.from_uri(arrow_address(address))
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        found, waiting = ([], [entry["file"] or base]) if entry["is_unlisted"] else ([entry], [])
+        while waiting:
+            for info in filesystem.get_file_info(FileSelector(waiting.pop(), allow_not_found=True)):
+                is_hidden = bool(_HIDDEN_FROM_SPARK.fullmatch(info.base_name))
+                is_unlisted = info.type == FileType.Directory and not is_hidden
+                if is_unlisted and descend:
+                    waiting.append(info.path)
+                elif is_unlisted or is_hidden or info.size == 0:
+                    found.append({"file": info.path, "landed_at": info.mtime, "is_unlisted": is_unlisted})
+        yield pa.RecordBatch.from_pylist(found, _ENTRY)
 
 
 def _describe(files: DataFrame) -> DataFrame:
+    is_surrogate = f"split_part(file, '/', -2) = '{_SURROGATES}'"
+    names = rf"IF({is_surrogate}, substring_index(content, '\n', 1), file)"
+
     def level(from_end: int) -> str:
-        on_disk = f"url_decode(replace(split_part(file, '/', -{from_end}), '+', '%2B'))"
-        return f"coalesce(try_url_decode(replace({on_disk}, '+', '%2B')), {on_disk})"
+        encoded = f"split_part({names}, '/', -{from_end})"
+        return f"coalesce(try_url_decode(replace({encoded}, '+', '%2B')), {encoded})"
 
     return files.selectExpr(
         f"{level(1)} AS source_file",
         f"{level(2)} AS dataset",
-        "modificationTime AS landed_at",
-        "make_valid_utf8(string(content)) AS content",
+        "landed_at",
+        rf"IF({is_surrogate}, substr(content, instr(content, '\n') + 1), content) AS content",
     )
 
 
 def _encode_name(name: str) -> str:
-    """Percent-encode whatever could leave the folder or hide the file."""
+    """Percent-encode whatever could leave the folder, hide the file or depend on a machine's locale."""
     return re.sub(r"^[._]|_$", lambda match: f"%{ord(match[0]):02X}", quote(name, safe=" ()"))

@@ -6,8 +6,7 @@ import json
 import uuid
 from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -33,6 +32,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(folder))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes in all files below an entry."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def make(self, subfolder: str = ".") -> None:
         self._files.mkdirs(self._child(subfolder))
 
@@ -63,14 +66,3 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The addresses of the files that Spark has listed for ``scan``, as the column ``file``.
-
-    ``DataFrame.inputFiles`` would fetch them from the JVM with one call each.
-    """
-    spark = scan.sparkSession
-    writer = spark.sparkContext._jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    files = json.loads(writer.writeValueAsString(scan._jdf.inputFiles()))
-    return spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())}))

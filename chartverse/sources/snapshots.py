@@ -8,7 +8,7 @@ small file below ``versions/`` names it. Earlier versions stay readable. Each ta
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 from typing import Self
@@ -156,7 +156,8 @@ class PartitionedTable(SnapshotTable):
 class AppendTable(SnapshotTable):
     """A table that grows by numbered batches and ignores a batch that it already holds.
 
-    Each batch is a folder. Once there are ``max_folders``, they are first rewritten as one.
+    Each batch is a folder. Once there are ``max_folders``, the newest are first rewritten as one. An older folder
+    joins them only when they have reached its size, so a row is rewritten a logarithmic number of times.
     """
 
     max_folders = 256
@@ -164,18 +165,67 @@ class AppendTable(SnapshotTable):
     def last_batch(self) -> int:
         return self.current().batch_id if self.exists() else -1
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.last_batch():
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch. Rows without a ``batch_id`` are always added and use up no number."""
+        if batch_id is None:
+            batch_id = self.last_batch()
+        elif batch_id <= self.last_batch():
             return
         staged, before = self.stage(rows), self._folders()
         if len(before) >= self.max_folders:
-            before = self.stage(self.read()).folders
+            before = self._compact(self.current())
         self.commit(Version(staged.schema, before + staged.folders, batch_id))
 
+    def read(self) -> DataFrame:
+        return self._combine(self.current())
+
     def read_last_batch(self) -> DataFrame:
         version = self.current()
         return self._scan(replace(version, folders=version.folders[-1:]))
 
+    def _combine(self, version: Version) -> DataFrame:
+        return self._scan(version)
+
+    def _compact(self, version: Version) -> list[str]:
+        sizes = [self._data.size(folder) for folder in version.folders]
+        kept = len(sizes) - 2
+        while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
+            kept -= 1
+        merged = self.stage(self._combine(replace(version, folders=version.folders[kept:])))
+        return version.folders[:kept] + merged.folders
+
+
+class BucketedTable(AppendTable):
+    """A growing table in which a few values of ``key`` are found without reading the rest.
+
+    Every file is sorted by a hash bucket of the key, so Parquet's statistics skip the pages of other buckets.
+    ``reduce`` drops superseded rows from whatever is written or found.
+    """
+
+    max_folders = 32
+    buckets = 4096
+
+    def __init__(self, spark: SparkSession, path: str, key: str, reduce: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path)
+        self.key = key
+        self._reduce = reduce
+        self._bucket = F.pmod(F.hash(key), self.buckets)
+
+    def stage(self, rows: DataFrame) -> Version:
+        return super().stage(self._reduce(rows).withColumn("bucket", self._bucket).sortWithinPartitions("bucket"))
+
+    def create(self, schema: StructType) -> Self:
+        return super().create(StructType(list(schema)).add("bucket", "integer"))
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in the one column of ``keys``."""
+        keys = keys.toDF(self.key).distinct()
+        touched = keys.agg(F.collect_set(self._bucket)).first()[0]
+        return self._reduce(keep_known(self.read_buckets(touched), keys, [self.key]))
+
+    def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
+        return self.read().where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})").drop("bucket")
+
 
 class KeyedTable(AppendTable):
     """A table with one row per key, for streams.
@@ -190,12 +240,15 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path)
         self.keys = keys
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self.append(rows, batch_id)
 
-    def read(self) -> DataFrame:
-        version = self.current()
+    def read_unmerged(self) -> DataFrame:
+        """All stored rows, superseded ones included: the cheap way to learn which keys exist."""
+        return self._scan(self.current())
+
+    def _combine(self, version: Version) -> DataFrame:
         if len(version.folders) < 2:
             return self._scan(version)
         base, *changes = (self._scan(replace(version, folders=[folder])) for folder in version.folders)
@@ -203,10 +256,6 @@ class KeyedTable(AppendTable):
         latest = first_per_key(changed, self.keys, [F.desc("_change")]) if len(changes) > 1 else changed
         return drop_known(base, changed, self.keys).unionByName(latest.drop("_change"))
 
-    def read_unmerged(self) -> DataFrame:
-        """All stored rows, superseded ones included: the cheap way to learn which keys exist."""
-        return super().read()
-
 
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

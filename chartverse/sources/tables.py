@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from chartverse.schemas import ENDPOINTS, TABLE_SCHEMAS, Endpoint, Responses
+from chartverse.sources.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,13 +31,32 @@ def read_responses(
     return {endpoint: read_table(spark, data_dir, endpoint.table) for endpoint in endpoints}
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_landed(spark: SparkSession, data_dir: str, endpoints: Iterable[Endpoint] = ENDPOINTS) -> Responses:
+    """Read the responses fetched into ``data_dir`` so far. A table that has not been started is empty."""
+    folder = Folder(spark, data_dir)
+    return {
+        endpoint: read_table(spark, data_dir, endpoint.table)
+        if folder.has(table_path(".", endpoint.table))
+        else spark.createDataFrame([], endpoint.schema).limit(0)
+        for endpoint in endpoints
+    }
+
+
+def watch_files(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of the files that arrive at any depth. Those beyond ``max_batch_bytes`` wait for a later batch."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Read an input table as a stream of the files that arrive anywhere below its folder."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(data_dir, name))
+    return watch_files(spark, max_batch_bytes).schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def watch_responses(
-    spark: SparkSession, data_dir: str, endpoints: Iterable[Endpoint] = ENDPOINTS
+    spark: SparkSession,
+    data_dir: str,
+    endpoints: Iterable[Endpoint] = ENDPOINTS,
+    max_batch_bytes: int | None = None,
 ) -> Responses:
-    return {endpoint: watch_table(spark, data_dir, endpoint.table) for endpoint in endpoints}
+    return {endpoint: watch_table(spark, data_dir, endpoint.table, max_batch_bytes) for endpoint in endpoints}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartverse.scratch import scratch_path
 from chartverse.sources.catalog_csv import CatalogCsv
 from chartverse.sources.folders import Folder
-from chartverse.sources.snapshots import AppendTable, KeyedTable, PartitionedTable, SnapshotTable
+from chartverse.sources.snapshots import AppendTable, BucketedTable, KeyedTable, PartitionedTable, SnapshotTable
 
 
 class RunLog:
@@ -104,3 +104,6 @@ class Workspace:
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys)
+
+    def bucketed(self, name: str, key: str, reduce: Callable[[DataFrame], DataFrame]) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name), key, reduce)

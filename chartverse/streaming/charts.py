@@ -16,25 +16,25 @@ from chartverse.operators.keyed import drop_known
 from chartverse.plans.catalog import append_unseen
 from chartverse.schemas import FILE_KEY
 from chartverse.scratch import cached
-from chartverse.sources.chart_files import empty_chart_files, watch_chart_files
+from chartverse.sources.chart_files import skipped_chart_files, watch_chart_files
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming.runner import Stream
 
 
-def load_arriving_files(workspace: Workspace, root: str) -> Stream:
+def load_arriving_files(workspace: Workspace, root: str, max_batch_bytes: int | None = None) -> Stream:
     """Validate each file that arrives below ``root`` and enter it in the table ``live_ledger``.
 
-    Good lines are appended to ``live_charts`` and rejects to ``live_quarantine``. An empty file starts a
-    batch but adds no row to it, so each batch also looks for empty files.
+    Good lines are appended to ``live_charts`` and rejects to ``live_quarantine``. Empty and hidden files add
+    no row to a batch, so each batch also looks for these.
     """
-    arriving = watch_chart_files(workspace.spark, root)
+    arriving = watch_chart_files(workspace.spark, root, max_batch_bytes)
     shape = check_files(arriving)
     lines = workspace.appended("live_charts").create(accepted_lines(shape).schema)
     quarantine = workspace.appended("live_quarantine").create(rejected_lines(shape).schema)
     ledger = workspace.appended("live_ledger").create(load_ledger(shape).schema)
 
     def load(files: DataFrame, batch_id: int) -> None:
-        with cached(check_files(empty_chart_files(workspace.spark, root).unionByName(files))) as checked:
+        with cached(check_files(skipped_chart_files(workspace.spark, root).unionByName(files))) as checked:
             lines.append(accepted_lines(checked).hint("rebalance"), batch_id)
             rejects = drop_known(rejected_lines(checked), quarantine.read(), FILE_KEY)
             quarantine.append(rejects.hint("rebalance"), batch_id)
@@ -56,11 +56,13 @@ def extend_catalog(workspace: Workspace, charts: DataFrame) -> Stream:
     def add_tracks(rows: DataFrame, batch_id: int) -> None:
         known = baseline.select("uri").unionByName(arrivals.read().select("uri"))
         arrivals.append(drop_known(first_arrivals(rows), known, ["uri"]), batch_id)
-        append_unseen(workspace, arrivals.read_last_batch().selectExpr("*", "'new' AS dataset"), "new")
+        if not (added := arrivals.read_last_batch()).isEmpty():
+            append_unseen(workspace, added.selectExpr("*", "'new' AS dataset"), "new")
 
     return Stream(arriving, arrivals, add_tracks)
 
 
-def catalog_arriving_files(workspace: Workspace, root: str) -> Stream:
+def catalog_arriving_files(workspace: Workspace, root: str, max_batch_bytes: int | None = None) -> Stream:
     """Extend the new catalog straight from the raw files that arrive below ``root``."""
-    return extend_catalog(workspace, accepted_lines(check_files(watch_chart_files(workspace.spark, root))))
+    arriving = watch_chart_files(workspace.spark, root, max_batch_bytes)
+    return extend_catalog(workspace, accepted_lines(check_files(arriving)))

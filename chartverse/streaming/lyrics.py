@@ -6,26 +6,22 @@ watermark. Each response is decoded where it is read, and neither state nor shuf
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.answers import FIRST_HOPS, decode_answers, follow_targets
+from chartverse.operators.answers import FIRST_HOPS, Answers, decode_answers
 from chartverse.operators.backfill import first_results, null_empty_lyrics, with_text, without_text
 from chartverse.operators.cascade import enrich, track_queries
 from chartverse.operators.frames import stack
-from chartverse.operators.keyed import drop_known, first_per_key, keep_known, overlay
+from chartverse.operators.keyed import drop_known, first_per_key, overlay
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import FETCH_ORDER
 from chartverse.operators.search import with_best_hit
-from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, TRACK_NAMES, Responses
+from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, Responses
 from chartverse.scratch import cached
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming.runner import Stream
 
-logger = logging.getLogger(__name__)
-
 
 def track_best_hits(workspace: Workspace, searches: DataFrame) -> Stream:
     """Keep in ``live_best_hits`` the best hit of each query's newest response; a failure clears it."""
@@ -50,27 +46,34 @@ def track_page_texts(workspace: Workspace, pages: DataFrame) -> Stream:
 def keep_enriched(workspace: Workspace, catalog: DataFrame, responses: Responses) -> Stream:
     """Keep ``live_lyrics`` equal to a full enrichment of ``catalog`` over the responses received so far.
 
-    Every response is decoded once and logged in ``live_answers``. A batch then reruns the cascade only for
-    the tracks that one of its searches, pages or texts can reach, on just the answers those tracks need.
-    Tracks cataloged while the stream was stopped are added by its next batch.
+    Three bucketed tables lead from a response to the tracks that it can change: the current answers, the queries
+    that have led to each target, and the tracks that ask each query. A batch reads only its own buckets of these
+    and reruns the cascade for the tracks it reaches. The catalog is read once, here, for tracks not yet stored.
     """
     arriving = stack(decode_answers(rows, endpoint) for endpoint, rows in responses.items())
-    answers = workspace.appended("live_answers").create(arriving.schema)
+    answers = workspace.bucketed("live_current_answers", "request_key", _current).create(arriving.schema)
+    leads = workspace.bucketed("live_target_queries", "target", _distinct)
+    askers = workspace.bucketed("live_query_tracks", "query", _distinct)
     store = workspace.keyed("live_lyrics", TRACK_KEY)
-    if not store.exists():
-        store.publish(enrich(catalog, follow_targets(*_by_hop(answers.read()))))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        answers.append(_current(batch), batch_id)
-        searches, texts = _by_hop(answers.read())
-        reached = _reached_tracks(catalog, searches, answers.read_last_batch())
-        unstored = drop_known(catalog, store.read_unmerged(), TRACK_KEY)
-        with cached(stack([reached, unstored]).select(*TRACK_KEY, *TRACK_NAMES).distinct()) as tracks:
-            logger.info("batch %d reaches %d tracks", batch_id, tracks.count())
-            asked = _current(_answering(searches, track_queries(tracks), "query"))
-            needed = _current(_answering(texts, asked, "target"))
-            store.upsert(enrich(tracks, follow_targets(asked, needed)), batch_id)
+    def enrich_anew(tracks: DataFrame, batch_id: int | None) -> None:
+        with cached(tracks.drop("query", "bucket").distinct()) as each:
+            searches = _by_hop(answers.find(track_queries(each).select("query"))).searches
+            with cached(searches):
+                texts = _by_hop(answers.find(searches.select("target"))).texts
+                store.upsert(enrich(each, Answers(searches, texts)), batch_id)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        answers.append(batch, batch_id)
+        searches, texts = _by_hop(answers.read_last_batch())
+        answered = searches.selectExpr("request_key AS query", "target")
+        leads.append(answered.where("target IS NOT NULL"), batch_id)
+        queries = answered.unionByName(leads.find(texts.select("request_key"))).select("query")
+        enrich_anew(askers.find(queries), batch_id)
+
+    unstored = drop_known(catalog, store.read_unmerged(), TRACK_KEY) if store.exists() else catalog
+    askers.append(track_queries(unstored))
+    enrich_anew(askers.read_last_batch(), None)
     return Stream(arriving, store, update)
 
 
@@ -96,22 +99,14 @@ def _newest(*columns: str, among: str = "true") -> Column:
     )
 
 
-def _by_hop(answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _by_hop(answers: DataFrame) -> Answers:
     is_search = F.col("kind").isin([endpoint.kind for endpoint in FIRST_HOPS])
-    return answers.where(is_search), answers.where(~is_search)
+    return Answers(answers.where(is_search), answers.where(~is_search))
 
 
 def _current(answers: DataFrame) -> DataFrame:
     return first_per_key(answers, REQUEST_KEY, [F.desc(name) for name in FETCH_ORDER])
 
 
-def _answering(answers: DataFrame, askers: DataFrame, key: str) -> DataFrame:
-    return keep_known(answers, askers.selectExpr(f"{key} AS request_key").distinct(), ["request_key"])
-
-
-def _reached_tracks(catalog: DataFrame, searches: DataFrame, batch: DataFrame) -> DataFrame:
-    """The tracks with a query that ``batch`` answers, or that has ever led to a target which it answers."""
-    new_searches, new_texts = _by_hop(batch)
-    leading_there = keep_known(searches, new_texts.selectExpr("request_key AS target"), ["target"])
-    queries = new_searches.unionByName(leading_there).selectExpr("request_key AS query").distinct()
-    return keep_known(track_queries(catalog), queries, ["query"])
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

@@ -78,7 +78,8 @@ def test_every_stream_starts_on_an_empty_inbox(run, workspace, data, tmp_path):
     for stream in STREAMS:
         run("stream", stream, "--data", str(tmp_path / "inbox"))
     assert workspace.appended("live_ledger").read().isEmpty()
-    assert tuples(workspace.appended("live_lyrics").read(), "uri", "lyrics") == [("a", None), ("b", None)]
+    live = workspace.keyed("live_lyrics", ["dataset", "uri"]).read()
+    assert tuples(live, "uri", "lyrics") == [("a", None), ("b", None)]
 
 
 def test_fetching_ends_and_skips_the_tracks_that_have_text(spark, run, data, tmp_path, monkeypatch):

@@ -13,7 +13,7 @@ from chartverse.plans.charts import dataset_charts, load_charts
 from chartverse.plans.lyrics import BackfillError, import_lyrics, merge_retries, update_lyrics
 from chartverse.plans.refresh import refresh
 from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH
-from chartverse.sources.chart_files import read_chart_files
+from chartverse.sources.chart_files import arrow_address, read_chart_files
 from chartverse.sources.snapshots import MissingTableError
 from chartverse.sources.workspace import RunLog
 from tests.compare import records, tuples
@@ -87,6 +87,32 @@ def test_loading_quarantines_rejects_and_replaces_editions_whole(spark, workspac
     assert workspace.charts.read().count() == 4 and set(workspace.charts.read().inputFiles()) > all_files
 
 
+def test_hidden_files_and_folders_are_reported(spark, workspace, tmp_path):
+    root = tmp_path / "down loads"
+    good = download(root, "old", "2022-01-06", "a,Ana,Luna")
+    download(root / "_unfinished", "old", "2022-01-13", "b,Ana,Sol")
+    for name in (".partial", "_copy.csv", "x.csv._COPYING_"):
+        good.with_name(name).write_bytes(good.read_bytes())
+    load_charts(workspace, read_chart_files(spark, str(root)))
+    assert tuples(workspace.ledger.read(), "source_file", "file_reason") == [
+        (".partial", "bad_name"),
+        ("_copy.csv", "bad_name"),
+        ("_unfinished", "bad_dataset"),
+        (good.name, None),
+        ("x.csv._COPYING_", "bad_name"),
+    ]
+
+
+def test_hadoop_addresses_are_spelled_for_arrow():
+    spelled = {
+        "s3a://bucket/a b": "s3://bucket/a%20b",
+        "hdfs://host:8020/a": "hdfs://host:8020/a",
+        "file:/a b": "/a b",
+        "file:///a": "/a",
+    }
+    assert {address: arrow_address(address) for address in spelled} == spelled
+
+
 def test_a_long_file_keeps_its_line_numbers(spark, workspace, tmp_path):
     download(
         tmp_path / "downloads", "old", "2022-01-06", *(f"{line_no},Ana,Luna" for line_no in range(2, 3002))

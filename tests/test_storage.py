@@ -63,6 +63,17 @@ def test_upserts_ignore_replays_and_survive_compaction(spark, workspace):
         assert len(table.current().folders) <= 3
 
 
+def test_small_changes_never_rewrite_a_large_table(spark, workspace):
+    table = workspace.keyed("keyed", ["id"])
+    table.max_folders = 3
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS value")
+    [base] = table.publish(rows).current().folders
+    for batch_id in range(6):
+        table.upsert(spark.sql(f"SELECT {batch_id % 2}L AS id, '{batch_id}' AS value"), batch_id)
+    assert table.current().folders[0] == base
+    assert tuples(table.read().where("id < 2")) == [(0, "4"), (1, "5")]
+
+
 def test_the_csv_catalog_keeps_every_value(spark, workspace):
     names = [
         None,
