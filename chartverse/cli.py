@@ -18,7 +18,7 @@ from chartverse.operators.keyed import drop_known
 from chartverse.plans.catalog import import_catalog, update_catalog
 from chartverse.plans.charts import load_charts
 from chartverse.plans.exports import export_charts_with_lyrics
-from chartverse.plans.fetch import fetch_missing
+from chartverse.plans.fetch import fetch_all, refetch_lyrics
 from chartverse.plans.lyrics import BackfillError, import_lyrics, merge_retries, update_lyrics
 from chartverse.plans.refresh import refresh
 from chartverse.queries.index import all_queries
@@ -27,6 +27,7 @@ from chartverse.schemas import DATASETS, ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEA
 from chartverse.session import build_session
 from chartverse.sources.chart_files import read_chart_files
 from chartverse.sources.providers import read_provider_settings
+from chartverse.sources.sending import LiveProviders
 from chartverse.sources.snapshots import MissingTableError
 from chartverse.sources.tables import read_responses, read_table, watch_responses, watch_table
 from chartverse.sources.workspace import Workspace
@@ -64,6 +65,7 @@ ARGUMENTS = {
     "--providers": {"type": Path, "required": True, "help": "TOML file of routes and rate limits"},
     "--max-age-days": {"type": float, "help": "ask again where the last response is older than this"},
     "--interval": {"help": 'keep running with one batch per interval, such as "5 minutes"'},
+    "--max-batch-bytes": {"type": int, "help": "leave the files beyond this size for the next batch"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 
@@ -96,12 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "downloads --workspace --as-dataset")
     add("catalog", _catalog, "dataset --workspace")
     add("fetch", _fetch, "--workspace --data --providers --dataset --max-age-days")
+    add("refetch", _refetch, "--workspace --data --providers --dataset")
     add("lyrics", _lyrics, "--workspace --data --dataset --policy --no-fallback --insert-new --strict")
     add("refresh", _refresh, "--workspace --data --policy --no-fallback --run-id")
     add("merge-retries", _merge_retries, "--workspace --data")
     add("export", _export, "--workspace")
     add("inspect", _inspect, "--workspace")
-    add("stream", _stream, "stream --workspace --data --interval")
+    add("stream", _stream, "stream --workspace --data --interval --max-batch-bytes")
     add("query", _query, "query --data --output")
     add("queries", _queries, "")
     return parser
@@ -133,13 +136,17 @@ def _catalog(options: argparse.Namespace) -> None:
 def _fetch(options: argparse.Namespace) -> None:
     """Ask the providers until no track without text waits for a response."""
     workspace = options.workspace
-    transport, limits = read_provider_settings(options.providers.read_text(encoding="utf-8"))
     tracks = workspace.catalog.read(options.dataset)
     if workspace.lyrics.exists():
         tracks = drop_known(tracks, with_text(workspace.lyrics.read()), TRACK_KEY)
     cutoff = None if options.max_age_days is None else datetime.now(UTC) - timedelta(options.max_age_days)
-    while fetch_missing(workspace, tracks, options.data, transport, limits, cutoff).counts["replies"]:
-        pass
+    fetch_all(workspace, tracks, options.data, _providers(options), cutoff)
+
+
+def _refetch(options: argparse.Namespace) -> None:
+    """Ask afresh for the tracks without text, landing in a new data folder, and merge the lyrics found."""
+    catalog = options.workspace.catalog.read(options.dataset)
+    refetch_lyrics(options.workspace, catalog, options.data, _providers(options))
 
 
 def _lyrics(options: argparse.Namespace) -> None:
@@ -187,26 +194,27 @@ def _inspect(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     """Process the files that have arrived in the data folder since this stream last ran."""
     workspace, spark, inbox = options.workspace, options.workspace.spark, options.data
-    watch = partial(watch_table, spark, inbox)
+    watch = partial(watch_table, spark, inbox, max_batch_bytes=options.max_batch_bytes)
+    watch_all = partial(watch_responses, spark, inbox, max_batch_bytes=options.max_batch_bytes)
     match options.stream:
         case "chart-files":
-            stream = charts.load_arriving_files(workspace, inbox)
+            stream = charts.load_arriving_files(workspace, inbox, options.max_batch_bytes)
         case "catalog":
             stream = charts.extend_catalog(workspace, watch("chart_rows"))
         case "catalog-from-files":
-            stream = charts.catalog_arriving_files(workspace, inbox)
+            stream = charts.catalog_arriving_files(workspace, inbox, options.max_batch_bytes)
         case "best-hits":
             stream = lyrics.track_best_hits(workspace, watch(SEARCH.table))
         case "page-texts":
             stream = lyrics.track_page_texts(workspace, watch(PAGE.table))
         case "enrichment":
-            stream = lyrics.keep_enriched(workspace, workspace.catalog.read(), watch_responses(spark, inbox))
+            stream = lyrics.keep_enriched(workspace, workspace.catalog.read(), watch_all())
         case "retries":
             stream = lyrics.fill_from_retries(workspace, workspace.lyrics.read(), watch("retry_results"))
         case "search-outcomes":
             stream = monitoring.count_search_outcomes(workspace, watch(SEARCH.table))
         case "throttling":
-            stream = monitoring.track_throttling(workspace, watch_responses(spark, inbox))
+            stream = monitoring.track_throttling(workspace, watch_all())
         case "search-pages":
             stream = monitoring.pair_searches_with_pages(workspace, watch(SEARCH.table), watch(PAGE.table))
     if options.interval:
@@ -234,6 +242,10 @@ def _table(options: argparse.Namespace, name: str) -> DataFrame:
     return read_table(options.workspace.spark, options.data, name)
 
 
+def _providers(options: argparse.Namespace) -> LiveProviders:
+    return LiveProviders(*read_provider_settings(options.providers.read_text(encoding="utf-8")))
+
+
 def _responses(options: argparse.Namespace) -> Responses:
     endpoints = PRIMARY_ENDPOINTS if options.no_fallback else ENDPOINTS
     return read_responses(options.workspace.spark, options.data, endpoints)

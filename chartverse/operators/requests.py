@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.operators.cascade import ATTEMPTS, gather_attempts
-from chartverse.schemas import ENDPOINTS, REQUEST_KEY, TRACK_KEY
+from chartverse.operators.keyed import first_per_key, lookup
+from chartverse.operators.responses import FETCH_ORDER, response_log
+from chartverse.schemas import ENDPOINTS, REQUEST_KEY, TRACK_KEY, Responses
+from chartverse.sources.providers import PASSING_FAILURES
 
 # Two searches and a page at the primary provider, then two searches and two texts at the fallback.
 MAX_REQUESTS_PER_TRACK = 7
@@ -58,6 +61,20 @@ def trace(planned: DataFrame) -> DataFrame:
     )
 
 
+def request_counts(planned: DataFrame, responses: Responses) -> DataFrame:
+    """Per track, its distinct ``requests`` and those ``given_up``: their last attempt was a passing failure."""
+    last = first_per_key(response_log(responses), REQUEST_KEY, [F.desc(name) for name in FETCH_ORDER])
+    needed = trace(planned).select(*TRACK_KEY, *REQUEST_KEY).distinct()
+    return (
+        lookup(needed, last, REQUEST_KEY)
+        .groupBy(*TRACK_KEY)
+        .agg(
+            F.expr("int(count(*)) AS requests"),
+            F.expr(f"int(count_if(status IS NULL OR status IN {PASSING_FAILURES})) AS given_up"),
+        )
+    )
+
+
 def worklist(planned: DataFrame, stale_before: datetime | None = None) -> DataFrame:
     """The distinct requests to send next, with the number of ``tracks`` waiting for each.
 

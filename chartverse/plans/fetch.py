@@ -2,42 +2,29 @@
 
 from __future__ import annotations
 
-import secrets
-import time
-from collections.abc import Iterable, Iterator, Mapping
+import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartverse.operators.answers import resolve_only
+from chartverse.operators.backfill import pending_tracks
 from chartverse.operators.cascade import track_queries
-from chartverse.operators.frames import stack
+from chartverse.operators.catalog import with_queries
 from chartverse.operators.keyed import drop_known, first_per_key
 from chartverse.operators.requests import MAX_REQUESTS_PER_TRACK, plan_requests, worklist
-from chartverse.operators.responses import HTTP_OK, HTTP_THROTTLED
+from chartverse.operators.responses import HTTP_OK, HTTP_THROTTLED, response_log
 from chartverse.plans.counts import counting, job
-from chartverse.schemas import ENDPOINTS, REQUEST_KEY, TRACK_KEY, Endpoint
+from chartverse.plans.lyrics import update_lyrics
+from chartverse.schemas import ENDPOINTS, REQUEST_KEY, TRACK_KEY, Endpoint, Responses
 from chartverse.scratch import materialize
-from chartverse.sources.folders import Folder
-from chartverse.sources.providers import RateLimit, Transport
-from chartverse.sources.tables import read_responses, table_path
+from chartverse.sources.sending import Providers
+from chartverse.sources.tables import read_landed, table_path
 from chartverse.sources.workspace import Workspace
 
-_REPLY_SCHEMA = pa.schema(
-    {
-        "kind": pa.string(),
-        "request_key": pa.string(),
-        "response_id": pa.int64(),
-        "status": pa.int32(),
-        "payload": pa.string(),
-        "fetched_at": pa.timestamp("us", "UTC"),
-    }
-)
-
 
 def stale_cutoff(searches: DataFrame, max_age: timedelta) -> datetime | None:
     """The instant ``max_age`` before the newest search; None without searches, so that nothing is stale."""
@@ -75,26 +62,6 @@ def publish_rounds(workspace: Workspace, traced: DataFrame) -> DataFrame:
     return asked.read()
 
 
-def send_requests(requests: DataFrame, transport: Transport, limits: Mapping[str, RateLimit]) -> DataFrame:
-    """Send every request from the executors and return one row per reply, throttled ones included.
-
-    ``limits`` is keyed by provider, and requests to any other provider are not sent. The replies are stored
-    before they are returned, so that reading them twice does not ask twice. Only a lost task repeats its
-    requests.
-    """
-    replies = []
-    for provider, limit in limits.items():
-        kinds = [endpoint.kind for endpoint in ENDPOINTS if endpoint.provider == provider]
-        lanes = (
-            requests.where(F.col("kind").isin(kinds))
-            .select(*REQUEST_KEY)
-            .repartition(limit.connections, *REQUEST_KEY)
-        )
-        send = partial(_send_paced, transport=transport, limit=limit)
-        replies.append(lanes.mapInArrow(send, from_arrow_schema(_REPLY_SCHEMA)))
-    return materialize(stack(replies), "replies")
-
-
 def land_replies(replies: DataFrame, data_dir: str, endpoints: Iterable[Endpoint] = ENDPOINTS) -> None:
     """Append replies to the response tables of their endpoints."""
     for endpoint in endpoints:
@@ -104,7 +71,7 @@ def land_replies(replies: DataFrame, data_dir: str, endpoints: Iterable[Endpoint
             "status",
             f"payload AS {endpoint.payload}",
             "fetched_at",
-            "current_timestamp() AS landed_at",
+            "greatest(fetched_at, current_timestamp()) AS landed_at",
         )
         rows.write.mode("append").parquet(table_path(data_dir, endpoint.table))
 
@@ -114,49 +81,71 @@ def fetch_missing(
     workspace: Workspace,
     tracks: DataFrame,
     data_dir: str,
-    transport: Transport,
-    limits: Mapping[str, RateLimit],
+    providers: Providers,
     stale_before: datetime | None = None,
+    archive: Responses | None = None,
 ) -> dict[str, int]:
-    """Send the next request of every waiting track and append the replies to the tables in ``data_dir``.
+    """Send the next request of every waiting track and append every attempt to the tables in ``data_dir``.
 
-    Only the providers in ``limits`` are asked. A reply can lead to a further request, so repeat this until
-    it reports no ``replies``.
+    Replies land chunk by chunk, and what has landed is not asked for again, so a stopped run can simply be
+    repeated. ``archive`` holds further responses that count as landed but are only read. A reply can lead to
+    another request, which ``fetch_all`` goes on to send.
     """
-    spark = workspace.spark
-    endpoints = [endpoint for endpoint in ENDPOINTS if endpoint.provider in limits]
-    for endpoint in endpoints:
-        Folder(spark, table_path(data_dir, endpoint.table)).make()
-    resolved = resolve_only(read_responses(spark, data_dir, endpoints), track_queries(tracks))
-    requests = publish_worklist(workspace, plan_requests(tracks, resolved), stale_before)
-    replies = send_requests(requests, transport, limits)
-    land_replies(replies, data_dir, endpoints)
-    counts = replies.selectExpr(
-        "count(*) AS replies",
-        f"count_if(status = {HTTP_OK}) AS ok",
-        f"count_if(status = {HTTP_THROTTLED}) AS throttled",
-    )
-    return counts.first().asDict()
-
-
-def _send_paced(
-    batches: Iterator[pa.RecordBatch], transport: Transport, limit: RateLimit
-) -> Iterator[pa.RecordBatch]:
-    """Send one task's requests in turn, at that task's share of the rate."""
-    interval = limit.connections / limit.requests_per_second
-    due = time.monotonic()
-    for request in (request for batch in batches for request in batch.to_pylist()):
-        for attempt in range(limit.retries + 1):
-            time.sleep(max(0, due - time.monotonic()))
-            due, fetched_at = time.monotonic() + interval, datetime.now(UTC)
-            status, payload = transport(request["kind"], request["request_key"])
-            reply = {
-                "response_id": secrets.randbits(63),
-                "status": status,
-                "payload": payload,
-                "fetched_at": fetched_at,
-            }
-            yield pa.RecordBatch.from_pylist([request | reply], _REPLY_SCHEMA)
-            if status != HTTP_THROTTLED:
-                break
-            due = max(due, time.monotonic() + limit.pause_seconds * 2**attempt)
+    endpoints = [endpoint for endpoint in ENDPOINTS if endpoint.provider in providers.limits]
+    landed = read_landed(workspace.spark, data_dir, endpoints)
+    known = {endpoint: rows.unionByName(archive[endpoint]) for endpoint, rows in landed.items()} if archive else landed
+    planned = plan_requests(tracks, resolve_only(known, track_queries(tracks)))
+    requests = publish_worklist(workspace, planned, stale_before)
+
+    statuses: Counter[int | None] = Counter()
+    latest = None
+    for chunk in _chunks(requests.where(F.col("kind").isin([each.kind for each in endpoints])), providers):
+        latest = latest or _last_fetch(response_log(landed))
+        replies = providers.send(chunk, latest)
+        tally = replies.groupBy("kind", "status").agg(F.count("*"), F.unix_micros(F.max("fetched_at"))).collect()
+        land_replies(replies, data_dir, [each for each in endpoints if any(row.kind == each.kind for row in tally)])
+        for _, status, count, fetched in tally:
+            statuses[status] += count
+            latest = max(latest, fetched)
+    return {"replies": statuses.total(), "ok": statuses[HTTP_OK], "throttled": statuses[HTTP_THROTTLED]}
+
+
+@job
+def fetch_all(
+    workspace: Workspace,
+    tracks: DataFrame,
+    data_dir: str,
+    providers: Providers,
+    stale_before: datetime | None = None,
+) -> dict[str, int]:
+    """Fetch hop by hop until none of ``tracks`` waits for a response."""
+    tracks, replies = materialize(with_queries(tracks), "waiting"), 0
+    if not tracks.isEmpty():
+        while more := fetch_missing(workspace, tracks, data_dir, providers, stale_before).counts["replies"]:
+            replies += more
+    return {"replies": replies}
+
+
+@job
+def refetch_lyrics(workspace: Workspace, catalog: DataFrame, run_dir: str, providers: Providers) -> dict[str, int]:
+    """Ask afresh for every stored track without text, then merge what was found into the store.
+
+    Only the responses in ``run_dir`` count. A new folder starts a new run, and the same one resumes it.
+    """
+    fetched = fetch_all(workspace, pending_tracks(catalog, workspace.lyrics.read()), run_dir, providers)
+    merged = update_lyrics(workspace, catalog, read_landed(workspace.spark, run_dir), start_stores=False)
+    return fetched.counts | merged.counts
+
+
+def _chunks(requests: DataFrame, providers: Providers) -> Iterator[DataFrame]:
+    count = math.ceil(requests.count() / providers.chunk_requests)
+    numbered = requests.withColumn("chunk", F.pmod(F.xxhash64(*REQUEST_KEY), count))
+    if count > 1:
+        # Sorted files let each chunk's scan skip the others.
+        numbered = materialize(numbered.sortWithinPartitions("chunk"), "chunks")
+    return (numbered.where(F.col("chunk") == number) for number in range(count))
+
+
+def _last_fetch(responses: DataFrame) -> int:
+    """Pacing goes on from this instant, in microseconds."""
+    return responses.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0

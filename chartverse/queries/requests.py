@@ -1,4 +1,4 @@
-"""Plan and account for the requests to the providers."""
+"""Plan, send and account for the requests to the providers."""
 
 from __future__ import annotations
 
@@ -7,15 +7,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from chartverse.operators.answers import resolve_all, resolve_only
-from chartverse.operators.backfill import pending_tracks
+from chartverse.operators.backfill import changes_between, pending_tracks
 from chartverse.operators.cascade import track_queries
-from chartverse.operators.requests import plan_requests, trace
-from chartverse.plans.fetch import publish_rounds, publish_worklist, stale_cutoff
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import lookup
+from chartverse.operators.requests import plan_requests, request_counts, trace
+from chartverse.operators.responses import as_requests
+from chartverse.plans.fetch import fetch_missing, publish_rounds, publish_worklist, refetch_lyrics, stale_cutoff
+from chartverse.plans.lyrics import import_lyrics
 from chartverse.reports import providers
-from chartverse.schemas import REQUEST_KEY, SEARCH
-from chartverse.sources.tables import read_responses, read_table, read_tables
+from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, SEARCH, TRACK_KEY
+from chartverse.sources.providers import RateLimit
+from chartverse.sources.sending import RecordedProviders
+from chartverse.sources.tables import read_landed, read_responses, read_table, read_tables
 from chartverse.sources.workspace import Workspace
 
+# The requests per second at which each provider's recording is replayed.
+RECORDED_RATES = {"primary": 5, "fallback": 2}
+
 
 def request_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each track's result: the requests made for it, in order, and whether each has landed."""
@@ -47,6 +56,41 @@ def request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.request_budget(request_trace(spark, data_dir))
 
 
+def fetch_and_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the worklist to the recorded providers within their rate limits, and return what landed."""
+    workspace = Workspace.scratch(spark)
+    catalog, landing = read_table(spark, data_dir, "catalog_tracks"), workspace.path("landed")
+    fetch_missing(workspace, catalog, landing, _recorded(spark, data_dir), archive=read_responses(spark, data_dir))
+    return stack(
+        as_requests(rows, endpoint, "landed_at", f"{endpoint.payload} AS payload")
+        for endpoint, rows in read_landed(spark, landing).items()
+    )
+
+
+def refetch_missing_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask the recorded providers afresh for every track without text, and merge the lyrics into the store."""
+    catalog, stored = read_tables(spark, data_dir, "catalog_tracks", "stored_lyrics")
+    workspace = Workspace.scratch(spark)
+    import_lyrics(workspace, stored)
+    refetch_lyrics(workspace, catalog, workspace.path("landed"), _recorded(spark, data_dir))
+
+    pending, landed = pending_tracks(catalog, stored), read_landed(spark, workspace.path("landed"))
+    effort = request_counts(plan_requests(pending, resolve_all(landed)), landed)
+    return lookup(changes_between(stored, workspace.lyrics.read()), effort, TRACK_KEY).selectExpr(
+        *LYRICS_COLUMNS,
+        "action = 'recovered' AS recovered",
+        "zeroifnull(requests) AS requests",
+        "zeroifnull(given_up) AS given_up",
+    )
+
+
+def _recorded(spark: SparkSession, data_dir: str) -> RecordedProviders:
+    """A recording has no limit on connections, so each rate is shared out between all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    limits = {provider: RateLimit(rate, connections=cores) for provider, rate in RECORDED_RATES.items()}
+    return RecordedProviders(read_table(spark, data_dir, "provider_replies"), limits)
+
+
 def _planned(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_requests(
         read_table(spark, data_dir, "catalog_tracks"), resolve_all(read_responses(spark, data_dir))

@@ -80,6 +80,9 @@ TABLE_SCHEMAS = {
         " search_term string, lyrics_source string, lyrics string, finished_at timestamp"
     ),
     "match_reviews": "review_id bigint, query string, url string, is_match boolean, reviewed_at timestamp",
+    "provider_replies": (
+        "reply_id bigint, kind string, request_key string, status int, payload string, retry_after int"
+    ),
     "pages": "page_id bigint, url string, html string",
     **{endpoint.table: endpoint.schema for endpoint in ENDPOINTS},
 }

@@ -10,30 +10,45 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from string import Template
+from typing import NamedTuple
 from urllib.parse import quote, urlencode, urlsplit
 
 from chartverse.schemas import ENDPOINTS
 
-# An HTTP status and payload; both are None if nothing came back.
-Reply = tuple[int | None, str | None]
+
+class Reply(NamedTuple):
+    """An HTTP status, a payload and the seconds to wait before asking again. All are None if nothing came back."""
+
+    status: int | None = None
+    payload: str | None = None
+    retry_after: int | None = None
+
 
 # Sends one request, given its kind and key. It runs inside tasks, so it must be picklable.
 Transport = Callable[[str, str], Reply]
 
-NO_REPLY: Reply = (None, None)
+NO_REPLY = Reply()
+
+# The statuses after which it is worth asking again, as it is when nothing came back.
+PASSING_FAILURES = (429, 500, 502, 503)
 
 
 @dataclass(frozen=True)
 class RateLimit:
     """What one provider allows. The rate is shared out evenly between ``connections`` tasks.
 
-    A throttled request is sent up to ``retries`` more times, after a pause that doubles each time.
+    After a passing failure, a request is sent up to ``retries`` more times. The pause before it doubles each time,
+    or is as long as the provider asks if that is longer, and never exceeds ``max_pause_seconds``.
     """
 
     requests_per_second: float
     connections: int = 4
-    retries: int = 2
+    retries: int = 3
     pause_seconds: float = 5
+    max_pause_seconds: float = 900
+
+    def pause_after(self, attempt: int, reply: Reply) -> float:
+        return min(max(self.pause_seconds * 2**attempt, reply.retry_after or 0), self.max_pause_seconds)
 
 
 @dataclass(frozen=True)
@@ -83,7 +98,8 @@ class HttpTransport:
             return NO_REPLY
         try:
             with self._open(request) as response:
-                return response.status, response.read().decode("utf-8", "replace")
+                payload, wait = response.read().decode("utf-8", "replace"), response.headers.get("Retry-After", "")
+                return Reply(response.status, payload, int(wait) if wait.isdecimal() else None)
         except (OSError, HTTPException):
             return NO_REPLY
 

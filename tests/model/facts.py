@@ -270,3 +270,21 @@ class Facts:
             kept = stored.but(lyrics=stored.lyrics or None, action="kept")
             rows.append(laid_over(kept, retry).but(action="recovered") if retry.lyrics else kept)
         return rows
+
+
+class Refetched(Facts):
+    """The same tables, but the only responses are the attempts that the recorded providers would answer."""
+
+    PASSING = (None, 429, 500, 502, 503)
+
+    @cached_property
+    def recording(self):
+        return group(sorted(self.table("provider_replies"), key=lambda row: row.reply_id), "kind", "request_key")
+
+    def attempts(self, kind, key):
+        replies = [*self.recording.get((kind, key), []), *[NOTHING] * 4][:4]
+        return replies[: next((n for n, reply in enumerate(replies, 1) if reply.status not in self.PASSING), 4)]
+
+    def current(self, kind, key, before=None):
+        last = self.attempts(kind, key)[-1]
+        return last.but(query=key, body=last.payload, html=last.payload)

@@ -283,11 +283,14 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "_x",
         "a%20b+c (1).csv",
         "ñ:*?[a].gz",
+        "еженедельный чарт по всем регионам за последнюю неделю (копия).csv",
+        "x\n/" * 2000,
+        "",
         "regional-XA-weekly-2023-01-05.csv",
         "regional-xa-weekly-2023-02-30.csv",
     ]
     files += [("old", name, pick([None, HEADER])) for name in strays] + [
-        (dataset, files[0][1], "") for dataset in ("NEW", "_tmp", "..")
+        (dataset, files[0][1], "") for dataset in ("NEW", "_tmp", "..", "", "%surrogates")
     ]
 
     return tables | {
@@ -318,4 +321,17 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for review_id in range(400)
         ],
         "pages": [{"page_id": page_id, "html": html} for page_id, html in enumerate(_PAGES * 2)],
+        "provider_replies": [
+            {
+                "reply_id": rng.getrandbits(60),
+                "kind": endpoint.kind,
+                "request_key": key,
+                "status": pick([200] * 8 + [429, 429, 500, 502, 503, 403, None]),
+                "payload": payload(),
+                "retry_after": pick([None, None, -1, 0, 900]),
+            }
+            for endpoint, (keys, payload) in zip(ENDPOINTS, payloads)
+            for key in keys
+            for _ in range(pick([0, 1, 2, 3, 7]))
+        ],
     }

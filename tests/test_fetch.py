@@ -7,19 +7,23 @@ import sys
 import urllib.error
 import urllib.request
 import urllib.response
+from collections import Counter
 from datetime import UTC, datetime
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
-from chartverse.plans.fetch import fetch_missing, publish_rounds, send_requests
-from chartverse.plans.lyrics import update_lyrics
+from chartverse.plans.fetch import fetch_all, fetch_missing, land_replies, publish_rounds, refetch_lyrics
+from chartverse.plans.lyrics import import_lyrics, update_lyrics
 from chartverse.sources.providers import NO_REPLY, RateLimit, read_provider_settings
+from chartverse.sources.sending import LiveProviders, RecordedProviders
 from chartverse.sources.snapshots import AppendTable
-from chartverse.sources.tables import read_responses
+from chartverse.sources.tables import read_responses, read_table
 from tests import tables
 from tests.compare import records, tuples
+from tests.model.facts import group
 from tests.tables import frame, track
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,11 +41,14 @@ def made_up_providers(kind, key):
     return (200, KNOWN[kind, key]) if (kind, key) in KNOWN else (404, None)
 
 
+PROVIDERS = LiveProviders(made_up_providers, FAST)
+
+
 def test_fetching_from_nothing_asks_for_each_request_once(spark, workspace, tmp_path):
     tracks = frame(spark, "catalog_tracks", [track("a", "Luna"), track("b", "Luna (En Vivo)")])
 
     def fetch(stale_before=None):
-        return fetch_missing(workspace, tracks, str(tmp_path), made_up_providers, FAST, stale_before).counts
+        return fetch_missing(workspace, tracks, str(tmp_path), PROVIDERS, stale_before).counts
 
     assert [fetch()["replies"] for _ in range(5)] == [1, 1, 1, 1, 0]
     update_lyrics(workspace, tracks, read_responses(spark, str(tmp_path)))
@@ -53,7 +60,7 @@ def test_the_rate_limit_holds_across_connections(spark):
     requests = spark.range(60).selectExpr(
         "IF(id < 30, 'search', 'page') AS kind", "string(id) AS request_key"
     )
-    replies = send_requests(requests, made_up_providers, {"primary": RateLimit(20, connections=3)})
+    replies = LiveProviders(made_up_providers, {"primary": RateLimit(20, connections=3)}).send(requests)
     times = sorted(reply.fetched_at for reply in records(replies))
     assert len(times) == 60
     assert all((later - earlier).total_seconds() >= 1 for earlier, later in zip(times, times[20 + 3 :]))
@@ -63,12 +70,67 @@ def test_the_rate_limit_holds_across_connections(spark):
 def test_throttled_requests_are_retried_after_growing_pauses(spark):
     requests = spark.sql("VALUES ('search', 'a'), ('fallback_search', 'b') AS requests(kind, request_key)")
     limits = {"primary": RateLimit(1000, retries=2, pause_seconds=0.2)}
-    replies = records(send_requests(requests, lambda kind, key: (429, None), limits))
+    replies = records(LiveProviders(lambda kind, key: (429, None), limits).send(requests))
     first, second, third = sorted(reply.fetched_at for reply in replies)
     assert (second - first).total_seconds() >= 0.2 and (third - second).total_seconds() >= 0.4
     assert len({reply.response_id for reply in replies}) == 3
 
 
+def test_a_restart_repeats_one_chunk_at_most_and_sends_the_rest(spark, workspace, tmp_path, monkeypatch):
+    tracks = frame(spark, "catalog_tracks", [track(str(number), f"song {number}") for number in range(60)])
+    log, landing, chunks = tmp_path / "sent.txt", str(tmp_path / "landed"), []
+
+    def logged(kind, key):
+        with log.open("a") as sent:
+            print(key, file=sent)
+        return 404, None
+
+    def stop_at_the_third_chunk(replies, *where):
+        chunks.append({reply.request_key for reply in records(replies)})
+        if len(chunks) == 3:
+            raise KeyboardInterrupt
+        land_replies(replies, *where)
+
+    providers = LiveProviders(logged, {"primary": FAST["primary"]}, chunk_requests=15)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("chartverse.plans.fetch.land_replies", stop_at_the_third_chunk)
+        fetch_all(workspace, tracks, landing, providers)
+    fetch_all(workspace, tracks, landing, providers)
+
+    terms = Counter(f"song {number}{credit}" for number in range(60) for credit in ("", " by artist"))
+    assert Counter(log.read_text().splitlines()) == terms + Counter(chunks[-1])
+    assert Counter(row.query for row in records(read_table(spark, landing, "search_responses"))) == terms
+
+
+def test_a_recording_is_replayed_in_order_with_the_waits_it_asks_for(spark):
+    answers = {"slow": [(429, 900), (503, -1), (200, None), (500, None)], "gone": [(404, None)], "cut": [(502, 0)]}
+    rows = [
+        {"reply_id": number, "kind": "page", "request_key": key, "status": status, "retry_after": wait}
+        for key, replies in answers.items()
+        for number, (status, wait) in enumerate(replies)
+    ]
+    providers = RecordedProviders(frame(spark, "provider_replies", rows[::-1]), {"primary": RateLimit(5)})
+    requests = spark.createDataFrame([("page", key) for key in (*answers, "unknown")], ["kind", "request_key"])
+    sent = group(sorted(records(providers.send(requests)), key=lambda reply: reply.fetched_at), "request_key")
+    assert {key: [reply.status for reply in replies] for key, replies in sent.items()} == {
+        "slow": [429, 503, 200], "gone": [404], "cut": [502, None, None, None], "unknown": [None] * 4
+    }
+    waits = [(later.fetched_at - earlier.fetched_at).total_seconds() for earlier, later in pairwise(sent["slow"])]
+    assert waits == [900, 10]
+
+
+def test_a_refetch_fills_the_store_and_then_has_nothing_to_do(spark, workspace, tmp_path):
+    tracks = frame(spark, "catalog_tracks", [track("a", "Luna"), track("unstored", "Sol")])
+    import_lyrics(workspace, frame(spark, "stored_lyrics", [track("a")]))
+    counts = refetch_lyrics(workspace, tracks, str(tmp_path / "first"), PROVIDERS).counts
+    assert [counts[name] for name in ("replies", "pending", "recovered", "written")] == [4, 1, 1, 1]
+
+    version = workspace.lyrics.current()
+    counts = refetch_lyrics(workspace, tracks, str(tmp_path / "second"), PROVIDERS).counts
+    assert [counts[name] for name in ("replies", "already_filled", "written")] == [0, 1, 0]
+    assert workspace.lyrics.current() == version and not (tmp_path / "second").exists()
+
+
 def test_planning_the_fetch_loop_resumes_after_the_last_worklist(spark, workspace, monkeypatch):
     steps = "VALUES ('a', 1, 'x'), ('a', 2, 'y'), ('a', 3, 'z'), ('b', 1, 'y'), ('b', 2, 'z'), ('b', 3, 'w')"
     traced = spark.sql(f"{steps} AS steps(uri, step, request_key)").selectExpr(
@@ -115,8 +177,8 @@ def test_requests_are_encoded_and_stay_on_their_host(transport):
 @pytest.mark.parametrize(
     ("outcome", "reply"),
     [
-        (urllib.response.addinfourl(io.BytesIO("ñ".encode()), {}, "", 200), (200, "ñ")),
-        (urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
+        (urllib.response.addinfourl(io.BytesIO("ñ".encode()), {}, "", 200), (200, "ñ", None)),
+        (urllib.error.HTTPError("", 429, "", {"Retry-After": "7"}, io.BytesIO(b"wait")), (429, "wait", 7)),
         (TimeoutError(), NO_REPLY),
     ],
 )

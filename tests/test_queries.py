@@ -18,7 +18,7 @@ from chartverse.queries.index import all_queries
 from chartverse.schemas import TABLE_SCHEMAS
 from tests.compare import assert_same_rows
 from tests.model import expected, values
-from tests.model.facts import KINDS, NOTHING, Facts, Row, group, present, unique, with_term
+from tests.model.facts import KINDS, NOTHING, Facts, Refetched, Row, fetch_order, group, present, unique, with_term
 from tests.tables import odd_tables, write_tables
 
 QUERIES = all_queries()
@@ -104,6 +104,16 @@ def test_equals_the_result_of_its_sql(name, result, rows, facts):
         assert_same_rows(rows, [dict(zip(stated.columns, row)) for row in stated.fetchall()], stated.columns)
 
 
+@query("fetch_and_land_responses")
+def test_every_attempt_at_exactly_the_worklist_lands(rows, facts):
+    landed, recorded = group(sorted(rows, key=fetch_order), "kind", "request_key"), Refetched(facts.data_dir)
+    assert landed.keys() == group(expected.request_worklist(facts), "kind", "request_key").keys()
+    for request, attempts in landed.items():
+        wanted = [(reply.status, reply.payload) for reply in recorded.attempts(*request)]
+        assert [(attempt.status, attempt.payload) for attempt in attempts] == wanted
+        assert all(attempt.landed_at >= attempt.fetched_at for attempt in attempts)
+
+
 @query("approx_catalog_size")
 def test_catalog_size_is_within_five_percent(rows, facts):
     cells = [
