@@ -10,6 +10,7 @@ from chartverse.functions.text import letters_and_digits, main_artist, sung_word
 from chartverse.operators.cascade import Policy, gather_attempts, winner
 from chartverse.operators.catalog import with_queries
 from chartverse.operators.keyed import first_per_key, lookup
+from chartverse.operators.pages import INSTRUMENTAL_NOTICE
 from chartverse.operators.search import current_hits, judge_hits
 from chartverse.schemas import TRACK_KEY
 
@@ -89,16 +90,23 @@ def suspect_matches(catalog: DataFrame, resolved: DataFrame) -> DataFrame:
 def text_agreement(resolved: DataFrame) -> DataFrame:
     """For each query with text at both providers, the share of distinct words that the two texts share.
 
-    A low share means that one of the two matches is another song.
+    A low share means that one of the two matches is another song. Where there is nothing to compare, ``agreement``
+    is null and ``not_compared`` says why: the page is an ``instrumental``, or a text has ``no_words``.
     """
-    texts = resolved.where("state = 'TEXT'").select("query", "provider", sung_words("lyrics").alias("words"))
-    both = texts.groupBy("query").pivot("provider", ["primary", "fallback"]).agg(F.first("words")).dropna()
-    shared = "size(array_intersect(primary, fallback))"
+    words = F.when(F.col("lyrics") != INSTRUMENTAL_NOTICE, sung_words("lyrics"))
+    texts = resolved.where("state = 'TEXT'").select("query", "provider", F.struct(words.alias("words")).alias("text"))
+    both = texts.groupBy("query").pivot("provider", ["primary", "fallback"]).agg(F.first("text")).dropna()
+    reason = """CASE
+        WHEN primary.words IS NULL OR fallback.words IS NULL THEN 'instrumental'
+        WHEN size(primary.words) = 0 OR size(fallback.words) = 0 THEN 'no_words'
+    END"""
+    shared, distinct = (f"size({how}(primary.words, fallback.words))" for how in ("array_intersect", "array_union"))
     return both.selectExpr(
         "query",
-        "size(primary) AS primary_words",
-        "size(fallback) AS fallback_words",
-        f"try_divide({shared}, size(array_union(primary, fallback))) AS agreement",
+        "zeroifnull(array_size(primary.words)) AS primary_words",
+        "zeroifnull(array_size(fallback.words)) AS fallback_words",
+        f"IF({reason} IS NULL, {shared} / {distinct}, NULL) AS agreement",
+        f"{reason} AS not_compared",
     )
 
 

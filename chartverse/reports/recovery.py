@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.guards import PASSED
-from chartverse.operators.backfill import with_text, without_text
+from chartverse.functions.text import squeeze_whitespace
+from chartverse.operators.backfill import without_text
 from chartverse.operators.keyed import first_per_key, lookup
 from chartverse.operators.pages import current_pages
 from chartverse.operators.search import current_hits, judge_hits
@@ -17,9 +18,9 @@ def sibling_lyrics(clusters: DataFrame, stored: DataFrame) -> DataFrame:
     """For each stored track without text, the text of another release of the same song.
 
     Where the stored rows of a cluster disagree, the text with the most ``votes`` wins, then that of the
-    least uri, which is named as ``donor_uri``.
+    least uri, which is named as ``donor_uri``. A text of white space alone is never offered.
     """
-    donors = with_text(stored).join(clusters, "uri")
+    donors = stored.where(squeeze_whitespace("lyrics") != "").join(clusters, "uri")
     texts = donors.groupBy("cluster_uri", "lyrics").agg(
         F.expr("min(uri) AS donor_uri"), F.expr("count(*) AS votes")
     )

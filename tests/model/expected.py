@@ -13,6 +13,7 @@ from tests.model import values
 from tests.model.facts import (
     KINDS,
     NOTHING,
+    Refetched,
     Row,
     best_hit,
     catalogs,
@@ -311,9 +312,13 @@ def provider_text_agreement(facts):
     for query in facts.fetches("search"):
         texts = facts.primary(query).lyrics, facts.fallback(query).lyrics
         if all(texts):
-            one, other = (values.words(re.sub(r"\[[^][]*\]", " ", text)) for text in texts)
-            agreement = values.jaccard(one, other) if one or other else None
-            yield Row(query=query, primary_words=len(one), fallback_words=len(other), agreement=agreement)
+            sung = ["" if text == "This song is an instrumental" else text for text in texts]
+            one, other = (values.words(re.sub(r"\[[^][]*\]", " ", text)) for text in sung)
+            row = Row(query=query, primary_words=len(one), fallback_words=len(other))
+            if one and other:
+                yield row.but(agreement=values.jaccard(one, other))
+            else:
+                yield row.but(not_compared="no_words" if all(sung) else "instrumental")
 
 
 def later_hits_with_text(facts):
@@ -456,6 +461,14 @@ def backfill_lyrics(facts):
     ]
 
 
+def refetch_missing_lyrics(facts):
+    fresh = Refetched(facts.data_dir)
+    needed = {(track.dataset, track.uri): set(fresh.walk(track)[1]) for track in pending_tracks(facts)}
+    for row in backfill_lyrics(fresh):
+        statuses = [fresh.current(*request).status for request in needed.get((row.dataset, row.uri), ())]
+        yield row.but(requests=len(statuses), given_up=sum(status in fresh.PASSING for status in statuses))
+
+
 def weekly_refresh(facts):
     grown = unique(append_catalog(facts), "dataset", "uri")
     return [
@@ -686,7 +699,7 @@ def lyrics_from_sibling_tracks(facts):
         offers = [
             (-len(same), min(present(same, "uri")), text)
             for text, same in group(rows, "lyrics").items()
-            if text
+            if text and text.strip()
         ]
         if offers:
             votes, donor, text = min(offers)
