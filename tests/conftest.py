@@ -38,7 +38,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=pytest.ExitCode.USAGE_ERROR)
+    return f"{folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
