@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_SETTING = "spark.chartverse.maxBroadcastBytes"
@@ -41,10 +41,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a job may broadcast of data that grows with its input."""
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame, row_bytes: str) -> bool:
-    """Measure ``rows``, by summing the SQL expression ``row_bytes``, against the session's broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < limit
+    """Measure ``rows``, by summing the SQL expression ``row_bytes``, against the broadcast limit."""
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: str) -> DataFrame:
