@@ -9,7 +9,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartverse.llm.decontamination import drop_contaminated
 from chartverse.llm.frames import settle
