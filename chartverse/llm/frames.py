@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from chartverse.llm.arrays import slices_by_weight
 from chartverse.scratch import materialize
@@ -36,7 +37,7 @@ def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]:
 def annotate(
     docs: DataFrame,
     name: str,
-    data_type: str,
+    data_type: DataType | str,
     compute: Callable[..., pa.Array],
     *more: Column | str,
     max_bytes: int = BATCH_BYTES,

@@ -14,13 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chartverse.llm.arrays import find_sorted, owners_of
 from chartverse.llm.frames import annotate
 from chartverse.llm.license_templates import Template, standard_templates
 from chartverse.llm.words import LOWER_ALPHANUMERIC, Words, split_words
 
-MATCHES_SCHEMA = "array<struct<license: string, dice: double, start: int, end: int>>"
 MATCHES_TYPE = pa.list_(
     pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int32(), "end": pa.int32()})
 )
@@ -41,7 +41,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     empty too, has an empty list.
     """
     matcher = LicenseMatcher(standard_templates() if templates is None else templates, min_dice)
-    return annotate(docs, "licenses", MATCHES_SCHEMA, matcher.match)
+    return annotate(docs, "licenses", from_arrow_type(MATCHES_TYPE), matcher.match)
 
 
 class _Passage(NamedTuple):

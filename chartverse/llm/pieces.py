@@ -27,7 +27,7 @@ from chartverse.llm.arrays import (
     ranges,
     run_offsets,
 )
-from chartverse.llm.frames import annotate, bound_batches
+from chartverse.llm.frames import annotate, bound_batches, whole_text
 from chartverse.llm.piece_model import CHARACTER_CLASSES, EMPTY_HASH, NO_PIECE, PieceModel
 from chartverse.llm.words import HASH_STEP, code_points
 
@@ -57,6 +57,16 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return bound_batches(rows).withColumn("decoded", F.make_valid_utf8(decoded.cast("string")))
 
 
+def tokenize_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Per row: ``doc_id``, ``piece_ids``, ``n_pieces`` and whether decoding gives the text, ``round_trip``."""
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").alias("n_pieces"),
+        (F.col("decoded") == whole_text()).alias("round_trip"),
+    )
+
+
 def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     if model.adds_space:
         texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
