@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chartverse.llm.decontamination import drop_contaminated
 from chartverse.llm.frames import settle
 from chartverse.llm.language import fit_languages, keep_identified
-from chartverse.llm.queries import tokenize_and_verify
+from chartverse.llm.piece_model import load_piece_model
+from chartverse.llm.pieces import tokenize_and_verify
 from chartverse.llm.secret_scan import SecretLedger
 from chartverse.llm.simhash import drop_near_duplicates
 from chartverse.llm.tables import piece_model_path, read_table
@@ -48,7 +49,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document as piece ids, none for a null text, and check that they decode to the text."""
-    return tokenize_and_verify(spread(docs), piece_model_path())
+    return tokenize_and_verify(spread(docs), load_piece_model(piece_model_path()))
 
 
 STAGES = [
