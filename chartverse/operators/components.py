@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.operators.keyed import lookup
-from chartverse.scratch import checkpoint
+from chartverse.scratch import materialize
 
 # A task merges about this many edges at a time, because memory held by Python cannot spill.
 MERGED_AT_ONCE = 500_000
@@ -35,8 +35,11 @@ def connected_components(edges: DataFrame, merged_at_once: int = MERGED_AT_ONCE)
     schema = "node {0}, root {0}".format(edges.schema["node"].dataType.simpleString())
     merge = partial(_merge_locally, limit=merged_at_once)
     while True:
-        edges = checkpoint(edges.select("node", "root").mapInArrow(merge, schema))
-        if _only_stars(edges):
+        edges = materialize(edges.select("node", "root"), "edges")
+        # The fuller its partitions, the more a local merge saves, so they are packed to its limit.
+        tasks = edges.count() // merged_at_once + 1
+        edges = materialize(edges.coalesce(tasks).mapInArrow(merge, schema), "stars")
+        if tasks == 1 or _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
 

@@ -102,7 +102,8 @@ def test_rows_are_numbered_without_gaps(spark, events, max_broadcast_rows):
     assert records(found) == sorted(expected, key=lambda row: (row.key is not None, row.key, row.position))
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("merged_at_once", [150, 500_000])
+def test_components_follow_long_chains_and_hubs(spark, merged_at_once):
     names = [f"n{number:04d}" for number in random.Random(2).sample(range(1000), 1000)]
     chain, crowd, spokes, rising = names[:400], names[400:700], names[700:850], sorted(names[850:990])
     groups = [
@@ -113,7 +114,7 @@ def test_components_follow_long_chains_and_hubs(spark):
         *zip(names[990:]),
     ]
     memberships = [Row(node=name, group=number) for number, members in enumerate(groups) for name in members]
-    found = dict(tuples(connected_components(link_members(scattered(spark, memberships)))))
+    found = dict(tuples(connected_components(link_members(scattered(spark, memberships)), merged_at_once)))
     assert found == {
         name: min(part) for part in (chain, crowd, spokes, rising) for name in part if name != min(part)
     }
