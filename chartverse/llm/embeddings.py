@@ -24,6 +24,7 @@ from chartverse.llm.frames import bound_batches, map_groups, settle
 from chartverse.llm.groups import least_in_component
 from chartverse.llm.quantizer import RESIDUAL_CODES, RESIDUAL_PARTS, InvertedLists, in_blocks
 from chartverse.operators.components import merge_labels
+from chartverse.operators.frames import broadcast_if_small
 from chartverse.operators.keyed import lookup
 
 LINKS_SCHEMA = "node long, root long, links long"
@@ -123,10 +124,13 @@ def _tiles(coded: DataFrame, tile_size: int) -> GroupedData:
     key = ["label", "length", "list"]
     probes = coded.selectExpr("*", "size(embedding) AS length", "posexplode(lists) AS (probe, list)").drop("lists")
     blocks = probes.groupBy(*key).agg(
-        F.ceil(F.count("*") / tile_size).alias("query_blocks"),
-        F.ceil(F.count_if(F.col("probe") == 0) / tile_size).alias("member_blocks"),
+        F.expr(f"ceil(count(*) / {tile_size}) AS query_blocks"),
+        F.expr(f"count_if(probe = 0) div {tile_size} + 1 AS member_blocks"),
     )
-    probes = lookup(probes, blocks.where("member_blocks > 0"), key, "inner")
+    # Few lists are crowded, so the vectors are not usually shuffled to learn about theirs.
+    crowded = settle(blocks.where("query_blocks > 1"), "crowded-lists")
+    probes = lookup(probes, broadcast_if_small(crowded, "128 + length(string(label))"), key)
+    probes = probes.fillna(1, ["query_blocks", "member_blocks"])
     roles = """concat(
         transform(
             sequence(0, member_blocks - 1),
