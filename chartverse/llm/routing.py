@@ -105,16 +105,24 @@ def _match_bucket(rows: pa.Table) -> pa.Table:
 
 def _earlier_occurrences(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the windows whose hash an earlier document has, and of that hash in the earliest one."""
-    order = np.argsort(windows["hash"])
-    offsets = run_offsets(windows["hash"][order])
-    sizes = np.diff(offsets)
-    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    order = _perhaps_repeated(windows["hash"])
+    order = order[np.argsort(windows["hash"][order])]
+    sizes = np.diff(run_offsets(windows["hash"][order]))
     firsts, ids = np.cumsum(sizes) - sizes, windows["doc_id"][order]
     later = ids > np.repeat(np.minimum.reduceat(ids, firsts), sizes)
     sources = np.minimum.reduceat(np.where(later, len(windows), order), firsts)
     return order[later], np.repeat(sources, sizes)[later]
 
 
+def _perhaps_repeated(hashes: np.ndarray) -> np.ndarray:
+    """The places of all repeated hashes and of a few others. Sorting values is much faster than sorting places."""
+    place_bits = len(hashes).bit_length()
+    keys = np.sort((hashes << place_bits) + np.arange(len(hashes), dtype=np.uint64))
+    like_next = np.zeros(len(keys) + 1, bool)
+    like_next[1:-1] = np.diff(keys >> place_bits) == 0
+    return (keys[like_next[1:] | like_next[:-1]] % (1 << place_bits)).astype(np.int64)
+
+
 def _pack(windows: np.ndarray) -> bytes:
     """Put bytes of equal significance side by side, so that shuffle compression removes the unused ones."""
     return windows.view(np.uint8).reshape(-1, WINDOW.itemsize).T.tobytes()

@@ -5,12 +5,13 @@ becomes a suffix automaton. Documents are streamed through the automata for thei
 maximal spans of long enough matches are removed.
 
 Streaming every document through every shard would take quadratic time, so ``routing`` first says which stretches
-need which shard. The automata are broadcast if they are proven small. Beyond that, a join hands each one to just
-the tasks that need it, and the readers of a popular shard are split over as many tasks as they fill.
+need which shard. The automata of the most read shards are broadcast, as many as are proven to fit the limit. A
+join hands each of the others to just the tasks that need it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,19 +19,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chartverse.llm.automaton import SuffixAutomaton
 from chartverse.llm.frames import annotate, settle, unwrap, whole_text, wrap
 from chartverse.llm.routing import route_stretches
-from chartverse.llm.words import NON_SPACE, split_words
-from chartverse.operators.frames import broadcast_if_small, compute_once, fits_broadcast
+from chartverse.operators.frames import broadcast_if_small, broadcast_limit, compute_once, stack
 from chartverse.operators.keyed import lookup
 
-SPANS_TYPE = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-TRIMMED_TYPE = "kept_text string, removed array<struct<start: int, end: int>>, n_words long, n_removed long"
+TRIMMED_TYPE = pa.struct(
+    {
+        "kept_text": pa.string(),
+        "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})),
+        "n_words": pa.int64(),
+        "n_removed": pa.int64(),
+    }
+)
 
 # Two states of 24 bytes and three transitions of 10, the most that a word adds to a stored automaton.
 AUTOMATON_BYTES_PER_WORD = 80
+MAX_BROADCAST_SHARDS = 1000
 
 # A task streams this many times a shard's words, which makes loading the automaton a small part of its work.
 READS_PER_LOAD = 4
@@ -54,8 +62,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, shard_words: int = 50_0
 
     rows = wrap(docs, "doc_id", _version())
     found = lookup(rows, broadcast_if_small(spans, "128 + 32 * size(spans)"), ["doc_id", "version"])
-    trimmed = annotate(found.withColumn("text", F.col("row.text")), "trimmed", TRIMMED_TYPE, _trim, "spans")
-    return unwrap(trimmed, **{name: trimmed.trimmed[name] for name in trimmed.select("trimmed.*").columns})
+    texts = found.withColumn("text", F.col("row.text"))
+    trimmed = annotate(texts, "trimmed", from_arrow_type(TRIMMED_TYPE), _trim, "spans")
+    return unwrap(trimmed, **{field.name: F.col("trimmed")[field.name] for field in TRIMMED_TYPE})
 
 
 def _version() -> Column:
@@ -81,33 +90,49 @@ def _assign_shards(routes: DataFrame, shard_words: int) -> DataFrame:
 def _cut_stretches(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     cuts = stretches.groupBy("doc_id").agg(F.expr("collect_list(struct(shard, share, start, end)) AS cuts"))
     wanted = texts.join(broadcast_if_small(settle(cuts, "cuts"), "64 + 48 * size(cuts)"), "doc_id")
-    words = F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0)
-    cut = "struct(c.shard, c.share, c.start, c.end, array_join(slice(words, c.start + 1, c.end - c.start), ' ') AS text)"
-    worded = compute_once(wanted, "words", words)
-    return worded.select("doc_id", _version(), F.expr(f"transform(cuts, c -> {cut}) AS cuts")).select(
+    worded = compute_once(wanted, "words", F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0))
+
+    def with_text(cut: Column) -> Column:
+        return cut.withField("text", F.array_join(F.slice("words", cut.start + 1, cut.end - cut.start), " "))
+
+    return worded.select("doc_id", _version(), F.transform("cuts", with_text).alias("cuts")).select(
         "doc_id", "version", F.inline("cuts")
     )
 
 
 def _match_stretches(stretches: DataFrame, min_words: int) -> DataFrame:
-    reference = stretches.where("share IS NULL")
-    automata = (
-        reference.select("shard", "doc_id", "text")
-        .groupBy("shard")
-        .applyInArrow(_build_shard, "shard long, automaton binary")
-    )
-    if fits_broadcast(reference, f"octet_length(text) + {AUTOMATON_BYTES_PER_WORD} * (end - start + 1)"):
-        automata = F.broadcast(automata)
-    readers = (
-        stretches.where("share IS NOT NULL")
-        .groupBy("shard", "share")
-        .agg(F.expr("collect_list(struct(doc_id, version, start, text)) AS stretches"))
+    is_broadcast = F.col("shard").isin(_busiest_shards(stretches))
+    busy, quiet = stretches.where(is_broadcast), stretches.where(~is_broadcast)
+    work = stack(
+        [_readers(busy).join(F.broadcast(_automata(busy)), "shard"), _readers(quiet).join(_automata(quiet), "shard")]
     )
     stream = partial(_stream_readers, min_words=min_words)
-    spans = readers.join(automata, "shard").mapInArrow(stream, "doc_id long, version long, start long, end long")
+    spans = work.mapInArrow(stream, "doc_id long, version long, start long, end long")
     return spans.groupBy("doc_id", "version").agg(F.expr("sort_array(collect_set(array(start, end))) AS spans"))
 
 
+def _busiest_shards(stretches: DataFrame) -> list[int]:
+    """The most read shards whose automata cannot together pass the broadcast limit."""
+    most_bytes = f"octet_length(text) + {AUTOMATON_BYTES_PER_WORD} * (end - start + 1)"
+    shards = stretches.groupBy("shard").agg(
+        F.expr(f"sum({most_bytes}) FILTER (WHERE share IS NULL) AS bytes"),
+        F.expr("sum(end - start) FILTER (WHERE share IS NOT NULL) AS reads"),
+    )
+    busiest = shards.orderBy(F.desc("reads"), "shard").limit(MAX_BROADCAST_SHARDS).toArrow()
+    fitting = np.cumsum(busiest["bytes"].to_numpy()) < broadcast_limit(stretches.sparkSession)
+    return busiest["shard"].filter(fitting).to_pylist()
+
+
+def _automata(stretches: DataFrame) -> DataFrame:
+    reference = stretches.where("share IS NULL").select("shard", "doc_id", "text")
+    return reference.groupBy("shard").applyInArrow(_build_shard, "shard long, automaton binary")
+
+
+def _readers(stretches: DataFrame) -> DataFrame:
+    shares = stretches.where("share IS NOT NULL").groupBy("shard", "share")
+    return shares.agg(F.expr("collect_list(struct(doc_id, version, start, text)) AS stretches"))
+
+
 def _build_shard(rows: pa.Table) -> pa.Table:
     passages = set(zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()))
     automaton = SuffixAutomaton.build((doc_id, text.split(" ")) for doc_id, text in passages)
@@ -128,22 +153,18 @@ def _stream_readers(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
             yield pa.record_batch(list(columns), ["doc_id", "version", "start", "end"])
 
 
-def _trim(texts: pa.Array, found: pa.Array) -> pa.StructArray:
-    words = split_words(texts, NON_SPACE)
-    removed = [_merge(spans or []) for spans in found.to_pylist()]
-    kept = []
-    for row, spans in enumerate(removed):
-        first, last = words.byte_offsets[row : row + 2]
-        starts = np.append(words.starts[words.offsets[row] : words.offsets[row + 1]], last) if spans else None
-        bounds = [first, *(starts[place] for span in spans for place in span), last]
-        kept.append(b"".join(words.data[start:end] for start, end in zip(bounds[::2], bounds[1::2])))
-    fields = {
-        "kept_text": pa.array(kept, pa.binary()).view(pa.string()),
-        "removed": pa.array(removed, SPANS_TYPE),
-        "n_words": words.counts,
-        "n_removed": pa.array([sum(end - start for start, end in spans) for spans in removed], pa.int64()),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+def _trim(texts: pa.Array, found: pa.Array) -> pa.Array:
+    return pa.array(list(map(_trim_text, texts.cast(pa.binary()).to_pylist(), found.to_pylist())), TRIMMED_TYPE)
+
+
+def _trim_text(text: bytes, spans: list[list[int]] | None) -> tuple:
+    if not spans:
+        return text, [], len(text.split()), 0
+    removed = _merge(spans)
+    starts = [word.start() for word in re.finditer(rb"\S+", text)] + [len(text)]
+    bounds = [0, *(starts[place] for span in removed for place in span), len(text)]
+    kept = b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
+    return kept, removed, len(starts) - 1, sum(end - start for start, end in removed)
 
 
 def _merge(spans: list[list[int]]) -> list[tuple[int, int]]:
