@@ -6,9 +6,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from chartverse.learning.blocks import predict_lyrics
-from chartverse.learning.classifier import area_under_roc
+from chartverse.learning.classifier import Classifier, area_under_roc
 from chartverse.learning.retries import score_retries
 from chartverse.schemas import PAGE
 from tests.compare import tuples
@@ -58,6 +59,21 @@ def test_a_retry_score_ignores_later_fetches(spark, workspace):
     assert with_text["/busy"] > 0.8 > 0.2 > with_text["/gone"]
 
 
+def test_training_reads_a_bounded_sample_and_every_row_is_scored(spark, workspace, monkeypatch):
+    sizes, fit = [], RandomForestClassifier.fit
+
+    def counting_fit(forest, examples):
+        sizes.append(examples.count())
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting_fit)
+    rows = spark.range(10_000).selectExpr("id", "id >= 5000 AS is_late")
+    model = Classifier("late", {"id": "id"}, max_examples=300).train(workspace, rows, "is_late")
+    # The prior adds one example of each class.
+    assert 200 < sizes[0] <= 300 + 2
+    assert model.score(rows).where("(score > 0.5) = is_late").count() > 9500
+
+
 def test_the_area_under_the_curve_counts_ties_as_half(spark):
     scored = spark.sql(
         "VALUES (0.9D, true), (0.5, true), (0.5, false), (0.1, false), (1, NULL) AS rows(score, label)"
