@@ -17,7 +17,7 @@ from chartverse.llm.piece_model import load_piece_model
 from chartverse.llm.pieces import tokenize_and_verify
 from chartverse.llm.secret_scan import SecretLedger
 from chartverse.llm.simhash import drop_near_duplicates
-from chartverse.llm.tables import piece_model_path, read_table
+from chartverse.llm.tables import piece_model_path, read_documents, read_table
 from chartverse.operators.frames import spread
 from chartverse.scratch import scratch_path
 from chartverse.session import build_session
@@ -26,10 +26,11 @@ from chartverse.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter or are not clearly in one of the corpus's languages.
 
-    The languages are learned from the rows that have a ``lang``. If none has, every document is rejected.
+    The languages are learned from the rows that have a ``lang``, or from ``documents`` if there are none.
     """
     docs = spread(docs)
-    return keep_identified(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    return keep_identified(docs, model if model.languages else fit_languages(read_documents(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
