@@ -1,8 +1,8 @@
 """A quality classifier on learned subword embeddings.
 
 Words, their character n-grams and the shapes of word n-grams are hashed into a table of vectors. A text is the
-mean of its vectors, and a softmax layer turns that into probabilities. Both are trained by stochastic gradient descent
-(Joulin et al., "Bag of Tricks for Efficient Text Classification", 2016).
+mean of its vectors, and a softmax layer turns that into class probabilities. Both are trained together by
+stochastic gradient descent (Joulin et al., "Bag of Tricks for Efficient Text Classification", 2016).
 """
 
 from __future__ import annotations
