@@ -4,7 +4,8 @@ A service that logs the whole history at every request leaves many snapshots of
 over the turns names every prefix of every conversation. An anti-join then drops the conversations whose whole
 hash is a proper prefix of another, and only the maximal ones are rendered.
 
-Hashing works on digests, not on texts. No window or group holds all turns of a conversation, however long.
+Hashing works on digests, and texts are shuffled once. No window or group holds more than a block of the turns of a
+conversation, however long that is.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartverse.llm.frames import settle, whole_text
-from chartverse.operators.keyed import first_per_key, keep_known, lookup
+from chartverse.operators.frames import broadcast_if_small
+from chartverse.operators.keyed import lookup
 
 # The order of the roles that share a turn number. Any other role comes before these.
 ROLE_ORDER = ("system", "user", "assistant")
@@ -50,14 +52,26 @@ def format_conversations(
     """
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
     rows = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", role, whole_text().alias("text"))
-    rows = rows.withColumn("digest", F.expr("unhex(sha2(concat(length(role), ':', role, text), 256))"))
-    identity = ["conv_id", "turn", "digest"]
-
-    prefixes = settle(_hash_prefixes(rows.drop("text").distinct()), "turn-prefixes")
-    kept = keep_known(prefixes, _maximal_conversations(prefixes), ["conv_id"])
-    key = F.struct(*identity).alias("key")
-    texts = first_per_key(rows.select(key, "role", "text"), ["key"], ["key"])
-    return _render(texts.join(kept.select(key, "conv_id", "position"), "key"), template, part_turns)
+    place = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        "turn",
+        F.array_position(F.lit(list(ROLE_ORDER)), F.col("role")).alias("rank"),
+        F.struct(F.xxhash64("role", "text").alias("high"), F.xxhash64("text", "role").alias("low")).alias("digest"),
+    )
+    rows = rows.select("conv_id", place.alias("place"), "role", "text")
+    prefixes = settle(_hash_prefixes(rows.select("conv_id", "place").distinct()), "turn-prefixes")
+
+    # Only the turns beyond a conversation's first part have to be told theirs, and there are usually few.
+    beyond = prefixes.selectExpr("conv_id", "place", f"(position - 1) div {part_turns} AS part").where("part > 0")
+    parts = (
+        lookup(rows, broadcast_if_small(beyond, "256"), ["conv_id", "place"])
+        .groupBy("conv_id", F.zeroifnull("part").alias("part"))
+        .agg(F.expr("sort_array(collect_set(struct(place, role, text))) AS turns"))
+    )
+    kept = _maximal_conversations(prefixes).selectExpr(
+        "conv_id", f"explode(sequence(0, (state.position - 1) div {part_turns})) AS part"
+    )
+    return _render(parts.join(kept, kept.columns, "left_semi"), template)
 
 
 def _hash_prefixes(turns: DataFrame) -> DataFrame:
@@ -65,22 +79,21 @@ def _hash_prefixes(turns: DataFrame) -> DataFrame:
 
     The hash is a sum of 94-bit hashes of position and content, which leaves room for billions of turns.
     """
-    order = [F.asc_nulls_last("turn"), F.array_position(F.lit(list(ROLE_ORDER)), F.col("role")), F.col("digest")]
-    numbered = _running_sum(turns, "position", F.lit(1), f"turn div {BLOCK_TURNS}", order)
+    numbered = _running_sum(turns, "position", F.lit(1), f"place.turn div {BLOCK_TURNS}", "place")
     link = F.expr(
-        "CAST(xxhash64(position, digest) AS decimal(19)) * 1073741824"
-        " + shiftrightunsigned(xxhash64(digest, position), 34)"
+        "CAST(xxhash64(position, place.digest.high) AS decimal(19)) * 1073741824"
+        " + shiftrightunsigned(xxhash64(position, place.digest.low), 34)"
     )
-    return _running_sum(numbered.drop("role"), "prefix", link, f"position div {BLOCK_TURNS}", [F.col("position")])
+    return _running_sum(numbered, "prefix", link, f"position div {BLOCK_TURNS}", "position")
 
 
-def _running_sum(turns: DataFrame, name: str, value: Column, block: str, order: list[Column]) -> DataFrame:
+def _running_sum(turns: DataFrame, name: str, value: Column, block: str, order: str) -> DataFrame:
     """Sum ``value`` through each conversation: within blocks of turns, plus the totals of the earlier blocks."""
     key = ["conv_id", "block"]
     blocked = turns.withColumns({"block": F.expr(block), name: value})
     earlier = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
     carried = F.sum(F.sum(name)).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    within = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     summed = blocked.withColumn(name, F.sum(name).over(within))
     summed = lookup(summed, blocked.groupBy(*key).agg(carried.alias("carried")), key)
     return summed.withColumn(name, F.col(name) + F.coalesce("carried", F.lit(0))).drop("block", "carried")
@@ -93,19 +106,24 @@ def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return ends.groupBy("state").agg(F.min("conv_id").alias("conv_id")).join(continued, "state", "left_anti")
 
 
-def _render(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
-    body = F.concat("text", F.lit(template.closing))
-    rendered = F.concat(F.lit(template.opening), "role", F.lit(template.after_role), body)
-    end = F.sum(F.length(rendered)).over(Window.partitionBy("conv_id", "part").orderBy("position"))
-    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("position", rendered.alias("rendered"))))
-    return (
-        turns.withColumn("part", F.expr(f"(position - 1) div {part_turns}"))
-        .withColumn("end", end)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.array_join(in_order["rendered"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("trained_spans"),
-        )
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def body(turn: Column) -> Column:
+        return F.concat(turn.text, F.lit(template.closing))
+
+    def rendered(turn: Column) -> Column:
+        return F.concat(F.lit(template.opening), turn.role, F.lit(template.after_role), body(turn))
+
+    def note_span(so_far: Column, turn: Column) -> Column:
+        end = so_far.length + F.length(rendered(turn))
+        span = F.struct((end - F.length(body(turn))).alias("start"), end.alias("end"))
+        spans = F.when(turn.role == template.trained_role, F.array_append(so_far.spans, span)).otherwise(so_far.spans)
+        return F.struct(end.alias("length"), spans.alias("spans"))
+
+    nothing = F.expr("struct(0 AS length, CAST(array() AS array<struct<start: int, end: int>>) AS spans)")
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.array_join(F.transform("turns", rendered), "").alias("text"),
+        F.aggregate("turns", nothing, note_span).spans.alias("trained_spans"),
     )
