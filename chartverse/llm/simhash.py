@@ -66,12 +66,15 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, block_size: int = 1024
 ) -> DataFrame:
     """Keep exactly one unchanged row of each group: the one with the least id, a null id coming last."""
-    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).alias("identity")
-    prints = settle(with_fingerprints(docs, shingle_words).select(identity, "fingerprint"), "fingerprints")
-    groups = _least_per_group(prints, "identity", max_distance, block_size)
-    keepers = groups.select(F.col("least").alias("identity")).distinct()
-    rows = first_per_key(wrap(docs, identity), ["identity"], ["identity"])
-    return unwrap(rows.join(keepers, "identity", "left_semi"))
+    identity = [
+        F.isnull("doc_id").alias("unnamed"), F.zeroifnull("doc_id").alias("name"), F.xxhash64("text").alias("version")
+    ]
+    prints = with_fingerprints(docs, shingle_words).select(F.struct(*identity).alias("identity"), "fingerprint")
+    groups = _least_per_group(settle(prints, "fingerprints"), "identity", max_distance, block_size)
+    keepers = groups.select("least.*").distinct()
+    # Dropping repeated rows and picking the keepers use the same keys, and so share one shuffle of the texts.
+    rows = first_per_key(wrap(docs, *identity), keepers.columns, ["version"])
+    return unwrap(rows.join(keepers, keepers.columns, "left_semi"))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:

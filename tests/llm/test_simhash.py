@@ -78,6 +78,12 @@ def test_exactly_one_row_of_each_group_stays(spark, configure):
     assert_clashes_survive(kept)
 
 
+def test_texts_are_shuffled_once(spark, sample_dir, configure, capsys):
+    configure(NO_BROADCASTS)
+    drop_near_duplicates(spark.read.parquet(f"{sample_dir}/documents.parquet")).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*row#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(docs_of(spark, [])).collect() == []
 
