@@ -27,7 +27,7 @@ from chartverse.llm.arrays import (
     ranges,
     run_offsets,
 )
-from chartverse.llm.frames import annotate, bound_batches, whole_text
+from chartverse.llm.frames import annotate, bound_batches
 from chartverse.llm.piece_model import CHARACTER_CLASSES, EMPTY_HASH, NO_PIECE, PieceModel
 from chartverse.llm.words import HASH_STEP, code_points
 
@@ -58,13 +58,18 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def tokenize_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Per row: ``doc_id``, ``piece_ids``, ``n_pieces`` and whether decoding gives the text, ``round_trip``."""
-    return decode_pieces(encode_pieces(docs, model), model).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").alias("n_pieces"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-    )
+    """Per row: ``doc_id``, ``piece_ids``, whether decoding these gives the text, ``round_trip``, and ``n_pieces``.
+
+    Both directions run in one Python worker, which needs half the memory of chaining the two operators.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = encode_batch(model, texts)
+        round_trip = pc.equal(decode_batch(model, ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, round_trip], ["piece_ids", "round_trip"])
+
+    tokenized = annotate(docs, "tokenized", "piece_ids array<int>, round_trip boolean", both_ways)
+    return tokenized.select("doc_id", "tokenized.*").withColumn("n_pieces", F.size("piece_ids"))
 
 
 def encode_batch(model: PieceModel, texts: pa.Array) -> pa.ListArray:
