@@ -2,8 +2,11 @@
 
 Exact copies are counted and indexed once. Every distinct vector is stored in its nearest coarse list as a code of
 its residual, and probes its nearest lists as a query. Table lookups estimate its distance to their members, and
-exact cosines decide among those that may be close enough. Each code carries its own quantisation error, so the
-estimate never rules out a true link; only a list that was not probed can hide one.
+exact cosines decide among those that may be close enough.
+
+Vectors travel to the lists rounded to one byte per component, which also serves to thin out the shortlist. Only
+those that still have a candidate are fetched whole for the rerank. Every estimate allows for its own quantisation
+error and so never rules out a true link; only a list that was not probed can hide one.
 
 A crowded list is split into tiles of queries by members. A tile returns link counts and a spanning forest, so
 even a large group of near copies never becomes a table of pairs.
@@ -19,14 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import offsets_of, owners_of, ranges, sum_runs
+from chartverse.llm.arrays import binary_array, joined_bytes, offsets_of, owners_of, ranges, sum_runs
 from chartverse.llm.frames import bound_batches, map_groups, settle
 from chartverse.llm.groups import least_in_component
-from chartverse.llm.quantizer import RESIDUAL_CODES, RESIDUAL_PARTS, InvertedLists, in_blocks
+from chartverse.llm.quantizer import RESIDUAL_CODES, RESIDUAL_PARTS, InvertedLists, RoundedVectors, in_blocks
 from chartverse.operators.components import merge_labels
 from chartverse.operators.frames import broadcast_if_small
 from chartverse.operators.keyed import lookup
 
+# A query meets a member in one tile at most, so the first of each name their tile.
+CANDIDATES_SCHEMA = "first_query long, first_member long, node long, query boolean, member boolean"
 LINKS_SCHEMA = "node long, root long, links long"
 USABLE = """
     label IS NOT NULL
@@ -73,7 +78,9 @@ def near_duplicate_vectors(
 
     index = _fit_index(distinct, min_cosine, recall, list_size, sample_values)
     tiles = _tiles(settle(_encode(distinct, index), "coded-vectors"), tile_size)
-    found = map_groups(tiles, _search_tile, LINKS_SCHEMA, index=index, min_cosine=min_cosine)
+    candidates = map_groups(tiles, _screen_tile, CANDIDATES_SCHEMA, index=index, min_cosine=min_cosine)
+    whole = settle(candidates, "vector-candidates").join(distinct.select("node", "copies", "embedding"), "node")
+    found = map_groups(whole.groupBy("first_query", "first_member"), _rerank_tile, LINKS_SCHEMA, min_cosine=min_cosine)
     found = settle(found, "vector-links")
 
     groups = least_in_component(distinct.drop("label", "embedding"), "node", found.where("node != root"))
@@ -111,18 +118,25 @@ def _encode(distinct: DataFrame, index: InvertedLists) -> DataFrame:
         residuals = units - index.centroids(lists[:, 0])
         codes = index.residual.encode(residuals)
         errors = np.linalg.norm(residuals - index.residual.decode(codes), axis=1)
-        fields = [pa.array(list(lists)), codes.astype(np.uint8).ravel().view(np.int64), errors]
-        return pa.StructArray.from_arrays(fields, ["lists", "code", "error"])
+        rounded = RoundedVectors.of(units)
+        fields = {
+            "lists": pa.array(list(lists)),
+            "code": codes.astype(np.uint8).ravel().view(np.int64),
+            "error": errors,
+            "levels": binary_array(np.arange(len(units) + 1) * index.dimensions, rounded.levels.tobytes()),
+            "step": rounded.steps,
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    coded = F.arrow_udf(encode, "lists array<long>, code long, error float")("embedding").alias("coded")
-    columns = ["node", "copies", "label", "embedding"]
-    return bound_batches(distinct).select(*columns, coded).select(*columns, "coded.*")
+    coded = F.arrow_udf(encode, "lists array<long>, code long, error float, levels binary, step float")("embedding")
+    rows = bound_batches(distinct).select("node", "label", F.size("embedding").alias("length"), coded.alias("coded"))
+    return rows.select("node", "label", "length", "coded.*")
 
 
 def _tiles(coded: DataFrame, tile_size: int) -> GroupedData:
     """Bring every block of a list's queries together with every block of its members."""
     key = ["label", "length", "list"]
-    probes = coded.selectExpr("*", "size(embedding) AS length", "posexplode(lists) AS (probe, list)").drop("lists")
+    probes = coded.selectExpr("*", "posexplode(lists) AS (probe, list)").drop("lists")
     blocks = probes.groupBy(*key).agg(
         F.expr(f"ceil(count(*) / {tile_size}) AS query_blocks"),
         F.expr(f"count_if(probe = 0) div {tile_size} + 1 AS member_blocks"),
@@ -141,33 +155,60 @@ def _tiles(coded: DataFrame, tile_size: int) -> GroupedData:
             block -> struct(true AS member, block AS across, pmod(xxhash64(node), member_blocks) AS down)
         )
     )"""
-    placed = probes.selectExpr(*key, "node", "copies", "embedding", "code", "error", f"inline({roles})")
-    return placed.groupBy(*key, "across", "down")
+    placed = probes.selectExpr(*key, "node", "levels", "step", "code", "error", f"inline({roles})")
+    members_only = {name: F.when(F.col("member"), F.col(name)) for name in ("code", "error")}
+    return placed.withColumns(members_only).groupBy(*key, "across", "down")
 
 
-def _search_tile(tile: pa.Table, index: InvertedLists, min_cosine: float) -> pa.Table:
-    """A pair counts where the lesser node is the query, which happens in one tile at most."""
-    embeddings = tile["embedding"].combine_chunks()
-    exact = _unit_rows(embeddings, tile["length"][0].as_py())
-    centroid = index.centroids(tile["list"][:1].to_numpy())
-    residuals = _unit_rows(embeddings, index.dimensions).astype(np.float32) - centroid
-    nodes, places = np.unique(tile["node"].to_numpy(), return_inverse=True)
-    copies, is_member = tile["copies"].to_numpy(), tile["member"].to_numpy()
+def _screen_tile(tile: pa.Table, index: InvertedLists, min_cosine: float) -> pa.Table:
+    """The nodes that may have a link in this tile, and whether as a query, as a member or as both."""
+    levels = np.frombuffer(joined_bytes(tile["levels"].combine_chunks())[1], np.int8).reshape(len(tile), -1)
+    rounded = RoundedVectors(levels, tile["step"].to_numpy())
+    residuals, slack = rounded.values() - index.centroids(tile["list"][:1].to_numpy()), rounded.slack()
+    nodes, is_member = tile["node"].to_numpy(), tile["member"].to_numpy()
     members = np.flatnonzero(is_member)
-    codes = tile["code"].to_numpy()[members].view(np.uint8).reshape(-1, RESIDUAL_PARTS)
-    reach = (math.sqrt(2 - 2 * min_cosine) + tile["error"].to_numpy()[members]) ** 2 + ROUNDING
+    codes = tile["code"].take(members).to_numpy().view(np.uint8).reshape(-1, RESIDUAL_PARTS)
+    errors = tile["error"].take(members).to_numpy()
+    reach, squares = math.sqrt(2 - 2 * min_cosine) + slack, (residuals**2).sum(axis=1)
 
-    label, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    wanted = np.zeros(len(tile), bool)
     for queries in in_blocks(np.flatnonzero(~is_member), 4 * len(members) + RESIDUAL_PARTS * RESIDUAL_CODES):
-        shortlist = index.residual.distances(residuals[queries], codes) <= reach
-        shortlist &= places[queries, None] < places[members]
+        estimates = index.residual.distances(residuals[queries], codes)
+        shortlist = estimates <= (reach[queries, None] + errors) ** 2 + ROUNDING
+        shortlist &= nodes[queries, None] < nodes[members]
         rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
-        cosines = exact[queries[rows]] @ exact[members[columns]].T
-        left, right = np.nonzero(shortlist[rows][:, columns] & (cosines >= min_cosine))
-        left, right = queries[rows][left], members[columns][right]
-        np.add.at(links, places[left], copies[right])
-        np.add.at(links, places[right], copies[left])
-        label = merge_labels(label, places[left], places[right])
+        left, right = queries[rows], members[columns]
+        refined = squares[left, None] + squares[right] - 2 * residuals[left] @ residuals[right].T
+        close = shortlist[rows][:, columns] & (refined <= (reach[left, None] + slack[right]) ** 2 + ROUNDING)
+        wanted[left[close.any(axis=1)]] = wanted[right[close.any(axis=0)]] = True
+
+    kept, asking, asked = np.unique(nodes[wanted]), nodes[wanted & ~is_member], nodes[wanted & is_member]
+    return pa.table(
+        {
+            "first_query": np.sort(asking)[:1].repeat(len(kept)),
+            "first_member": np.sort(asked)[:1].repeat(len(kept)),
+            "node": kept,
+            "query": np.isin(kept, asking),
+            "member": np.isin(kept, asked),
+        }
+    )
+
+
+def _rerank_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    """Link by exact cosines. A pair counts where the lesser node is the query, and so only once."""
+    tile = tile.sort_by("node")
+    embeddings = tile["embedding"].combine_chunks()
+    exact = _unit_rows(embeddings, len(embeddings[0]))
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    members = np.flatnonzero(tile["member"].to_numpy())
+
+    label, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for queries in in_blocks(np.flatnonzero(tile["query"].to_numpy()), 4 * len(members)):
+        left, right = np.nonzero((exact[queries] @ exact[members].T >= min_cosine) & (queries[:, None] < members))
+        left, right = queries[left], members[right]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        label = merge_labels(label, left, right)
     return pa.table({"node": nodes, "root": nodes[label], "links": links}).filter(pc.field("links") > 0)
 
 

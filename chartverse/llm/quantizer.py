@@ -55,7 +55,7 @@ class ProductQuantizer:
         return np.hstack([codebook[column] for codebook, column in zip(self.codebooks, codes.T)])
 
     def distances(self, vectors: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Asymmetric squared distances from exact vectors to coded ones, by one table lookup per part."""
+        """Asymmetric squared distances from uncoded vectors to coded ones, by one table lookup per part."""
         return sum(table.take(column, axis=1) for table, column in zip(self.tables(vectors), codes.T))
 
 
@@ -111,6 +111,26 @@ class InvertedLists:
         return self.coarse.decode(np.stack(np.divmod(lists, self.coarse.codebooks.shape[1]), axis=1))
 
 
+@dataclass(frozen=True)
+class RoundedVectors:
+    """Vectors in one byte per component: each row of ``levels`` counts that vector's own ``steps``."""
+
+    levels: np.ndarray
+    steps: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> RoundedVectors:
+        steps = np.abs(vectors).max(axis=1).clip(1e-6) / np.iinfo(np.int8).max
+        return cls(np.rint(vectors / steps[:, None]).astype(np.int8), steps)
+
+    def values(self) -> np.ndarray:
+        return self.levels * self.steps[:, None]
+
+    def slack(self) -> np.ndarray:
+        """The furthest that rounding can have moved each vector: half a step in every component."""
+        return self.steps * (math.sqrt(self.levels.shape[1]) / 2)
+
+
 def in_blocks(rows: np.ndarray, cells_per_row: int) -> list[np.ndarray]:
     """Cut ``rows`` so that no block needs more than about ``CELLS_AT_ONCE`` numbers of working memory."""
     return np.array_split(rows, 1 + len(rows) * cells_per_row // CELLS_AT_ONCE)

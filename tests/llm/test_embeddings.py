@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from chartverse.llm.embeddings import near_duplicate_vectors
-from chartverse.llm.quantizer import InvertedLists
+from chartverse.llm.quantizer import InvertedLists, RoundedVectors
 from chartverse.llm.queries import embedding_near_duplicates
 from tests.compare import tuples
 from tests.llm.corpus import NO_BROADCASTS, least_connected, stored, with_clashes
@@ -76,6 +76,23 @@ def test_probes_cover_few_lists_and_tables_give_the_distances_to_the_codes():
     assert index.residual.distances(sample[:20], codes) == pytest.approx(expected, abs=1e-5)
 
 
+def test_rounding_moves_no_vector_beyond_its_slack():
+    random = np.random.default_rng(4)
+    halfway = np.append(127, np.full(63, 0.5))
+    vectors = np.vstack([unit(random.standard_cauchy((500, 64))), unit(halfway[None]), np.zeros(64)]).astype(np.float32)
+    rounded = RoundedVectors.of(vectors)
+    assert (np.linalg.norm(vectors - rounded.values(), axis=1) <= rounded.slack()).all()
+
+
+def test_exact_cosines_decide_pairs_that_rounding_cannot_tell_apart(spark):
+    random = np.random.default_rng(5)
+    originals = unit(random.standard_cauchy((200, 32)))
+    vectors = np.vstack([originals, turned(originals, 0.98 + random.choice([-1e-9, 1e-9], 200), random)])
+    labels = np.zeros(400, int)
+    found = near_duplicate_vectors(frame_of(spark, vectors, labels), list_size=10_000)
+    assert tuples(found) == all_pairs(vectors, labels)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
     alone = [*((vector, 1) for vector in unusable * 2), ([1.0, 2.0], None), ([1.0, 2.0], None), ([1.0, 2.0], 2)]
