@@ -4,8 +4,8 @@ A service that logs the whole history at every request leaves many snapshots of
 over the turns names every prefix of every conversation. An anti-join then drops the conversations whose whole
 hash is a proper prefix of another, and only the maximal ones are rendered.
 
-Hashing works on digests, and texts are shuffled once. No window or group holds more than a block of the turns of a
-conversation, however long that is.
+Hashing works on digests. Texts are shuffled once, after a Bloom filter of fixed size has left superseded snapshots
+out at the scan. No window or group holds more than a block of the turns of a conversation, however long that is.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartverse.llm.frames import settle, whole_text
 from chartverse.operators.frames import broadcast_if_small
-from chartverse.operators.keyed import lookup
+from chartverse.operators.keyed import keep_probably_known, lookup
 
 # The order of the roles that share a turn number. Any other role comes before these.
 ROLE_ORDER = ("system", "user", "assistant")
@@ -59,18 +59,20 @@ def format_conversations(
         F.struct(F.xxhash64("role", "text").alias("high"), F.xxhash64("text", "role").alias("low")).alias("digest"),
     )
     rows = rows.select("conv_id", place.alias("place"), "role", "text")
-    prefixes = settle(_hash_prefixes(rows.select("conv_id", "place").distinct()), "turn-prefixes")
-
+    prefixes = _hash_prefixes(rows.select("conv_id", "place").distinct())
+    prefixes = prefixes.withColumn("part", F.expr(f"(position - 1) div {part_turns}"))
     # Only the turns beyond a conversation's first part have to be told theirs, and there are usually few.
-    beyond = prefixes.selectExpr("conv_id", "place", f"(position - 1) div {part_turns} AS part").where("part > 0")
+    prefixes = settle(prefixes.withColumn("place", F.expr("IF(part > 0, place, NULL)")), "turn-prefixes")
+    beyond = prefixes.where("part > 0").select("conv_id", "place", "part")
+
+    maximal = settle(_maximal_conversations(prefixes).select("conv_id", "state.position"), "maximal-conversations")
+    rows = keep_probably_known(rows, maximal.select("conv_id"), "conv_id")
     parts = (
         lookup(rows, broadcast_if_small(beyond, "256"), ["conv_id", "place"])
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
         .agg(F.expr("sort_array(collect_set(struct(place, role, text))) AS turns"))
     )
-    kept = _maximal_conversations(prefixes).selectExpr(
-        "conv_id", f"explode(sequence(0, (state.position - 1) div {part_turns})) AS part"
-    )
+    kept = maximal.selectExpr("conv_id", f"explode(sequence(0, (position - 1) div {part_turns})) AS part")
     return _render(parts.join(kept, kept.columns, "left_semi"), template)
 
 

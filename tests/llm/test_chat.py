@@ -6,6 +6,8 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
 from chartverse.llm.chat import ChatTemplate, format_conversations
 from chartverse.llm.queries import chat_transcripts
 from tests.compare import records, tuples
@@ -29,8 +31,11 @@ def plain_transcripts(rows):
     ]
 
 
-def test_snapshots_collapse_and_branches_stay(spark, configure):
+@pytest.mark.parametrize("filter_is_saturated", [False, True])
+def test_snapshots_collapse_and_branches_stay(spark, configure, monkeypatch, filter_is_saturated):
     configure(NO_BROADCASTS)
+    if filter_is_saturated:
+        monkeypatch.setattr("chartverse.operators.keyed._FILTER_WORDS", 1)
     draw, rows = random.Random(0), []
     for conv_id in range(300):
         numbers = sorted(draw.sample(range(-3000, 3000), draw.randint(1, 7)))
