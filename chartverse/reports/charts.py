@@ -29,11 +29,14 @@ def summarize_markets(charts: DataFrame) -> DataFrame:
 
 
 def summarize_files(charts: DataFrame) -> DataFrame:
-    """Rows, tracks and streams per file. A total beyond 64 bits is null, so that one file fails no other."""
+    """Rows, tracks and streams per file. A total beyond 64 bits is null, so that one file fails no other.
+
+    Streams are summed as decimals, because whether a partial sum overflows would depend on the order of the rows.
+    """
     return charts.groupBy(*FILE_KEY).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT uri) AS track_count"),
-        F.expr("try_sum(zeroifnull(streams)) AS total_streams"),
+        F.expr("try_cast(sum(CAST(zeroifnull(streams) AS decimal(28))) AS bigint) AS total_streams"),
     )
 
 

@@ -45,7 +45,7 @@ def merge_chart_downloads(facts):
             action="kept" if key not in fresh else "replaced" if key in loaded else "added",
             row_count=len(lines),
             track_count=len(set(present(lines, "uri"))),
-            total_streams=total if total < 2**63 else None,
+            total_streams=total if -(2**63) <= total < 2**63 else None,
         )
 
 

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from chartverse.operators.pages import INSTRUMENTAL_NOTICE
+from chartverse.reports.charts import summarize_files
 from chartverse.reports.matching import text_agreement
 from chartverse.reports.recovery import sibling_lyrics
 from tests.compare import tuples
 from tests.tables import frame, track
 
 
+def test_a_file_total_is_exact_even_if_a_partial_sum_overflows(spark):
+    most = 2**63 - 1
+    files = {"fits": [most, 5, None, -9], "none": [None], "too high": [most, 1], "too low": [-most, -2]}
+    rows = [("old", name, "uri", streams) for name, values in files.items() for streams in values]
+    charts = spark.createDataFrame(rows, "dataset string, source_file string, uri string, streams long").coalesce(1)
+    assert tuples(summarize_files(charts), "source_file", "total_streams") == [
+        ("fits", most - 4), ("none", 0), ("too high", None), ("too low", None)
+    ]
+
+
 def test_agreement_is_low_only_where_both_texts_have_sung_words(spark):
     pairs = {
         "blank": ("la luna", " \r\n"),
