@@ -37,7 +37,7 @@ def similar_names(
 
     A pair exactly at ``threshold`` is missed with probability ``miss_rate``, and closer pairs far less
     often. Wider bands cost more hashing and propose fewer false candidates. A bucket is crowded if it holds
-    more than ``crowd`` left names, so pass the shorter list as ``left``.
+    more pairs, or more names of one side, than ``crowd`` squared.
     """
     bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold**band_width, 1 - miss_rate)))
     names = _sketch_names(left, right, bands, band_width)
@@ -80,8 +80,8 @@ def _sketch_names(left: DataFrame, right: DataFrame, bands: int, band_width: int
 def _bucket_members(names: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """One row per name and bucket. ``reach`` bounds its overlap with a name that it meets only there."""
     members = names.selectExpr("side", "id", "size", "size AS reach", "explode(buckets) AS bucket")
-    sizes = members.where("side = 'left'").groupBy("bucket").count()
-    crowded = materialize(sizes.where(F.col("count") > crowd), "crowded")
+    load = F.expr("greatest(count_if(side = 'left'), 1) * greatest(count_if(side = 'right'), 1) AS load")
+    crowded = materialize(members.groupBy("bucket").agg(load).where(F.col("load") > crowd**2), "crowded")
     if crowded.isEmpty():
         return members
 

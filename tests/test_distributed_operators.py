@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import groupby, pairwise, product
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chartverse.operators import similarity
 from chartverse.operators.components import connected_components, link_members
 from chartverse.operators.ordered import Timeline, as_of, count_earlier, last_earlier, number_rows
 from chartverse.operators.similarity import similar_names
@@ -120,6 +122,16 @@ def test_components_follow_long_chains_and_hubs(spark, merged_at_once):
     }
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_crowd_on_either_side_is_split(spark, order):
+    lone, crowd = "a long title by one busy artist", [f"a long title by one busy artist {n}" for n in range(100)]
+    sides = [scattered(spark, [{"name": name} for name in names]) for names in ([lone], crowd)]
+    with mock.patch.object(similarity, "_rarest_grams", wraps=similarity._rarest_grams) as splitting:
+        found = tuples(similar_names(*sides[::order], 0.7, crowd=4), "left_name", "right_name")
+    assert splitting.called
+    assert found == sorted((lone, name)[::order] for name in crowd)
+
+
 def test_splitting_crowded_buckets_loses_no_pair(spark):
     rng = random.Random(3)
     titles = ["".join(rng.choices("abcdefñ🌵", k=rng.randint(2, 12))) for _ in range(150)]
