@@ -1,13 +1,12 @@
 """Find benchmark passages in training texts through a positional inverted index.
 
 Every run of ``window`` consecutive words of a benchmark item is a phrase to look for; a shorter item is one
-phrase. The benchmark is the query set. It is sent to the index in blocks of bounded size, and only the posting
-lists of a block's terms are shuffled.
+phrase. The benchmark is the query set. It is sent to the index one block of bounded size at a time, and only
+the posting lists of a block's terms are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,12 +55,19 @@ def find_contamination(
 
     An item without words matches nothing. One with a null id hits words but is not named.
     """
-    results = [
-        map_groups(index.segments(block.terms), _search_segment, RESULT_SCHEMA, block=block, slop=slop)
-        for block in _blocks(benchmark, window, block_bytes)
-    ]
-    found = stack(results)
-    if len(results) > 1:
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
+    blocks = 1 + items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] // block_bytes
+
+    def search(number: int) -> DataFrame:
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
+        block = _cut_phrases(rows["item_id"].combine_chunks(), rows["text"].combine_chunks(), window)
+        return map_groups(index.segments(block.terms), _search_segment, RESULT_SCHEMA, block=block, slop=slop)
+
+    if blocks == 1:
+        found = search(0)
+    else:
+        # A plan holds its block and its shuffle, so each is written out before the next is made.
+        found = stack(settle(search(number), "block-matches") for number in range(blocks))
         row = found.drop("matches").columns
         found = found.groupBy(*row).agg(F.flatten(F.collect_list("matches")).alias("matches"))
     # Matches are sorted by start, so each adds the words beyond those that the earlier ones reached.
@@ -89,15 +95,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return unwrap(drop_known(wrap(docs, "doc_id"), broadcast_if_small(leaked, "64"), ["doc_id"]))
 
 
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Block]:
-    """Read the items one block of about ``block_bytes`` at a time. An empty benchmark is one empty block."""
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    count = 1 + items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] // block_bytes
-    for number in range(count):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).toArrow()
-        yield _cut_phrases(rows["item_id"].combine_chunks(), rows["text"].combine_chunks(), window)
-
-
 def _cut_phrases(item_ids: pa.Array, texts: pa.Array, window: int) -> _Block:
     words = split_terms(texts)
     per_item = np.maximum(words.counts - window + 1, words.counts > 0)
