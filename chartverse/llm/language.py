@@ -22,10 +22,14 @@ from chartverse.llm.frames import BATCH_BYTES, annotate, map_texts, settle, unwr
 from chartverse.llm.words import LOWER_LETTER_OR_NON_ASCII, ngram_hashes, split_words, word_hashes
 
 UNDETERMINED = "und"
+GUESS_TYPES = {"lang_pred": "string", "score": "double", "familiar": "double"}
 
 # Features are counted by their n-gram length; this length stands for whole words.
 WHOLE_WORD = 0
 
+# Shorter n-grams show that a word is in a known script, but not that it is in a known language.
+FAMILIAR_NGRAM = 3
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -43,31 +47,38 @@ class LanguageModel:
     entry_gains: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text and its probability for the text's average word."""
+        """Per text: the likeliest language, its probability for the average word, the share of familiar words."""
         tokens = split_words(texts, LOWER_LETTER_OR_NON_ASCII)
         word_offsets, words = _letter_runs(tokens.vocabulary)
         word_counts = sum_runs(np.diff(word_offsets)[tokens.ids], tokens.offsets)
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        worded = word_counts > 0
+
+        def mean_per_text(per_word: np.ndarray) -> np.ndarray:
+            totals = sum_runs(sum_runs(per_word, word_offsets)[tokens.ids], tokens.offsets)
+            return totals[worded] / word_counts[worded]
+
+        best, (score, familiar) = np.full(len(texts), -1), np.zeros((2, len(texts)))
         if self.languages:
-            by_token = (sum_runs(gains, word_offsets) for gains in self._word_gains(words).T)
-            totals = np.stack([sum_runs(gains[tokens.ids], tokens.offsets) for gains in by_token])
-            worded = word_counts > 0
-            means = totals[:, worded] / word_counts[worded]
+            gains, is_familiar = self._word_gains(words)
+            means = np.stack([mean_per_text(of_language) for of_language in gains.T])
+            familiar[worded] = mean_per_text(is_familiar.astype(np.int32))
             best[worded] = means.argmax(axis=0)
             score[worded] = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
         names = np.array([*self.languages, UNDETERMINED], object)[best]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), score], ["language", "score"])
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), score, familiar], list(GUESS_TYPES))
 
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
-        gains, known = self._mean_gains(np.arange(len(words)), word_hashes(words), len(words))
-        unseen = np.flatnonzero(~known)
+    def _word_gains(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per word, its gain in each language and whether it is familiar."""
+        gains, familiar = self._mean_gains(np.arange(len(words)), word_hashes(words), len(words))
+        unseen = np.flatnonzero(~familiar)
         waiting = np.ones(len(unseen), bool)
-        for _, owners, hashes in reversed(list(ngram_hashes(words.take(unseen), self.longest_ngram))):
+        for length, owners, hashes in reversed(list(ngram_hashes(words.take(unseen), self.longest_ngram))):
             wanted = waiting[owners]
             backed_off, found = self._mean_gains(owners[wanted], hashes[wanted], len(unseen))
             gains[unseen[found]] = backed_off[found]
+            familiar[unseen[found]] = length >= min(FAMILIAR_NGRAM, self.longest_ngram)
             waiting &= ~found
-        return gains
+        return gains, familiar
 
     def _mean_gains(self, owners: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Per word, the mean gain of its known features in each language, and whether it has any."""
@@ -124,17 +135,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text without a letter is ``und`` with score 0, as is every text if the model knows no language. Ties, as
     for a script never seen, go to the language with the most training words. The score does not grow with a
     text's length, so an even mix of two languages stays near one half.
+
+    The score only compares the known languages. Whether the text is in any of them shows in a third column,
+    ``familiar``: the share of its words that the model knows whole or by an n-gram of three characters or more.
     """
     # Scoring holds one number per distinct word and language.
     max_bytes = BATCH_BYTES * 32 // max(32, len(model.languages))
-    guessed = annotate(docs, "lang_pred", "language string, score double", model.predict, max_bytes=max_bytes)
-    return guessed.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")})
+    schema = ", ".join(f"{name} {kind}" for name, kind in GUESS_TYPES.items())
+    guessed = annotate(docs, "lang_pred", schema, model.predict, max_bytes=max_bytes)
+    return guessed.withColumns({name: F.col("lang_pred")[name] for name in GUESS_TYPES})
+
 
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiar: float = 0.5
+) -> DataFrame:
+    """Keep, unchanged, the rows that have a language and reach both ``min_score`` and ``min_familiar``.
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Keep, unchanged, the rows whose language is determined with at least ``min_score``."""
+    With a ``min_score`` of 0, a text may mix known languages in any proportion.
+    """
     guessed = identify_languages(wrap(docs, "text"), model)
-    return unwrap(guessed.where((F.col("score") > 0) & (F.col("score") >= min_score)))
+    sure_enough = (F.col("score") > 0) & (F.col("score") >= min_score)
+    return unwrap(guessed.where(sure_enough & (F.col("familiar") >= min_familiar)))
 
 
 def _letter_runs(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
