@@ -24,13 +24,16 @@ from chartverse.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter or are not clearly in one of the corpus's languages.
+    """Drop the documents that are null, have no letter or are mostly in none of the corpus's languages.
 
-    The languages are learned from the rows that have a ``lang``, or from ``documents`` if there are none.
+    One that mixes known languages, as by quoting, stays. The languages are learned from the rows that have a
+    ``lang``, or from ``documents`` if there are none.
     """
     docs = spread(docs)
     model = fit_languages(docs)
-    return keep_identified(docs, model if model.languages else fit_languages(read_documents(spark, sf_dir)))
+    if not model.languages:
+        model = fit_languages(read_documents(spark, sf_dir))
+    return keep_identified(docs, model, min_score=0)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
