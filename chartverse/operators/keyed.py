@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartverse.operators.frames import fits_broadcast, stack
+
 Order = Sequence[Column | str]
 
 # The size of a Bloom filter in words of 64 bits, and so the most rows that it broadcasts.
@@ -49,20 +51,44 @@ def keep_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def keep_probably_known(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs in the one column of ``known``, and perhaps others, without a shuffle.
+    """Keep the rows whose ``key`` occurs in the one column of ``known``, and perhaps others, without a shuffle."""
+    return split_probably_known(rows, known, key)[0]
+
 
-    A Bloom filter of fixed size lets more of the others pass as ``known`` grows beyond some millions of keys.
+def split_probably_known(rows: DataFrame, known: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in the one column of ``known``, and those whose key surely does not.
+
+    No row is shuffled, and rows with the same key stay together. The Bloom filter that decides has a fixed size,
+    so it is sure of fewer rows as ``known`` grows beyond some millions of keys.
     """
+    (field,) = known.schema
 
     def word_and_bits(name: str) -> tuple[Column, Column]:
-        bits = f"shiftleft(1L, int(xxhash64({name}) >> 58)) | shiftleft(1L, int(xxhash64({name}) >> 52))"
-        return F.expr(f"pmod(xxhash64({name}), {_FILTER_WORDS})"), F.expr(bits)
+        # Equal numbers of different widths have different hashes.
+        hashed = f"xxhash64(CAST({name} AS {field.dataType.simpleString()}))"
+        bits = f"shiftleft(1L, int({hashed} >> 58)) | shiftleft(1L, int({hashed} >> 52))"
+        return F.expr(f"pmod({hashed}, {_FILTER_WORDS})"), F.expr(bits)
 
-    word, bits = word_and_bits(*known.columns)
-    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(field.name)
+    words = F.broadcast(known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     word, bits = word_and_bits(key)
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def lookup_sparse(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_bytes: str, how: str = "left"
+) -> DataFrame:
+    """A ``lookup`` for wide rows of which few are in ``table``. The others stay where they are read.
+
+    ``table`` is broadcast if its ``row_bytes`` sum to little enough. Otherwise the rows that may have its first
+    key are shuffled. Both sides are read more than once, so they should be stored.
+    """
+    if fits_broadcast(table, row_bytes):
+        return lookup(rows, F.broadcast(table), keys, how)
+    likely, others = split_probably_known(rows, table.select(keys[0]), keys[0])
+    joined = lookup(likely, table, keys, how)
+    return joined if how in ("inner", "left_semi") else stack([joined, others])
 
 
 def drop_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
