@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartverse.llm.frames import annotate, map_texts, settle, unwrap, whole_text, wrap
-from chartverse.operators.frames import broadcast_if_small, fits_broadcast
-from chartverse.operators.keyed import first_per_key, lookup
+from chartverse.operators.keyed import first_per_key, lookup_sparse, split_probably_known
 from chartverse.sources.snapshots import AppendTable
 
 LEDGER_SCHEMA = "blob binary, rules array<long>, findings array<struct<rule: long, start: int, end: int>>"
@@ -110,24 +109,19 @@ class SecretLedger:
             changes[length_column] = F.coalesce(F.length("masked"), F.col("row")[length_column])
         return unwrap(masked, **changes)
 
-    def unscanned(self, blobs: DataFrame) -> DataFrame:
-        """Each distinct ``blob`` that a current rule has yet to see, with the versions of these ``rules``."""
+    def missing_rules(self, blobs: DataFrame) -> DataFrame:
+        """Each distinct ``blob``, its number of ``copies`` and the versions of the ``rules`` it has yet to meet."""
         seen = self.table.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         missing = F.array_except(self._versions(), F.coalesce("seen", F.array())).alias("rules")
-        known = blobs.select("blob").distinct().join(seen, "blob", "left")
-        return known.select("blob", missing).where("size(rules) > 0")
+        counted = blobs.groupBy("blob").agg(F.count("*").alias("copies"))
+        return counted.join(seen, "blob", "left").select("blob", "copies", missing)
 
     def _catch_up(self, versions: DataFrame, blobs: DataFrame) -> None:
-        pending = settle(self.unscanned(blobs), "unscanned")
-        if pending.isEmpty():
-            return
-        texts = versions.select(_blob(), "text")
-        if fits_broadcast(pending, "256"):
-            # After the first run few blobs are new, and the others' texts need not be shuffled.
-            texts = texts.join(F.broadcast(pending), "blob", "left_semi")
-        work = first_per_key(texts, ["blob"], ["blob"]).join(pending, "blob")
-        scans = map_texts(work, partial(_scan_blobs, rules=self.rules), LEDGER_SCHEMA)
-        self.table.append(scans, self.table.last_batch() + 1)
+        needs = settle(self.missing_rules(blobs), "missing-rules")
+        if not needs.where("size(rules) > 0").isEmpty():
+            work = _pending_texts(versions.select(_blob(), "text"), needs)
+            scans = map_texts(work, partial(_scan_blobs, rules=self.rules), LEDGER_SCHEMA)
+            self.table.append(scans, self.table.last_batch() + 1)
 
     def _with_secrets(self, rows: DataFrame) -> DataFrame:
         kinds = F.lit([rule.kind for rule in self.rules])
@@ -145,7 +139,7 @@ class SecretLedger:
             .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end"))).alias("secrets"))
             .withColumn("secrets", F.transform("secrets", named))
         )
-        joined = lookup(rows, broadcast_if_small(secrets, "256 + 64 * size(secrets)"), ["blob"])
+        joined = lookup_sparse(rows, settle(secrets, "secrets"), ["blob"], "256 + 64 * size(secrets)")
         return joined.withColumn("secrets", F.coalesce("secrets", F.array()))
 
     def _versions(self) -> Column:
@@ -156,6 +150,20 @@ def _blob() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("blob")
 
 
+def _pending_texts(texts: DataFrame, needs: DataFrame) -> DataFrame:
+    """One text of each blob that lacks a rule, with the ``rules`` that it lacks.
+
+    Most blobs lack the same rules: all at first, none on a rerun, one after a rule was edited. These are dealt
+    with where they are read. Only blobs that may differ from them, or have copies to leave out, are shuffled.
+    """
+    usual = needs.groupBy("rules").count().orderBy(F.desc("count"), "rules").first().rules
+    usual_rules = F.lit(usual).cast("array<long>")
+    special = needs.where((F.col("rules") != usual_rules) | F.expr("copies > 1 AND size(rules) > 0"))
+    moved, in_place = split_probably_known(texts, special.select("blob"), "blob")
+    work = first_per_key(moved, ["blob"], ["blob"]).join(needs.where("size(rules) > 0").drop("copies"), "blob")
+    return work.unionByName(in_place.withColumn("rules", usual_rules)) if usual else work
+
+
 def _scan_blobs(batch: pa.RecordBatch, rules: Sequence[Rule]) -> pa.Table:
     """RE2 picks out the few texts that match a rule at all, and only those are searched for spans."""
     findings: list[list[tuple[int, int, int]]] = [[] for _ in range(len(batch))]

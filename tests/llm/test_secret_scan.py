@@ -82,6 +82,18 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert scanned_pairs(stricter) == 3 * 3 + 3
 
 
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_each_pair_is_scanned_once_whichever_blobs_are_the_most(spark, tmp_path, monkeypatch, filter_words):
+    monkeypatch.setattr("chartverse.operators.keyed._FILTER_WORDS", filter_words)
+    # Most blobs are new, then most are done, then most lack only the added rules.
+    for blobs, rules in [(40, BASE_RULES[:1]), (50, BASE_RULES[:1]), (60, BASE_RULES)]:
+        numbers = [*range(blobs), *range(0, blobs, 3)]
+        ledger = SecretLedger(spark, str(tmp_path), rules)
+        scanned = ledger.scan(docs_of(spark, [(number, f"token=made-up-{number:02}") for number in numbers]))
+        assert [spans_of(row) for row in records(scanned)] == [[("assign", 0, 16)]] * len(numbers)
+        assert scanned_pairs(ledger) == blobs * len(rules)
+
+
 def test_known_formats_add_spans(spark, tmp_path):
     samples = {
         "private_key": "-----BEGIN EC PRIVATE KEY-----\nbWFkZSB1cA==\n-----END EC PRIVATE KEY-----",
@@ -96,7 +108,9 @@ def test_known_formats_add_spans(spark, tmp_path):
         assert spans_of(found[doc_id]) == [(kind, 4, 4 + len(sample))]
 
 
-def test_redaction_masks_overlaps_once_and_touches_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_redaction_masks_overlaps_once_and_touches_nothing_else(spark, tmp_path, configure, settings):
+    configure(settings)
     rows = [(1, f"é token={HEX} and {HEX}"), (2, "clean"), (2, "clean"), (3, None), (None, HEX)]
     docs = with_clashes(docs_of(spark, rows)).selectExpr("*", "-1L AS n_chars")
     redacted = SecretLedger(spark, str(tmp_path)).redact(docs, "#", length_column="n_chars")
