@@ -25,7 +25,7 @@ from chartverse.llm.arrays import owners_of, ranges, slices_by_weight
 from chartverse.llm.frames import annotate, settle, unwrap, wrap
 from chartverse.llm.groups import least_in_component
 from chartverse.operators.components import merge_labels
-from chartverse.operators.keyed import first_per_key, lookup
+from chartverse.operators.keyed import first_per_key, lookup, split_probably_known
 
 BYTES = 8
 SEED = 42
@@ -65,16 +65,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, block_size: int = 1024
 ) -> DataFrame:
-    """Keep exactly one unchanged row of each group: the one with the least id, a null id coming last."""
-    identity = [
-        F.isnull("doc_id").alias("unnamed"), F.zeroifnull("doc_id").alias("name"), F.xxhash64("text").alias("version")
-    ]
+    """Keep exactly one unchanged row of each group: the one with the least id, a null id coming last.
+
+    Only the texts that may have a row to lose are shuffled.
+    """
+    fields = {"unnamed": F.isnull("doc_id"), "name": F.zeroifnull("doc_id"), "version": F.xxhash64("text")}
+    keys, identity = list(fields), [value.alias(name) for name, value in fields.items()]
     prints = with_fingerprints(docs, shingle_words).select(F.struct(*identity).alias("identity"), "fingerprint")
-    groups = _least_per_group(settle(prints, "fingerprints"), "identity", max_distance, block_size)
-    keepers = groups.select("least.*").distinct()
-    # Dropping repeated rows and picking the keepers use the same keys, and so share one shuffle of the texts.
-    rows = first_per_key(wrap(docs, *identity), keepers.columns, ["version"])
-    return unwrap(rows.join(keepers, keepers.columns, "left_semi"))
+    prints = settle(prints, "fingerprints")
+    groups = _least_per_group(prints, "identity", max_distance, block_size)
+    judged = lookup(prints.groupBy("identity", "fingerprint").count(), groups, ["fingerprint"])
+    surplus = judged.selectExpr("identity.*", "identity != least AS beaten", "count > 1 AS repeated")
+    surplus = settle(surplus.where("beaten OR repeated"), "surplus-rows")
+
+    contested, alone = split_probably_known(wrap(docs, *identity), surplus.select("version"), "version")
+    # Dropping repeated rows and dropping beaten ones use the same keys, and so share one shuffle.
+    winners = first_per_key(contested, keys, ["version"]).join(surplus.where("beaten"), keys, "left_anti")
+    return unwrap(alone.unionByName(winners))
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
