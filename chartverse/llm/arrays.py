@@ -52,6 +52,33 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[places] == wanted, places, -1)
 
 
+class SortedHashes:
+    """Distinct 64-bit hashes in ascending order, for many more probes than there are hashes.
+
+    Hashes are spread evenly, so a directory of their leading bits leads to within a step or two of any of them.
+    That is several times faster than a binary search.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        bits = len(hashes).bit_length() + 1
+        self._shift = 64 - bits
+        self._hashes = np.append(hashes, np.uint64(2**64 - 1))
+        self._firsts = offsets_of(np.bincount(self._slots(hashes), minlength=1 << bits)).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted hash, or -1."""
+        places = self._firsts.take(self._slots(wanted)).astype(np.intp)
+        behind = np.flatnonzero(self._hashes.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes.take(places[behind]) < wanted[behind]]
+        found = (self._hashes.take(places) == wanted) & (places < len(self._hashes) - 1)
+        return np.where(found, places, -1)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift).view(np.int64)
+
+
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import find_sorted, offsets_of, owners_of, ranges, run_offsets, sum_runs
+from chartverse.llm.arrays import SortedHashes, offsets_of, owners_of, ranges, run_offsets, sum_runs
 from chartverse.llm.frames import BATCH_BYTES, annotate, map_texts, settle, unwrap, wrap
 from chartverse.llm.words import LOWER_LETTER_OR_NON_ASCII, ngram_hashes, split_words, word_hashes
 
@@ -35,13 +35,13 @@ FAMILIAR_NGRAM = 3
 class LanguageModel:
     """Sparse log frequencies of words and n-grams.
 
-    The feature with the hash ``keys[k]`` has the entries ``offsets[k]`` to ``offsets[k + 1]``. An entry's gain is
+    The feature at place ``k`` of ``keys`` has the entries ``offsets[k]`` to ``offsets[k + 1]``. An entry's gain is
     its log frequency above that of a feature which its language lacks.
     """
 
     languages: list[str]
     longest_ngram: int
-    keys: np.ndarray
+    keys: SortedHashes
     offsets: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
@@ -82,7 +82,7 @@ class LanguageModel:
 
     def _mean_gains(self, owners: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Per word, the mean gain of its known features in each language, and whether it has any."""
-        features = find_sorted(self.keys, hashes)
+        features = self.keys.find(hashes)
         owners, features = owners[features >= 0], features[features >= 0]
         sizes = self.offsets[features + 1] - self.offsets[features]
         entries = ranges(self.offsets[features], sizes)
@@ -121,7 +121,7 @@ def fit_languages(docs: DataFrame, longest_ngram: int = 4, max_entries: int = 4_
     return LanguageModel(
         languages=by_size["lang"].to_pylist(),
         longest_ngram=longest_ngram,
-        keys=keys[order][offsets[:-1]],
+        keys=SortedHashes(keys[order][offsets[:-1]]),
         offsets=offsets,
         entry_languages=pc.index_in(entries["lang"], by_size["lang"]).to_numpy()[order],
         # A feature that a language lacks is taken to be ten times rarer than the floor.

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from chartverse.llm.arrays import find_sorted, offsets_of
+from chartverse.llm.arrays import SortedHashes, offsets_of
 from chartverse.llm.words import HASH_STEP
 
 SPACE_MARK = "▁"
@@ -41,12 +41,13 @@ class MergeSteps:
 class PieceModel:
     """``keys`` holds the sorted hashes of all pieces and of their prefixes, and ``key_pieces`` their ids.
 
-    ``scores`` ends with minus infinity for ``NO_PIECE``. ``merges`` is set only for a byte-pair model.
+    ``key_pieces`` ends with ``NO_PIECE`` for a hash that is no key, and ``scores`` with minus infinity for
+    ``NO_PIECE``. ``merges`` is set only for a byte-pair model.
     """
 
     surfaces: pa.BinaryArray
     scores: np.ndarray
-    keys: np.ndarray
+    keys: SortedHashes
     key_pieces: np.ndarray
     byte_ids: np.ndarray
     unknown_id: int
@@ -56,8 +57,7 @@ class PieceModel:
     merges: MergeSteps | None
 
     def pieces_of(self, hashes: np.ndarray) -> np.ndarray:
-        places = find_sorted(self.keys, hashes)
-        return np.where(places >= 0, self.key_pieces[places], NO_PIECE)
+        return self.key_pieces[self.keys.find(hashes)]
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether byte-pair encoding builds both neighbours without ever merging across their border."""
@@ -102,8 +102,8 @@ def load_piece_model(path: str) -> PieceModel:
     return PieceModel(
         surfaces=pa.array(surfaces, pa.binary()),
         scores=scores,
-        keys=np.array(keys, np.uint64),
-        key_pieces=np.array(key_pieces, np.int32),
+        keys=SortedHashes(np.array(keys, np.uint64)),
+        key_pieces=np.array([*key_pieces, NO_PIECE], np.int32),
         byte_ids=byte_ids,
         unknown_id=proto.trainer_spec.unk_id,
         adds_space=proto.normalizer_spec.add_dummy_prefix,

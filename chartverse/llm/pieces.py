@@ -18,15 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import (
-    binary_array,
-    find_sorted,
-    joined_bytes,
-    list_array,
-    offsets_of,
-    ranges,
-    run_offsets,
-)
+from chartverse.llm.arrays import binary_array, joined_bytes, list_array, offsets_of, ranges, run_offsets
 from chartverse.llm.frames import annotate, bound_batches
 from chartverse.llm.piece_model import CHARACTER_CLASSES, EMPTY_HASH, NO_PIECE, PieceModel
 from chartverse.llm.words import HASH_STEP, code_points
@@ -94,9 +86,9 @@ def decode_batch(model: PieceModel, ids: pa.ListArray) -> pa.BinaryArray:
 def _cut_words(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Cut between any two characters that no piece joins. This also splits scripts written without spaces."""
     text_offsets, points = code_points(texts)
-    classes = model.classes[np.minimum(points, len(model.classes) - 1)]
+    classes = model.classes.take(points, mode="clip")
     cuts = np.ones(len(points) + 1, bool)
-    cuts[1:-1] = ~model.joinable.ravel()[classes[:-1] * CHARACTER_CLASSES + classes[1:]]
+    cuts[1:-1] = ~model.joinable.take(classes[:-1] * CHARACTER_CLASSES + classes[1:])
     cuts[text_offsets] = True
     bounds = np.flatnonzero(cuts)
     return np.searchsorted(bounds, text_offsets), binary_array(4 * bounds, points).dictionary_encode()
@@ -136,10 +128,10 @@ def _lattice(model: PieceModel, columns: np.ndarray) -> np.ndarray:
     layers = []
     while len(places):
         hashes = (hashes + points[places]) * HASH_STEP
-        keys = find_sorted(model.keys, hashes)
+        keys = model.keys.find(hashes)
         layers.append(np.full(len(points), NO_PIECE, np.int32))
-        layers[-1][places[keys >= 0]] = model.key_pieces[keys[keys >= 0]]
-        growing = (keys >= 0) & (places + stride < len(points))
+        layers[-1][places] = model.key_pieces[keys]
+        growing = np.flatnonzero((keys >= 0) & (places + stride < len(points)))
         places, hashes = places[growing] + stride, hashes[growing]
     return np.stack(layers).reshape(-1, *columns.shape)
 

@@ -10,10 +10,11 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chartverse.llm.arrays import slices_by_weight, sum_runs
+from chartverse.llm.arrays import SortedHashes, slices_by_weight, sum_runs
 from chartverse.llm.words import LOWER_ALPHANUMERIC_OR_NON_ASCII, NON_SPACE, ngram_hashes, split_words
 
 TEXTS = st.lists(st.text(st.sampled_from("aB9é😀 \t\n\x00\x1c\x7f-_") | st.characters(codec="utf-8")))
+HASHES = st.integers(0, 2**64 - 1) | st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)
 
 
 def words_per_text(texts, alphabet):
@@ -58,3 +59,10 @@ def test_slices_cover_everything_and_pass_the_limit_by_one_element_at_most(weigh
 
 def test_empty_runs_sum_to_zero():
     assert sum_runs(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+
+
+@given(st.sets(HASHES).map(sorted), st.lists(HASHES))
+def test_sorted_hashes_are_found_however_unevenly_they_lie(hashes, others):
+    wanted = [*others, *hashes, 0, 2**64 - 1]
+    found = SortedHashes(np.array(hashes, np.uint64)).find(np.array(wanted, np.uint64))
+    assert found.tolist() == [hashes.index(value) if value in hashes else -1 for value in wanted]
