@@ -29,9 +29,14 @@ def bound_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]:
-    """Cut a batch between texts, never within one."""
-    return slices_by_weight(pc.binary_length(texts).to_numpy(), max_bytes)
+def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
+    """Cut a batch between texts, never within one.
+
+    Workers outlive their tasks, so the memory that Arrow would keep for reuse is given back after each slice.
+    """
+    for part in slices_by_weight(pc.binary_length(texts).to_numpy(), max_bytes):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(

@@ -23,7 +23,7 @@ from chartverse.llm.frames import annotate, bound_batches
 from chartverse.llm.piece_model import CHARACTER_CLASSES, EMPTY_HASH, NO_PIECE, PieceModel
 from chartverse.llm.words import HASH_STEP, code_points
 
-LATTICE_POSITIONS = 250_000
+POSITIONS_AT_ONCE = 250_000
 MEMO_SLOTS = 1_000_003
 
 
@@ -86,9 +86,10 @@ def decode_batch(model: PieceModel, ids: pa.ListArray) -> pa.BinaryArray:
 def _cut_words(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Cut between any two characters that no piece joins. This also splits scripts written without spaces."""
     text_offsets, points = code_points(texts)
-    classes = model.classes.take(points, mode="clip")
     cuts = np.ones(len(points) + 1, bool)
-    cuts[1:-1] = ~model.joinable.take(classes[:-1] * CHARACTER_CLASSES + classes[1:])
+    for start in range(0, len(points), POSITIONS_AT_ONCE):
+        classes = model.classes.take(points[start : start + POSITIONS_AT_ONCE + 1], mode="clip")
+        cuts[start + 1 : start + len(classes)] = ~model.joinable.take(classes[:-1] * CHARACTER_CLASSES + classes[1:])
     cuts[text_offsets] = True
     bounds = np.flatnonzero(cuts)
     return np.searchsorted(bounds, text_offsets), binary_array(4 * bounds, points).dictionary_encode()
@@ -99,7 +100,7 @@ def _encode_words(model: PieceModel, words: pa.BinaryArray) -> tuple[np.ndarray,
     offsets, data = joined_bytes(words)
     points, starts, lengths = np.frombuffer(data, "<u4"), offsets[:-1] // 4, np.diff(offsets) // 4
     order = np.argsort(lengths)
-    groups = run_offsets(lengths[order], offsets_of(lengths[order])[:-1] // LATTICE_POSITIONS)
+    groups = run_offsets(lengths[order], offsets_of(lengths[order])[:-1] // POSITIONS_AT_ONCE)
     neighbours = _NeighbourMemo(model) if model.merges else None
     firsts, counts = np.zeros((2, len(words)), np.int64)
     ids = [np.zeros(0, np.int32)]

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from chartverse.llm.chat import format_conversations
 from chartverse.llm.decontamination import find_contamination
 from chartverse.llm.embeddings import near_duplicate_vectors
-from chartverse.llm.frames import whole_text
 from chartverse.llm.language import fit_languages, identify_languages
 from chartverse.llm.licenses import scan_licenses
 from chartverse.llm.piece_model import load_piece_model
-from chartverse.llm.pieces import decode_pieces, encode_pieces
+from chartverse.llm.pieces import tokenize_and_verify
 from chartverse.llm.postings import PositionalIndex
 from chartverse.llm.quality import fit_quality, score_quality
 from chartverse.llm.secret_scan import BASE_RULES, SecretLedger
@@ -58,12 +57,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document as piece ids, decode these again and say whether the text came back."""
     model = load_piece_model(piece_model_path(tokenizer_dir))
-    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").alias("n_pieces"),
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-    )
+    tokenized = tokenize_and_verify(read_documents(spark, data_dir), model)
+    return tokenized.select("doc_id", "piece_ids", "n_pieces", "round_trip")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
