@@ -55,6 +55,13 @@ def test_every_piece_beside_its_neighbour_encodes_like_the_library(model, librar
     assert encode_batch(model, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("positions", [1, 7])
+def test_the_borders_of_blocks_change_no_id(model, library, monkeypatch, positions):
+    monkeypatch.setattr("chartverse.llm.pieces.POSITIONS_AT_ONCE", positions)
+    texts = ["the international stations", "", "привет 日本語", prose(0, 30)]
+    assert encode_batch(model, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 @given(TEXTS)
 def test_any_text_comes_back(model, texts):
     texts = [*texts, f"{SPACE_MARK}a {SPACE_MARK}", "<s></s><unk><0x41>"]

@@ -70,11 +70,14 @@ def test_odd_rows(spark):
     assert [row[2] for row in expected] == [3, 0, 0, 0, 3, 4, 5, 6, 7, 4, 4, 10, 10]
 
 
-def test_exactly_one_row_of_each_group_stays(spark, configure):
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_exactly_one_row_of_each_group_stays(spark, configure, monkeypatch, filter_words):
     configure(NO_BROADCASTS)
+    monkeypatch.setattr("chartverse.operators.keyed._FILTER_WORDS", filter_words)
+    unique = [(1000 + number, prose(number, 20)) for number in range(300)]
     rows = [(None, "a"), (5, "a"), (5, "a"), (6, "A"), (5, "b"), (None, "c"), (None, "c"), (8, ""), (7, None)]
-    kept = drop_near_duplicates(with_clashes(docs_of(spark, rows + [(9 + n, "hot") for n in range(500)])))
-    assert tuples(kept, "doc_id", "text") == [(None, "c"), (5, "a"), (5, "b"), (7, None), (9, "hot")]
+    kept = drop_near_duplicates(with_clashes(docs_of(spark, rows + unique + [(9 + n, "hot") for n in range(500)])))
+    assert tuples(kept, "doc_id", "text") == [(None, "c"), (5, "a"), (5, "b"), (7, None), (9, "hot"), *unique]
     assert_clashes_survive(kept)
 
 
