@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from chartverse.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, slices_by_weight
 from chartverse.llm.frames import map_groups, settle, unwrap, whole_text, wrap
 from chartverse.llm.postings import CANDIDATES_AT_ONCE, NO_TERM, PositionalIndex, Segment, split_terms
-from chartverse.operators.frames import broadcast_if_small, stack
-from chartverse.operators.keyed import drop_known
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import lookup_sparse
 from chartverse.scratch import scratch_path
 
 MATCH_FIELDS = ("start", "end", "item_id", "exact")
@@ -92,7 +92,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     index = PositionalIndex.build(docs, scratch_path(docs.sparkSession, "postings"))
     found = find_contamination(index, benchmark, window, slop=0)
     leaked = settle(found.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
-    return unwrap(drop_known(wrap(docs, "doc_id"), broadcast_if_small(leaked, "64"), ["doc_id"]))
+    return unwrap(lookup_sparse(wrap(docs, "doc_id"), leaked, ["doc_id"], "64", "left_anti"))
 
 
 def _cut_phrases(item_ids: pa.Array, texts: pa.Array, window: int) -> _Block:

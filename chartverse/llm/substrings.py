@@ -24,8 +24,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 from chartverse.llm.automaton import SuffixAutomaton
 from chartverse.llm.frames import annotate, settle, unwrap, whole_text, wrap
 from chartverse.llm.routing import route_stretches
-from chartverse.operators.frames import broadcast_if_small, broadcast_limit, compute_once, stack
-from chartverse.operators.keyed import lookup
+from chartverse.operators.frames import broadcast_limit, compute_once, stack
+from chartverse.operators.keyed import lookup, lookup_sparse
 
 TRIMMED_TYPE = pa.struct(
     {
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, shard_words: int = 50_0
     spans = settle(_match_stretches(stretches, min_words), "repeats")
 
     rows = wrap(docs, "doc_id", _version())
-    found = lookup(rows, broadcast_if_small(spans, "128 + 32 * size(spans)"), ["doc_id", "version"])
+    found = lookup_sparse(rows, spans, ["doc_id", "version"], "128 + 32 * size(spans)")
     texts = found.withColumn("text", F.col("row.text"))
     trimmed = annotate(texts, "trimmed", from_arrow_type(TRIMMED_TYPE), _trim, "spans")
     return unwrap(trimmed, **{field.name: F.col("trimmed")[field.name] for field in TRIMMED_TYPE})
@@ -89,7 +89,7 @@ def _assign_shards(routes: DataFrame, shard_words: int) -> DataFrame:
 
 def _cut_stretches(texts: DataFrame, stretches: DataFrame) -> DataFrame:
     cuts = stretches.groupBy("doc_id").agg(F.expr("collect_list(struct(shard, share, start, end)) AS cuts"))
-    wanted = texts.join(broadcast_if_small(settle(cuts, "cuts"), "64 + 48 * size(cuts)"), "doc_id")
+    wanted = lookup_sparse(texts, settle(cuts, "cuts"), ["doc_id"], "64 + 48 * size(cuts)", "inner")
     worded = compute_once(wanted, "words", F.regexp_extract_all(whole_text(), F.lit(r"\S+"), 0))
 
     def with_text(cut: Column) -> Column:
