@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from chartverse.llm.arrays import slices_by_weight
+from chartverse.llm.arrays import run_offsets, slices_by_weight
 from chartverse.scratch import materialize
 from chartverse.session import lend_defaults, set_unchosen
 
@@ -76,6 +77,43 @@ def map_groups(groups: GroupedData, compute: Callable[..., pa.Table], schema: st
     return groups.applyInArrow(with_options, schema)
 
 
+def map_sorted_groups(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Like ``map_groups`` for many small groups with integer keys: ``compute`` gets several, with their offsets."""
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch])
+            offsets = run_offsets(*(table[key].to_numpy() for key in keys))[:-1]
+            unfinished = table[offsets[-1] :].to_batches()
+            if offsets[-1]:
+                yield from compute(table[: offsets[-1]], offsets).to_batches()
+        if unfinished:
+            last = pa.Table.from_batches(unfinished)
+            yield from compute(last, np.array([0, len(last)])).to_batches()
+
+    return bound_batches(rows).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(whole_groups, schema)
+
+
+def tally(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """Count how often ``cells_of`` names each of ``size`` cells over all rows. A task sends each cell once at most."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            np.add.at(counts, cells_of(batch), 1)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "n": counts[cells]})
+
+    counted = bound_batches(rows).mapInArrow(of_task, "cell long, n long")
+    sums = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(size, np.int64)
+    totals[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    return totals
+
+
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage, where they outlive executors, and free the shuffles behind them."""
     defaults = {

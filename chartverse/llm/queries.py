@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartverse.llm.chat import format_conversations
+from chartverse.llm.class_ngrams import fit_class_model, score_texts
 from chartverse.llm.decontamination import find_contamination
 from chartverse.llm.embeddings import near_duplicate_vectors
+from chartverse.llm.frames import settle
 from chartverse.llm.language import fit_languages, identify_languages
 from chartverse.llm.licenses import scan_licenses
 from chartverse.llm.piece_model import load_piece_model
@@ -16,14 +18,16 @@ from chartverse.llm.postings import PositionalIndex
 from chartverse.llm.quality import fit_quality, score_quality
 from chartverse.llm.secret_scan import BASE_RULES, SecretLedger
 from chartverse.llm.simhash import near_duplicate_groups
+from chartverse.llm.spelling import count_words, group_variants
 from chartverse.llm.substrings import remove_repeats
 from chartverse.llm.tables import piece_model_path, read_documents, read_table
+from chartverse.llm.whitening import Grid, fit_whitening, identity_error, whiten
 from chartverse.scratch import scratch_path
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter is ``held_out`` of training, to measure accuracy on."""
-    docs = read_documents(spark, data_dir).withColumn("held_out", _fold(4) == 2)
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -63,7 +67,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality. A third is ``held_out`` of training, to measure accuracy on."""
-    held_out = _fold(3) == 1
+    held_out = _in_fold(1, of=3)
     labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
     model = fit_quality(read_table(spark, data_dir, "documents"), labels)
     scored = score_quality(read_documents(spark, data_dir), model)
@@ -107,5 +111,46 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten every finite vector along the eight principal axes, and measure how white the result is.
+
+    One row per vector and ``component``. ``deviation`` is null where it does not fit 64 bits.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors, components=8, grid=Grid(scale=1024, offset=100_000))
+    rows = settle(whiten(vectors, model).select("vec_id", "deviation", "whitened"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a class trigram model. A seventh is ``held_out`` of training, to compare models on."""
+    docs = read_documents(spark, data_dir).select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
+    model = fit_class_model(docs.where("NOT held_out"))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead each longer word that occurs twice or more to a spelling one edit away that is ten times as common."""
+    return group_variants(count_words(read_documents(spark, data_dir), min_length=7, min_count=2), min_ratio=10)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A row without a ``doc_id`` is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -24,6 +24,7 @@ def _alphabet(separators: bytes, lower: bool) -> bytes:
 
 
 NON_SPACE = _alphabet(rb"\s", lower=False)
+LOWER_NON_SPACE = _alphabet(rb"\s", lower=True)
 LOWER_ALPHANUMERIC = _alphabet(rb"[^0-9a-z]", lower=True)
 LOWER_ALPHANUMERIC_OR_NON_ASCII = _alphabet(rb"[^0-9a-z\x80-\xff]", lower=True)
 LOWER_LETTER_OR_NON_ASCII = _alphabet(rb"[^a-z\x80-\xff]", lower=True)
