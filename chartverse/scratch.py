@@ -11,17 +11,53 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartverse.sources.folders import Folder
+from chartverse.sources.folders import Folder, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
+
+class OwnFolder:
+    """A folder below ``parent`` under a name made up here. It holds only what its maker wrote, who may remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self._path = _unused(parent, label)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        files, path = hadoop_path(self._spark, self._path)
+        files.delete(path, True)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path on storage that every executor can reach."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return _unused(_temporary_folder.get() or _application_folder(spark), label)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder above those of all applications, where a later application can find what this one left."""
+    return _application_folder(spark).rpartition("/")[0]
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside this block when it ends. What is to last must be written elsewhere."""
+    folder = OwnFolder(spark, _application_folder(spark), "temporary")
+    outer = _temporary_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,6 +88,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _unused(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()

@@ -9,13 +9,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    converted = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
+    return converted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), converted
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._new_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files, _ = hadoop_path(spark, path)
 
     def address(self) -> str:
         """The folder's absolute path with its scheme."""
@@ -47,13 +53,16 @@ class Folder:
         if not self._files.rename(self._child(source), destination):
             raise OSError(f"could not move {source} to {target} in {self.path}")
 
-    def read_json(self, name: str) -> Any:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._child(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        return json.loads(self.read_bytes(name))
+
     def write_json(self, name: str, content: Any) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
