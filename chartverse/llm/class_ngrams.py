@@ -33,7 +33,7 @@ from chartverse.llm.arrays import (
     sum_runs,
 )
 from chartverse.llm.exchange import END, POOL, best_classes, exchange
-from chartverse.llm.frames import annotate, bound_batches, map_texts, settle, tally, unwrap, whole_text, wrap
+from chartverse.llm.frames import annotate, map_texts, settle, tally, unwrap, whole_text, wrap
 from chartverse.llm.rare_words import look_up_rare
 from chartverse.llm.words import LOWER_NON_SPACE, Words, split_words
 from chartverse.operators.frames import broadcast_limit
@@ -251,7 +251,7 @@ def _read(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     read = annotate(rows, "text", from_arrow_type(READING_TYPE), read_held).select("*", "text.*").drop("text")
     if complete:
         return read.drop("rare").withColumn("answers", F.array().cast("array<struct<n: long, word_class: int>>"))
-    return look_up_rare(read, lambda _: lexicon.table.selectExpr("word", "struct(n, word_class) AS answer"))
+    return look_up_rare(read, lexicon.table.selectExpr("word", "struct(n, word_class) AS answer"))
 
 
 def _read_held(texts: pa.Array, held: pa.Table, complete: bool) -> pa.StructArray:

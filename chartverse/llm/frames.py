@@ -12,18 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from chartverse.llm.arrays import run_offsets, slices_by_weight
-from chartverse.scratch import materialize
+from chartverse.scratch import scratch_path
 from chartverse.session import lend_defaults, set_unchosen
 
 # Array code needs some tens of bytes of working memory for each byte of text.
 BATCH_BYTES = 4 << 20
 
+# The driver keeps track of every pair of tasks in a shuffle, so beyond this number tasks get longer instead.
+MAX_TASKS = 100_000
+
 
 def whole_text() -> Column:
     """The column ``text`` as valid UTF-8 without nulls."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """The SHA-256 of ``whole_text``, which stands in for the text in joins."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def bound_batches(rows: DataFrame) -> DataFrame:
     """Have Spark hand Python batches of ``BATCH_BYTES``, unless the session has chosen another size."""
     set_unchosen(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
@@ -68,6 +76,11 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], pa.Table], sc
     return bound_batches(docs).withColumn("text", whole_text()).mapInArrow(sliced, schema)
 
 
+def deal_groups(rows: DataFrame, keys: Sequence[str], groups: int, per_task: int) -> GroupedData:
+    """Group into as many tasks as the number of ``groups`` calls for. Adaptive execution would go by their bytes."""
+    return rows.repartition(min(groups // per_task + 1, MAX_TASKS), *keys).groupBy(*keys)
+
+
 def map_groups(groups: GroupedData, compute: Callable[..., pa.Table], schema: str, **options: object) -> DataFrame:
     """Replace each group, which must be of bounded size, by what ``compute`` makes of it and ``options``."""
 
@@ -115,13 +128,19 @@ def tally(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], np.ndarray], siz
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared storage, where they outlive executors, and free the shuffles behind them."""
+    """Write ``rows`` to shared scratch storage, where they outlive executors."""
+    return write_table(rows, scratch_path(rows.sparkSession, label))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new folder, free the shuffles behind them and return them as written."""
     defaults = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
     }
     with lend_defaults(rows.sparkSession, defaults):
-        return materialize(rows, label)
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def wrap(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -3,6 +3,9 @@
 A word that any language knows is scored by its log frequency in each language. Any other word is scored by the
 mean log frequency of its longest character n-grams that are known at all. A text's score is the mean over its
 words (Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language Identification", 2016).
+
+Every word and n-gram of the training texts is kept. Tasks hold the most frequent ones, and a join brings each text
+the others that it needs.
 """
 
 from __future__ import annotations
@@ -14,15 +17,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import SortedHashes, offsets_of, owners_of, ranges, run_offsets, sum_runs
-from chartverse.llm.frames import BATCH_BYTES, annotate, map_texts, settle, unwrap, wrap
+from chartverse.llm.arrays import SortedHashes, list_array, offsets_of, owners_of, ranges, sum_runs
+from chartverse.llm.frames import BATCH_BYTES, annotate, map_texts, settle, text_digest, unwrap, wrap
+from chartverse.llm.rare_words import look_up_rare
 from chartverse.llm.words import LOWER_LETTER_OR_NON_ASCII, ngram_hashes, split_words, word_hashes
+from chartverse.operators.keyed import first_per_key, lookup, lookup_sparse
 
 UNDETERMINED = "und"
-GUESS_TYPES = {"lang_pred": "string", "score": "double", "familiar": "double"}
+GUESS_FIELDS = ("lang_pred", "score", "familiar")
+GUESS_SCHEMA = "lang_pred string, score double, familiar double"
 
 # Features are counted by their n-gram length; this length stands for whole words.
 WHOLE_WORD = 0
@@ -31,119 +37,170 @@ WHOLE_WORD = 0
 FAMILIAR_NGRAM = 3
 
 
+class FeatureTable:
+    """Rows of ``LanguageModel.features``, arranged for many lookups at once."""
+
+    def __init__(self, keys: pa.Array, entries: pa.ListArray):
+        distinct, rows = np.unique(keys.to_numpy().view(np.uint64), return_index=True)
+        entries = entries.take(rows)
+        self.keys = SortedHashes(distinct)
+        self.offsets = offsets_of(entries.value_lengths().to_numpy())
+        self.languages, self.gains = (field.to_numpy() for field in entries.flatten().flatten())
+
+    def sums(self, owners: np.ndarray, hashes: np.ndarray, size: int, width: int) -> np.ndarray:
+        """Per owner, the total gain of its features in each language, and last the number of those found."""
+        features = self.keys.find(hashes)
+        owners, features = owners[features >= 0], features[features >= 0]
+        sizes = self.offsets[features + 1] - self.offsets[features]
+        entries = ranges(self.offsets[features], sizes)
+        cells = np.repeat(owners, sizes) * width + self.languages[entries]
+        gains = np.bincount(cells, self.gains[entries], size * width).reshape(size, width)
+        return np.column_stack([gains, np.bincount(owners, minlength=size)])
+
+
 @dataclass(frozen=True)
-class LanguageModel:
-    """Sparse log frequencies of words and n-grams.
+class BackoffScorer:
+    """The part of a model that travels to the tasks.
 
-    The feature at place ``k`` of ``keys`` has the entries ``offsets[k]`` to ``offsets[k + 1]``. An entry's gain is
-    its log frequency above that of a feature which its language lacks.
+    A text's *totals* are sums over its words: of the gain in each language, of being familiar, and of one.
     """
 
     languages: list[str]
     longest_ngram: int
-    keys: SortedHashes
-    offsets: np.ndarray
-    entry_languages: np.ndarray
-    entry_gains: np.ndarray
+    held: FeatureTable
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Per text: the likeliest language, its probability for the average word, the share of familiar words."""
-        tokens = split_words(texts, LOWER_LETTER_OR_NON_ASCII)
-        word_offsets, words = _letter_runs(tokens.vocabulary)
-        word_counts = sum_runs(np.diff(word_offsets)[tokens.ids], tokens.offsets)
-        worded = word_counts > 0
-
-        def mean_per_text(per_word: np.ndarray) -> np.ndarray:
-            totals = sum_runs(sum_runs(per_word, word_offsets)[tokens.ids], tokens.offsets)
-            return totals[worded] / word_counts[worded]
-
-        best, (score, familiar) = np.full(len(texts), -1), np.zeros((2, len(texts)))
-        if self.languages:
-            gains, is_familiar = self._word_gains(words)
-            means = np.stack([mean_per_text(of_language) for of_language in gains.T])
-            familiar[worded] = mean_per_text(is_familiar.astype(np.int32))
-            best[worded] = means.argmax(axis=0)
-            score[worded] = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
-        names = np.array([*self.languages, UNDETERMINED], object)[best]
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), score, familiar], list(GUESS_TYPES))
-
-    def _word_gains(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per word, its gain in each language and whether it is familiar."""
-        gains, familiar = self._mean_gains(np.arange(len(words)), word_hashes(words), len(words))
+        """Guess from the held features, for a model that has no others."""
+        offsets, uses, words = _words_of(texts)
+        return self._guess(_sum_per_text(self._word_totals(words, self.held), uses, offsets))
+
+    def begin(self, texts: pa.Array) -> pa.StructArray:
+        """Per text: the ``totals`` of its held words, the ``pending`` others, and their ``rare`` features."""
+        offsets, uses, words = _words_of(texts)
+        hashes = word_hashes(words)
+        sums = self.held.sums(np.arange(len(words)), hashes, len(words), len(self.languages))
+        totals = _sum_per_text(np.column_stack([sums, sums[:, -1]]), uses, offsets)
+
+        unheld = np.flatnonzero(sums[:, -1] == 0)
+        needs = [(unheld, hashes[unheld])]
+        for _, owners, ngrams in ngram_hashes(words.take(unheld), self.longest_ngram):
+            absent = self.held.keys.find(ngrams) < 0
+            needs.append((unheld[owners[absent]], ngrams[absent]))
+        owners, keys = map(np.concatenate, zip(*needs))
+        sizes = np.bincount(owners, minlength=len(words))
+
+        places = np.flatnonzero(sizes[uses])
+        pending, pending_offsets = uses[places], np.searchsorted(places, offsets)
+        rare = keys[np.argsort(owners)][ranges(offsets_of(sizes)[pending], sizes[pending])]
+        fields = [
+            list_array(np.arange(len(texts) + 1) * totals.shape[1], totals.ravel()),
+            list_array(pending_offsets, words.take(pending)),
+            _distinct_lists(offsets_of(sizes[pending])[pending_offsets], rare.view(np.int64)),
+        ]
+        return pa.StructArray.from_arrays(fields, ["totals", "pending", "rare"])
+
+    def finish(self, totals: pa.ListArray, pending: pa.ListArray, answers: pa.ListArray) -> pa.StructArray:
+        """Guess, given what ``begin`` returned and those of its rare features that the model has."""
+        fetched, words = FeatureTable(*answers.flatten().drop_null().flatten()), pending.flatten().dictionary_encode()
+        per_word = self._word_totals(words.dictionary, self.held, fetched)
+        more = _sum_per_text(per_word, words.indices.to_numpy(), offsets_of(pending.value_lengths().to_numpy()))
+        return self._guess(totals.flatten().to_numpy().reshape(more.shape) + more)
+
+    def _word_totals(self, words: pa.Array, *tables: FeatureTable) -> np.ndarray:
+        def mean_gains(owners: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+            sums = sum(table.sums(owners, hashes, size, len(self.languages)) for table in tables)
+            return sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1] > 0
+
+        gains, familiar = mean_gains(np.arange(len(words)), word_hashes(words), len(words))
         unseen = np.flatnonzero(~familiar)
         waiting = np.ones(len(unseen), bool)
         for length, owners, hashes in reversed(list(ngram_hashes(words.take(unseen), self.longest_ngram))):
             wanted = waiting[owners]
-            backed_off, found = self._mean_gains(owners[wanted], hashes[wanted], len(unseen))
+            backed_off, found = mean_gains(owners[wanted], hashes[wanted], len(unseen))
             gains[unseen[found]] = backed_off[found]
             familiar[unseen[found]] = length >= min(FAMILIAR_NGRAM, self.longest_ngram)
             waiting &= ~found
-        return gains, familiar
+        return np.column_stack([gains, familiar, np.ones(len(words))])
+
+    def _guess(self, totals: np.ndarray) -> pa.StructArray:
+        """Per text: the likeliest language, its probability for the average word, the share of familiar words."""
+        best, (score, familiar) = np.full(len(totals), -1), np.zeros((2, len(totals)))
+        if self.languages:
+            worded = totals[:, -1] > 0
+            means = totals[worded] / totals[worded, -1:]
+            gains, familiar[worded] = means[:, :-2], means[:, -2]
+            best[worded] = gains.argmax(axis=1)
+            score[worded] = 1 / np.exp(gains - gains.max(axis=1, keepdims=True)).sum(axis=1)
+        names = np.array([*self.languages, UNDETERMINED], object)[best]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), score, familiar], GUESS_FIELDS)
 
-    def _mean_gains(self, owners: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per word, the mean gain of its known features in each language, and whether it has any."""
-        features = self.keys.find(hashes)
-        owners, features = owners[features >= 0], features[features >= 0]
-        sizes = self.offsets[features + 1] - self.offsets[features]
-        entries = ranges(self.offsets[features], sizes)
-        width = len(self.languages)
-        cells = np.repeat(owners, sizes) * width + self.entry_languages[entries]
-        sums = np.bincount(cells, self.entry_gains[entries], size * width).reshape(size, width)
-        known = np.bincount(owners, minlength=size)
-        return sums / np.maximum(known, 1)[:, None], known > 0
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """``features`` has the hash of every word and n-gram as ``key``, with one of its ``entries`` per language.
+
+    An entry's gain is its log frequency above that of a feature which the language lacks. ``all_held`` says that
+    the scorer has every feature, so that nothing has to be looked up.
+    """
+
+    features: DataFrame
+    scorer: BackoffScorer
+    all_held: bool
+
+    @property
+    def languages(self) -> list[str]:
+        return self.scorer.languages
 
 
-def fit_languages(docs: DataFrame, longest_ngram: int = 4, max_entries: int = 4_000_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, longest_ngram: int = 4, max_entries: int = 500_000) -> LanguageModel:
     """Count the words and n-grams of every ``text`` that has a ``lang``; repeated rows count each time.
 
-    The model keeps the features above a relative frequency. That floor is set so that no more than
-    ``max_entries`` can reach it, however large the corpus. Without labelled words it knows no language.
+    Tasks hold up to ``max_entries`` entries, of under 64 bytes each. That bounds their memory and changes no
+    prediction. Without labelled words the model knows no language.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     words = _sum_counts(map_texts(labelled, _count_words, "lang string, word string, n long"))
     count_features = partial(_count_features, longest_ngram=longest_ngram)
-    features = words.mapInArrow(count_features, "lang string, length int, key long, n long")
-    features = settle(_sum_counts(features), "language-features")
+    counts = words.mapInArrow(count_features, "lang string, length int, key long, n long")
+    counts = settle(_sum_counts(counts), "feature-counts")
 
     # One row per language and n-gram length.
-    totals = features.groupBy("lang", "length").agg(F.sum("n").alias("total")).toArrow()
-    floor = len(totals) / max_entries
-    entries = (
-        features.join(F.broadcast(docs.sparkSession.createDataFrame(totals)), ["lang", "length"])
-        .select("key", "lang", (F.col("n") / F.col("total")).alias("share"))
-        .where(F.col("share") >= floor)
-        .toArrow()
-    )
+    totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"), F.count("*").alias("entries")).toArrow()
     by_size = totals.filter(pc.field("length") == WHOLE_WORD).sort_by([("total", "descending"), ("lang", "ascending")])
-    keys = entries["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    offsets = run_offsets(keys[order])
-    return LanguageModel(
-        languages=by_size["lang"].to_pylist(),
-        longest_ngram=longest_ngram,
-        keys=SortedHashes(keys[order][offsets[:-1]]),
-        offsets=offsets,
-        entry_languages=pc.index_in(entries["lang"], by_size["lang"]).to_numpy()[order],
-        # A feature that a language lacks is taken to be ten times rarer than the floor.
-        entry_gains=np.log(entries["share"].to_numpy()[order] * 10 / floor),
+    numbered = totals.append_column("language", pc.index_in(totals["lang"], by_size["lang"]))
+    # A feature that a language lacks is taken to be ten times rarer than any that can have been seen.
+    gain = F.log(10 * int(totals["total"].to_numpy().max(initial=1)) * (F.col("n") / F.col("total")))
+    features = (
+        counts.join(F.broadcast(docs.sparkSession.createDataFrame(numbered)), ["lang", "length"])
+        .groupBy("key")
+        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("language", gain.alias("gain"))).alias("entries"))
     )
+    features = settle(features, "language-features")
+
+    all_held = bool(totals["entries"].to_numpy().sum() <= max_entries)
+    held = (features if all_held else _commonest(features, max_entries)).select("key", "entries").toArrow()
+    table = FeatureTable(*(column.combine_chunks() for column in held.columns))
+    return LanguageModel(features, BackoffScorer(by_size["lang"].to_pylist(), longest_ngram, table), all_held)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, judging each whole ``text`` and nothing else.
 
-    A text without a letter is ``und`` with score 0, as is every text if the model knows no language. Ties, as
-    for a script never seen, go to the language with the most training words. The score does not grow with a
-    text's length, so an even mix of two languages stays near one half.
+    A text without a letter, null or empty too, is ``und`` with score 0, as is every text if the model knows no
+    language. Ties, as for a script never seen, go to the language with the most training words. The score does not
+    grow with a text's length, so an even mix of two languages stays near one half.
 
     The score only compares the known languages. Whether the text is in any of them shows in a third column,
     ``familiar``: the share of its words that the model knows whole or by an n-gram of three characters or more.
+    Input columns of these three names are replaced. Every row is kept, repeated ones too.
     """
-    # Scoring holds one number per distinct word and language.
-    max_bytes = BATCH_BYTES * 32 // max(32, len(model.languages))
-    schema = ", ".join(f"{name} {kind}" for name, kind in GUESS_TYPES.items())
-    guessed = annotate(docs, "lang_pred", schema, model.predict, max_bytes=max_bytes)
-    return guessed.withColumns({name: F.col("lang_pred")[name] for name in GUESS_TYPES})
+    if model.all_held:
+        guessed = annotate(docs, "score", GUESS_SCHEMA, model.scorer.predict, max_bytes=_slice_bytes(model))
+    else:
+        # The result's own columns carry the key and the guess, so that no other name of the input is at risk.
+        guesses = first_per_key(_guess_by_lookup(docs, model), ["digest"], ["digest"]).toDF("lang_pred", "score")
+        guessed = lookup(docs.drop("score").withColumn("lang_pred", text_digest()), guesses, ["lang_pred"])
+    return guessed.withColumns({name: F.col("score")[name] for name in GUESS_FIELDS})
 
 
 def keep_identified(
@@ -153,9 +210,61 @@ def keep_identified(
 
     With a ``min_score`` of 0, a text may mix known languages in any proportion.
     """
-    guessed = identify_languages(wrap(docs, "text"), model)
-    sure_enough = (F.col("score") > 0) & (F.col("score") >= min_score)
-    return unwrap(guessed.where(sure_enough & (F.col("familiar") >= min_familiar)))
+
+    def passes(guess: Column) -> Column:
+        return (guess.score > 0) & (guess.score >= min_score) & (guess.familiar >= min_familiar)
+
+    if model.all_held:
+        return unwrap(identify_languages(wrap(docs, "text"), model).where(passes(F.struct(*GUESS_FIELDS))))
+    rejected = _guess_by_lookup(docs, model).where(~passes(F.col("guess"))).select("digest").distinct()
+    rows = wrap(docs, text_digest().alias("digest"))
+    return unwrap(lookup_sparse(rows, settle(rejected, "unidentified"), ["digest"], "96", "left_anti"))
+
+
+def _guess_by_lookup(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each row's text ``digest`` and ``guess``."""
+    scorer = model.scorer
+
+    def finish(totals: pa.Array, pending: pa.Array, answers: pa.Array) -> pa.Array:
+        return scorer.finish(totals, pending, answers)
+
+    schema = "totals array<double>, pending array<string>, rare array<long>"
+    begun = annotate(docs, "begun", schema, scorer.begin, max_bytes=_slice_bytes(model))
+    features = model.features.selectExpr("key AS word", "struct(key, entries) AS answer")
+    answered = look_up_rare(begun.select(text_digest().alias("digest"), "begun.*"), features)
+    return answered.select("digest", F.arrow_udf(finish, GUESS_SCHEMA)("totals", "pending", "answers").alias("guess"))
+
+
+def _slice_bytes(model: LanguageModel) -> int:
+    """Scoring holds one number per distinct word and language."""
+    return BATCH_BYTES * 32 // max(32, len(model.languages))
+
+
+def _commonest(features: DataFrame, max_entries: int) -> DataFrame:
+    level = F.floor(4 * F.log2("n")).alias("level")
+    histogram = features.groupBy(level).agg(F.sum(F.size("entries")).alias("entries"))
+    histogram = histogram.toArrow().sort_by([("level", "descending")])
+    too_many = histogram["level"].to_numpy()[np.cumsum(histogram["entries"].to_numpy()) > max_entries]
+    return features.where(level > int(too_many.max(initial=-1)))
+
+
+def _words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Text ``t`` has the words ``words[uses[offsets[t]:offsets[t + 1]]]``."""
+    tokens = split_words(texts, LOWER_LETTER_OR_NON_ASCII)
+    word_offsets, words = _letter_runs(tokens.vocabulary)
+    sizes = np.diff(word_offsets)[tokens.ids]
+    return offsets_of(sizes)[tokens.offsets], ranges(word_offsets[tokens.ids], sizes), words
+
+
+def _sum_per_text(per_word: np.ndarray, uses: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.column_stack([sum_runs(column[uses], offsets) for column in per_word.T.astype(float, order="C")])
+
+
+def _distinct_lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    encoded = pa.array(values).dictionary_encode()
+    pairs = np.sort((owners_of(np.diff(offsets)) << 32) + encoded.indices.to_numpy())
+    owners, numbers = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    return list_array(np.searchsorted(owners, np.arange(len(offsets))), encoded.dictionary.take(numbers))
 
 
 def _letter_runs(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:

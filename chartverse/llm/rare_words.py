@@ -6,8 +6,6 @@ Those are joined with a table of all words, so no word is forgotten and no text
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +13,16 @@ from chartverse.llm.frames import settle
 from chartverse.operators.keyed import lookup
 
 
-def look_up_rare(rows: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def look_up_rare(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Replace each row's list of ``rare`` words by the list of their ``answers``, in the same order.
 
-    ``answer`` is given all those words, repeats included, and returns at most one ``answer`` per ``word``. A word
-    without one gets a null. Only the words of one row are ever grouped, and the join can split a word that is in
-    most rows.
+    ``table`` has one ``answer`` per ``word``, and a word that it lacks gets a null. Only the words of one row are
+    ever grouped, and the join can split a word that is in most rows.
     """
     rows = settle(rows.withColumn("row_id", F.monotonically_increasing_id()), "open-rows")
     asked = rows.select("row_id", F.posexplode("rare").alias("place", "word"))
     answers = (
-        lookup(asked, answer(asked.select("word")), ["word"])
+        lookup(asked, table, ["word"])
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "answer")))["answer"].alias("answers"))
     )

@@ -26,9 +26,10 @@ TRAINING = [
 ]
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return fit_languages(with_clashes(spark.createDataFrame(TRAINING, "text string, lang string")))
+@pytest.fixture(scope="module", params=[10_000, 60], ids=["all held", "few held"])
+def model(spark, request):
+    training = with_clashes(spark.createDataFrame(TRAINING, "text string, lang string"))
+    return fit_languages(training, max_entries=request.param)
 
 
 def words_of(text):
@@ -46,7 +47,7 @@ def plain_prediction(text):
     for sample, language in TRAINING[:4]:
         for length in range(5):
             counts[language, length].update(f for word in words_of(sample) for f in features_of(word, length))
-    unseen_share = len(counts) / 4_000_000 / 10
+    unseen_share = 0.1 / max(each.total() for each in counts.values())
 
     def word_score(word, language):
         for length in (0, 4, 3, 2, 1):
@@ -62,6 +63,7 @@ def plain_prediction(text):
 
 def test_known_words_and_every_depth_of_backoff_match_the_plain_model(spark, model):
     texts = ["The DOG", "Katzengarten", "ñ", "xöx", "talking", "nación…perro", "the der el", "日本語", "日本語 und"]
+    texts += [text for text, _ in TRAINING[:5]]
     found = by_id(identify_languages(docs_of(spark, enumerate(texts)), model))
     for doc_id, text in enumerate(texts):
         language, score = plain_prediction(text)
@@ -99,9 +101,19 @@ def test_empty_tables(spark, model):
     assert identify_languages(docs_of(spark, []), model).collect() == []
 
 
-def test_the_model_stays_within_its_bound(spark, sample_dir):
-    small = fit_languages(spark.read.parquet(f"{sample_dir}/documents.parquet"), max_entries=2000)
-    assert 0 < len(small.entry_gains) <= 2000
+def test_clashing_columns_are_replaced_or_left_alone(spark, model):
+    docs = with_clashes(docs_of(spark, [(1, "der Hund"), (1, "der Hund"), (None, None)]))
+    guessed = identify_languages(docs.selectExpr("*", "0 AS lang_pred", "1 AS digest", "2 AS begun"), model)
+    assert tuples(guessed, "lang_pred", "digest", "begun") == [("de", 1, 2), ("de", 1, 2), ("und", 1, 2)]
+    assert_clashes_survive(guessed, "score")
+
+
+def test_the_memory_bound_holds_and_changes_no_prediction(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    whole, small = (fit_languages(docs.where("doc_id % 2 = 0"), max_entries=most) for most in (10**7, 2000))
+    assert 0 < len(small.scorer.held.gains) <= 2000 < len(whole.scorer.held.gains)
+    expected, found = (by_id(identify_languages(docs, each).drop("text")) for each in (whole, small))
+    assert found == {doc_id: pytest.approx(dict(row)) for doc_id, row in expected.items()}
 
 
 def test_held_out_accuracy(spark, sample_dir):
