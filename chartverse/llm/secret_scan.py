@@ -8,28 +8,32 @@ path that holds the blob. The ledger stores positions, never the secrets themsel
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chartverse.llm.frames import annotate, map_texts, settle, unwrap, whole_text, wrap
+from chartverse.llm.arrays import joined_bytes, offsets_of
+from chartverse.llm.frames import annotate, map_texts, settle, text_digest, unwrap, wrap
 from chartverse.operators.keyed import first_per_key, lookup_sparse, split_probably_known
 from chartverse.sources.snapshots import AppendTable
 
 LEDGER_SCHEMA = "blob binary, rules array<long>, findings array<struct<rule: long, start: int, end: int>>"
 FINDINGS_TYPE = pa.list_(pa.struct({"rule": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
 
+# Three bytes that UTF-8 never uses, to mark matches with.
+MATCH_START, MATCH_END, VALUE_END = b"\xfd\xfe\xff"
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. The pattern must suit both RE2 and Python; its classes and letter cases are ASCII.
+    """A kind of secret. The pattern is for RE2, which never backtracks, so no text can stall a search.
 
     Matches are leftmost and do not overlap. One is dropped if its ``value_group`` has fewer than ``min_length``
     characters; otherwise the whole match is the finding.
@@ -46,16 +50,48 @@ class Rule:
         definition = repr((self.kind, self.pattern, self.min_length, self.value_group))
         return int.from_bytes(hashlib.sha256(definition.encode()).digest()[:8], signed=True)
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        matches = re.finditer(self.pattern, text, re.ASCII)
-        return (match.span() for match in matches if len(match[self.value_group] or "") >= self.min_length)
+    def spans(self, texts: pa.Array) -> np.ndarray:
+        """A row of text number, start and end for each finding, in code points.
+
+        Arrow gives no positions of matches, but it can rewrite them. Each is marked, and followed by its value.
+        """
+        marking = b"%c\\0%c\\%d%c" % (MATCH_START, MATCH_END, self.value_group, VALUE_END)
+        marked = np.frombuffer(joined_bytes(pc.replace_substring_regex(texts, self.pattern, marking))[1], np.uint8)
+        first_bytes = marked[marked >> 6 != 0b10]
+        starts, ends, value_ends = np.flatnonzero(first_bytes >= MATCH_START).reshape(-1, 3).T
+        places = starts - offsets_of(value_ends - ends + 2)[:-1]
+        origins = offsets_of(pc.utf8_length(texts).to_numpy())
+        rows = np.searchsorted(origins, places, side="right") - 1
+        places -= origins[rows]
+        return np.column_stack([rows, places, places + ends - starts - 1])[value_ends - ends > self.min_length]
+
+
+def _either_case(pattern: str) -> str:
+    """Unlike RE2's own flag, this lets no letter beyond ASCII pass for one within."""
+    return "".join(f"[{each}{each.upper()}]" if each.isalpha() else each for each in pattern)
+
+
+def _private_key_pattern() -> str:
+    """A key block with all that is in it, or the base64 lines of one that has lost its last or its first line."""
+    begin, end = (f"-----? ?{edge} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)? ?-----?" for edge in ("BEGIN", "END"))
+    base64 = r"(?:[A-Za-z0-9+/=]|\\+/)"
+    # A line break, also as source code, comments, quoted mail and markup write it.
+    gap = r"""(?:[\s"'`+,#*>]|\\+[nrt\r\n]|//|<br ?/?>|&#1[03];)+"""
+    field = r"(?:(?:Proc-Type|DEK-Info): ?[\w,-]+|(?:Version|Comment|Subject|Charset): [^\r\n\\]*)"
+    short_last_line = rf"""{base64}{{1,15}}(?:=|(?m:$)|["'\r…]|\.\.\.|\\+[nr])"""
+    forms = (
+        rf"{begin}(?:-{{0,3}}[^-])*{end}",
+        rf"{begin}(?:{gap}{field})*(?:(?:{gap})?{base64}{{16,}})*(?:{gap}{short_last_line})?",
+        rf"{base64}{{40,}}{gap}(?:{base64}{{16,}}{gap})*(?:{base64}+{gap}){{0,2}}{end}",
+    )
+    return "|".join(forms)
 
 
 # Assignments to credential-like names, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        _either_case("(password|passwd|secret|token|api_?key)") + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=6,
         value_group=2,
     ),
@@ -65,7 +101,7 @@ BASE_RULES = (
 
 # Credentials that publicly documented formats give away.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]+-----END [A-Z ]*KEY-----)?"),
+    Rule("private_key", _private_key_pattern()),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
@@ -88,7 +124,8 @@ class SecretLedger:
         """Replace each row's ``text`` by its ``blob`` and its ``secrets``. The other columns are its path.
 
         ``secrets`` lists ``(kind, start, end)`` in code points from 0, end exclusive, by start and then in the
-        order of the rules. Every row is reported, repeated ones and those with nulls too.
+        order of the rules. Every row is reported, repeated ones and those with nulls too. Input columns named
+        ``blob`` or ``secrets`` are replaced.
         """
         manifest = settle(versions.withColumn("blob", _blob()).drop("text"), "manifest")
         self._catch_up(versions, manifest)
@@ -97,7 +134,8 @@ class SecretLedger:
     def redact(self, versions: DataFrame, mask: str = "[REDACTED]", length_column: str | None = None) -> DataFrame:
         """Put ``mask`` in place of each run of overlapping secrets, and the new length into ``length_column``.
 
-        Rows without secrets, those with a null text too, stay exactly as they are.
+        Rows without secrets, those with a null text too, stay exactly as they are. No column is added, not even a
+        ``length_column`` that the rows lack.
         """
         self._catch_up(versions, versions.select(_blob()))
         found = self._with_secrets(wrap(versions, _blob()))
@@ -105,7 +143,7 @@ class SecretLedger:
         affected = found.withColumn("text", F.expr("IF(size(secrets) > 0, row.text, NULL)"))
         masked = annotate(affected, "masked", "string", partial(_mask_spans, mask=mask), "secrets")
         changes = {"text": F.coalesce("masked", "row.text")}
-        if length_column:
+        if length_column in versions.columns:
             changes[length_column] = F.coalesce(F.length("masked"), F.col("row")[length_column])
         return unwrap(masked, **changes)
 
@@ -147,7 +185,7 @@ class SecretLedger:
 
 
 def _blob() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("blob")
+    return text_digest().alias("blob")
 
 
 def _pending_texts(texts: DataFrame, needs: DataFrame) -> DataFrame:
@@ -165,14 +203,15 @@ def _pending_texts(texts: DataFrame, needs: DataFrame) -> DataFrame:
 
 
 def _scan_blobs(batch: pa.RecordBatch, rules: Sequence[Rule]) -> pa.Table:
-    """RE2 picks out the few texts that match a rule at all, and only those are searched for spans."""
+    """Only the few texts that match a rule at all are searched for its spans."""
     findings: list[list[tuple[int, int, int]]] = [[] for _ in range(len(batch))]
     asking, asked = batch["rules"].value_parent_indices(), batch["rules"].flatten()
     for rule in rules:
         version = rule.version
         rows = asking.filter(pc.equal(asked, version))
-        for row in rows.filter(pc.match_substring_regex(batch["text"].take(rows), rule.pattern)).to_pylist():
-            findings[row] += [(version, *span) for span in rule.spans(batch["text"][row].as_py())]
+        rows = rows.filter(pc.match_substring_regex(batch["text"].take(rows), rule.pattern)).to_numpy()
+        for number, start, end in rule.spans(batch["text"].take(rows)).tolist():
+            findings[rows[number]].append((version, start, end))
     return pa.table([batch["blob"], batch["rules"], pa.array(findings, FINDINGS_TYPE)], ["blob", "rules", "findings"])
 
 

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import base64
+import json
+import random
 import re
+import time
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from chartverse.llm.queries import secret_scan
-from chartverse.llm.secret_scan import BASE_RULES, SecretLedger
+from chartverse.llm.secret_scan import BASE_RULES, DEFAULT_RULES, SecretLedger
 from tests.compare import records, tuples
 from tests.llm.corpus import (
     NO_BROADCASTS,
@@ -34,6 +41,12 @@ TEXTS = [
     prose(0, 900_000) + " passwd: at-the-end",
 ]
 
+BEGIN, END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+BODY = base64.encodebytes(random.Random(0).randbytes(290)).decode().strip()
+KEY = f"{BEGIN}\n{BODY}\n{END}"
+FIELDS = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF00FF\n"
+FRAGMENTS = st.sampled_from(["token", "Api_Key", "ſecret", "=", ": ", "'", "é😀", " ", "AKIA", "X" * 8, HEX[:12]])
+
 
 def plain_spans(text):
     found = [
@@ -64,6 +77,47 @@ def test_odd_rows_match_the_plain_scan(spark, tmp_path, configure, settings):
     assert_clashes_survive(scanned, "blob", "secrets")
 
 
+@given(st.lists(st.lists(FRAGMENTS, max_size=60).map("".join)))
+def test_spans_of_a_batch_equal_those_of_a_backtracking_search(texts):
+    spans = [(kind, row, *span) for row, text in enumerate(texts) for kind, *span in plain_spans(text)]
+    for rule in BASE_RULES:
+        expected = [span for kind, *span in spans if kind == rule.kind]
+        assert rule.spans(pa.array(texts, pa.string())).tolist() == expected
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["eyJ-", "eyJXXXXXXXX.", "://a:", "token ", "token=", " ", "AKIA", "xoxb-", "ghp_", "-", "+", "\\", "é", BEGIN]
+    + [f"{BEGIN} prose ", "-----BEGIN ", "A" * 50 + "\n", "Comment: \n", END],
+)
+def test_no_megabyte_of_near_misses_stalls_a_rule(unit):
+    text = pa.array([f"eyJXXXXXXXX.eyJXXXXXXXX.XXXXXXXX {BEGIN}\n" + unit * (2**20 // len(unit))])
+    for rule in DEFAULT_RULES:
+        started = time.process_time()
+        rule.spans(text)
+        assert time.process_time() - started < 3, rule.kind
+
+
+def test_private_keys_are_masked_whole_however_they_are_written(spark, tmp_path):
+    cases = {
+        json.dumps({"key": f"{KEY}\n"}): '{"key": "#\\n"}',
+        json.dumps(json.dumps(KEY).replace("/", "\\/")): '"\\"#\\""',
+        f"{BEGIN}\n{FIELDS}\n{BODY}\n{END}\nprose": "#\nprose",
+        f"{BEGIN}\n{BODY}\nThe rest was cut off.": "#\nThe rest was cut off.",
+        f"{BEGIN}\n{FIELDS}\n{BODY[:160]}": "#",
+        f"{BEGIN}\n{BODY[:160]}\nand then\n{KEY}".replace("\n", "\r\n"): "#\nand then\r\n#",
+        json.dumps(f"{BEGIN}\n{BODY[:200]}").replace("/", "\\/"): '"#"',
+        " +\n".join(f'"{line}\\n"' for line in KEY.splitlines()): '"#\\n"',
+        "\n".join(f"// {line}" for line in KEY.splitlines()[:-1]): "// #",
+        f"The start was cut off.\n{BODY}\n{END}": "The start was cut off.\n#",
+        KEY.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK").replace("\n", " "): "#",
+        f"A key opens with {BEGIN} and goes on in base64.": "A key opens with # and goes on in base64.",
+        KEY.replace("PRIVATE", "PUBLIC"): KEY.replace("PRIVATE", "PUBLIC"),
+    }
+    redacted = SecretLedger(spark, str(tmp_path)).redact(docs_of(spark, enumerate(cases)), "#")
+    assert tuples(redacted) == list(enumerate(cases.values()))
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     leak = "password=made-up"
     history = [("a.cfg", 1, leak), ("copy.cfg", 1, leak), ("a.cfg", 2, "clean"), ("a.cfg", 3, leak), ("b", 3, HEX)]
