@@ -1,51 +1,29 @@
 """Find benchmark passages in training texts through a positional inverted index.
 
 Every run of ``window`` consecutive words of a benchmark item is a phrase to look for; a shorter item is one
-phrase. The benchmark is the query set. It is sent to the index one block of bounded size at a time, and only
-the posting lists of a block's terms are shuffled.
+phrase. The phrases stay a table, so a benchmark of any size takes the same few passes over the index.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, slices_by_weight
-from chartverse.llm.frames import map_groups, settle, unwrap, whole_text, wrap
-from chartverse.llm.postings import CANDIDATES_AT_ONCE, NO_TERM, PositionalIndex, Segment, split_terms
-from chartverse.operators.frames import stack
+from chartverse.llm.arrays import list_array, offsets_of, owners_of, ranges
+from chartverse.llm.frames import map_texts, settle, unwrap, wrap
+from chartverse.llm.postings import PositionalIndex, split_terms
 from chartverse.operators.keyed import lookup_sparse
 from chartverse.scratch import scratch_path
 
-MATCH_FIELDS = ("start", "end", "item_id", "exact")
-RESULT_SCHEMA = (
-    "segment binary, place long, doc_id long, n_words long,"
-    " matches array<struct<start: long, end: long, item_id: string, exact: boolean>>"
-)
+DOCUMENT = ["segment", "place"]
 
 
-@dataclass(frozen=True)
-class _Block:
-    """The distinct phrases of some items. Phrase ``p`` is in the items ``items[offsets[p]:offsets[p + 1]]``."""
-
-    item_ids: pa.Array
-    terms: pa.Array
-    phrases: np.ndarray
-    offsets: np.ndarray
-    items: np.ndarray
-
-
-def find_contamination(
-    index: PositionalIndex,
-    benchmark: DataFrame,
-    window: int = 10,
-    slop: int = 2,
-    block_bytes: int = 2 << 20,
-) -> DataFrame:
+def find_contamination(index: PositionalIndex, benchmark: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
     """Search the ``text`` of every benchmark item; one row per indexed row, repeated or null ids included.
 
     ``matches`` lists ``(start, end, item_id, exact)`` in words from 0, end exclusive and overlapping windows
@@ -53,23 +31,11 @@ def find_contamination(
     ``n_hit`` counts the words, out of ``n_words``, inside exact matches, and ``item_ids`` names their items as
     sorted strings. ``near_item_ids`` names the items that have only proximity matches.
 
-    An item without words matches nothing. One with a null id hits words but is not named.
+    An item without words matches nothing. One with a null id hits words but is not named, and a repeated one
+    counts once. Of the input's columns only ``doc_id`` is returned.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    blocks = 1 + items.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()[0] // block_bytes
-
-    def search(number: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
-        block = _cut_phrases(rows["item_id"].combine_chunks(), rows["text"].combine_chunks(), window)
-        return map_groups(index.segments(block.terms), _search_segment, RESULT_SCHEMA, block=block, slop=slop)
-
-    if blocks == 1:
-        found = search(0)
-    else:
-        # A plan holds its block and its shuffle, so each is written out before the next is made.
-        found = stack(settle(search(number), "block-matches") for number in range(blocks))
-        row = found.drop("matches").columns
-        found = found.groupBy(*row).agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    windows = _windows(benchmark, window)
+    found = _matches_by_document(index.search(windows, slop).join(windows, "phrase"))
     # Matches are sorted by start, so each adds the words beyond those that the earlier ones reached.
     covered = """aggregate(
         filter(matches, m -> m.exact),
@@ -81,7 +47,9 @@ def find_contamination(
     ).words"""
     named = "sort_array(array_distinct(array_compact(filter(matches, m -> {}).item_id)))"
     return (
-        found.selectExpr("doc_id", "n_words", "sort_array(array_distinct(matches)) AS matches")
+        index.documents()
+        .join(found, DOCUMENT, "left")
+        .selectExpr("doc_id", "n_words", "coalesce(matches, array()) AS matches")
         .selectExpr("*", f"{covered} AS n_hit", f"{named.format('m.exact')} AS item_ids")
         .withColumn("near_item_ids", F.expr(f"array_except({named.format('NOT m.exact')}, item_ids)"))
     )
@@ -90,52 +58,40 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Keep, unchanged, the rows without an exact match. Rows that share an id, or lack one, go together."""
     index = PositionalIndex.build(docs, scratch_path(docs.sparkSession, "postings"))
-    found = find_contamination(index, benchmark, window, slop=0)
-    leaked = settle(found.where("n_hit > 0").select("doc_id").distinct(), "contaminated")
+    hit = index.search(_windows(benchmark, window)).select(DOCUMENT).distinct()
+    leaked = settle(index.documents().join(hit, DOCUMENT).select("doc_id").distinct(), "contaminated")
     return unwrap(lookup_sparse(wrap(docs, "doc_id"), leaked, ["doc_id"], "64", "left_anti"))
 
 
-def _cut_phrases(item_ids: pa.Array, texts: pa.Array, window: int) -> _Block:
-    words = split_terms(texts)
-    per_item = np.maximum(words.counts - window + 1, words.counts > 0)
-    items = owners_of(per_item)
-    places = ranges(words.offsets[:-1], per_item)[:, None] + np.arange(window)
-    windows = np.where(places < words.offsets[items + 1, None], words.ids.take(places, mode="clip"), NO_TERM)
-    phrases, phrase_of, uses = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
-    return _Block(item_ids, words.vocabulary, phrases, offsets_of(uses), items[np.argsort(phrase_of.ravel())])
-
-
-def _search_segment(rows: pa.Table, block: _Block, slop: int) -> pa.Table:
-    segment = Segment(rows, len(block.terms))
-    lengths, uses = (block.phrases != NO_TERM).sum(axis=1), np.diff(block.offsets)
-    spans = np.zeros((4, 0), np.int64)
-    for phrase, start, end in segment.search(block.phrases, slop):
-        for part in slices_by_weight(uses[phrase], CANDIDATES_AT_ONCE):
-            item = block.items[ranges(block.offsets[phrase[part]], uses[phrase[part]])]
-            each = part.start + owners_of(uses[phrase[part]])
-            exact = end[each] - start[each] == lengths[phrase[each]]
-            spans = _merge_spans(np.hstack([spans, np.stack([start[each], end[each], item, exact])]))
-
-    start, end, item, exact = spans[:, np.argsort(spans[0])]
-    origin = segment.doc_offsets[segment.document_at(start)]
-    fields = [start - origin, end - origin, block.item_ids.take(item), exact.astype(bool)]
-    matches = pa.StructArray.from_arrays(fields, MATCH_FIELDS)
-    return pa.table(
-        {
-            "segment": pa.repeat(rows["segment"][0], len(segment.doc_ids)),
-            "place": np.arange(len(segment.doc_ids)),
-            "doc_id": segment.doc_ids,
-            "n_words": np.diff(segment.doc_offsets),
-            "matches": list_array(np.searchsorted(start, segment.doc_offsets), matches),
-        }
-    )
+def _windows(benchmark: DataFrame, window: int) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    return settle(map_texts(items, partial(_cut_phrases, window=window), "item_id string, phrase string"), "windows")
 
 
-def _merge_spans(spans: np.ndarray) -> np.ndarray:
-    """Merge the overlapping columns ``(start, end, item, exact)`` that agree in item and exactness."""
-    start, end, item, exact = spans[:, np.lexsort(spans[[0, 2, 3]])]
-    # Lifting each group above the one before lets one running maximum serve all of them.
-    lift = owners_of(np.diff(run_offsets(item, exact))) << 32
-    reach = np.maximum.accumulate(lift + end)
-    firsts = np.flatnonzero(lift + start >= np.append(0, reach)[:-1])
-    return np.stack([start[firsts], np.maximum.reduceat(end, firsts), item[firsts], exact[firsts]])
+def _cut_phrases(items: pa.RecordBatch, window: int) -> pa.Table:
+    words = split_terms(items["text"])
+    per_item = np.maximum(words.counts - window + 1, words.counts > 0)
+    owners = owners_of(per_item)
+    lengths = np.minimum(words.counts, window)[owners]
+    terms = words.vocabulary.take(words.ids[ranges(ranges(words.offsets[:-1], per_item), lengths)])
+    phrases = pc.binary_join(list_array(offsets_of(lengths), terms), " ")
+    windows = pa.table({"item_id": items["item_id"].take(owners), "phrase": phrases})
+    return windows.group_by(windows.column_names, use_threads=False).aggregate([])
+
+
+def _matches_by_document(matches: DataFrame) -> DataFrame:
+    """Merge the overlapping matches that agree in item and exactness, and list each document's in order."""
+    kind = [*DOCUMENT, "item_id", "exact"]
+    in_order = Window.partitionBy(*kind).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") >= F.zeroifnull(reach), F.col("start"))
+    return (
+        matches.drop("phrase")
+        .repartition(*DOCUMENT)
+        .withColumn("opening", opening)
+        .withColumn("start", F.max("opening").over(in_order))
+        .groupBy(*kind, "start")
+        .agg(F.max("end").alias("end"))
+        .groupBy(*DOCUMENT)
+        .agg(F.expr("sort_array(collect_list(struct(start, end, item_id, exact))) AS matches"))
+    )

@@ -1,31 +1,44 @@
-"""A positional inverted index of a corpus, stored as Parquet, and phrase search within one of its segments.
+"""A positional inverted index of a corpus, stored as Parquet, and the search for a table of phrases in it.
 
-The index is partitioned by document. A segment holds a few megabytes of whole texts and numbers their words
-consecutively, so building needs no shuffle and no posting list grows with the corpus, not even that of "the".
-Each row gives one ``term`` of one ``segment``: its ``frequency`` and the ``gaps`` between its positions. The row
-with a null term is the segment's directory: it gives the ``doc_ids`` and, as gaps, their numbers of words.
+A segment holds a few megabytes of whole texts and numbers their words consecutively, so building needs no shuffle
+and no posting list grows with the corpus, not even that of "the". Each row gives one ``term`` of one ``segment``: its
+``frequency`` and the ``gaps`` between its positions. The row with a null term is the segment's directory: it gives
+the ``doc_ids`` and, as gaps, their numbers of words. Every file is sorted by a hash of the term, its ``bucket``.
+
+A search reads the index three times, however many phrases it has. It learns how frequent their terms are, intersects
+the lists of each phrase's two rarest terms, and fetches the other lists only from the segments where those two met.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import list_array, offsets_of, owners_of, ranges, slices_by_weight
-from chartverse.llm.frames import map_texts
+from chartverse.llm.arrays import list_array, offsets_of, owners_of, ranges, run_offsets, slices_by_weight
+from chartverse.llm.frames import bound_batches, map_texts, settle
 from chartverse.llm.words import LOWER_ALPHANUMERIC_OR_NON_ASCII, Words, split_words
+from chartverse.operators.frames import stack
+from chartverse.operators.keyed import keep_probably_known, lookup
 
 INDEX_SCHEMA = "segment binary, term string, frequency int, gaps array<int>, doc_ids array<long>"
+MATCHES_SCHEMA = "segment binary, place long, phrase string, start long, end long, exact boolean"
 CANDIDATES_AT_ONCE = 500_000
 
-# Pads the rows of a matrix of phrases that are shorter than the longest.
-NO_TERM = -1
+BUCKETS = 1 << 20
+DIRECTORY_BUCKET = -1
+
+# A search for more terms than this touches nearly every page, so its buckets are not named to the reader.
+MAX_NAMED_BUCKETS = 128
+
+# In a matrix of phrases, the first pads a short row and the second stands for any word.
+NO_TERM, ANY_TERM = -1, -2
 
 
 def split_terms(texts: pa.Array) -> Words:
@@ -37,39 +50,78 @@ class PositionalIndex:
     """The index stored at ``path``. It serves any number of later searches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.rows = spark.read.schema(INDEX_SCHEMA).parquet(path)
+        self.rows = spark.read.schema(f"{INDEX_SCHEMA}, bucket int").parquet(path)
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index every word of every row. ``path`` must not exist yet."""
         rows = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), _index_segment, INDEX_SCHEMA)
-        rows.write.parquet(path, compression="zstd")
+        _with_bucket(rows).sortWithinPartitions("bucket").write.parquet(path, compression="zstd")
         return cls(docs.sparkSession, path)
 
-    def segments(self, terms: pa.Array) -> GroupedData:
-        """Per segment, its directory and its postings of a bounded list of terms, each under its number."""
-        numbered = pa.table({"term": terms, "number": np.arange(len(terms), dtype=np.int32)})
-        wanted = F.broadcast(self.rows.sparkSession.createDataFrame(numbered))
-        rows = self.rows.join(wanted, "term", "left").where("term IS NULL OR number IS NOT NULL")
-        return rows.select("segment", "number", "gaps", "doc_ids").groupBy("segment")
+    def documents(self) -> DataFrame:
+        """Each indexed row's ``segment``, its ``place`` there, its ``doc_id`` and its ``n_words``."""
+        directories = self.rows.where(F.col("bucket") == DIRECTORY_BUCKET)
+        listed = directories.selectExpr("segment", "posexplode(arrays_zip(doc_ids, gaps)) AS (place, row)")
+        return listed.selectExpr("segment", "place", "row.doc_ids AS doc_id", "bigint(row.gaps) AS n_words")
+
+    def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """Find each ``phrase``, given as terms joined by single spaces. ``phrases`` are read several times.
+
+        A match gives the document's ``segment`` and ``place``, the ``phrase``, its ``start`` and ``end`` in that
+        document's words, and whether it is ``exact`` or has up to ``slop`` other words within. Overlapping matches
+        of a phrase may come merged.
+        """
+        uses = phrases.selectExpr("phrase", "posexplode(split(phrase, ' ')) AS (place, term)")
+        rows = self._in_buckets_of(uses)
+        counted = keep_probably_known(rows, uses.select("term"), "term")
+        frequencies = counted.groupBy("term").agg(F.sum("frequency").alias("frequency"))
+        probes = settle(_rarest_pairs(lookup(uses, frequencies, ["term"])), "probes")
+
+        rare_terms = probes.selectExpr("explode(split(probe, ' +')) AS term")
+        rare_lists = settle(keep_probably_known(rows.dropna(subset="term"), rare_terms, "term"), "rare-lists")
+        asked = rare_lists.join(probes.select("probe", "term").distinct(), "term")
+        met = _match(asked.selectExpr("segment", "probe AS phrase"), rare_lists, slop)
+        candidates = lookup(met.selectExpr("segment", "phrase AS probe").distinct(), probes, ["probe"], "inner")
+        candidates = settle(candidates.select("segment", "phrase"), "candidates")
+
+        needs = candidates.selectExpr("segment", "explode(array_append(split(phrase, ' '), string(NULL))) AS term")
+        name = F.xxhash64("segment", "term").alias("list")
+        return _match(candidates, keep_probably_known(rows.select("*", name), needs.select(name), "list"), slop)
+
+    def _in_buckets_of(self, uses: DataFrame) -> DataFrame:
+        """For a search of few terms, have Parquet's page statistics skip the lists of most others."""
+        buckets = _with_bucket(uses).select("bucket").distinct().limit(MAX_NAMED_BUCKETS + 1).toArrow()["bucket"]
+        if len(buckets) > MAX_NAMED_BUCKETS:
+            return self.rows
+        # Of a long IN list, only the least and the greatest value would be held against the statistics.
+        return self.rows.where(" OR ".join(f"bucket = {each}" for each in [DIRECTORY_BUCKET, *buckets.to_pylist()]))
 
 
 class Segment:
-    """One segment's rows from ``PositionalIndex.segments``, ready to be searched."""
+    """Some of one segment's rows, ready to be searched. Without its directory, the segment is one document."""
 
-    def __init__(self, rows: pa.Table, term_count: int):
-        directory = rows.filter(pc.field("number").is_null())
-        self.doc_ids = pc.list_flatten(directory["doc_ids"]).combine_chunks()
+    def __init__(self, rows: pa.Table):
+        directory, lists = rows.filter(rows["term"].is_null()), rows.filter(rows["term"].is_valid())
         self.doc_offsets = offsets_of(pc.list_flatten(directory["gaps"]).to_numpy())
 
-        lists = rows.filter(pc.field("number").is_valid()).sort_by("number")
-        self._frequency = np.zeros(term_count, np.int64)
-        self._frequency[lists["number"].to_numpy()] = pc.list_value_length(lists["gaps"]).to_numpy()
+        self._terms = lists["term"].combine_chunks()
+        # One more list, an empty one, serves all the terms that are not here.
+        self._frequency = np.append(pc.list_value_length(lists["gaps"]).to_numpy(), 0).astype(np.int64)
         self._offsets = offsets_of(self._frequency)
         running = offsets_of(pc.list_flatten(lists["gaps"]).to_numpy())
         self._positions = running[1:] - np.repeat(running[self._offsets[:-1]], self._frequency)
         # All lists as one sorted array, closed by a key beyond every term.
-        self._keys = np.append((owners_of(self._frequency) << 32) + self._positions, term_count << 32)
+        self._keys = np.append((owners_of(self._frequency) << 32) + self._positions, len(self._frequency) << 32)
+
+    def numbered(self, phrases: pa.Array) -> np.ndarray:
+        """The phrases as rows of term numbers. An empty term, between two spaces, stands for any word."""
+        split = pc.split_pattern(phrases, " ")
+        terms, lengths = split.flatten(), split.value_lengths().to_numpy()
+        numbers = pc.if_else(pc.equal(terms, ""), ANY_TERM, pc.index_in(terms, self._terms).fill_null(len(self._terms)))
+        matrix = np.full((len(phrases), lengths.max()), NO_TERM)
+        matrix[np.arange(lengths.max()) < lengths[:, None]] = numbers.to_numpy()
+        return matrix
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.doc_offsets, positions, side="right") - 1
@@ -81,7 +133,7 @@ class Segment:
         them, and is the shortest from its start. The rarest term proposes starts, and the other lists are
         intersected with these in order of rarity, each shifted by its term's place in the phrase.
         """
-        frequencies = np.where(phrases == NO_TERM, np.iinfo(np.int64).max, self._frequency[phrases])
+        frequencies = np.where(phrases < 0, np.iinfo(np.int64).max, self._frequency.take(phrases, mode="clip"))
         rarest = frequencies.min(axis=1)
         present = np.flatnonzero(rarest)
         for part in slices_by_weight(rarest[present] * (slop + 1), CANDIDATES_AT_ONCE):
@@ -91,7 +143,7 @@ class Segment:
             for places in by_rarity[1:]:
                 place = places[phrase]
                 term = terms[phrase, place]
-                near = (term == NO_TERM) | (self._next(term, start + place) <= start + place + slop * (place > 0))
+                near = (term < 0) | (self._next(term, start + place) <= start + place + slop * (place > 0))
                 phrase, start = phrase[near], start[near]
             phrase, start, end = self._complete(terms, phrase, start, slop)
             yield present[part][phrase], start, end
@@ -110,7 +162,8 @@ class Segment:
         """Walk each phrase from its start, keeping those that end in time and in the same document."""
         end = start
         for place, column in enumerate(terms.T):
-            end = np.where(column[phrase] == NO_TERM, end, self._next(column[phrase], end) + 1)
+            term = column[phrase]
+            end = np.where(term < 0, end, self._next(term, end)) + (term != NO_TERM)
             close = end <= start + place + 1 + slop
             phrase, start, end = phrase[close], start[close], end[close]
         whole = self.document_at(start) == self.document_at(end - 1)
@@ -122,6 +175,78 @@ class Segment:
         return self._keys[np.searchsorted(self._keys, base + positions)] - base
 
 
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.expr(f"IF(term IS NULL, {DIRECTORY_BUCKET}, pmod(hash(term), {BUCKETS}))"))
+
+
+def _rarest_pairs(uses: DataFrame) -> DataFrame:
+    """Per phrase whose terms all occur: its rarest ``term``, and a ``probe`` of the two rarest at their distance.
+
+    Overlapping phrases mostly have the same probe.
+    """
+    by_rarity = F.expr("slice(sort_array(collect_set(struct(frequency, term, place))), 1, 2) AS rarest")
+    ranked = uses.groupBy("phrase").agg(by_rarity).selectExpr("phrase", "rarest[0] AS a", "get(rarest, 1) AS b")
+    probe = """CASE
+        WHEN b IS NULL THEN a.term
+        WHEN a.place < b.place THEN a.term || space(b.place - a.place) || b.term
+        ELSE b.term || space(a.place - b.place) || a.term
+    END"""
+    return ranked.where("a.frequency IS NOT NULL").selectExpr("phrase", "a.term", f"{probe} AS probe")
+
+
+def _match(asked: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
+    """A task loads a segment's lists, whose size is bounded, and streams any number of phrases past them."""
+    rows = bound_batches(stack([lists.select("segment", "term", "gaps"), asked]))
+    ordered = rows.repartition("segment").sortWithinPartitions("segment", F.isnotnull("phrase"))
+
+    def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in groupby(_pieces(batches), lambda piece: piece["segment"][0]):
+            loaded, segment = [], None
+            for piece in pieces:
+                if piece["phrase"].null_count:
+                    loaded.append(piece)
+                else:
+                    segment = segment or Segment(pa.Table.from_batches(loaded))
+                    yield from _matches(segment, piece, slop)
+
+    return ordered.mapInArrow(search_segments, MATCHES_SCHEMA)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches between segments, and between a segment's lists and its phrases."""
+    for batch in batches:
+        keys = batch["segment"].dictionary_encode().indices, batch["phrase"].is_null()
+        yield from (batch[start:end] for start, end in pairwise(run_offsets(*map(np.asarray, keys)).tolist()))
+
+
+def _matches(segment: Segment, asked: pa.RecordBatch, slop: int) -> Iterator[pa.RecordBatch]:
+    phrases = segment.numbered(asked["phrase"])
+    lengths = (phrases != NO_TERM).sum(axis=1)
+    for phrase, start, end in segment.search(phrases, slop):
+        start, end, phrase, exact = _merge_spans(np.stack([start, end, phrase, end - start == lengths[phrase]]))
+        place = segment.document_at(start)
+        yield pa.record_batch(
+            {
+                "segment": asked["segment"].take(phrase),
+                "place": place,
+                "phrase": asked["phrase"].take(phrase),
+                "start": start - segment.doc_offsets[place],
+                "end": end - segment.doc_offsets[place],
+                "exact": exact.astype(bool),
+            }
+        )
+
+
+def _merge_spans(spans: np.ndarray) -> np.ndarray:
+    """Merge the overlapping columns ``(start, end, phrase, exact)`` that agree in phrase and exactness."""
+    start, end, phrase, exact = spans[:, np.lexsort(spans[[0, 2, 3]])]
+    # Lifting each group above the one before lets one running maximum serve all of them.
+    lift = owners_of(np.diff(run_offsets(phrase, exact))) << 32
+    reach = np.maximum.accumulate(lift + end)
+    firsts = np.flatnonzero(lift + start >= np.append(0, reach)[:-1])
+    return np.stack([start[firsts], np.maximum.reduceat(end, firsts), phrase[firsts], exact[firsts]])
+
+
 def _index_segment(batch: pa.RecordBatch) -> pa.Table:
     words = split_terms(batch["text"])
     frequency = np.bincount(words.ids)
