@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate, decontaminate, redact secrets, tokenise.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``. Each stage takes what the one before kept. All
-but the last return the columns they were given, extra ones included, and an empty table stays empty.
+but the last return the columns they were given, of which they need only ``doc_id`` and ``text``. An empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from chartverse.llm.decontamination import drop_contaminated
-from chartverse.llm.frames import settle
 from chartverse.llm.language import fit_languages, keep_identified
 from chartverse.llm.piece_model import load_piece_model
 from chartverse.llm.pieces import tokenize_and_verify
 from chartverse.llm.secret_scan import SecretLedger
 from chartverse.llm.simhash import drop_near_duplicates
+from chartverse.llm.stages import run_stages
 from chartverse.llm.tables import piece_model_path, read_documents, read_table
 from chartverse.operators.frames import spread
 from chartverse.scratch import scratch_path
@@ -26,14 +27,14 @@ from chartverse.session import build_session
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter or are mostly in none of the corpus's languages.
 
-    One that mixes known languages, as by quoting, stays. The languages are learned from the rows that have a
-    ``lang``, or from ``documents`` if there are none.
+    One that mixes known languages, as by quoting, stays. The languages are always learned from the labelled rows of
+    the table ``documents``, so no text's fate depends on the batch it comes in. If that table has no labels, no
+    language is foreign and every text with a letter stays.
     """
-    docs = spread(docs)
-    model = fit_languages(docs)
+    model = fit_languages(read_documents(spark, sf_dir))
     if not model.languages:
-        model = fit_languages(read_documents(spark, sf_dir))
-    return keep_identified(docs, model, min_score=0)
+        return docs.where(docs["text"].rlike(r"\pL"))
+    return keep_identified(spread(docs), model, min_score=0)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,21 +65,26 @@ STAGES = [
     ("sentencepiece", tokenize),
 ]
 
+# The stages that only drop rows. Their results still hold secrets, so none of these outlives a run.
+FILTERS = ("language_id", "simhash_near_dedup", "benchmark_decontamination")
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
-    return docs
+
+def run(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to shared storage and read by the next stage.
+
+    A stage's result and its scratch tables are removed as soon as they have served. Repeat a ``run_id``, in this
+    session or a later one, to go on after the last stage that the run finished.
+    """
+    return run_stages(read_table(spark, sf_dir, "documents"), STAGES, sf_dir, FILTERS, run_id)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="where to write the token ids; must not exist yet")
+    parser.add_argument("--run-id", help="repeat an id to resume that run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
+    run(build_session(), arguments.data_dir, arguments.run_id).write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
