@@ -1,14 +1,29 @@
-"""The published wording of common licences and of the notices that refer to them, under their SPDX ids."""
+"""The published wording of common licences and of the notices that refer to them, under their SPDX ids.
+
+Long texts lie beside this module, as ``license_texts/<id>.txt``.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """A passage matches only if it has each ``required`` phrase word for word.
+
+    Relatives share nearly all their bigrams, and differ in little but a name, a version or a clause.
+    """
+
     license: str
     text: str
+    required: tuple[str, ...] = ()
+
 
+# Stands for whichever licences are listed after it.
+SPDX_TAG = Template("", "SPDX-License-Identifier")
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -24,6 +39,12 @@ CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFT
 DEALINGS IN THE SOFTWARE.
 """
 
+MIT_CONDITION = """, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions
+of the Software"""
+
+JSON_CONDITION = "The Software shall be used for Good, not Evil"
+
 ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
@@ -34,6 +55,8 @@ PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
 WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 
+ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
+
 BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met:
@@ -41,7 +64,7 @@ the following conditions are met:
 following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
 following disclaimer in the documentation and/or other materials provided with the distribution.
-{third_clause}
+{more_clauses}
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
 PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY
@@ -52,11 +75,32 @@ OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED O
 DAMAGE.
 """
 
-BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+BSD_ADVERTISING_CLAUSE = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+"""
+
+BSD_ENDORSEMENT_CLAUSE = """
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
 
+UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
+
+UNLICENSE = f"""
+{UNLICENSE_OPENING}
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
+form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
+TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
 APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -67,60 +111,112 @@ the License for the specific language governing permissions and limitations unde
 
 GNU_HEADER = """
 is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the
-Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+Free Software Foundation, {versions}.
 """
 
+# The ways in which that header names its version.
+GNU_HEADER_VERSIONS = (
+    "either version {} of the License, or (at your option) any later version",
+    "either version {}, or (at your option) any later version",
+    "version {} of the License",
+)
+
 MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
-# The name and the version of each GNU licence.
-GNU_LICENSES = {
+# The name and the version of each licence that is cited by these two.
+VERSIONED_LICENSES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "Apache-2.0": ("Apache License", "2.0"),
+    "EPL-1.0": ("Eclipse Public License", "1.0"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "MPL-1.1": ("Mozilla Public License", "1.1"),
+    "MPL-2.0": ("Mozilla Public License", "2.0"),
 }
 
 # The Creative Commons conditions, and the combinations of them that are licences.
 CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
-# How a one-line notice begins.
-NOTICE_OPENINGS = ("licensed under", "released under", "distributed under", "available under")
+# How a one-line notice begins, and how it goes on to the name.
+NOTICE_VERBS = ("licensed", "released", "distributed", "available")
+NOTICE_LINKS = ("under", "under the terms of")
+
+# Where the instructions on applying a licence begin, which copies often leave out.
+APPENDIX = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|^(?:ADDENDUM:|EXHIBIT A -|Exhibit A -)", re.MULTILINE)
 
 
 def standard_templates() -> list[Template]:
-    """Full texts, file headers, one-line notices and SPDX tags."""
-    texts = [
-        Template("MIT", MIT),
-        Template("ISC", ISC),
-        Template("BSD-2-Clause", BSD.format(third_clause="")),
-        Template("BSD-3-Clause", BSD.format(third_clause=BSD_THIRD_CLAUSE)),
-        Template("Apache-2.0", APACHE_HEADER),
-        Template("MPL-2.0", MOZILLA_HEADER),
-        Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-        Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    ]
-    names = [
-        ("MIT", "the MIT License"),
-        ("ISC", "the ISC License"),
-        ("BSD-2-Clause", "the BSD 2-Clause License"),
-        ("BSD-3-Clause", "the BSD 3-Clause License"),
-        ("Apache-2.0", "the Apache License, Version 2.0"),
-        ("Apache-2.0", "the Apache License 2.0"),
-        ("MPL-2.0", "the Mozilla Public License 2.0"),
-        ("CC0-1.0", "CC0 1.0"),
-    ]
-    for spdx, (name, version) in GNU_LICENSES.items():
-        texts.append(Template(spdx, GNU_HEADER.format(name=name, version=version)))
-        names.append((spdx, f"the {name}, version {version}"))
+    """Full texts, file headers, one-line notices and the SPDX tag."""
+    return [*_short_texts(), *_long_texts(), *_headers(), *_notices(), SPDX_TAG]
+
+
+def license_text(spdx: str) -> str:
+    return files(__package__).joinpath("license_texts", f"{spdx}.txt").read_text(encoding="utf-8")
+
+
+def _short_texts() -> Iterator[Template]:
+    """These have no title, so each requires the words at which it parts from its relatives."""
+    with_json_condition = MIT.replace(MIT_CONDITION, f"{MIT_CONDITION}. {JSON_CONDITION}")
+    three, four = f"3. {BSD_ENDORSEMENT_CLAUSE}", f"3. {BSD_ADVERTISING_CLAUSE} 4. {BSD_ENDORSEMENT_CLAUSE}"
+    yield Template("MIT", MIT, ("shall be included in all copies",))
+    yield Template("MIT-0", MIT.replace(MIT_CONDITION, ""), ("to do so. THE SOFTWARE",))
+    yield Template("JSON", with_json_condition, (JSON_CONDITION,))
+    yield Template("ISC", ISC, ("appear in all copies",))
+    yield Template("0BSD", ISC.replace(ISC_CONDITION, ""), ("granted. THE SOFTWARE",))
+    yield Template("BSD-2-Clause", BSD.format(more_clauses=""), ("distribution. THIS SOFTWARE",))
+    yield Template("BSD-3-Clause", BSD.format(more_clauses=three), ("in binary form must", "endorse or promote"))
+    yield Template("BSD-4-Clause", BSD.format(more_clauses=four), ("advertising materials",))
+    yield Template("Unlicense", UNLICENSE)
+
+
+def _long_texts() -> Iterator[Template]:
+    """Each requires its title. Where a text is not on file, a close relative's stands in under that title."""
+    for spdx, (name, version) in VERSIONED_LICENSES.items():
+        if spdx == "AGPL-3.0":
+            text = re.sub("(?i)GNU General", "GNU Affero General", license_text("GPL-3.0"))
+        else:
+            text = license_text(spdx)
+        for wording in dict.fromkeys([text, APPENDIX.split(text)[0]]):
+            yield Template(spdx, wording, (f"{name} version {version}",))
+    for code in CC_LICENSES:
+        text = license_text("CC-BY-SA-4.0").replace(_spelled("BY-SA"), _spelled(code))
+        yield Template(f"CC-{code}-4.0", text, (f"Commons {_spelled(code)} 4.0 International",))
+    yield Template("CC0-1.0", license_text("CC0-1.0"))
+    yield Template("Artistic-1.0-Perl", license_text("Artistic-1.0-Perl"))
+
+
+def _headers() -> Iterator[Template]:
+    yield Template("Apache-2.0", APACHE_HEADER, ("Apache License, Version 2.0",))
+    yield Template("MPL-2.0", MOZILLA_HEADER, ("Mozilla Public License, v. 2.0",))
+    yield Template("Unlicense", UNLICENSE_OPENING)
+    for spdx, (name, version) in VERSIONED_LICENSES.items():
+        for versions in GNU_HEADER_VERSIONS if "GPL" in spdx else ():
+            header = GNU_HEADER.format(name=name, versions=versions.format(version))
+            yield Template(spdx, header, (name, f"version {version}"))
+
+
+def _notices() -> Iterator[Template]:
+    names = [(spdx, f"the {spdx} License") for spdx in ("MIT", "MIT-0", "ISC", "BSD-2-Clause", "BSD-3-Clause")]
+    names.append(("CC0-1.0", "CC0 1.0"))
+    for spdx, (name, version) in VERSIONED_LICENSES.items():
+        names += [(spdx, f"the {name}, version {version}"), (spdx, f"the {name} {version}")]
     for code in CC_LICENSES:
-        spelled = "-".join(CC_CONDITIONS[condition] for condition in code.split("-"))
-        names.append((f"CC-{code}-4.0", f"CC {code} 4.0"))
-        names.append((f"CC-{code}-4.0", f"a Creative Commons {spelled} 4.0 International License"))
-    notices = [Template(spdx, f"{opening} {name}") for spdx, name in names for opening in NOTICE_OPENINGS]
-    tags = [Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(names)]
-    return texts + notices + tags
+        spellings = f"CC {code} 4.0", f"a Creative Commons {_spelled(code)} 4.0 International License"
+        names += [(f"CC-{code}-4.0", name) for name in spellings]
+    for spdx, name in names:
+        yield from (Template(spdx, f"{verb} {link} {name}", (name,)) for verb in NOTICE_VERBS for link in NOTICE_LINKS)
+    yield Template("LicenseRef-All-Rights-Reserved", "All rights reserved.")
+
+
+def _spelled(code: str) -> str:
+    return "-".join(CC_CONDITIONS[condition] for condition in code.split("-"))

@@ -3,10 +3,14 @@
 The coefficient of two sets is twice their overlap over the sum of their sizes. It can reach ``t`` only if the
 smaller set has at least ``t / (2 - t)`` times the size of the larger. That bound rules out most templates for a
 text without a comparison, and limits the passages that are compared with the remaining ones.
+
+A passage that is close enough must also agree in the template's name and version, so that a relative without a
+template of its own gets no id rather than a wrong one.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chartverse.llm.arrays import find_sorted, owners_of
 from chartverse.llm.frames import annotate
-from chartverse.llm.license_templates import Template, standard_templates
+from chartverse.llm.license_templates import SPDX_TAG, Template, standard_templates
 from chartverse.llm.words import LOWER_ALPHANUMERIC, Words, split_words
 
 MATCHES_TYPE = pa.list_(
@@ -26,7 +30,15 @@ MATCHES_TYPE = pa.list_(
 )
 
 # Spellings that do not make a different licence.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http"}
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http", "v": "version"}
+
+# What makes a name or a version the start of another, as in "MIT-0" or "2.1", but not in "3.0" or "3-or-later".
+GOES_ON = re.compile(rb"(?:\.0)*+(?:\.\d|-(?!only|or-later)\w)")
+
+# What follows an SPDX tag: ids joined by operators, and one of these ids with the operator before it.
+_ID = r"[a-z0-9](?:[\w.:-]*[a-z0-9])?\+?"
+TAG_EXPRESSION = re.compile(rf"""["']? ?:[ \t("']*({_ID}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_ID})*)""".encode(), re.I)
+TAG_OPERAND = re.compile(rf"(?:(AND|OR|WITH)[ \t(]+)?({_ID})".encode(), re.I)
 
 # Keeps a size that lies exactly on a bound from being lost to rounding.
 TOLERANCE = 1e-9
@@ -39,6 +51,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     are compared, in lower case. Of overlapping passages, the one with the most shared less unshared bigrams is
     reported; a tie goes to the earlier passage, then to the earlier template. A text with no match, null or
     empty too, has an empty list.
+
+    An SPDX tag gives one passage for each id in its expression, known to the templates or not. Exceptions, which
+    follow ``WITH``, are not listed. Every row is kept, repeated ones too, so an empty table stays empty. An input
+    column named ``licenses`` is replaced.
     """
     matcher = LicenseMatcher(standard_templates() if templates is None else templates, min_dice)
     return annotate(docs, "licenses", from_arrow_type(MATCHES_TYPE), matcher.match)
@@ -54,6 +70,22 @@ class _Passage(NamedTuple):
     dice: float
 
 
+class _Text(NamedTuple):
+    """Word ``w`` has the number ``numbers[w]`` and takes up the bytes ``starts[w]`` to ``ends[w]`` of ``data``."""
+
+    data: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    numbers: np.ndarray
+
+    def find(self, phrase: np.ndarray) -> np.ndarray:
+        """The words at which the phrase begins, where it is not the start of a longer name."""
+        places = np.arange(len(self.numbers) - len(phrase) + 1)
+        for skip, number in enumerate(phrase):
+            places = places[self.numbers[places + skip] == number]
+        return places[[not GOES_ON.match(self.data, end) for end in self.ends[places + len(phrase) - 1]]]
+
+
 class LicenseMatcher:
     """Templates as sets of numbered bigrams."""
 
@@ -62,19 +94,22 @@ class LicenseMatcher:
         if not templates or words.counts.min() < 2:
             raise ValueError("a licence scan needs templates of two words or more")
         self._licenses = [template.license for template in templates]
+        self._known_ids = {name.lower(): name for name in self._licenses}
         self._min_dice = min_dice
         self._size_ratio = min_dice / (2 - min_dice) - TOLERANCE
         self._vocabulary = pc.unique(_respell(words.vocabulary))
-        _, owners, keys = self._bigrams(words)
+        _, owners, keys = self._bigrams(words, self._numbers(words))
         self._keys, numbers = np.unique(keys, return_inverse=True)
-        self._holds = np.zeros((len(templates), len(self._keys)), bool)
-        self._holds[owners, numbers] = True
-        self._sizes = self._holds.sum(axis=1)
+        self._holds = np.zeros((len(self._keys), len(templates)), bool)
+        self._holds[numbers, owners] = True
+        self._sizes = self._holds.sum(axis=0)
+        self._required = [[self._numbers_of(phrase) for phrase in template.required] for template in templates]
         self._longest_passages = ((words.counts - 1) / self._size_ratio).astype(int)
 
     def match(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, LOWER_ALPHANUMERIC)
-        places, owners, keys = self._bigrams(words)
+        numbered = self._numbers(words)
+        places, owners, keys = self._bigrams(words, numbered)
         numbers = find_sorted(self._keys, keys)
         places, owners, numbers = (values[numbers >= 0] for values in (places, owners, numbers))
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
@@ -85,68 +120,104 @@ class LicenseMatcher:
             own = slice(offsets[row], offsets[row + 1])
             distinct = np.unique(numbers[own])
             small_enough = np.flatnonzero(needed <= len(distinct))
-            overlaps = self._holds[small_enough[:, None], distinct].sum(axis=1)
+            overlaps = self._holds[distinct][:, small_enough].sum(axis=0)
             if len(candidates := small_enough[overlaps >= needed[small_enough]]):
-                matches[row] = self._match_text(words, row, places[own], numbers[own], candidates)
+                first, last = words.offsets[row : row + 2]
+                origin, end = words.byte_offsets[row : row + 2]
+                edges = words.starts[first:last] - origin, words.ends[first:last] - origin
+                text = _Text(words.data[origin:end], *edges, numbered[first:last])
+                chosen = self._choose(text, places[own] - first, numbers[own], candidates)
+                matches[row] = list(self._report(text, chosen))
         return pa.array(matches, MATCHES_TYPE)
 
-    def _bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _numbers(self, words: Words) -> np.ndarray:
+        """Each word's number among those of the templates, or a negative one of its own."""
+        known = pc.index_in(_respell(words.vocabulary), self._vocabulary).fill_null(-1).to_numpy()
+        return np.where(known < 0, -1 - np.arange(len(known)), known)[words.ids]
+
+    def _numbers_of(self, phrase: str) -> np.ndarray:
+        return self._numbers(split_words(pa.array([phrase]), LOWER_ALPHANUMERIC))
+
+    @staticmethod
+    def _bigrams(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The place, the text and the key of each pair of neighbouring words that templates use."""
-        known = pc.index_in(_respell(words.vocabulary), self._vocabulary).fill_null(-1).to_numpy()[words.ids]
         owners = owners_of(words.counts)
         places = np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0) & (owners[:-1] == owners[1:]))
-        return places, owners[places], (known[places].astype(np.int64) << 32) + known[places + 1]
-
-    def _match_text(
-        self, words: Words, row: int, places: np.ndarray, numbers: np.ndarray, candidates: np.ndarray
-    ) -> list[tuple]:
-        first, last = words.offsets[row : row + 2]
-        previous = _previous_equal_bigram(_respell(words.vocabulary.take(words.ids[first:last])))
-        passages = []
+        return places, owners[places], (known[places] << 32) + known[places + 1]
+
+    def _choose(self, text: _Text, places: np.ndarray, numbers: np.ndarray, candidates: np.ndarray) -> list[_Passage]:
+        previous, passages = _previous_equal_bigram(text.numbers), []
         for template in candidates:
             shared = np.zeros(len(previous), bool)
-            shared[places - first] = self._holds[template, numbers]
-            passages += self._passages(template, shared, previous)
+            shared[places] = self._holds[numbers, template]
+            passages += self._passages(template, text, shared, previous)
 
         chosen, taken = [], np.zeros(len(previous), bool)
         for passage in sorted(passages):
             if not taken[passage.start : passage.end].any():
                 taken[passage.start : passage.end] = True
                 chosen.append(passage)
+        return sorted(chosen, key=lambda passage: passage.start)
 
-        matches, byte, point = [], words.byte_offsets[row], 0
-        for passage in sorted(chosen, key=lambda passage: passage.start):
-            start, end = words.starts[first + passage.start], words.ends[first + passage.end]
-            byte, point = start, point + len(words.data[byte:start].decode())
-            length = len(words.data[start:end].decode())
-            matches.append((self._licenses[passage.template], passage.dice, point, point + length))
-        return matches
+    def _passages(self, template: int, text: _Text, shared: np.ndarray, previous: np.ndarray) -> Iterator[_Passage]:
+        """From each run of shared bigrams on, the best passage that has the required phrases, if it is good enough.
 
-    def _passages(self, template: int, shared: np.ndarray, previous: np.ndarray) -> Iterator[_Passage]:
-        """The best passage from each shared bigram on, where it reaches the threshold."""
+        Taking in one more shared bigram never lowers the coefficient, so no passage has to begin within a run.
+        """
         size, longest = self._sizes[template], self._longest_passages[template]
-        starts = np.flatnonzero(shared)
-        within_reach = np.searchsorted(starts, starts + longest) - np.arange(len(starts))
-        for start in starts[within_reach >= size * self._size_ratio]:
+        places = np.flatnonzero(shared)
+        within_reach = np.searchsorted(places, places + longest) - np.arange(len(places))
+        starts = places[within_reach >= size * self._size_ratio]
+        # A run so long that a passage cannot take it all in is an exception.
+        beyond_reach = shared.take(starts + longest - 1, mode="clip") & (starts + longest <= len(shared))
+        starts = starts[(starts == 0) | ~shared[starts - 1] | beyond_reach]
+        if not len(starts):
+            return
+
+        ends = starts + 1
+        for phrase in self._required[template]:
+            found = np.append(text.find(phrase), 2 * len(shared) + longest)
+            ends = np.maximum(ends, found[np.searchsorted(found, starts)] + len(phrase) - 1)
+        for start, end in zip(starts[ends <= starts + longest], ends[ends <= starts + longest]):
             fresh, in_template = previous[start : start + longest] < start, shared[start : start + longest]
             sizes, overlaps = np.cumsum(fresh), np.cumsum(fresh & in_template)
-            dice = 2 * overlaps / (sizes + size)
+            dice = 2 * overlaps / (sizes + size) * in_template
+            dice[: end - start - 1] = 0
             # A text may close with bigrams that it has used before. They change no set but belong to it.
-            best = np.flatnonzero(in_template & (dice == dice.max()))[-1]
+            best = np.flatnonzero(dice == dice.max())[-1]
             if dice[best] >= self._min_dice:
                 unshared = sizes[best] + size - 2 * overlaps[best]
                 yield _Passage(unshared - overlaps[best], start, template, start + best + 1, dice[best])
 
+    def _report(self, text: _Text, passages: list[_Passage]) -> Iterator[tuple]:
+        """Name the licences, and count their places in code points."""
+        spans = []
+        for passage in passages:
+            name, start, end = self._licenses[passage.template], text.starts[passage.start], text.ends[passage.end]
+            named = self._tagged(text.data, end) if name == SPDX_TAG.license else [(start, end, name)]
+            spans += [(*each, passage.dice) for each in named]
+        byte = point = 0
+        for start, end, name, dice in sorted(spans):
+            byte, point = start, point + len(text.data[byte:start].decode())
+            yield name, dice, point, point + len(text.data[start:end].decode())
+
+    def _tagged(self, data: bytes, after: int) -> Iterator[tuple[int, int, str]]:
+        """The ids of the expression that follows a tag. A plain lower-case word is prose unless it is a known id."""
+        if expression := TAG_EXPRESSION.match(data, after):
+            for operand in TAG_OPERAND.finditer(data, *expression.span(1)):
+                name = self._known_ids.get(operand[2].decode().lower(), operand[2].decode())
+                if (operand[1] or b"").upper() != b"WITH" and not (name.isalpha() and name.islower()):
+                    yield *operand.span(2), name
+
 
 def _respell(words: pa.Array) -> pa.Array:
     usual = pa.array(list(SPELLINGS.values())).take(pc.index_in(words, pa.array(list(SPELLINGS))))
     return pc.coalesce(usual, words)
 
 
-def _previous_equal_bigram(words: pa.Array) -> np.ndarray:
+def _previous_equal_bigram(numbers: np.ndarray) -> np.ndarray:
     """For each bigram, where the same one last occurred, or -1. This counts distinct bigrams in any passage."""
-    ids = words.dictionary_encode().indices.to_numpy().astype(np.int64)
-    keys = (ids[:-1] << 32) + ids[1:]
+    keys = (numbers[:-1] << 32) + numbers[1:]
     order = np.argsort(keys, kind="stable")
     previous = np.full(len(keys), -1)
     previous[order[1:]] = np.where(keys[order[1:]] == keys[order[:-1]], order[:-1], -1)
