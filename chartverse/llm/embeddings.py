@@ -4,34 +4,51 @@ Exact copies are counted and indexed once. Every distinct vector is stored in it
 its residual, and probes its nearest lists as a query. Table lookups estimate its distance to their members, and
 exact cosines decide among those that may be close enough.
 
-Vectors travel to the lists rounded to one byte per component, which also serves to thin out the shortlist. Only
-those that still have a candidate are fetched whole for the rerank. Every estimate allows for its own quantisation
-error and so never rules out a true link; only a list that was not probed can hide one.
+All lists of a region lie in one task. A vector travels once to each region that it is near, rounded to one byte per
+component, and chooses its probes there, so more probes cost no more shuffle. Only vectors that still have a candidate
+are fetched whole for the rerank. Every estimate allows for its own quantisation error and so never rules out a true
+link; only a list that was not probed can hide one.
 
-A crowded list is split into tiles of queries by members. A tile returns link counts and a spanning forest, so
-even a large group of near copies never becomes a table of pairs.
+A crowded region, and a large group of candidates, is split into tiles of queries by members. A tile returns link
+counts and a spanning forest, so even a large group of near copies never becomes a table of pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import binary_array, joined_bytes, offsets_of, owners_of, ranges, sum_runs
-from chartverse.llm.frames import bound_batches, map_groups, settle
+from chartverse.llm.arrays import (
+    binary_array,
+    joined_bytes,
+    list_array,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_offsets,
+    sum_runs,
+)
+from chartverse.llm.frames import bound_batches, map_groups, map_sorted_groups, settle
 from chartverse.llm.groups import least_in_component
 from chartverse.llm.quantizer import RESIDUAL_CODES, RESIDUAL_PARTS, InvertedLists, RoundedVectors, in_blocks
 from chartverse.operators.components import merge_labels
 from chartverse.operators.frames import broadcast_if_small
-from chartverse.operators.keyed import lookup
+from chartverse.operators.keyed import keep_probably_known, lookup
 
-# A query meets a member in one tile at most, so the first of each name their tile.
-CANDIDATES_SCHEMA = "first_query long, first_member long, node long, query boolean, member boolean"
+CODED_SCHEMA = "home int, visits array<int>, list int, code long, error float, levels binary, step float"
+
+# A query meets a member in one tile at most, so the first of each name their group of candidates.
+CANDIDATES_SCHEMA = (
+    "first_query long, first_member long, blocks long, node long, visitor boolean, query boolean, member boolean"
+)
 LINKS_SCHEMA = "node long, root long, links long"
 USABLE = """
     label IS NOT NULL
@@ -42,13 +59,19 @@ USABLE = """
 # Allows for the rounding of distance tables, which are in single precision.
 ROUNDING = 1e-4
 
+# A group of ``k * k`` times this many candidates is reranked in ``k * k`` tiles, which copies each vector 2k - 1 times.
+RERANK_UNIT = 64
+
+MIN_SAMPLE_PER_REGION = 16
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.98,
     recall: float = 0.999,
     list_size: int = 256,
-    tile_size: int = 2048,
+    region_size: int = 16_384,
+    tile_size: int = 65_536,
     sample_values: int = 4_000_000,
 ) -> DataFrame:
     """Link rows with the same ``label`` whose ``embedding`` has a cosine of ``min_cosine`` or more.
@@ -56,11 +79,13 @@ def near_duplicate_vectors(
     One row per input row: ``vec_id``, its ``n_links`` to other rows, the least id that links lead to as
     ``component_id``, and whether that is its own id as ``kept``. A row links with nothing if its label is null or
     its vector is null, empty, zero or has a null or non-finite component. Vectors of different lengths never link.
-    Repeated rows link like any copies. A row with a null id links too but cannot name its group.
+    Repeated rows link like any copies. A row with a null id links too but cannot name its group. Other input
+    columns are dropped, whatever their names, and an empty table gives no rows.
 
     ``recall`` is the share of pairs right at the threshold that the probes must reach. The quantisers are fitted
-    on a sample of at most ``sample_values`` numbers, and every row is indexed. Lists are planned to hold
-    ``list_size`` vectors of the largest label. ``tile_size`` bounds a task's work and never changes the result.
+    on a sample of at most ``sample_values`` numbers, and every row is indexed. Lists and regions are planned to hold
+    ``list_size`` and ``region_size`` vectors of the largest label. ``tile_size`` bounds the queries and the members
+    that a task holds at once, and never changes the result.
     """
     content = "struct(xxhash64(label, embedding) AS high, xxhash64(embedding, label) AS low)"
     rows = vectors.selectExpr("vec_id", "label", "embedding", f"IF({USABLE}, {content}, NULL) AS content")
@@ -76,15 +101,15 @@ def near_duplicate_vectors(
     )
     distinct = settle(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
 
-    index = _fit_index(distinct, min_cosine, recall, list_size, sample_values)
-    tiles = _tiles(settle(_encode(distinct, index), "coded-vectors"), tile_size)
+    index = _fit_index(distinct, min_cosine, recall, list_size, region_size, sample_values)
+    placed = _place(settle(_encode(distinct, index), "coded-vectors"), tile_size)
+    tiles = placed.groupBy("label", "length", "region", "tile")
     candidates = map_groups(tiles, _screen_tile, CANDIDATES_SCHEMA, index=index, min_cosine=min_cosine)
-    whole = settle(candidates, "vector-candidates").join(distinct.select("node", "copies", "embedding"), "node")
-    found = map_groups(whole.groupBy("first_query", "first_member"), _rerank_tile, LINKS_SCHEMA, min_cosine=min_cosine)
-    found = settle(found, "vector-links")
+    found = settle(_rerank(settle(candidates, "vector-candidates"), distinct, min_cosine), "vector-links")
 
-    groups = least_in_component(distinct.drop("label", "embedding"), "node", found.where("node != root"))
-    groups = lookup(groups, found.groupBy("node").agg(F.sum("links").alias("links")), ["node"])
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = lookup(distinct.drop("label", "embedding"), links, ["node"]).where("copies > 1 OR links > 0")
+    groups = least_in_component(linked, "node", found.where("node != root"))
     return (
         lookup(rows.select("vec_id", "content"), groups, ["content"])
         .selectExpr(
@@ -97,7 +122,7 @@ def near_duplicate_vectors(
 
 
 def _fit_index(
-    distinct: DataFrame, min_cosine: float, recall: float, list_size: int, sample_values: int
+    distinct: DataFrame, min_cosine: float, recall: float, list_size: int, region_size: int, sample_values: int
 ) -> InvertedLists:
     comparable = distinct.groupBy("label", F.size("embedding").alias("length")).count()
     _, length, count = comparable.orderBy(F.desc("count"), "length").first() or (None, 1, 1)
@@ -108,108 +133,156 @@ def _fit_index(
     thinned = usual.where(F.pmod("content.low", max(1, usual.count() // (2 * wanted))) == 0)
     drawn = thinned.orderBy("content").select("embedding").limit(wanted).toArrow()["embedding"].combine_chunks()
     sample = _unit_rows(drawn, dimensions) if len(drawn) else np.eye(1, dimensions)
-    return InvertedLists.fit(sample.astype(np.float32), math.ceil(count / list_size), min_cosine, recall)
+    # Trials on vectors that have a centroid to themselves would promise too much.
+    regions = min(math.ceil(count / region_size), len(sample) // MIN_SAMPLE_PER_REGION + 1)
+    lists = math.ceil(count / regions / list_size)
+    return InvertedLists.fit(sample.astype(np.float32), lists, min_cosine, recall, regions)
 
 
 def _encode(distinct: DataFrame, index: InvertedLists) -> DataFrame:
     def encode(embeddings: pa.Array) -> pa.Array:
         units = _unit_rows(embeddings, index.dimensions).astype(np.float32)
-        lists = index.nearest_lists(units)
-        residuals = units - index.centroids(lists[:, 0])
+        homes, rounded = index.regions.homes(units), RoundedVectors.of(units)
+        counts, visited = index.regions.visits(units, homes)
+        offsets = units - index.regions.centroids[homes]
+        lists = index.home_lists(offsets)
+        residuals = offsets - index.centroids(lists)
         codes = index.residual.encode(residuals)
-        errors = np.linalg.norm(residuals - index.residual.decode(codes), axis=1)
-        rounded = RoundedVectors.of(units)
         fields = {
-            "lists": pa.array(list(lists)),
+            "home": homes.astype(np.int32),
+            "visits": list_array(offsets_of(counts), visited.astype(np.int32)),
+            "list": lists.astype(np.int32),
             "code": codes.astype(np.uint8).ravel().view(np.int64),
-            "error": errors,
+            "error": np.linalg.norm(residuals - index.residual.decode(codes), axis=1),
             "levels": binary_array(np.arange(len(units) + 1) * index.dimensions, rounded.levels.tobytes()),
             "step": rounded.steps,
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    coded = F.arrow_udf(encode, "lists array<long>, code long, error float, levels binary, step float")("embedding")
+    coded = F.arrow_udf(encode, CODED_SCHEMA)("embedding")
     rows = bound_batches(distinct).select("node", "label", F.size("embedding").alias("length"), coded.alias("coded"))
     return rows.select("node", "label", "length", "coded.*")
 
 
-def _tiles(coded: DataFrame, tile_size: int) -> GroupedData:
-    """Bring every block of a list's queries together with every block of its members."""
-    key = ["label", "length", "list"]
-    probes = coded.selectExpr("*", "posexplode(lists) AS (probe, list)").drop("lists")
-    blocks = probes.groupBy(*key).agg(
+def _place(coded: DataFrame, tile_size: int) -> DataFrame:
+    """Send every vector to its own region, as query and member, and as a query to those that it visits."""
+    key = ["label", "length", "region"]
+    rows = coded.selectExpr("*", "explode(array_append(visits, home)) AS region")
+    rows = rows.selectExpr("* EXCEPT (home, visits)", "region != home AS visitor")
+    blocks = rows.groupBy(*key).agg(
         F.expr(f"ceil(count(*) / {tile_size}) AS query_blocks"),
-        F.expr(f"count_if(probe = 0) div {tile_size} + 1 AS member_blocks"),
+        F.expr(f"count_if(NOT visitor) div {tile_size} + 1 AS member_blocks"),
     )
-    # Few lists are crowded, so the vectors are not usually shuffled to learn about theirs.
-    crowded = settle(blocks.where("query_blocks > 1"), "crowded-lists")
-    probes = lookup(probes, broadcast_if_small(crowded, "128 + length(string(label))"), key)
-    probes = probes.fillna(1, ["query_blocks", "member_blocks"])
-    roles = """concat(
-        transform(
-            sequence(0, member_blocks - 1),
-            block -> struct(false AS member, pmod(xxhash64(node), query_blocks) AS across, block AS down)
-        ),
-        transform(
-            IF(probe = 0, sequence(0, query_blocks - 1), array()),
-            block -> struct(true AS member, block AS across, pmod(xxhash64(node), member_blocks) AS down)
-        )
+    # Few regions are crowded, so the vectors are not usually shuffled to learn about theirs.
+    crowded = settle(blocks.where("query_blocks > 1"), "crowded-regions")
+    rows = lookup(rows, broadcast_if_small(crowded, "128 + length(string(label))"), key)
+    rows = rows.fillna(1, ["query_blocks", "member_blocks"]).selectExpr("*", "true AS query", "NOT visitor AS member")
+    members_only = {name: F.when(F.col("member"), F.col(name)) for name in ("list", "code", "error")}
+    return _tiled(rows, "region").withColumns(members_only)
+
+
+def _tiled(rows: DataFrame, salt: str) -> DataFrame:
+    """Copy rows so that each ``query`` meets each ``member`` in one ``tile`` of a grid of blocks of the two."""
+    across, down = (f"pmod(xxhash64(node, {salt}), {blocks})" for blocks in ("query_blocks", "member_blocks"))
+    tiles = """array_union(
+        IF(query, sequence(across * member_blocks, (across + 1) * member_blocks - 1), array()),
+        IF(member, sequence(down, query_blocks * member_blocks - 1, member_blocks), array())
     )"""
-    placed = probes.selectExpr(*key, "node", "levels", "step", "code", "error", f"inline({roles})")
-    members_only = {name: F.when(F.col("member"), F.col(name)) for name in ("code", "error")}
-    return placed.withColumns(members_only).groupBy(*key, "across", "down")
+    return (
+        rows.selectExpr("*", f"{across} AS across", f"{down} AS down")
+        .selectExpr("*", f"explode({tiles}) AS tile")
+        .withColumn("query", F.expr("query AND tile div member_blocks = across"))
+        .withColumn("member", F.expr("member AND tile % member_blocks = down"))
+        .drop("across", "down", "query_blocks", "member_blocks")
+    )
 
 
 def _screen_tile(tile: pa.Table, index: InvertedLists, min_cosine: float) -> pa.Table:
-    """The nodes that may have a link in this tile, and whether as a query, as a member or as both."""
-    levels = np.frombuffer(joined_bytes(tile["levels"].combine_chunks())[1], np.int8).reshape(len(tile), -1)
-    rounded = RoundedVectors(levels, tile["step"].to_numpy())
-    residuals, slack = rounded.values() - index.centroids(tile["list"][:1].to_numpy()), rounded.slack()
-    nodes, is_member = tile["node"].to_numpy(), tile["member"].to_numpy()
-    members = np.flatnonzero(is_member)
-    codes = tile["code"].take(members).to_numpy().view(np.uint8).reshape(-1, RESIDUAL_PARTS)
-    errors = tile["error"].take(members).to_numpy()
-    reach, squares = math.sqrt(2 - 2 * min_cosine) + slack, (residuals**2).sum(axis=1)
-
-    wanted = np.zeros(len(tile), bool)
-    for queries in in_blocks(np.flatnonzero(~is_member), 4 * len(members) + RESIDUAL_PARTS * RESIDUAL_CODES):
-        estimates = index.residual.distances(residuals[queries], codes)
-        shortlist = estimates <= (reach[queries, None] + errors) ** 2 + ROUNDING
-        shortlist &= nodes[queries, None] < nodes[members]
-        rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
-        left, right = queries[rows], members[columns]
-        refined = squares[left, None] + squares[right] - 2 * residuals[left] @ residuals[right].T
-        close = shortlist[rows][:, columns] & (refined <= (reach[left, None] + slack[right]) ** 2 + ROUNDING)
-        wanted[left[close.any(axis=1)]] = wanted[right[close.any(axis=0)]] = True
-
-    kept, asking, asked = np.unique(nodes[wanted]), nodes[wanted & ~is_member], nodes[wanted & is_member]
+    """The nodes that may have a link in this tile, in groups that no such link leaves."""
+    group, (asking, asked) = np.arange(len(tile)), np.zeros((2, len(tile)), bool)
+    for queries, members in _close_pairs(tile, index, min_cosine):
+        asking[queries] = asked[members] = True
+        group = merge_labels(group, queries, members)
+
+    nodes, kept = tile["node"].to_numpy(), np.flatnonzero(asking | asked)
+
+    def first_of_group(among: np.ndarray) -> np.ndarray:
+        firsts = np.full(len(tile), nodes.max())
+        np.minimum.at(firsts, group[among], nodes[among])
+        return firsts[group[kept]]
+
     return pa.table(
         {
-            "first_query": np.sort(asking)[:1].repeat(len(kept)),
-            "first_member": np.sort(asked)[:1].repeat(len(kept)),
-            "node": kept,
-            "query": np.isin(kept, asking),
-            "member": np.isin(kept, asked),
+            "first_query": first_of_group(asking),
+            "first_member": first_of_group(asked),
+            "blocks": np.ceil(np.sqrt(np.bincount(group)[group[kept]] / RERANK_UNIT)).astype(np.int64),
+            "node": nodes[kept],
+            "visitor": tile["visitor"].take(kept),
+            "query": asking[kept],
+            "member": asked[kept],
         }
     )
 
 
-def _rerank_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    """Link by exact cosines. A pair counts where the lesser node is the query, and so only once."""
-    tile = tile.sort_by("node")
-    embeddings = tile["embedding"].combine_chunks()
-    exact = _unit_rows(embeddings, len(embeddings[0]))
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    members = np.flatnonzero(tile["member"].to_numpy())
-
-    label, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for queries in in_blocks(np.flatnonzero(tile["query"].to_numpy()), 4 * len(members)):
-        left, right = np.nonzero((exact[queries] @ exact[members].T >= min_cosine) & (queries[:, None] < members))
-        left, right = queries[left], members[right]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        label = merge_labels(label, left, right)
-    return pa.table({"node": nodes, "root": nodes[label], "links": links}).filter(pc.field("links") > 0)
+def _close_pairs(tile: pa.Table, index: InvertedLists, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the queries and members that first the distance tables, then the rounded vectors, let pass."""
+    levels = np.frombuffer(joined_bytes(tile["levels"].combine_chunks())[1], np.int8).reshape(len(tile), -1)
+    rounded = RoundedVectors(levels, tile["step"].to_numpy())
+    centroid = index.regions.centroids[tile["region"][0].as_py()]
+    nodes, visitor, slack = tile["node"].to_numpy(), tile["visitor"].to_numpy(), rounded.slack()
+    lists, codes, errors = (tile[name].fill_null(-1).to_numpy() for name in ("list", "code", "error"))
+    codes, reach = codes.view(np.uint8).reshape(-1, RESIDUAL_PARTS), math.sqrt(2 - 2 * min_cosine) + slack
+
+    asking = np.flatnonzero(tile["query"].to_numpy())
+    blocks = in_blocks(asking, index.dimensions)
+    probes = np.concatenate([index.nearest_lists(rounded.values(rows) - centroid) for rows in blocks])
+    order = np.argsort(probes, axis=None)
+    for start, end in pairwise(run_offsets(probes.take(order))):
+        probed = probes.take(order[start : start + 1])
+        if not len(members := np.flatnonzero(lists == probed)):
+            continue
+        origin, probing = centroid + index.centroids(probed), asking[order[start:end] // probes.shape[1]]
+        for queries in in_blocks(probing, 4 * len(members) + RESIDUAL_PARTS * RESIDUAL_CODES + index.dimensions):
+            estimates = index.residual.distances(rounded.values(queries) - origin, codes[members])
+            shortlist = estimates <= (reach[queries, None] + errors[members]) ** 2 + ROUNDING
+            shortlist &= _counted_here(nodes, visitor, queries, members)
+            rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
+            left, right = queries[rows], members[columns]
+            close = rounded.squared_distances(left, right) <= (reach[left, None] + slack[right]) ** 2 + ROUNDING
+            across, down = np.nonzero(close & shortlist[rows][:, columns])
+            yield left[across], right[down]
+
+
+def _counted_here(nodes: np.ndarray, visitor: np.ndarray, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """A pair counts once: where one is a visitor, or else where the lesser node is the query."""
+    return visitor[queries, None] | (nodes[queries, None] < nodes[members])
+
+
+def _rerank(candidates: DataFrame, distinct: DataFrame, min_cosine: float) -> DataFrame:
+    wanted = keep_probably_known(distinct.select("node", "copies", "embedding"), candidates.select("node"), "node")
+    sized = candidates.selectExpr("* EXCEPT (blocks)", "blocks AS query_blocks", "blocks AS member_blocks")
+    tiles, link = _tiled(sized.join(wanted, "node"), "first_query"), partial(_link_tiles, min_cosine=min_cosine)
+    return map_sorted_groups(tiles, ["first_query", "first_member", "tile"], link, LINKS_SCHEMA)
+
+
+def _link_tiles(tiles: pa.Table, offsets: np.ndarray, min_cosine: float) -> pa.Table:
+    """Link the queries and the members of each tile by their exact cosines."""
+    nodes, copies, visitor, is_query, is_member = (
+        tiles[name].to_numpy() for name in ("node", "copies", "visitor", "query", "member")
+    )
+    embeddings, roots, links = tiles["embedding"].combine_chunks(), nodes.copy(), np.zeros(len(nodes), np.int64)
+    for start, end in pairwise(offsets):
+        exact, label = _unit_rows(embeddings[start:end], len(embeddings[start])), np.arange(end - start)
+        members = np.flatnonzero(is_member[start:end])
+        for queries in in_blocks(np.flatnonzero(is_query[start:end]), 4 * len(members)):
+            counted = _counted_here(nodes, visitor, start + queries, start + members)
+            across, down = np.nonzero((exact[queries] @ exact[members].T >= min_cosine) & counted)
+            left, right = queries[across], members[down]
+            np.add.at(links, start + left, copies[start + right])
+            np.add.at(links, start + right, copies[start + left])
+            label = merge_labels(label, left, right)
+        roots[start:end] = nodes[start + label]
+    return pa.table({"node": nodes, "root": roots, "links": links}).filter(pc.field("links") > 0)
 
 
 def _unit_rows(embeddings: pa.ListArray, width: int) -> np.ndarray:

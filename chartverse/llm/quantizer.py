@@ -1,8 +1,8 @@
 """Coarse inverted lists with product-quantised residuals, for vectors of length one.
 
-See Jégou et al., "Product Quantization for Nearest Neighbor Search" (2011). The coarse quantiser is itself a
-product of two halves (Babenko and Lempitsky, "The Inverted Multi-Index", 2012), so a few thousand centroids
-name millions of lists and the lists stay short as the table grows.
+See Jégou et al., "Product Quantization for Nearest Neighbor Search" (2011). The coarse quantiser has two levels.
+The first cuts the space into regions that each fit a task, and the second cuts every region alike into lists, as a
+product of two halves (Babenko and Lempitsky, "The Inverted Multi-Index", 2012).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ RESIDUAL_CODES = 256
 LLOYD_PASSES = 8
 POINTS_PER_CENTROID = 40
 CELLS_AT_ONCE = 4_000_000
-TRIAL_PAIRS = 4096
+TRIAL_PAIRS = 8192
 
 
 @dataclass(frozen=True)
@@ -59,28 +59,81 @@ class ProductQuantizer:
         return sum(table.take(column, axis=1) for table, column in zip(self.tables(vectors), codes.T))
 
 
+@dataclass(frozen=True)
+class Regions:
+    """A vector is at home in the region of its nearest centroid, and visits those whose border is within ``margin``."""
+
+    quantizer: ProductQuantizer
+    margin: float = 0
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, count: int, trials: np.ndarray, recall: float) -> Regions:
+        """Take the least margin at which that share of the ``trials`` reach their partner's region."""
+        regions = cls(ProductQuantizer.fit(sample, 1, count, np.random.default_rng(0)))
+        needed = [
+            regions.border_distances(trials[0, rows])[np.arange(len(rows)), regions.homes(trials[1, rows])]
+            for rows in in_blocks(np.arange(TRIAL_PAIRS), 4 * count)
+        ]
+        return replace(regions, margin=float(np.quantile(np.concatenate(needed), recall, method="higher")))
+
+    @property
+    def centroids(self) -> np.ndarray:
+        return self.quantizer.codebooks[0]
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        return self.quantizer.encode(vectors)[:, 0]
+
+    def border_distances(self, vectors: np.ndarray) -> np.ndarray:
+        """How far each vector is from the plane halfway between its own centroid and each other one."""
+        [squares] = self.quantizer.tables(vectors)
+        [apart] = self.quantizer.tables(self.centroids[squares.argmin(axis=1)])
+        return (squares - squares.min(axis=1, keepdims=True)) / (2 * np.sqrt(apart.clip(1e-6)))
+
+    def visits(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many regions each vector visits, and which.
+
+        A pair needs to meet only once, so between two regions all visits go the same way. Parity picks the way,
+        which gives every region about as many visitors.
+        """
+        counts, visited, regions = [], [], np.arange(len(self.centroids))
+        for rows in in_blocks(np.arange(len(vectors)), 4 * len(regions)):
+            ahead = regions - homes[rows, None]
+            chosen = (self.border_distances(vectors[rows]) <= self.margin) & ((ahead > 0) != (ahead % 2 == 1))
+            counts.append(chosen.sum(axis=1))
+            visited.append(np.nonzero(chosen)[1])
+        return np.concatenate(counts), np.concatenate(visited)
+
+
 @dataclass(frozen=True)
 class InvertedLists:
+    """``coarse`` and ``residual`` work on a vector's offset from the centroid of a region."""
+
+    regions: Regions
     coarse: ProductQuantizer
     residual: ProductQuantizer
     probes: int = 1
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, min_cosine: float, recall: float) -> InvertedLists:
-        """Train both quantisers, and take the fewest probes that reach ``recall`` on trial pairs.
+    def fit(cls, sample: np.ndarray, lists: int, min_cosine: float, recall: float, regions: int = 1) -> InvertedLists:
+        """Train ``regions`` of ``lists`` each, and take the least margin and probes that reach ``recall`` in trials.
 
         A trial pair is a sample vector and a copy turned towards another until their cosine is just
-        ``min_cosine``. Real pairs are at least as close.
+        ``min_cosine``. Real pairs are at least as close. Each of the two levels may lose half the pairs allowed.
         """
-        random = np.random.default_rng(0)
-        coarse = ProductQuantizer.fit(sample, 2, math.isqrt(lists - 1) + 1, random)
-        residuals = sample - coarse.decode(coarse.encode(sample))
-        index = cls(coarse, ProductQuantizer.fit(residuals, RESIDUAL_PARTS, RESIDUAL_CODES, random))
-
+        random, recall = np.random.default_rng(0), (1 + recall) / 2
         queries, away = sample[random.integers(len(sample), size=(2, TRIAL_PAIRS))]
         away -= queries * (queries * away).sum(axis=1, keepdims=True)
         away /= np.linalg.norm(away, axis=1, keepdims=True).clip(1e-6)
-        homes = index.nearest_lists(queries * min_cosine + away * math.sqrt(1 - min_cosine**2))
+        trials = np.stack([queries, queries * min_cosine + away * math.sqrt(1 - min_cosine**2)])
+
+        fitted = Regions.fit(sample, regions, trials, recall)
+        offsets = sample - fitted.centroids[fitted.homes(sample)]
+        coarse = ProductQuantizer.fit(offsets, 2, math.isqrt(lists - 1) + 1, random)
+        residuals = offsets - coarse.decode(coarse.encode(offsets))
+        index = cls(fitted, coarse, ProductQuantizer.fit(residuals, RESIDUAL_PARTS, RESIDUAL_CODES, random))
+
+        queries, partners = trials - fitted.centroids[fitted.homes(trials[1])]
+        homes = index.nearest_lists(partners)
         while True:
             found = (index.nearest_lists(queries) == homes).sum(axis=0).cumsum()
             if found[-1] >= recall * TRIAL_PAIRS:
@@ -91,8 +144,12 @@ class InvertedLists:
     def dimensions(self) -> int:
         return 2 * self.coarse.codebooks.shape[2]
 
+    def home_lists(self, vectors: np.ndarray) -> np.ndarray:
+        """The list that each vector is stored in."""
+        return self.coarse.encode(vectors) @ [self.coarse.codebooks.shape[1], 1]
+
     def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
-        """The lists that each vector probes, nearest first. The first is the one that it is stored in."""
+        """The lists that each vector probes, nearest first."""
         side = self.coarse.codebooks.shape[1]
         # The cell of the i-th and the j-th nearest half cannot be among the first i * j - 1.
         ranks = np.arange(1, min(side, self.probes) + 1)
@@ -123,8 +180,12 @@ class RoundedVectors:
         steps = np.abs(vectors).max(axis=1).clip(1e-6) / np.iinfo(np.int8).max
         return cls(np.rint(vectors / steps[:, None]).astype(np.int8), steps)
 
-    def values(self) -> np.ndarray:
-        return self.levels * self.steps[:, None]
+    def values(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return self.levels[rows] * self.steps[rows, None]
+
+    def squared_distances(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        left, right = self.values(rows), self.values(others)
+        return (left**2).sum(axis=1, keepdims=True) + (right**2).sum(axis=1) - 2 * left @ right.T
 
     def slack(self) -> np.ndarray:
         """The furthest that rounding can have moved each vector: half a step in every component."""

@@ -40,12 +40,14 @@ def all_pairs(vectors, labels):
     return [(row, linked[row].sum(), least[row], least[row] == row) for row in ids]
 
 
-def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
+@pytest.mark.parametrize("region_size", [16_384, 100])
+def test_recall_just_above_the_threshold_and_no_link_below_it(spark, region_size):
     random = np.random.default_rng(1)
     originals = unit(random.normal(size=(1500, 64)))
     vectors = np.vstack([originals, turned(originals, random.uniform(0.979, 0.982, 1500), random)])
     labels = np.zeros(3000, int)
-    found = tuples(near_duplicate_vectors(frame_of(spark, vectors, labels), list_size=8, sample_values=64_000))
+    sizes = {"list_size": 8, "region_size": region_size, "sample_values": 64_000}
+    found = tuples(near_duplicate_vectors(frame_of(spark, vectors, labels), **sizes))
     links, true_links = (np.array([row[1] for row in rows]) for rows in (found, all_pairs(vectors, labels)))
     assert (links <= true_links).all()
     assert links.sum() >= 0.99 * true_links.sum() > 1000
@@ -62,6 +64,20 @@ def test_a_crowded_list_is_tiled_without_losing_or_repeating_a_link(spark, confi
     assert tuples(found) == all_pairs(vectors, labels)
 
 
+def test_near_copies_across_many_regions_are_linked_once(spark):
+    random = np.random.default_rng(6)
+    vectors = turned(unit(np.ones((600, 16))), random.uniform(0.998, 1, 600), random)
+    found = near_duplicate_vectors(frame_of(spark, vectors, np.zeros(600, int)), region_size=60, tile_size=150)
+    assert tuples(found) == [(row, 599, 0, row == 0) for row in range(600)]
+
+
+def test_a_vector_travels_no_more_often_as_it_probes_more_lists():
+    sample = unit(np.random.default_rng(7).normal(size=(4000, 64))).astype(np.float32)
+    few, many = (InvertedLists.fit(sample, lists, 0.98, 0.999, regions=32) for lists in (4, 4096))
+    visits = [index.regions.visits(sample, index.regions.homes(sample))[0].mean() for index in (few, many)]
+    assert many.probes > 5 * few.probes and visits[0] == visits[1] < 2.5
+
+
 def test_probes_cover_few_lists_and_tables_give_the_distances_to_the_codes():
     sample = unit(np.random.default_rng(3).normal(size=(4000, 64))).astype(np.float32)
     index = InvertedLists.fit(sample, lists=1024, min_cosine=0.98, recall=0.99)
