@@ -1,30 +1,71 @@
 """Find which stretch of a document may repeat which stretch of an earlier one.
 
 Every window of words is hashed and routed to an earlier document with the same hash. A route is only a
-suggestion, and whoever follows it compares the words. Windows travel as packed columns, one row per batch and
-hash bucket, which takes about half the shuffle space of a row per window.
+suggestion, and whoever follows it compares the words. Windows travel packed, many to a row, which takes about half
+the shuffle space of a row per window.
+
+The number of hash buckets grows with the corpus, while a batch does not. So that rows stay full, a batch is split
+only so many ways, and beyond that its windows reach their buckets in two hops or more.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from chartverse.llm.arrays import owners_of, ranges, run_offsets
-from chartverse.llm.frames import map_texts
+from chartverse.llm.arrays import binary_array, joined_bytes, offsets_of, owners_of, ranges, run_offsets
+from chartverse.llm.frames import deal_groups, map_groups, map_texts
 from chartverse.llm.words import HASH_STEP, NON_SPACE, split_words, word_hashes
 
 # The windows of this much text share a bucket, which one task holds in memory.
 BUCKET_BYTES = 4 << 20
+BUCKETS_PER_TASK = 4
+
+# The most rows that a batch or a bucket is split into. One hop serves 32 GiB of text, and two serve 256 TiB.
+MAX_FAN_OUT = 8192
 
 # No stretch has more windows than this, however long its document is.
 STRETCH_WINDOWS = 512
 
 WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
+PACKED_SCHEMA = "bucket long, windows binary"
+
+
+class Buckets(NamedTuple):
+    """Buckets are numbered by ``hops`` digits in base ``fan_out``.
+
+    A batch starts from an arbitrary number, and each hop replaces one digit by that of the window's hash. All buckets
+    are thus about equally full after every hop.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def at_least(cls, buckets: int) -> Buckets:
+        hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= buckets)
+        return cls(min(math.ceil(buckets ** (1 / hops)), MAX_FAN_OUT), hops)
+
+    @property
+    def size(self) -> int:
+        return self.fan_out**self.hops
+
+    def deal(self, windows: np.ndarray, origin: int, hop: int) -> pa.Table:
+        """One packed row for each bucket that this hop leads to from ``origin``."""
+        weight = self.fan_out**hop
+        digits = (((windows["hash"] >> 32) * self.size >> 32) // weight % self.fan_out).astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        offsets = run_offsets(digits[order])
+        targets = origin + (digits[order[offsets[:-1]]].astype(np.int64) - origin // weight % self.fan_out) * weight
+        return pa.table({"bucket": targets, "windows": _pack(windows.take(order), offsets)})
 
 
 def route_stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -34,13 +75,17 @@ def route_stretches(texts: DataFrame, window: int) -> DataFrame:
     collision of 64-bit hashes. ``source_part`` numbers the parts into which a long source is cut.
     """
     text_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    buckets = text_bytes // BUCKET_BYTES + 4 * texts.sparkSession.sparkContext.defaultParallelism
+    buckets = Buckets.at_least(text_bytes // BUCKET_BYTES + 4 * texts.sparkSession.sparkContext.defaultParallelism)
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return deal_groups(rows, ["bucket"], buckets.size, BUCKETS_PER_TASK)
+
     # Salts depend on which rows share a batch, so a retried task must see its rows in the same order.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    packed = map_texts(ordered, partial(_deal_windows, window=window, buckets=buckets), "bucket long, windows binary")
-    matches = packed.groupBy("bucket").applyInArrow(
-        _match_bucket, "doc_id long, start int, source long, source_start int"
-    )
+    packed = map_texts(ordered, partial(_deal_batch, window=window, buckets=buckets), PACKED_SCHEMA)
+    for hop in range(1, buckets.hops):
+        packed = map_groups(by_bucket(packed), _relay_bucket, PACKED_SCHEMA, buckets=buckets, hop=hop)
+    matches = map_groups(by_bucket(packed), _match_bucket, "doc_id long, start int, source long, source_start int")
     parts = {"part": f"start div {STRETCH_WINDOWS}", "source_part": f"source_start div {STRETCH_WINDOWS}"}
     return (
         matches.groupBy("doc_id", "source", *(F.expr(value).alias(name) for name, value in parts.items()))
@@ -54,13 +99,13 @@ def route_stretches(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _deal_windows(batch: pa.RecordBatch, window: int, buckets: int) -> pa.Table:
-    windows = _salt_repeats(_hash_windows(batch, window))
-    bucket = ((windows["hash"] >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    offsets = run_offsets(bucket[order])
-    packed = [_pack(part) for part in np.split(windows.take(order), offsets)[1:-1]]
-    return pa.table({"bucket": bucket[order[offsets[:-1]]].astype(np.int64), "windows": pa.array(packed, pa.binary())})
+def _deal_batch(batch: pa.RecordBatch, window: int, buckets: Buckets) -> pa.Table:
+    origin = int((batch["doc_id"].to_numpy().view(np.uint64) * HASH_STEP).sum() >> 32) % buckets.size
+    return buckets.deal(_salt_repeats(_hash_windows(batch, window)), origin, hop=0)
+
+
+def _relay_bucket(rows: pa.Table, buckets: Buckets, hop: int) -> pa.Table:
+    return buckets.deal(_salt_repeats(_unpack(rows["windows"])), rows["bucket"][0].as_py(), hop)
 
 
 def _hash_windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
@@ -97,7 +142,7 @@ def _salted(windows: np.ndarray) -> np.ndarray:
 
 
 def _match_bucket(rows: pa.Table) -> pa.Table:
-    windows = np.concatenate([_unpack(packed.as_buffer()) for packed in rows["windows"]])
+    windows = _unpack(rows["windows"])
     later, sources = (windows[places] for places in _earlier_occurrences(windows))
     columns = [later["doc_id"], later["start"], sources["doc_id"], sources["start"]]
     return pa.table([column.copy() for column in columns], ["doc_id", "start", "source", "source_start"])
@@ -123,10 +168,14 @@ def _perhaps_repeated(hashes: np.ndarray) -> np.ndarray:
     return (keys[like_next[1:] | like_next[:-1]] % (1 << place_bits)).astype(np.int64)
 
 
-def _pack(windows: np.ndarray) -> bytes:
-    """Put bytes of equal significance side by side, so that shuffle compression removes the unused ones."""
-    return windows.view(np.uint8).reshape(-1, WINDOW.itemsize).T.tobytes()
+def _pack(windows: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """One value per run, with bytes of equal significance side by side, so that compression removes unused ones."""
+    planes = windows.view(np.uint8).reshape(-1, WINDOW.itemsize).T.copy()
+    return pc.binary_join_element_wise(*(binary_array(offsets, plane) for plane in planes), b"")
 
 
-def _unpack(packed: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(WINDOW.itemsize, -1).T.ravel().view(WINDOW)
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    offsets, data = joined_bytes(packed.combine_chunks())
+    pieces = binary_array(offsets_of(np.repeat(np.diff(offsets) // WINDOW.itemsize, WINDOW.itemsize)), data)
+    _, planes = joined_bytes(pieces.take(np.arange(len(pieces)).reshape(-1, WINDOW.itemsize).T.ravel()))
+    return np.frombuffer(planes, np.uint8).reshape(WINDOW.itemsize, -1).T.flatten().view(WINDOW)

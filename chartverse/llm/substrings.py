@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chartverse.llm.automaton import SuffixAutomaton
-from chartverse.llm.frames import annotate, settle, unwrap, whole_text, wrap
+from chartverse.llm.frames import MAX_TASKS, annotate, deal_groups, settle, unwrap, whole_text, wrap
 from chartverse.llm.routing import route_stretches
 from chartverse.operators.frames import broadcast_limit, compute_once, stack
 from chartverse.operators.keyed import lookup, lookup_sparse
+from chartverse.session import lend_defaults
 
 TRIMMED_TYPE = pa.struct(
     {
@@ -43,13 +44,19 @@ MAX_BROADCAST_SHARDS = 1000
 # A task streams this many times a shard's words, which makes loading the automaton a small part of its work.
 READS_PER_LOAD = 4
 
+# A task builds this many automata, or streams this many shares of readers. Where a join sizes the tasks, it has to go
+# by bytes.
+GROUPS_PER_TASK = 4
+JOIN_TASK_BYTES = 4 << 20
+
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, shard_words: int = 50_000) -> DataFrame:
     """Remove each word covered by ``min_words`` consecutive words that a document with a smaller id also has.
 
     Words are split at ASCII white space and compared unchanged, always on the input and not on what is left.
     Adds ``kept_text``, the maximal ``removed`` spans in words from 0 with exclusive ends, ``n_words`` and
-    ``n_removed``. A span takes the white space after it along; other white space stays.
+    ``n_removed``, in place of any input columns of these names. A span takes the white space after it along; other
+    white space stays.
 
     A passage that only repeats within one document stays. Rows with the same id do not count against each other,
     and a row with a null id neither loses words nor costs others any. ``shard_words`` sets the size of an
@@ -58,7 +65,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, shard_words: int = 50_0
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     routes = settle(route_stretches(texts, min_words), "routes")
     stretches = settle(_cut_stretches(texts, _assign_shards(routes, shard_words)), "stretches")
-    spans = settle(_match_stretches(stretches, min_words), "repeats")
+    spans = _match_stretches(stretches, min_words)
 
     rows = wrap(docs, "doc_id", _version())
     found = lookup_sparse(rows, spans, ["doc_id", "version"], "128 + 32 * size(spans)")
@@ -101,14 +108,22 @@ def _cut_stretches(texts: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _match_stretches(stretches: DataFrame, min_words: int) -> DataFrame:
+    shards, shares = stretches.selectExpr("count(DISTINCT shard)", "count(DISTINCT shard, share)").first()
     is_broadcast = F.col("shard").isin(_busiest_shards(stretches))
     busy, quiet = stretches.where(is_broadcast), stretches.where(~is_broadcast)
-    work = stack(
-        [_readers(busy).join(F.broadcast(_automata(busy)), "shard"), _readers(quiet).join(_automata(quiet), "shard")]
-    )
+    work = [
+        _readers(busy, shares).join(F.broadcast(_automata(busy, shards)), "shard"),
+        lookup(_readers(quiet, shares), _automata(quiet, shards), ["shard"], "inner"),
+    ]
     stream = partial(_stream_readers, min_words=min_words)
-    spans = work.mapInArrow(stream, "doc_id long, version long, start long, end long")
-    return spans.groupBy("doc_id", "version").agg(F.expr("sort_array(collect_set(array(start, end))) AS spans"))
+    spans = stack(work).mapInArrow(stream, "doc_id long, version long, start long, end long")
+    spans = spans.groupBy("doc_id", "version").agg(F.expr("sort_array(collect_set(array(start, end))) AS spans"))
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(JOIN_TASK_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(min(shares + 1, MAX_TASKS)),
+    }
+    with lend_defaults(stretches.sparkSession, sizes):
+        return settle(spans, "repeats")
 
 
 def _busiest_shards(stretches: DataFrame) -> list[int]:
@@ -123,14 +138,15 @@ def _busiest_shards(stretches: DataFrame) -> list[int]:
     return busiest["shard"].filter(fitting).to_pylist()
 
 
-def _automata(stretches: DataFrame) -> DataFrame:
+def _automata(stretches: DataFrame, shards: int) -> DataFrame:
     reference = stretches.where("share IS NULL").select("shard", "doc_id", "text")
-    return reference.groupBy("shard").applyInArrow(_build_shard, "shard long, automaton binary")
+    by_shard = deal_groups(reference, ["shard"], shards, GROUPS_PER_TASK)
+    return by_shard.applyInArrow(_build_shard, "shard long, automaton binary")
 
 
-def _readers(stretches: DataFrame) -> DataFrame:
-    shares = stretches.where("share IS NOT NULL").groupBy("shard", "share")
-    return shares.agg(F.expr("collect_list(struct(doc_id, version, start, text)) AS stretches"))
+def _readers(stretches: DataFrame, shares: int) -> DataFrame:
+    by_share = deal_groups(stretches.where("share IS NOT NULL"), ["shard", "share"], shares, GROUPS_PER_TASK)
+    return by_share.agg(F.expr("collect_list(struct(doc_id, version, start, text)) AS stretches"))
 
 
 def _build_shard(rows: pa.Table) -> pa.Table:

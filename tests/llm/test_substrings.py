@@ -6,13 +6,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from chartverse.llm.automaton import SuffixAutomaton
 from chartverse.llm.queries import repeated_passages
-from chartverse.llm.routing import route_stretches
+from chartverse.llm.routing import BUCKET_BYTES, MAX_FAN_OUT, WINDOW, Buckets, route_stretches
 from chartverse.llm.substrings import AUTOMATON_BYTES_PER_WORD, remove_repeats
 from tests.compare import records, tuples
 from tests.llm.corpus import (
@@ -107,6 +108,25 @@ def test_a_passage_that_is_everywhere_has_many_sources(spark, configure):
     assert readers.total() == 899 and max(readers.values()) <= 65
 
 
+@pytest.mark.parametrize("fan_out", [4, 20])
+def test_routes_of_several_hops_change_no_result(spark, configure, monkeypatch, fan_out):
+    configure(TINY_BATCHES)
+    monkeypatch.setattr("chartverse.llm.routing.MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr("chartverse.llm.routing.BUCKET_BYTES", 500)
+    rows = [(number, f"{prose(number, 40, 4)} {prose(0, 8)}") for number in range(90)]
+    assert summaries(remove_repeats(docs_of(spark, rows), min_words=6)) == Counter(plain_removal(rows, 6))
+
+
+@pytest.mark.parametrize(("corpus_bytes", "hops"), [(10**9, 1), (10**12, 2), (10**14, 2)])
+def test_a_batch_makes_a_bounded_number_of_rows_in_a_corpus_of_any_size(corpus_bytes, hops):
+    windows, buckets = np.zeros(600_000, WINDOW), Buckets.at_least(corpus_bytes // BUCKET_BYTES)
+    windows["hash"] = np.random.default_rng(0).integers(2**64, size=len(windows), dtype=np.uint64)
+    assert buckets.hops == hops and 1 <= buckets.size / (corpus_bytes // BUCKET_BYTES) < 1.01
+    for hop in range(hops):
+        targets = buckets.deal(windows, buckets.size - 1, hop)["bucket"].to_pylist()
+        assert len(targets) == len(set(targets)) == buckets.fan_out <= MAX_FAN_OUT and max(targets) < buckets.size
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(docs_of(spark, [])).collect() == []
 
