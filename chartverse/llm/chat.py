@@ -5,7 +5,7 @@ over the turns names every prefix of every conversation. An anti-join then drops
 hash is a proper prefix of another, and only the maximal ones are rendered.
 
 Hashing works on digests. Texts are shuffled once, after a Bloom filter of fixed size has left superseded snapshots
-out at the scan. No window or group holds more than a block of the turns of a conversation, however long that is.
+out at the scan. No window or group holds more than two blocks of the turns of a conversation, however long that is.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartverse.llm.frames import settle, whole_text
 from chartverse.operators.frames import broadcast_if_small
-from chartverse.operators.keyed import keep_probably_known, lookup
+from chartverse.operators.keyed import keep_known, keep_probably_known, lookup
 
 # The order of the roles that share a turn number. Any other role comes before these.
 ROLE_ORDER = ("system", "user", "assistant")
@@ -28,12 +28,16 @@ BLOCK_TURNS = 1024
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, its role, ``after_role``, its text and ``closing``. The defaults give ChatML."""
+    """A turn is ``opening``, its role, ``after_role``, its text and ``closing``. The defaults give ChatML.
+
+    An *exchange* is a run of turns in the ``prompt_roles`` together with all the other turns that follow it.
+    """
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    prompt_roles: tuple[str, ...] = ("system", "user")
 
 
 def format_conversations(
@@ -41,9 +45,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render the maximal conversations among ``turns``, which have ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``text`` and ``trained_spans``: the ``(start, end)`` of each of the
-    trained role's texts with its closing, in code points from 0. A conversation of more than ``part_turns`` turns
-    goes on in further rows, numbered by ``part`` from 0; no turn is left out.
+    Returns ``conv_id``, ``part``, ``n_turns``, ``text``, ``trained_spans`` and ``n_parts``, and no other input column.
+    The spans are the ``(start, end)`` of each of the trained role's texts with its closing, in code points from 0.
+
+    After every ``part_turns`` turns, a conversation goes on in a further row as soon as a new exchange begins. Its
+    ``n_parts`` rows are numbered by ``part`` from 0, and no turn is left out. Only an exchange that is itself longer
+    than ``part_turns`` may be cut, and the next part then opens with a copy of its last prompt turn.
 
     Conversations are compared by their roles and texts in order, whatever the turn numbers. Of equal ones, the
     least id stays. Repeated rows count once. Turns with the same number are ordered by ``ROLE_ORDER`` and then by
@@ -57,23 +64,54 @@ def format_conversations(
         "turn",
         F.array_position(F.lit(list(ROLE_ORDER)), F.col("role")).alias("rank"),
         F.struct(F.xxhash64("role", "text").alias("high"), F.xxhash64("text", "role").alias("low")).alias("digest"),
+        F.col("role").isin(*template.prompt_roles).alias("prompts"),
     )
     rows = rows.select("conv_id", place.alias("place"), "role", "text")
-    prefixes = _hash_prefixes(rows.select("conv_id", "place").distinct())
-    prefixes = prefixes.withColumn("part", F.expr(f"(position - 1) div {part_turns}"))
-    # Only the turns beyond a conversation's first part have to be told theirs, and there are usually few.
-    prefixes = settle(prefixes.withColumn("place", F.expr("IF(part > 0, place, NULL)")), "turn-prefixes")
-    beyond = prefixes.where("part > 0").select("conv_id", "place", "part")
-
+    prefixes = settle(_hash_prefixes(rows.select("conv_id", "place").distinct()), "turn-prefixes")
     maximal = settle(_maximal_conversations(prefixes).select("conv_id", "state.position"), "maximal-conversations")
+
+    # Only the turns of long conversations have to be told their part, and there are usually few.
+    long_turns = keep_known(prefixes, maximal.where(F.col("position") > part_turns), ["conv_id"])
+    placed = settle(_assign_parts(long_turns, part_turns), "turn-parts")
     rows = keep_probably_known(rows, maximal.select("conv_id"), "conv_id")
     parts = (
-        lookup(rows, broadcast_if_small(beyond, "256"), ["conv_id", "place"])
+        lookup(rows, broadcast_if_small(placed, "256"), ["conv_id", "place"])
         .groupBy("conv_id", F.zeroifnull("part").alias("part"))
         .agg(F.expr("sort_array(collect_set(struct(place, role, text))) AS turns"))
     )
-    kept = maximal.selectExpr("conv_id", f"explode(sequence(0, (position - 1) div {part_turns})) AS part")
-    return _render(parts.join(kept, kept.columns, "left_semi"), template)
+    counted = lookup(maximal, placed.groupBy("conv_id").agg(F.expr("max(part) + 1 AS n_parts")), ["conv_id"])
+    kept = counted.fillna(1, "n_parts").selectExpr("conv_id", "explode(sequence(0, n_parts - 1)) AS part", "n_parts")
+    return _render(parts.join(kept, ["conv_id", "part"]), template)
+
+
+def _assign_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The ``part`` of each turn. A prompt that has to be repeated gets one row for each part that it is in.
+
+    Turns are summarised in blocks of ``part_turns``. Those before a block's ``cut`` finish the part before it.
+    """
+    key, in_order = ["conv_id", "block"], Window.partitionBy("conv_id").orderBy("block")
+    turns = turns.selectExpr("conv_id", "place", "position", f"(position - 1) div {part_turns} AS block")
+    blocks = turns.groupBy(*key).agg(
+        F.expr("collect_list(position) FILTER (WHERE place.prompts) AS prompts"),
+        F.expr("max(struct(position, place)) FILTER (WHERE place.prompts) AS last_prompt"),
+        F.expr("NOT every(place.prompts) AS replies"),
+        F.expr("max(position) + 1 AS end"),
+    )
+    blocks = blocks.withColumns(
+        {
+            "earlier": F.max("last_prompt").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            "is_last": F.lead("block").over(in_order).isNull(),
+            "after_replies": F.lag("replies").over(in_order),
+        }
+    )
+    opening = "array_min(array_except(prompts, transform(array_append(prompts, earlier.position), p -> p + 1)))"
+    cut = f"IF(block = 0, 0, coalesce({opening}, IF(is_last AND (replies OR after_replies), end, NULL)))"
+    blocks = blocks.withColumn("cut", F.expr(cut))
+
+    own = lookup(turns, blocks.select(*key, "cut"), key)
+    own = own.selectExpr("conv_id", "place", "IF(position < cut, block - 1, block) AS part")
+    unprompted = blocks.where("cut IS NULL AND last_prompt IS NULL AND earlier IS NOT NULL")
+    return own.unionByName(unprompted.selectExpr("conv_id", "earlier.place", "block AS part"))
 
 
 def _hash_prefixes(turns: DataFrame) -> DataFrame:
@@ -128,4 +166,5 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", rendered), "").alias("text"),
         F.aggregate("turns", nothing, note_span).spans.alias("trained_spans"),
+        "n_parts",
     )

@@ -77,6 +77,34 @@ def test_a_very_long_conversation_is_compared_whole_and_rendered_in_parts(spark)
     assert "".join(part[3] for part in parts[:3]) == "".join(f"user:{turn};" for turn in range(2500))
 
 
+def test_a_leading_system_turn_parts_no_reply_from_its_prompt(spark):
+    rows = [(1, turn, role, "") for turn, role in enumerate(["system", *["user", "assistant"] * 513])]
+    assert tuples(format_conversations(spark.createDataFrame(rows, SCHEMA), PLAIN), "part", "n_parts", "text") == [
+        (0, 2, "system:;" + "user:;assistant:;" * 512), (1, 2, "user:;assistant:;")
+    ]
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
+def test_parts_are_bounded_and_keep_exchanges_whole_or_repeat_their_prompt(spark, configure, settings):
+    configure(settings)
+    draw, size = random.Random(1), 4
+    logged = [draw.choices(["system", "user", "assistant", "tool"], [1, 3, 5, 3], k=number) for number in range(1, 60)]
+    rows = [(len(roles), turn, role, f"{len(roles)}.{turn}") for roles in logged for turn, role in enumerate(roles)]
+    found = records(format_conversations(spark.createDataFrame(rows, SCHEMA), PLAIN, size).orderBy("part"))
+    for roles in logged:
+        own = [row for row in found if row.conv_id == len(roles)]
+        assert [(row.part, row.n_parts) for row in own] == [(part, len(own)) for part in range(len(own))]
+        parts = [[int(turn) for turn in re.findall(r"(\d+);", row.text)] for row in own]
+        assert [*dict.fromkeys(sum(parts, []))] == [*range(len(roles))] and max(map(len, parts)) <= 2 * size + 1
+
+        kinds = "".join("p" if role in PLAIN.prompt_roles else "r" for role in roles)
+        for exchange in re.finditer("p*r*", kinds):
+            assert len(exchange[0]) > size or any({*range(*exchange.span())} <= {*part} for part in parts)
+        for reply in (turn for turn, kind in enumerate(kinds) if kind == "r"):
+            [part] = [part for part in parts if reply in part]
+            assert kinds.rfind("p", 0, reply) in (-1, *part)
+
+
 def test_an_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
 
