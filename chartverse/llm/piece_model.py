@@ -6,13 +6,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from chartverse.llm.arrays import SortedHashes, offsets_of
 from chartverse.llm.words import HASH_STEP
+from chartverse.sources.folders import Folder
 
 SPACE_MARK = "▁"
 NO_PIECE = -1
@@ -78,8 +81,14 @@ class PieceModel:
 
 
 def load_piece_model(path: str) -> PieceModel:
-    """Read a unigram or byte-pair model file. Only lossless models are accepted."""
-    proto = ModelProto.FromString(Path(path).read_bytes())
+    """Read a unigram or byte-pair model file. Only lossless models are accepted.
+
+    A ``path`` with a scheme is read through the running session's file systems, and any other from the local disk.
+    """
+    folder, _, name = path.rpartition("/")
+    is_shared = bool(urlsplit(path).scheme)
+    content = Folder(SparkSession.active(), folder).read_bytes(name) if is_shared else Path(path).read_bytes()
+    proto = ModelProto.FromString(content)
     _check_lossless(proto)
     kinds = ModelProto.SentencePiece
     ids, surfaces, byte_ids = {}, [b""] * len(proto.pieces), np.zeros(256, np.int32)

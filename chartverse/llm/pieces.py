@@ -32,6 +32,11 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Characters that the model lacks become their UTF-8 bytes. So does a literal U+2581, which SentencePiece itself
     reads as a space. That is the only difference from its ids, and it lets every text decode exactly.
+
+    Of a unigram model's paths with equal scores, the one with the shortest last piece wins, and so on backwards; a
+    byte-pair model has no ties. Time is linear in a text's length, but an unbroken run advances alone, at some 20,000
+    characters a second. Every row is kept, repeated ones too, so an empty table stays empty. An input column named
+    ``piece_ids`` is replaced.
     """
     return annotate(docs, "piece_ids", "array<int>", partial(encode_batch, model))
 
@@ -40,6 +45,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text of ``piece_ids``; empty for a null list.
 
     Control pieces vanish, a null or unknown id gives the model's unknown mark, and broken bytes give U+FFFD.
+    Every row is kept, and an input column named ``decoded`` is replaced.
     """
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -52,7 +58,8 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 def tokenize_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: ``doc_id``, ``piece_ids``, whether decoding these gives the text, ``round_trip``, and ``n_pieces``.
 
-    Both directions run in one Python worker, which needs half the memory of chaining the two operators.
+    Other input columns are dropped. Both directions run in one Python worker, which needs half the memory of
+    chaining the two operators.
     """
 
     def both_ways(texts: pa.Array) -> pa.StructArray:

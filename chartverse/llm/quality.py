@@ -127,10 +127,28 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability of label 1, from each whole ``text`` alone; null and empty ones too."""
+    """Add ``score``, the probability of label 1, from each whole ``text`` alone; null and empty ones too.
+
+    Every row is kept, repeated ones too, and an input column named ``score`` is replaced.
+    """
     return annotate(docs, "score", "double", model.score)
 
 
+def gradients(
+    vectors: np.ndarray, shares: np.ndarray, output: np.ndarray, label: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of one example's cross-entropy by its mean vector, and by the ``output`` layer.
+
+    The gradient by one of the ``vectors`` is the former times its share.
+    """
+    hidden = shares @ vectors
+    logits = output @ hidden
+    errors = np.exp(logits - logits.max())
+    errors /= errors.sum()
+    errors[label] -= 1
+    return errors @ output, np.outer(errors, hidden)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """Choose on ids and sizes, so that no text outside the sample is shuffled."""
     usable = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
@@ -160,13 +178,8 @@ def _descend(bags: list[np.ndarray], labels: np.ndarray, subwords: Subwords, tra
     for example, rate in zip(examples, np.linspace(training.learning_rate, 0, len(examples), dtype=np.float32)):
         features, shares = bags[example]["feature"].astype(np.intp), bags[example]["share"]
         vectors = embeddings.take(features, axis=0)
-        hidden = shares @ vectors
-        logits = output @ hidden
-        errors = np.exp(logits - logits.max())
-        errors /= errors.sum()
-        errors[labels[example]] -= 1
-        gradient = errors @ output
+        gradient, output_gradient = gradients(vectors, shares, output, labels[example])
         history[features] = past = history[features] + shares**2 * (gradient @ gradient)
         embeddings[features] = vectors - np.outer(rate * shares / np.sqrt(past), gradient)
-        output -= rate * np.outer(errors, hidden)
+        output -= rate * output_gradient
     return QualityModel(subwords, embeddings, output)

@@ -1,4 +1,7 @@
-"""Each corpus operator over its whole table, as a function of a session and the folder of tables."""
+"""Each corpus operator over its whole table, as a function of a session and the folder of tables.
+
+Rows are ``held_out`` by a checksum of their id. A row without an id never is.
+"""
 
 from __future__ import annotations
 
@@ -152,5 +155,4 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """A row without a ``doc_id`` is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -54,7 +54,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the least id that
     links lead to. Texts without words form a group like any other. A row with a null id links too but cannot
-    name its group. ``block_size`` bounds the work of one comparison task and never changes the result.
+    name its group. ``block_size`` bounds the work of one comparison task and never changes the result. Other
+    input columns are dropped, whatever their names, and an empty table gives no rows.
     """
     prints = with_fingerprints(docs, shingle_words).select("doc_id", "fingerprint")
     prints = settle(prints, "fingerprints")

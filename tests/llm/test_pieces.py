@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -79,6 +80,33 @@ def test_a_unigram_model_takes_a_best_scoring_path(proto, tmp_path, sample_dir):
     assert decode_batch(unigram, found).cast(pa.string()).to_pylist() == texts
 
 
+def test_of_all_segmentations_the_best_wins_and_ties_go_to_the_shorter_last_piece(proto, tmp_path):
+    proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for number, piece in enumerate(proto.pieces):
+        piece.score = -2 - number % 2
+    ids = {piece.piece: number for number, piece in enumerate(proto.pieces)}
+
+    def segmentations(text):
+        if not text:
+            yield []
+        for end in (end for end in range(1, len(text) + 1) if text[:end] in ids):
+            yield from ([ids[text[:end]], *rest] for rest in segmentations(text[end:]))
+
+    def rank(path):
+        pieces = [proto.pieces[number] for number in reversed(path)]
+        return -sum(piece.score for piece in pieces), [len(piece.piece) for piece in pieces]
+
+    words = ["".join(letters) for size in range(1, 7) for letters in product("aest", repeat=size)]
+    ranked = [sorted(segmentations(SPACE_MARK + word), key=rank) for word in words]
+    assert sum(rank(best)[0] == rank(second)[0] for best, second, *_ in ranked) > 1000
+    found = encode_batch(load_piece_model(saved(proto, tmp_path)), pa.array(words))
+    assert found.to_pylist() == [paths[0] for paths in ranked]
+
+
+def test_a_model_can_come_from_shared_storage(spark, model):
+    assert load_piece_model(Path(piece_model_path()).absolute().as_uri()).surfaces == model.surfaces
+
+
 def test_a_lossy_model_is_refused(proto, tmp_path):
     proto.normalizer_spec.remove_extra_whitespaces = True
     with pytest.raises(ValueError, match="normalises text"):

@@ -1,17 +1,22 @@
-"""The quality classifier on held-out documents and on odd rows. The junk text is made up for the test."""
+"""The quality classifier against plain arithmetic and on held-out documents. The junk text is made up for the test."""
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
 from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from chartverse.llm.quality import BAG_ENTRY, Training, fit_quality, score_quality
-from chartverse.llm.queries import quality_scores
+from chartverse.llm.quality import BAG_ENTRY, Subwords, Training, fit_quality, gradients, score_quality
+from chartverse.llm.queries import language_id, language_model_scores, quality_scores
+from chartverse.llm.tables import TABLE_SCHEMAS
 from tests.compare import records, tuples
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, by_id, docs_of, prose, stored, with_clashes
 
@@ -36,6 +41,59 @@ def model(spark):
     return fit(spark)
 
 
+def plain_bag(text):
+    """Each feature's share, hashed one feature at a time in unbounded integers."""
+    words, hashes = re.findall(r"[^\x20\x09-\x0D]+", text), [0]
+
+    def mixed(*values, start=0):
+        for value in values:
+            start = (start + value) * 0x9E3779B97F4A7C15 % 2**64
+        return start
+
+    for at, word in enumerate(words):
+        ngrams = [*word, *(f" {word} "[cut : cut + size] for size in (2, 3) for cut in range(len(word) + 3 - size))]
+        shape = "".join(str(int(back <= at and words[at - back] == word)) for back in range(4))
+        hashes += [xxhash.xxh64_intdigest(word.encode()), *(mixed(*map(ord, ngram), start=1) for ngram in ngrams)]
+        hashes += [mixed(int(shape, 2)), mixed(-math.ceil(2 * math.log2(len(words) + 1)))]
+    return {row: count / len(hashes) for row, count in Counter(value >> 46 for value in hashes).items()}
+
+
+def cross_entropy(vectors, shares, output, label):
+    logits = output @ (shares @ vectors)
+    return math.log(np.exp(logits).sum()) - logits[label]
+
+
+def numerical_gradient(loss, point):
+    nudges = 1e-6 * np.eye(point.size).reshape(-1, *point.shape)
+    return np.reshape([(loss(point + nudge) - loss(point - nudge)) / 2e-6 for nudge in nudges], point.shape)
+
+
+def test_features_match_the_plain_hashing():
+    texts = [prose(100, 50, 3), junk(101), "so so so so so", *(text or "" for text in ODD_TEXTS), "so"]
+    for text, packed in zip(texts, Subwords().bags(pa.array(texts)).to_pylist()):
+        assert dict(np.frombuffer(packed, BAG_ENTRY).tolist()) == pytest.approx(plain_bag(text))
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_gradients_match_finite_differences(label):
+    random = np.random.default_rng(label)
+    vectors, shares, output = random.normal(size=(5, 3)), random.dirichlet(np.ones(5)), random.normal(size=(2, 3))
+    by_mean, by_output = gradients(vectors, shares, output, label)
+    by_vectors = numerical_gradient(lambda moved: cross_entropy(moved, shares, output, label), vectors)
+    assert np.outer(shares, by_mean) == pytest.approx(by_vectors, abs=1e-8)
+    expected = numerical_gradient(lambda moved: cross_entropy(vectors, shares, moved, label), output)
+    assert by_output == pytest.approx(expected, abs=1e-8)
+
+
+def test_a_training_step_goes_down_the_numerical_gradient(spark):
+    stepped, bag = fit(spark, [(1, "a good text")], [(1, 1)], Training(epochs=1, min_steps=1)), plain_bag("a good text")
+    shares, start = np.array([*bag.values()]), np.zeros((len(bag), 8))
+    slope = numerical_gradient(lambda moved: cross_entropy(moved, shares, stepped.output, 1), start)
+    expected = -0.5 * slope / np.sqrt(0.01 + (slope**2).sum(axis=1, keepdims=True))
+    assert stepped.embeddings[[*bag]] == pytest.approx(expected, abs=1e-6)
+    assert np.count_nonzero(stepped.embeddings) == expected.size
+
+
 def test_scores_are_the_softmax_of_the_mean_embedding(model):
     texts = pa.array([prose(100, 50), junk(101), *(text or "" for text in ODD_TEXTS)])
     for packed, score in zip(model.subwords.bags(texts).to_pylist(), model.score(texts).to_pylist()):
@@ -72,6 +130,13 @@ def test_empty_tables(spark, model):
     assert score_quality(docs_of(spark, []), model).collect() == []
 
 
+def test_a_row_without_an_id_is_not_held_out(spark, tmp_path):
+    for name, rows in {"documents": [(None, "some text", "en", None, None)], "labels": [(None, 1, 0)]}.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (quality_scores, language_id, language_model_scores):
+        assert tuples(query(spark, str(tmp_path)), "doc_id", "held_out") == [(None, False)]
+
+
 def test_held_out_accuracy(spark, sample_dir):
     found = by_id(quality_scores(spark, sample_dir))
     assert len(found) == len(stored(sample_dir, "documents"))
