@@ -86,7 +86,7 @@ TRACK_CHART_FACTS_SQL = f"""
     )
     SELECT t.dataset, uri, min(chart_date) AS first_week, max(chart_date) AS last_week,
         count(DISTINCT chart_date) AS weeks, count(DISTINCT market) AS markets, min(rank) AS best_rank,
-        coalesce(sum(streams), 0)::bigint AS total_streams, release_date,
+        try_cast(coalesce(sum(streams), 0) AS bigint) AS total_streams, release_date,
         (min(chart_date) - release_date)::int AS days_to_chart
     FROM tracks t LEFT JOIN {sql.LINES} USING (uri) GROUP BY t.dataset, uri, release_date
 """

@@ -31,10 +31,10 @@ PUBLISH_LYRICS_SNAPSHOT_SQL = """
 
 BACKFILL_PRIORITY_SQL = f"""
     SELECT dataset, (row_number() OVER (PARTITION BY dataset
-        ORDER BY total_streams DESC, uri))::int AS priority,
-        uri, search_term, total_streams
+        ORDER BY exact_streams DESC, uri))::int AS priority,
+        uri, search_term, try_cast(exact_streams AS bigint) AS total_streams
     FROM (
-        SELECT p.dataset, uri, search_term, coalesce(sum(streams), 0)::bigint AS total_streams
+        SELECT p.dataset, uri, search_term, coalesce(sum(streams), 0) AS exact_streams
         FROM ({PENDING_TRACKS_SQL}) p LEFT JOIN {sql.LINES} USING (uri) WHERE uri IS NOT NULL GROUP BY ALL
     ) QUALIFY priority <= 100
 """
@@ -96,9 +96,9 @@ EXPORT_CHARTS_WITH_LYRICS_SQL = f"""
 
 WEEKLY_LYRICS_COVERAGE_SQL = f"""
     SELECT market, chart_date, count(*) AS entries, count(lyrics) AS entries_with_text,
-        coalesce(sum(streams), 0)::bigint AS total_streams,
-        coalesce(sum(streams) FILTER (lyrics IS NOT NULL), 0)::bigint AS streams_with_text,
-        streams_with_text / nullif(total_streams, 0) AS stream_share,
+        try_cast(coalesce(sum(streams), 0) AS bigint) AS total_streams,
+        try_cast(coalesce(sum(streams) FILTER (lyrics IS NOT NULL), 0) AS bigint) AS streams_with_text,
+        coalesce(sum(streams) FILTER (lyrics IS NOT NULL), 0) / nullif(sum(streams), 0) AS stream_share,
         min(rank) FILTER (lyrics IS NULL) AS best_missing_rank
     FROM {_ENTRIES} GROUP BY market, chart_date
 """
@@ -106,7 +106,7 @@ WEEKLY_LYRICS_COVERAGE_SQL = f"""
 ARTIST_LYRICS_COVERAGE_SQL = f"""
     SELECT {sql.lower(sql.main_artist())} AS main_artist, count(*) AS entries, count(DISTINCT uri) AS tracks,
         count(DISTINCT uri) FILTER (lyrics IS NOT NULL) AS tracks_with_text,
-        coalesce(sum(streams), 0)::bigint AS total_streams,
-        coalesce(sum(streams) FILTER (lyrics IS NULL), 0)::bigint AS missing_streams
+        try_cast(coalesce(sum(streams), 0) AS bigint) AS total_streams,
+        try_cast(coalesce(sum(streams) FILTER (lyrics IS NULL), 0) AS bigint) AS missing_streams
     FROM {_ENTRIES} WHERE uri IS NOT NULL GROUP BY ALL
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartverse.functions.text import search_term
 from chartverse.functions.times import utc_date
+from chartverse.functions.totals import exact_sum, reported
 from chartverse.operators.catalog import newest_lines
 from chartverse.operators.keyed import keep_known
 from chartverse.schemas import FILE_KEY, LINE_KEY
@@ -29,14 +30,11 @@ def summarize_markets(charts: DataFrame) -> DataFrame:
 
 
 def summarize_files(charts: DataFrame) -> DataFrame:
-    """Rows, tracks and streams per file. A total beyond 64 bits is null, so that one file fails no other.
-
-    Streams are summed as decimals, because whether a partial sum overflows would depend on the order of the rows.
-    """
+    """Rows, tracks and streams per file. A total beyond 64 bits is null, so that one file fails no other."""
     return charts.groupBy(*FILE_KEY).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT uri) AS track_count"),
-        F.expr("try_cast(sum(CAST(zeroifnull(streams) AS decimal(28))) AS bigint) AS total_streams"),
+        F.expr(reported(exact_sum("streams"))).alias("total_streams"),
     )
 
 

@@ -1,4 +1,7 @@
-"""Weigh tracks by their chart performance: what the lyrics store covers and what to fetch first."""
+"""Weigh tracks by their chart performance: what the lyrics store covers and what to fetch first.
+
+A total of streams beyond 64 bits is reported as null. Shares and priorities still go by its exact value.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import main_artist, search_term
+from chartverse.functions.totals import exact_sum, reported
 from chartverse.operators.backfill import pending_tracks, with_text
 from chartverse.operators.catalog import with_search_term
 from chartverse.operators.charts import distinct_lines
@@ -20,22 +24,23 @@ def weekly_coverage(charts: DataFrame, stored: DataFrame) -> DataFrame:
     weeks = entries.groupBy("market", "chart_date").agg(
         F.expr("count(*) AS entries"),
         F.expr("count_if(has_text) AS entries_with_text"),
-        F.expr("zeroifnull(sum(streams)) AS total_streams"),
-        F.expr("zeroifnull(sum(streams) FILTER (WHERE has_text)) AS streams_with_text"),
+        F.expr(exact_sum("streams")).alias("total_streams"),
+        F.expr(exact_sum("IF(has_text, streams, 0)")).alias("streams_with_text"),
         F.expr("min(rank) FILTER (WHERE NOT has_text) AS best_missing_rank"),
     )
-    return weeks.selectExpr(
+    shares = weeks.selectExpr(
         "* EXCEPT (best_missing_rank)",
-        "try_divide(streams_with_text, total_streams) AS stream_share",
+        "try_divide(double(streams_with_text), double(total_streams)) AS stream_share",
         "best_missing_rank",
     )
+    return _report(shares, "total_streams", "streams_with_text")
 
 
 def artist_coverage(charts: DataFrame, stored: DataFrame) -> DataFrame:
     """Per main artist, the tracks and streams that still lack text."""
     lines = distinct_lines(charts.where("uri IS NOT NULL"), "uri", "artist_names", "streams")
     tracks = lines.groupBy(F.lower(main_artist("artist_names")).alias("main_artist"), "uri").agg(
-        F.expr("count(*) AS entries"), F.expr("zeroifnull(sum(streams)) AS streams")
+        F.expr("count(*) AS entries"), F.expr(exact_sum("streams")).alias("streams")
     )
     return (
         _flag_text(tracks, stored)
@@ -44,8 +49,8 @@ def artist_coverage(charts: DataFrame, stored: DataFrame) -> DataFrame:
             F.expr("sum(entries) AS entries"),
             F.expr("count(*) AS tracks"),
             F.expr("count_if(has_text) AS tracks_with_text"),
-            F.expr("sum(streams) AS total_streams"),
-            F.expr("sum(IF(has_text, 0, streams)) AS missing_streams"),
+            F.expr(reported("sum(streams)")).alias("total_streams"),
+            F.expr(reported("sum(IF(has_text, 0, streams))")).alias("missing_streams"),
         )
     )
 
@@ -54,13 +59,13 @@ def backfill_priority(
     charts: DataFrame, catalog: DataFrame, stored: DataFrame, quota: int = 100
 ) -> DataFrame:
     """The ``quota`` most streamed pending tracks of each dataset."""
-    streams = (
-        distinct_lines(charts, "uri", "streams").groupBy("uri").agg(F.expr("sum(streams) AS total_streams"))
-    )
+    lines = distinct_lines(charts, "uri", "streams")
+    streams = lines.groupBy("uri").agg(F.expr(exact_sum("streams")).alias("total_streams"))
     pending = pending_tracks(catalog.where("uri IS NOT NULL"), stored)
     weighed = pending.join(streams, "uri", "left").fillna({"total_streams": 0})
     top = top_per_key(weighed, ["dataset"], [F.desc("total_streams"), "uri"], quota, "priority")
-    return with_search_term(top).select("dataset", "priority", "uri", "search_term", "total_streams")
+    named = with_search_term(top).select("dataset", "priority", "uri", "search_term", "total_streams")
+    return _report(named, "total_streams")
 
 
 def track_facts(charts: DataFrame, catalog: DataFrame, searches: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def track_facts(charts: DataFrame, catalog: DataFrame, searches: DataFrame) -> D
             F.expr("count(DISTINCT chart_date) AS weeks"),
             F.expr("count(DISTINCT market) AS markets"),
             F.expr("min(rank) AS best_rank"),
-            F.expr("sum(streams) AS total_streams"),
+            F.expr(exact_sum("streams")).alias("total_streams"),
         )
     )
     real_date = "date(try_make_timestamp_ntz(release_year, release_month, release_day, 0, 0, 0))"
@@ -87,11 +92,15 @@ def track_facts(charts: DataFrame, catalog: DataFrame, searches: DataFrame) -> D
         .join(runs, "uri", "left")
         .fillna(0, ["weeks", "markets", "total_streams"])
     )
-    return facts.selectExpr(
+    return _report(facts, "total_streams").selectExpr(
         "dataset", *runs.columns, "release_date", "datediff(first_week, release_date) AS days_to_chart"
     )
 
 
+def _report(rows: DataFrame, *totals: str) -> DataFrame:
+    return rows.withColumns({name: F.expr(reported(name)) for name in totals})
+
+
 def _flag_text(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """A uri has text if any dataset's store has some for it. A null uri has none."""
     covered = with_text(stored).where("uri IS NOT NULL").select("uri").distinct()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from chartverse.operators.pages import INSTRUMENTAL_NOTICE
+from chartverse.reports import coverage
 from chartverse.reports.charts import summarize_files
 from chartverse.reports.matching import text_agreement
 from chartverse.reports.recovery import sibling_lyrics
 from tests.compare import tuples
-from tests.tables import frame, track
+from tests.tables import chart_line, frame, track
 
 
 def test_a_file_total_is_exact_even_if_a_partial_sum_overflows(spark):
@@ -20,6 +21,28 @@ def test_a_file_total_is_exact_even_if_a_partial_sum_overflows(spark):
     ]
 
 
+def test_a_total_beyond_64_bits_is_null_and_spoils_no_other_figure(spark):
+    most = 2**63 - 1
+    lines = [
+        chart_line("huge", artists="Loud", streams=most),
+        chart_line("huge", artists="Loud", line_no=3, streams=most),
+        chart_line("sung", artists="Loud", line_no=4, streams=most),
+        chart_line("small", artists="Quiet", week=1, streams=7),
+    ]
+    charts = frame(spark, "chart_rows", lines)
+    catalog = frame(spark, "catalog_tracks", [track(uri) for uri in ("huge", "small", "sung", "uncharted")])
+    stored = frame(spark, "stored_lyrics", [track("huge"), track("small"), track("sung", lyrics="la")])
+
+    weeks = coverage.weekly_coverage(charts, stored)
+    assert tuples(weeks, "total_streams", "streams_with_text", "stream_share") == [(None, most, 1 / 3), (7, 0, 0)]
+    artists = coverage.artist_coverage(charts, stored)
+    assert tuples(artists, "main_artist", "total_streams", "missing_streams") == [("loud", None, None), ("quiet", 7, 7)]
+    first = coverage.backfill_priority(charts, catalog, stored)
+    assert tuples(first, "priority", "uri", "total_streams") == [(1, "huge", None), (2, "small", 7)]
+    facts = coverage.track_facts(charts, catalog, frame(spark, "search_responses", []))
+    assert tuples(facts, "uri", "total_streams") == [("huge", None), ("small", 7), ("sung", most), ("uncharted", 0)]
+
+
 def test_agreement_is_low_only_where_both_texts_have_sung_words(spark):
     pairs = {
         "blank": ("la luna", " \r\n"),
