@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartverse.functions.text import empty_to_null
-from chartverse.operators.frames import compute_once, stack
-from chartverse.operators.keyed import lookup
+from chartverse.operators.frames import compute_once, estimated_bytes, stack
+from chartverse.operators.keyed import drop_known, first_per_key, lookup
 from chartverse.operators.pages import read_pages
-from chartverse.operators.responses import HTTP_OK, as_requests, decode_current, payload_value
+from chartverse.operators.responses import FETCH_ORDER, HTTP_OK, as_requests, decode_current, payload_value
 from chartverse.operators.search import with_best_hit
-from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, SEARCH, Endpoint, Responses
+from chartverse.schemas import FALLBACK_SEARCH, FALLBACK_TEXT, PAGE, REQUEST_KEY, SEARCH, Endpoint, Responses
 from chartverse.scratch import materialize
 
 FIRST_HOPS = (SEARCH, FALLBACK_SEARCH)
@@ -49,6 +49,31 @@ class Answers(NamedTuple):
     texts: DataFrame
 
 
+class AnswerLog:
+    """The answers that some queries lead to, kept decoded on shared storage while more responses land."""
+
+    def __init__(self, responses: Responses, queries: DataFrame):
+        self._earlier = {endpoint: rows for endpoint, rows in responses.items() if estimated_bytes(rows)}
+        searches, texts = answers_for(responses, queries)
+        self._searches, self._texts = [searches], [materialize(texts, "texts")]
+
+    def add(self, arrived: Responses) -> None:
+        """Decode the responses that have ``arrived``, and the earlier texts that only their searches lead to."""
+        texts = [_current_answers(arrived, SECOND_HOPS, ())] if arrived.keys() & SECOND_HOPS else []
+        if arrived.keys() & FIRST_HOPS:
+            self._searches.append(materialize(_current_answers(arrived, FIRST_HOPS, STORED_HIT_FIELDS), "searches"))
+            if self._earlier.keys() & SECOND_HOPS:
+                targets = self._searches[-1].selectExpr("provider", "target AS request_key")
+                unread = drop_known(targets, stack(self._texts), targets.columns).select("request_key")
+                texts.append(_current_answers(self._earlier, SECOND_HOPS, (), unread))
+        if texts:
+            self._texts.append(materialize(stack(texts), "texts"))
+
+    def current(self) -> Answers:
+        newest_first = [F.desc(name) for name in FETCH_ORDER]
+        return Answers(*(first_per_key(stack(hop), REQUEST_KEY, newest_first) for hop in (self._searches, self._texts)))
+
+
 def decode_answers(
     rows: DataFrame, endpoint: Endpoint, hit_fields: Sequence[str] = STORED_HIT_FIELDS
 ) -> DataFrame:

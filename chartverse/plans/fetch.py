@@ -3,26 +3,28 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chartverse.operators.answers import resolve_only
+from chartverse.operators.answers import AnswerLog, Answers, follow_targets
 from chartverse.operators.backfill import pending_tracks
 from chartverse.operators.cascade import track_queries
 from chartverse.operators.catalog import with_queries
-from chartverse.operators.keyed import drop_known, first_per_key
+from chartverse.operators.keyed import drop_known, first_per_key, lookup
 from chartverse.operators.requests import MAX_REQUESTS_PER_TRACK, plan_requests, worklist
-from chartverse.operators.responses import HTTP_OK, HTTP_THROTTLED, response_log
+from chartverse.operators.responses import FETCH_ORDER, HTTP_OK, HTTP_THROTTLED, response_log
 from chartverse.plans.counts import counting, job
 from chartverse.plans.lyrics import update_lyrics
 from chartverse.schemas import ENDPOINTS, REQUEST_KEY, TRACK_KEY, Endpoint, Responses
 from chartverse.scratch import materialize
 from chartverse.sources.sending import Providers
-from chartverse.sources.tables import read_landed, table_path
+from chartverse.sources.tables import read_attempts, read_landed, table_path
 from chartverse.sources.workspace import Workspace
 
 
@@ -72,10 +74,110 @@ def land_replies(replies: DataFrame, data_dir: str, endpoints: Iterable[Endpoint
             f"payload AS {endpoint.payload}",
             "fetched_at",
             "greatest(fetched_at, current_timestamp()) AS landed_at",
+            "attempt",
+            "pause_seconds",
         )
         rows.write.mode("append").parquet(table_path(data_dir, endpoint.table))
 
 
+def copy_responses(responses: Responses, data_dir: str) -> None:
+    """Start the response tables of a new ``data_dir`` from ones that are to stay as they are."""
+    for endpoint, rows in responses.items():
+        rows.write.parquet(table_path(data_dir, endpoint.table))
+
+
+class FetchLoop:
+    """Sends one worklist after another on behalf of ``tracks`` and lands the replies in ``data_dir``.
+
+    A response is decoded when the first plan needs it, and never again. A worklist stays open in the workspace
+    until all of it has landed, so a loop that follows a stopped one first finishes that same list.
+    """
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        tracks: DataFrame,
+        data_dir: str,
+        providers: Providers,
+        stale_before: datetime | None = None,
+    ):
+        self._spark, self._data_dir, self._providers = workspace.spark, data_dir, providers
+        self._tracks, self._stale_before = materialize(with_queries(tracks), "waiting"), stale_before
+        self._endpoints = [endpoint for endpoint in ENDPOINTS if endpoint.provider in providers.limits]
+        self._open = workspace.snapshot(f"open_worklists/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex}")
+        self._decoded: AnswerLog | None = None
+        self._arrivals: list[Responses] = []
+        self._latest: int | None = None
+
+    def answers(self) -> Answers:
+        """The current answers that the tracks' queries lead to."""
+        if self._decoded is None:
+            self._decoded = AnswerLog(read_landed(self._spark, self._data_dir), track_queries(self._tracks))
+            self._arrivals.clear()
+        while self._arrivals:
+            self._decoded.add(self._arrivals.pop(0))
+        return self._decoded.current()
+
+    def hop(self) -> Counter[int | None]:
+        """Send the next request of every waiting track, chunk by chunk, and count the replies by status."""
+        requests = self._rest_of_worklist() if self._is_open() else self._next_worklist()
+        statuses: Counter[int | None] = Counter()
+        first_sent: dict[str, int] = {}
+        for chunk in _chunks(requests, self._providers):
+            for kind, status, count, earliest, _ in self._send_and_land(chunk):
+                statuses[status] += count
+                first_sent[kind] = min(first_sent.get(kind, earliest), earliest)
+        if self._is_open():
+            self._open.commit(replace(self._open.current(), folders=[]))
+
+        landed = read_landed(self._spark, self._data_dir, [each for each in ENDPOINTS if each.kind in first_sent])
+        since = {kind: F.timestamp_micros(F.lit(micros)) for kind, micros in first_sent.items()}
+        self._arrivals.append({each: rows.where(rows.fetched_at >= since[each.kind]) for each, rows in landed.items()})
+        return statuses
+
+    def finish(self) -> int:
+        """Go on hop by hop until no track waits, and count the replies."""
+        replies, goes_on = 0, not self._tracks.isEmpty()
+        while goes_on:
+            was_interrupted, more = self._is_open(), self.hop().total()
+            replies, goes_on = replies + more, was_interrupted or more > 0
+        return replies
+
+    def _is_open(self) -> bool:
+        return self._open.exists() and bool(self._open.current().folders)
+
+    def _sendable(self, requests: DataFrame) -> DataFrame:
+        return requests.where(F.col("kind").isin([endpoint.kind for endpoint in self._endpoints]))
+
+    def _next_worklist(self) -> DataFrame:
+        planned = plan_requests(self._tracks, follow_targets(*self.answers()))
+        requests = materialize(self._sendable(worklist(planned, self._stale_before)), "worklist")
+        return requests if requests.isEmpty() else self._open.publish(requests).read()
+
+    def _rest_of_worklist(self) -> DataFrame:
+        """The open requests without a response since they were planned, and those whose last one owes a retry."""
+        log = response_log(read_attempts(self._spark, self._data_dir), "attempt", "pause_seconds")
+        last = first_per_key(log, REQUEST_KEY, [F.desc(name) for name in FETCH_ORDER])
+        paired = lookup(self._sendable(self._open.read()), last, REQUEST_KEY)
+        begun = paired.withColumn("begun", F.expr("fetched_at IS DISTINCT FROM last_fetched_at"))
+        rest = begun.where("NOT begun OR pause_seconds IS NOT NULL").selectExpr(
+            *REQUEST_KEY,
+            "IF(begun, attempt, 0) AS attempts_made",
+            "IF(begun, unix_micros(fetched_at) + ceil(pause_seconds * 1e6), 0) AS not_before",
+        )
+        return materialize(rest, "worklist")
+
+    def _send_and_land(self, requests: DataFrame) -> list[Row]:
+        """Returns, per kind and status, the number of replies and the instants of the first and the last."""
+        if self._latest is None:
+            self._latest = _last_fetch(response_log(read_landed(self._spark, self._data_dir, self._endpoints)))
+        replies, sent = self._providers.send(requests, self._latest), F.unix_micros("fetched_at")
+        tally = replies.groupBy("kind", "status").agg(F.count("*"), F.min(sent), F.max(sent).alias("last")).collect()
+        land_replies(replies, self._data_dir, [each for each in ENDPOINTS if each.kind in {row.kind for row in tally}])
+        self._latest = max([self._latest, *(row.last for row in tally)])
+        return tally
+
+
 @job
 def fetch_missing(
     workspace: Workspace,
@@ -83,30 +185,13 @@ def fetch_missing(
     data_dir: str,
     providers: Providers,
     stale_before: datetime | None = None,
-    archive: Responses | None = None,
 ) -> dict[str, int]:
     """Send the next request of every waiting track and append every attempt to the tables in ``data_dir``.
 
-    Replies land chunk by chunk, and what has landed is not asked for again, so a stopped run can simply be
-    repeated. ``archive`` holds further responses that count as landed but are only read. A reply can lead to
-    another request, which ``fetch_all`` goes on to send.
+    Repeating a stopped run finishes the worklist that it had planned, and sends no landed attempt again. If no
+    track waits, nothing is sent or written. A reply can lead to another request, which ``fetch_all`` goes on to send.
     """
-    endpoints = [endpoint for endpoint in ENDPOINTS if endpoint.provider in providers.limits]
-    landed = read_landed(workspace.spark, data_dir, endpoints)
-    known = {endpoint: rows.unionByName(archive[endpoint]) for endpoint, rows in landed.items()} if archive else landed
-    planned = plan_requests(tracks, resolve_only(known, track_queries(tracks)))
-    requests = publish_worklist(workspace, planned, stale_before)
-
-    statuses: Counter[int | None] = Counter()
-    latest = None
-    for chunk in _chunks(requests.where(F.col("kind").isin([each.kind for each in endpoints])), providers):
-        latest = latest or _last_fetch(response_log(landed))
-        replies = providers.send(chunk, latest)
-        tally = replies.groupBy("kind", "status").agg(F.count("*"), F.unix_micros(F.max("fetched_at"))).collect()
-        land_replies(replies, data_dir, [each for each in endpoints if any(row.kind == each.kind for row in tally)])
-        for _, status, count, fetched in tally:
-            statuses[status] += count
-            latest = max(latest, fetched)
+    statuses = FetchLoop(workspace, tracks, data_dir, providers, stale_before).hop()
     return {"replies": statuses.total(), "ok": statuses[HTTP_OK], "throttled": statuses[HTTP_THROTTLED]}
 
 
@@ -119,11 +204,7 @@ def fetch_all(
     stale_before: datetime | None = None,
 ) -> dict[str, int]:
     """Fetch hop by hop until none of ``tracks`` waits for a response."""
-    tracks, replies = materialize(with_queries(tracks), "waiting"), 0
-    if not tracks.isEmpty():
-        while more := fetch_missing(workspace, tracks, data_dir, providers, stale_before).counts["replies"]:
-            replies += more
-    return {"replies": replies}
+    return {"replies": FetchLoop(workspace, tracks, data_dir, providers, stale_before).finish()}
 
 
 @job
@@ -132,9 +213,9 @@ def refetch_lyrics(workspace: Workspace, catalog: DataFrame, run_dir: str, provi
 
     Only the responses in ``run_dir`` count. A new folder starts a new run, and the same one resumes it.
     """
-    fetched = fetch_all(workspace, pending_tracks(catalog, workspace.lyrics.read()), run_dir, providers)
-    merged = update_lyrics(workspace, catalog, read_landed(workspace.spark, run_dir), start_stores=False)
-    return fetched.counts | merged.counts
+    loop = FetchLoop(workspace, pending_tracks(catalog, workspace.lyrics.read()), run_dir, providers)
+    replies = loop.finish()
+    return {"replies": replies} | update_lyrics(workspace, catalog, loop.answers(), start_stores=False).counts
 
 
 def _chunks(requests: DataFrame, providers: Providers) -> Iterator[DataFrame]:

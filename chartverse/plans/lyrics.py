@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chartverse.operators.answers import all_answers, answers_for
+from chartverse.operators.answers import Answers, all_answers, answers_for
 from chartverse.operators.backfill import fill_and_insert, first_results, merge_updates, track_status
 from chartverse.operators.cascade import Policy, enrich, track_queries
 from chartverse.operators.charts import select_dataset
@@ -24,7 +24,7 @@ class BackfillError(RuntimeError):
 def update_lyrics(
     workspace: Workspace,
     catalog: DataFrame,
-    responses: Responses,
+    responses: Responses | Answers,
     dataset: str | None = None,
     *,
     policy: Policy = Policy.DEFAULT,
@@ -38,8 +38,9 @@ def update_lyrics(
     even an empty one, only the tracks without text are retried, and with ``insert_new`` also the tracks
     cataloged since; if there are none, nothing is written. All changes appear at once or not at all. ``strict``
     turns an empty store or a retry that recovers nothing into a ``BackfillError``. The fallback provider is
-    switched off by leaving its endpoints out of ``responses``.
+    switched off by leaving its endpoints out of ``responses``, which may also be given as decoded answers.
     """
+    decoded = responses if isinstance(responses, Answers) else None
     if dataset is not None:
         catalog = select_dataset(catalog, dataset)
 
@@ -48,9 +49,8 @@ def update_lyrics(
     if not stored_datasets:
         if not start_stores:
             raise MissingTableError(f"there is no lyrics store to fill at {store.path}")
-        enriched, counts = counting(
-            enrich(catalog, all_answers(responses), policy), written="true", with_text="lyrics IS NOT NULL"
-        )
+        results = enrich(catalog, decoded or all_answers(responses), policy)
+        enriched, counts = counting(results, written="true", with_text="lyrics IS NOT NULL")
         store.commit_partitions(store.stage(enriched, always=[dataset] if dataset else []))
         return counts.get
 
@@ -61,7 +61,7 @@ def update_lyrics(
     if not due_datasets:
         return {**found, "written": 0, "kept": found["stored"], "recovered": 0, "inserted": 0}
 
-    results = enrich(due, answers_for(responses, track_queries(due)), policy)
+    results = enrich(due, decoded or answers_for(responses, track_queries(due)), policy)
     merged, counts = counting(
         fill_and_insert(store.read(*due_datasets), results),
         written="true",

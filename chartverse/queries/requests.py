@@ -13,13 +13,20 @@ from chartverse.operators.frames import stack
 from chartverse.operators.keyed import lookup
 from chartverse.operators.requests import plan_requests, request_counts, trace
 from chartverse.operators.responses import as_requests
-from chartverse.plans.fetch import fetch_missing, publish_rounds, publish_worklist, refetch_lyrics, stale_cutoff
+from chartverse.plans.fetch import (
+    copy_responses,
+    fetch_missing,
+    publish_rounds,
+    publish_worklist,
+    refetch_lyrics,
+    stale_cutoff,
+)
 from chartverse.plans.lyrics import import_lyrics
 from chartverse.reports import providers
 from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, SEARCH, TRACK_KEY
 from chartverse.sources.providers import RateLimit
 from chartverse.sources.sending import RecordedProviders
-from chartverse.sources.tables import read_landed, read_responses, read_table, read_tables
+from chartverse.sources.tables import read_attempts, read_landed, read_responses, read_table, read_tables
 from chartverse.sources.workspace import Workspace
 
 # The requests per second at which each provider's recording is replayed.
@@ -57,14 +64,16 @@ def request_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_and_land_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the worklist to the recorded providers within their rate limits, and return what landed."""
+    """Send the worklist to the recorded providers within their rate limits, and list every attempt as it landed."""
     workspace = Workspace.scratch(spark)
     catalog, landing = read_table(spark, data_dir, "catalog_tracks"), workspace.path("landed")
-    fetch_missing(workspace, catalog, landing, _recorded(spark, data_dir), archive=read_responses(spark, data_dir))
-    return stack(
-        as_requests(rows, endpoint, "landed_at", f"{endpoint.payload} AS payload")
-        for endpoint, rows in read_landed(spark, landing).items()
+    copy_responses(read_responses(spark, data_dir), landing)
+    fetch_missing(workspace, catalog, landing, _recorded(spark, data_dir))
+    attempts = stack(
+        as_requests(rows.where("attempt > 0"), endpoint, "attempt", f"{endpoint.payload} AS payload", "pause_seconds")
+        for endpoint, rows in read_attempts(spark, landing).items()
     )
+    return attempts.selectExpr(*REQUEST_KEY, "attempt", "status", "payload", "int(pause_seconds) AS pause_seconds")
 
 
 def refetch_missing_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,14 @@ _REPLY_SCHEMA = pa.schema(
         "status": pa.int32(),
         "payload": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
+        "attempt": pa.int32(),
+        "pause_seconds": pa.float64(),
     }
 )
 
+# A request that was interrupted may say how many attempts it has had, and the instant at which its pause ends.
+_PROGRESS = ("attempts_made", "not_before")
+
 
 @dataclass(frozen=True)
 class LiveProviders:
@@ -47,9 +52,12 @@ class LiveProviders:
     chunk_requests: int = 2000
 
     def send(self, requests: DataFrame, after_micros: int = 0) -> DataFrame:
-        """One stored row per attempt, paced on from ``after_micros``. Only a lost task asks twice."""
+        """One stored row per ``attempt``, paced on from ``after_micros``. Only a lost task asks twice.
+
+        ``pause_seconds`` is the wait owed before the request's next attempt, and null after its last.
+        """
         ask, last_sent = partial(_ask_live, self.transport), min(after_micros, _now())
-        return _send(requests.select(*REQUEST_KEY), self.limits, last_sent, ask, _sleep_until)
+        return _send(_outgoing(requests), self.limits, last_sent, ask, _sleep_until)
 
 
 @dataclass(frozen=True)
@@ -72,13 +80,17 @@ class RecordedProviders:
             .groupBy(*REQUEST_KEY)
             .agg(F.sort_array(F.collect_list(F.struct("attempt", *Reply._fields))).alias("recorded"))
         )
-        prepared = lookup(requests.select(*REQUEST_KEY), recorded, REQUEST_KEY)
+        prepared = lookup(_outgoing(requests), recorded, REQUEST_KEY)
         return _send(prepared, self.limits, max(after_micros, _now()), _ask_recording, lambda due: due)
 
 
 Providers = LiveProviders | RecordedProviders
 
 
+def _outgoing(requests: DataFrame) -> DataFrame:
+    return requests.select(*REQUEST_KEY, *(name for name in _PROGRESS if name in requests.columns))
+
+
 def _send(
     requests: DataFrame,
     limits: Mapping[str, RateLimit],
@@ -91,13 +103,20 @@ def _send(
         interval = math.ceil(_MICROS * limit.connections / limit.requests_per_second)
         due = after_micros + interval
         for request in (row for batch in lane for row in batch.to_pylist()):
-            for attempt in range(limit.retries + 1):
+            due = max(due, request.get("not_before") or 0)
+            for attempt in range(request.get("attempts_made") or 0, limit.retries + 1):
                 now = wait_until(due)
                 reply, due = ask(request, attempt), now + interval
-                yield request | reply._asdict() | {"response_id": secrets.randbits(63), "fetched_at": now}
-                if reply.status not in (None, *PASSING_FAILURES):
+                pause = limit.pause_after(attempt, reply) if reply.status in (None, *PASSING_FAILURES) else None
+                yield request | reply._asdict() | {
+                    "response_id": secrets.randbits(63),
+                    "fetched_at": now,
+                    "attempt": attempt + 1,
+                    "pause_seconds": pause if attempt < limit.retries else None,
+                }
+                if pause is None:
                     break
-                due = max(due, wait_until(now) + round(_MICROS * limit.pause_after(attempt, reply)))
+                due = max(due, wait_until(now) + round(_MICROS * pause))
 
     def in_batches(lane: Iterator[pa.RecordBatch], limit: RateLimit) -> Iterator[pa.RecordBatch]:
         made = attempts(lane, limit)

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamReader
 from chartverse.schemas import ENDPOINTS, TABLE_SCHEMAS, Endpoint, Responses
 from chartverse.sources.folders import Folder
 
+ATTEMPT_COLUMNS = "attempt int, pause_seconds double"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -33,11 +35,13 @@ def read_responses(
 
 def read_landed(spark: SparkSession, data_dir: str, endpoints: Iterable[Endpoint] = ENDPOINTS) -> Responses:
     """Read the responses fetched into ``data_dir`` so far. A table that has not been started is empty."""
-    folder = Folder(spark, data_dir)
+    return {endpoint: _read_started(spark, data_dir, endpoint.table, endpoint.schema) for endpoint in endpoints}
+
+
+def read_attempts(spark: SparkSession, data_dir: str, endpoints: Iterable[Endpoint] = ENDPOINTS) -> Responses:
+    """Like ``read_landed``, with ``attempt`` and ``pause_seconds``. Responses landed by other means have neither."""
     return {
-        endpoint: read_table(spark, data_dir, endpoint.table)
-        if folder.has(table_path(".", endpoint.table))
-        else spark.createDataFrame([], endpoint.schema).limit(0)
+        endpoint: _read_started(spark, data_dir, endpoint.table, f"{endpoint.schema}, {ATTEMPT_COLUMNS}")
         for endpoint in endpoints
     }
 
@@ -60,3 +64,9 @@ def watch_responses(
     max_batch_bytes: int | None = None,
 ) -> Responses:
     return {endpoint: watch_table(spark, data_dir, endpoint.table, max_batch_bytes) for endpoint in endpoints}
+
+
+def _read_started(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    if Folder(spark, data_dir).has(table_path(".", name)):
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spark.createDataFrame([], schema).limit(0)

@@ -15,12 +15,14 @@ from pathlib import Path
 import pytest
 from pyspark import cloudpickle
 
+from chartverse.operators import answers
 from chartverse.plans.fetch import fetch_all, fetch_missing, land_replies, publish_rounds, refetch_lyrics
 from chartverse.plans.lyrics import import_lyrics, update_lyrics
+from chartverse.schemas import PAGE
 from chartverse.sources.providers import NO_REPLY, RateLimit, read_provider_settings
 from chartverse.sources.sending import LiveProviders, RecordedProviders
 from chartverse.sources.snapshots import AppendTable
-from chartverse.sources.tables import read_responses, read_table
+from chartverse.sources.tables import read_attempts, read_responses, read_table
 from tests import tables
 from tests.compare import records, tuples
 from tests.model.facts import group
@@ -102,15 +104,66 @@ def test_a_restart_repeats_one_chunk_at_most_and_sends_the_rest(spark, workspace
     assert Counter(row.query for row in records(read_table(spark, landing, "search_responses"))) == terms
 
 
+def test_a_restart_finishes_the_same_worklist_from_the_next_attempt(spark, workspace, tmp_path, monkeypatch):
+    tracks, landing = frame(spark, "catalog_tracks", [track("a", "Luna"), track("b", "Sol")]), str(tmp_path / "landed")
+    recording = [("luna by artist", 200, None), ("sol by artist", 429, 60), ("sol by artist", 404, None)]
+    found = {"kind": "search", "payload": tables.search_body("/luna-lyrics")}
+    rows = [
+        found | {"reply_id": number, "request_key": key, "status": status, "retry_after": wait}
+        for number, (key, status, wait) in enumerate(recording)
+    ]
+    providers = RecordedProviders(frame(spark, "provider_replies", rows), {"primary": RateLimit(5)})
+
+    def stop_after_the_first_attempts(replies, *where):
+        land_replies(replies.where("attempt = 1"), *where)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("chartverse.plans.fetch.land_replies", stop_after_the_first_attempts)
+        fetch_missing(workspace, tracks, landing, providers)
+    assert fetch_missing(workspace, tracks, landing, providers).counts["replies"] == 1
+
+    searches, pages, *_ = read_attempts(spark, landing).values()
+    assert pages.isEmpty()
+    assert tuples(searches, "query", "attempt", "status", "pause_seconds") == [
+        ("luna by artist", 1, 200, None), ("sol by artist", 1, 429, 60), ("sol by artist", 2, 404, None)
+    ]
+    (first,), (second,) = tuples(searches.where("query = 'sol by artist'"), "fetched_at")
+    assert (second - first).total_seconds() >= 60
+    assert all(attempt.landed_at >= attempt.fetched_at for attempt in records(searches))
+
+
+def test_an_empty_worklist_writes_nothing(spark, workspace, tmp_path):
+    nameless = frame(spark, "catalog_tracks", [track("a", None, None)])
+    assert fetch_missing(workspace, nameless, str(tmp_path / "landed"), PROVIDERS).counts["replies"] == 0
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_refetch_decodes_each_response_once_and_finds_pages_landed_before(spark, workspace, tmp_path, monkeypatch):
+    tables.deliver(tmp_path / "run", PAGE.table, [tables.response(PAGE, "/luna-lyrics", "<p>no text</p>")])
+    import_lyrics(workspace, frame(spark, "stored_lyrics", [track("a")]))
+    decode, decoded = answers._decode, Counter()
+
+    def counted(rows, endpoint, hit_fields):
+        decoded.update((endpoint.kind, key) for (key,) in tuples(rows, endpoint.key))
+        return decode(rows, endpoint, hit_fields)
+
+    monkeypatch.setattr(answers, "_decode", counted)
+    tracks = frame(spark, "catalog_tracks", [track("a", "Luna")])
+    counts = refetch_lyrics(workspace, tracks, str(tmp_path / "run"), PROVIDERS).counts
+    assert (counts["replies"], counts["recovered"]) == (3, 1)
+    assert decoded == Counter([*KNOWN, ("page", "/luna-lyrics")])
+
+
 def test_a_recording_is_replayed_in_order_with_the_waits_it_asks_for(spark):
-    answers = {"slow": [(429, 900), (503, -1), (200, None), (500, None)], "gone": [(404, None)], "cut": [(502, 0)]}
+    outcomes = {"slow": [(429, 900), (503, -1), (200, None), (500, None)], "gone": [(404, None)], "cut": [(502, 0)]}
     rows = [
         {"reply_id": number, "kind": "page", "request_key": key, "status": status, "retry_after": wait}
-        for key, replies in answers.items()
+        for key, replies in outcomes.items()
         for number, (status, wait) in enumerate(replies)
     ]
     providers = RecordedProviders(frame(spark, "provider_replies", rows[::-1]), {"primary": RateLimit(5)})
-    requests = spark.createDataFrame([("page", key) for key in (*answers, "unknown")], ["kind", "request_key"])
+    requests = spark.createDataFrame([("page", key) for key in (*outcomes, "unknown")], ["kind", "request_key"])
     sent = group(sorted(records(providers.send(requests)), key=lambda reply: reply.fetched_at), "request_key")
     assert {key: [reply.status for reply in replies] for key, replies in sent.items()} == {
         "slow": [429, 503, 200], "gone": [404], "cut": [502, None, None, None], "unknown": [None] * 4

@@ -18,7 +18,7 @@ from chartverse.queries.index import all_queries
 from chartverse.schemas import TABLE_SCHEMAS
 from tests.compare import assert_same_rows
 from tests.model import expected, values
-from tests.model.facts import KINDS, NOTHING, Facts, Refetched, Row, fetch_order, group, present, unique, with_term
+from tests.model.facts import KINDS, NOTHING, Facts, Refetched, Row, group, present, unique, with_term
 from tests.tables import odd_tables, write_tables
 
 QUERIES = all_queries()
@@ -105,13 +105,15 @@ def test_equals_the_result_of_its_sql(name, result, rows, facts):
 
 
 @query("fetch_and_land_responses")
-def test_every_attempt_at_exactly_the_worklist_lands(rows, facts):
-    landed, recorded = group(sorted(rows, key=fetch_order), "kind", "request_key"), Refetched(facts.data_dir)
-    assert landed.keys() == group(expected.request_worklist(facts), "kind", "request_key").keys()
-    for request, attempts in landed.items():
-        wanted = [(reply.status, reply.payload) for reply in recorded.attempts(*request)]
-        assert [(attempt.status, attempt.payload) for attempt in attempts] == wanted
-        assert all(attempt.landed_at >= attempt.fetched_at for attempt in attempts)
+def test_every_attempt_at_exactly_the_worklist_lands_with_the_pause_it_owes(result, rows, facts):
+    recorded, wanted = Refetched(facts.data_dir), []
+    for request in expected.request_worklist(facts):
+        replies = list(recorded.attempts(request.kind, request.request_key))
+        pauses = [min(max(least, reply.retry_after or 0), 900) for least, reply in zip((5, 10, 20), replies[:-1])]
+        for attempt, (reply, pause) in enumerate(zip(replies, [*pauses, None]), 1):
+            wanted.append(request.but(attempt=attempt, status=reply.status, payload=reply.payload, pause_seconds=pause))
+    assert result.column_names == ["kind", "request_key", "attempt", "status", "payload", "pause_seconds"]
+    assert_same_rows(rows, wanted, result.column_names)
 
 
 @query("approx_catalog_size")
