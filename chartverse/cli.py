@@ -21,6 +21,7 @@ from chartverse.plans.exports import export_charts_with_lyrics
 from chartverse.plans.fetch import fetch_all, refetch_lyrics
 from chartverse.plans.lyrics import BackfillError, import_lyrics, merge_retries, update_lyrics
 from chartverse.plans.refresh import refresh
+from chartverse.plans.year_end import close_year
 from chartverse.queries.index import all_queries
 from chartverse.reports.inspection import preview_tables, profile_tables
 from chartverse.schemas import DATASETS, ENDPOINTS, PAGE, PRIMARY_ENDPOINTS, SEARCH, TRACK_KEY, Responses
@@ -102,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     add("lyrics", _lyrics, "--workspace --data --dataset --policy --no-fallback --insert-new --strict")
     add("refresh", _refresh, "--workspace --data --policy --no-fallback --run-id")
     add("merge-retries", _merge_retries, "--workspace --data")
+    add("close-year", _close_year, "--workspace --run-id")
     add("export", _export, "--workspace")
     add("inspect", _inspect, "--workspace")
     add("stream", _stream, "stream --workspace --data --interval --max-batch-bytes")
@@ -173,6 +175,11 @@ def _merge_retries(options: argparse.Namespace) -> None:
     merge_retries(options.workspace, _table(options, "retry_results"))
 
 
+def _close_year(options: argparse.Namespace) -> None:
+    """Fold the new charts, catalog and lyrics into the old ones, renew the baseline and leave new empty."""
+    close_year(options.workspace, options.run_id)
+
+
 def _export(options: argparse.Namespace) -> None:
     """Write every chart entry with its lyrics to the table charts_with_lyrics."""
     workspace = options.workspace

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from chartverse.operators import backfill
 from chartverse.operators.catalog import with_search_term
 from chartverse.operators.keyed import drop_known, flag_known
+from chartverse.operators.year_end import moving_lyrics, moving_tracks
 from chartverse.plans import exports
 from chartverse.plans.catalog import import_catalog
 from chartverse.plans.lyrics import import_lyrics, merge_retries, update_lyrics
 from chartverse.plans.refresh import refresh
+from chartverse.plans.year_end import close_year
 from chartverse.reports import coverage, inspection, stores
+from chartverse.reports.year_end import history_by_track, with_former_dataset
 from chartverse.schemas import CATALOG_COLUMNS, LYRICS_VALUES, TRACK_KEY
 from chartverse.sources.tables import read_responses, read_table, read_tables, table_path
 from chartverse.sources.workspace import Workspace
@@ -46,6 +49,21 @@ def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def close_chart_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the new period's charts, catalog and lyrics into the history, and show what it then holds per track."""
+    charts, catalog, stored = read_tables(spark, data_dir, "chart_rows", "catalog_tracks", "stored_lyrics")
+    workspace = _workspace_with(stored)
+    workspace.charts.publish(charts)
+    import_catalog(workspace, catalog)
+    close_year(workspace)
+    return history_by_track(
+        workspace.charts.read("old"),
+        workspace.baseline.read(),
+        with_former_dataset(workspace.catalog.read("old"), moving_tracks(catalog)),
+        with_former_dataset(workspace.lyrics.read("old"), moving_lyrics(stored)),
+    )
+
+
 def first_retry_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce retry results to usable updates: the first per track, if it has text."""
     return backfill.first_results(read_table(spark, data_dir, "retry_results"))

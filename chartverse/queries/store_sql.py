@@ -110,3 +110,26 @@ ARTIST_LYRICS_COVERAGE_SQL = f"""
         try_cast(coalesce(sum(streams) FILTER (lyrics IS NULL), 0) AS bigint) AS missing_streams
     FROM {_ENTRIES} WHERE uri IS NOT NULL GROUP BY ALL
 """
+
+CLOSE_CHART_YEAR_SQL = f"""
+    WITH lines AS (
+        FROM {sql.LINES} WHERE dataset IN ('old', 'new')
+        QUALIFY dataset = 'new' OR NOT bool_or(dataset = 'new') OVER (PARTITION BY source_file)
+    ), baseline AS (
+        SELECT uri, count(*) OVER (PARTITION BY uri) AS chart_lines, {sql.term()} AS term FROM lines
+        QUALIFY row_number() OVER (PARTITION BY uri {sql.NEWEST_LINE}) = 1
+    ), tracks AS (
+        FROM catalog_tracks WHERE dataset IN ('old', 'new')
+        QUALIFY row_number() OVER (PARTITION BY uri ORDER BY dataset = 'old' DESC) = 1
+    ), store AS (
+        FROM stored_lyrics WHERE dataset IN ('old', 'new')
+        QUALIFY row_number() OVER (PARTITION BY uri ORDER BY coalesce(lyrics, '') = '', dataset = 'old' DESC) = 1
+    )
+    SELECT u.uri, coalesce(b.chart_lines, 0) AS chart_lines, b.term AS baseline_term,
+        t.dataset AS catalog_from, t.artist_names AS catalog_artists, t.track_name AS catalog_title,
+        s.dataset AS store_from, s.artist_names, s.track_name, s.search_term, s.lyrics_source, s.lyrics
+    FROM (SELECT uri FROM baseline UNION SELECT uri FROM tracks UNION SELECT uri FROM store) u
+    LEFT JOIN baseline b ON b.uri IS NOT DISTINCT FROM u.uri
+    LEFT JOIN tracks t ON t.uri IS NOT DISTINCT FROM u.uri
+    LEFT JOIN store s ON s.uri IS NOT DISTINCT FROM u.uri
+"""

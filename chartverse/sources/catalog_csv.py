@@ -1,4 +1,8 @@
-"""The track catalog as headed CSV files, one append-only folder per dataset."""
+"""The track catalog as headed CSV files, one append-only folder per dataset.
+
+No file is ever changed or removed. Those of a closed period are named in the lists below ``_retired/`` and are no
+longer part of the catalog.
+"""
 
 from __future__ import annotations
 
@@ -30,6 +34,7 @@ class CatalogCsv:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._retired = Folder(spark, f"{path}/_retired")
 
     def exists(self, dataset: str | None = None) -> bool:
         return bool(Folder(self.spark, self._folder(dataset)).names())
@@ -52,6 +57,8 @@ class CatalogCsv:
             mode="FAILFAST",
             nullValue=null_text,
         )
+        if retired := self._retired_files():
+            rows = rows.where(~F.substring_index("_metadata.file_path", "/", -2).isin(retired))
         return rows.selectExpr("dataset", *CATALOG_COLUMNS)
 
     def append(self, tracks: DataFrame) -> None:
@@ -64,6 +71,16 @@ class CatalogCsv:
             columns = [F.lit("").alias(name) for name in CATALOG_COLUMNS]
             _writer(self.spark.range(0).select(*columns)).csv(self._folder(dataset))
 
+    def clear(self, dataset: str) -> None:
+        """Leave a dataset's catalog empty and readable, in one step. Readers that have begun are not disturbed."""
+        self.create(dataset)
+        files = {f"dataset={dataset}/{name}" for name in Folder(self.spark, self._folder(dataset)).names()}
+        if current := files - self._retired_files():
+            self._retired.write_json(f"{uuid.uuid4().hex}.json", sorted(current))
+
+    def _retired_files(self) -> set[str]:
+        return {file for name in self._retired.names() for file in self._retired.read_json(name)}
+
     def _folder(self, dataset: str | None) -> str:
         return self.path if dataset is None else f"{self.path}/dataset={check_dataset(dataset)}"
 

@@ -130,6 +130,12 @@ class PartitionedTable(SnapshotTable):
         kept = [folder for folder in self._folders() if _partition_value(folder) not in replaced]
         self.commit(replace(staged, folders=kept + staged.folders))
 
+    def clear(self, partition: str) -> None:
+        """Leave a partition empty and readable. Its rows remain in the earlier versions."""
+        folder = f"{uuid.uuid4().hex}/{self.column}={partition}"
+        self._data.make(folder)
+        self.commit_partitions(replace(self.current(), folders=[folder]))
+
     def upsert_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows`` in place of the stored rows with their keys, rewriting only folders that have some."""
         version = self.current()

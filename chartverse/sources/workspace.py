@@ -27,6 +27,9 @@ class RunLog:
     def has(self, run_id: str, stage: str) -> bool:
         return self._folder.has(self._name(run_id, stage))
 
+    def counts(self, run_id: str, stage: str) -> dict[str, int]:
+        return self._folder.read_json(self._name(run_id, stage))["counts"]
+
     def add(self, run_id: str, stage: str, counts: Mapping[str, int], seconds: float) -> None:
         record = {
             "run_id": run_id,
