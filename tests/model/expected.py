@@ -461,6 +461,34 @@ def backfill_lyrics(facts):
     ]
 
 
+def close_chart_year(facts):
+    def by_uri(table, dataset):
+        return {row.uri: row for row in facts.table(table) if row.dataset == dataset}
+
+    loaded = {(line.dataset, line.source_file, line.line_no): line for line in facts.table("chart_rows")}.values()
+    renewed = {line.source_file for line in loaded if line.dataset == "new"}
+    lines = group([line for line in loaded if line.dataset == ("new" if line.source_file in renewed else "old")], "uri")
+    catalog, store = by_uri("catalog_tracks", "new") | by_uri("catalog_tracks", "old"), by_uri("stored_lyrics", "old")
+    for uri, row in by_uri("stored_lyrics", "new").items():
+        if uri not in store or (row.lyrics and not store[uri].lyrics):
+            store[uri] = row
+
+    def closed(uri):
+        own, track, stored = lines.get(uri, []), catalog.get(uri, NOTHING), store.get(uri, NOTHING)
+        newest = max(own, key=lambda line: (line.chart_date, line.source_file, -line.line_no), default=None)
+        return stored.but(
+            uri=uri,
+            chart_lines=len(own),
+            baseline_term=with_term(newest).search_term if own else None,
+            catalog_from=track.dataset,
+            catalog_artists=track.artist_names,
+            catalog_title=track.track_name,
+            store_from=stored.dataset,
+        )
+
+    return [closed(uri) for uri in {*lines, *catalog, *store}]
+
+
 def refetch_missing_lyrics(facts):
     fresh = Refetched(facts.data_dir)
     needed = {(track.dataset, track.uri): set(fresh.walk(track)[1]) for track in pending_tracks(facts)}
