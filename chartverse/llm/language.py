@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chartverse.llm.arrays import SortedHashes, list_array, offsets_of, owners_of, ranges, sum_runs
 from chartverse.llm.frames import BATCH_BYTES, annotate, map_texts, settle, text_digest, unwrap, wrap
-from chartverse.llm.rare_words import look_up_rare
+from chartverse.llm.rare_words import gather_rare
 from chartverse.llm.words import LOWER_LETTER_OR_NON_ASCII, ngram_hashes, split_words, word_hashes
 from chartverse.operators.keyed import first_per_key, lookup, lookup_sparse
 
@@ -230,8 +230,8 @@ def _guess_by_lookup(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     schema = "totals array<double>, pending array<string>, rare array<long>"
     begun = annotate(docs, "begun", schema, scorer.begin, max_bytes=_slice_bytes(model))
-    features = model.features.selectExpr("key AS word", "struct(key, entries) AS answer")
-    answered = look_up_rare(begun.select(text_digest().alias("digest"), "begun.*"), features)
+    features = model.features.selectExpr("key AS word", "entries")
+    answered = gather_rare(begun.select(text_digest().alias("digest"), "begun.*"), features)
     return answered.select("digest", F.arrow_udf(finish, GUESS_SCHEMA)("totals", "pending", "answers").alias("guess"))
 
 

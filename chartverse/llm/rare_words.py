@@ -19,12 +19,31 @@ def look_up_rare(rows: DataFrame, table: DataFrame) -> DataFrame:
     ``table`` has one ``answer`` per ``word``, and a word that it lacks gets a null. Only the words of one row are
     ever grouped, and the join can split a word that is in most rows.
     """
-    rows = settle(rows.withColumn("row_id", F.monotonically_increasing_id()), "open-rows")
+    rows = _numbered(rows)
     asked = rows.select("row_id", F.posexplode("rare").alias("place", "word"))
     answers = (
         lookup(asked, table, ["word"])
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "answer")))["answer"].alias("answers"))
     )
+    return _answered(rows, answers)
+
+
+def gather_rare(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Like ``look_up_rare``, but the ``answers`` are the whole rows of ``table`` that were found, in no order.
+
+    They are stored before they are grouped, so that the shuffles of the two steps are never on disk together.
+    """
+    rows = _numbered(rows)
+    asked = rows.select("row_id", F.explode("rare").alias("word"))
+    found = settle(lookup(asked, table, ["word"], "inner"), "rare-words")
+    return _answered(rows, found.groupBy("row_id").agg(F.collect_list(F.struct(*table.columns)).alias("answers")))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return settle(rows.withColumn("row_id", F.monotonically_increasing_id()), "open-rows")
+
+
+def _answered(rows: DataFrame, answers: DataFrame) -> DataFrame:
     answered = rows.drop("rare").join(answers, "row_id", "left").drop("row_id")
     return answered.withColumn("answers", F.coalesce("answers", F.array()))
