@@ -63,15 +63,18 @@ class Folder:
     def read_json(self, name: str) -> Any:
         return json.loads(self.read_bytes(name))
 
-    def write_json(self, name: str, content: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
 
+    def write_json(self, name: str, content: Any) -> None:
+        self.write_bytes(name, json.dumps(content).encode())
+
     def _child(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
