@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -35,6 +35,7 @@ from chartverse.llm.arrays import (
 from chartverse.llm.exchange import END, POOL, best_classes, exchange
 from chartverse.llm.frames import annotate, map_texts, settle, tally, unwrap, whole_text, wrap
 from chartverse.llm.rare_words import look_up_rare
+from chartverse.llm.saved_models import SavedModel
 from chartverse.llm.words import LOWER_NON_SPACE, Words, split_words
 from chartverse.operators.frames import broadcast_limit
 
@@ -93,6 +94,19 @@ class ClassModel:
     def train_tokens(self) -> int:
         return int(self.tokens.sum())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. It lists every training word, so redact secrets before training."""
+        values = {"words": self.lexicon.words, "texts": self.lexicon.texts}
+        arrays = {"transitions": self.transitions, "tokens": self.tokens, "types": self.types}
+        SavedModel("class n-gram", values, arrays, {"lexicon": self.lexicon.table}).write(spark, path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> ClassModel:
+        """Open a saved model. Tasks hold as many words as this session allows, which changes no score."""
+        saved = SavedModel.read(spark, path, "class n-gram")
+        table = saved.tables["lexicon"]
+        return ClassModel(Lexicon(table, _held_words(table), **saved.values), **saved.arrays)
+
 
 def fit_class_model(docs: DataFrame, order: int = 3, clustering: Clustering = Clustering()) -> ClassModel:
     """Learn from every whole ``text``. A null text is an empty one, and repeated rows count each time.
@@ -108,8 +122,7 @@ def fit_class_model(docs: DataFrame, order: int = 3, clustering: Clustering = Cl
     sizes = table.groupBy("word_class").count().toArrow()
     types = np.zeros(classes, np.int64)
     types[sizes["word_class"].to_numpy()] = sizes["count"].to_numpy()
-    held = _commonest(table, broadcast_limit(docs.sparkSession) // HELD_WORD_BYTES)
-    lexicon = Lexicon(table, held, words=int(types.sum()), texts=texts.count())
+    lexicon = Lexicon(table, _held_words(table), words=int(types.sum()), texts=texts.count())
     types[[END, POOL]] += 1
 
     def cells(batch: pa.RecordBatch) -> np.ndarray:
@@ -173,6 +186,10 @@ def _assign_classes(texts: DataFrame, clustering: Clustering) -> DataFrame:
     return moved.unionByName(texts.sparkSession.createDataFrame(core))
 
 
+def _held_words(table: DataFrame) -> pa.Table:
+    return _commonest(table, broadcast_limit(table.sparkSession) // HELD_WORD_BYTES)
+
+
 def _commonest(counts: DataFrame, most: int) -> pa.Table:
     """The ``most`` frequent short words, by falling count and then in order.
 

@@ -17,12 +17,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartverse.llm.arrays import SortedHashes, list_array, offsets_of, owners_of, ranges, sum_runs
 from chartverse.llm.frames import BATCH_BYTES, annotate, map_texts, settle, text_digest, unwrap, wrap
 from chartverse.llm.rare_words import gather_rare
+from chartverse.llm.saved_models import SavedModel
 from chartverse.llm.words import LOWER_LETTER_OR_NON_ASCII, ngram_hashes, split_words, word_hashes
 from chartverse.operators.keyed import first_per_key, lookup, lookup_sparse
 
@@ -36,6 +37,8 @@ WHOLE_WORD = 0
 # Shorter n-grams show that a word is in a known script, but not that it is in a known language.
 FAMILIAR_NGRAM = 3
 
+HELD_ENTRIES = 500_000
+
 
 class FeatureTable:
     """Rows of ``LanguageModel.features``, arranged for many lookups at once."""
@@ -151,8 +154,21 @@ class LanguageModel:
     def languages(self) -> list[str]:
         return self.scorer.languages
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write every feature to a new folder. Features are hashes, so no training text is written."""
+        values = {"languages": self.languages, "longest_ngram": self.scorer.longest_ngram}
+        SavedModel("language", values, tables={"features": self.features}).write(spark, path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str, max_entries: int = HELD_ENTRIES) -> LanguageModel:
+        """Open a saved model, of which tasks hold up to ``max_entries`` entries, however many they held before."""
+        saved = SavedModel.read(spark, path, "language")
+        features = saved.tables["features"]
+        entries = features.selectExpr("zeroifnull(sum(size(entries)))").first()[0]
+        return _assemble(features, entries, max_entries, **saved.values)
+
 
-def fit_languages(docs: DataFrame, longest_ngram: int = 4, max_entries: int = 500_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, longest_ngram: int = 4, max_entries: int = HELD_ENTRIES) -> LanguageModel:
     """Count the words and n-grams of every ``text`` that has a ``lang``; repeated rows count each time.
 
     Tasks hold up to ``max_entries`` entries, of under 64 bytes each. That bounds their memory and changes no
@@ -175,12 +191,8 @@ def fit_languages(docs: DataFrame, longest_ngram: int = 4, max_entries: int = 50
         .groupBy("key")
         .agg(F.sum("n").alias("n"), F.collect_list(F.struct("language", gain.alias("gain"))).alias("entries"))
     )
-    features = settle(features, "language-features")
-
-    all_held = bool(totals["entries"].to_numpy().sum() <= max_entries)
-    held = (features if all_held else _commonest(features, max_entries)).select("key", "entries").toArrow()
-    table = FeatureTable(*(column.combine_chunks() for column in held.columns))
-    return LanguageModel(features, BackoffScorer(by_size["lang"].to_pylist(), longest_ngram, table), all_held)
+    entries, languages = int(totals["entries"].to_numpy().sum()), by_size["lang"].to_pylist()
+    return _assemble(settle(features, "language-features"), entries, max_entries, languages, longest_ngram)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -221,6 +233,15 @@ def keep_identified(
     return unwrap(lookup_sparse(rows, settle(rejected, "unidentified"), ["digest"], "96", "left_anti"))
 
 
+def _assemble(
+    features: DataFrame, entries: int, max_entries: int, languages: list[str], longest_ngram: int
+) -> LanguageModel:
+    all_held = entries <= max_entries
+    held = (features if all_held else _commonest(features, max_entries)).select("key", "entries").toArrow()
+    table = FeatureTable(*(column.combine_chunks() for column in held.columns))
+    return LanguageModel(features, BackoffScorer(languages, longest_ngram, table), all_held)
+
+
 def _guess_by_lookup(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's text ``digest`` and ``guess``."""
     scorer = model.scorer

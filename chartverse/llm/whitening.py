@@ -11,17 +11,18 @@ Only totals are shuffled or sent to the driver, and their number depends on the
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from chartverse.llm.arrays import list_array
 from chartverse.llm.frames import bound_batches
+from chartverse.llm.saved_models import SavedModel
 
 FINITE = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
 WHITENED_TYPE = pa.struct({"whitened": pa.list_(pa.float64()), "deviation": pa.decimal128(38)})
@@ -72,6 +73,17 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / np.trace(self.covariance)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later vectors can be brought into the same space."""
+        arrays = {name: value for name, value in vars(self).items() if isinstance(value, np.ndarray)}
+        SavedModel("whitening", {"grid": asdict(self.grid), "count": self.count}, arrays).write(spark, path)
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Whitening:
+        """Open a saved model, whose numbers are bit for bit those that were fitted."""
+        saved = SavedModel.read(spark, path, "whitening")
+        return Whitening(Grid(**saved.values["grid"]), saved.values["count"], **saved.arrays)
+
     def transform(self, embeddings: pa.ListArray) -> pa.StructArray:
         centred = self.grid.points(embeddings, len(self.centre)) - self.centre
         whitened = (centred - self.excess / max(self.count, 1)) @ (self.axes / np.sqrt(self.variances))
