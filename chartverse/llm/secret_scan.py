@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from chartverse.llm.arrays import joined_bytes, offsets_of
 from chartverse.llm.frames import annotate, map_texts, settle, text_digest, unwrap, wrap
+from chartverse.llm.key_formats import encoded_key, json_web_key, pem_key, putty_key, xml_key
 from chartverse.operators.keyed import first_per_key, lookup_sparse, split_probably_known
 from chartverse.sources.snapshots import AppendTable
 
@@ -71,22 +72,6 @@ def _either_case(pattern: str) -> str:
     return "".join(f"[{each}{each.upper()}]" if each.isalpha() else each for each in pattern)
 
 
-def _private_key_pattern() -> str:
-    """A key block with all that is in it, or the base64 lines of one that has lost its last or its first line."""
-    begin, end = (f"-----? ?{edge} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)? ?-----?" for edge in ("BEGIN", "END"))
-    base64 = r"(?:[A-Za-z0-9+/=]|\\+/)"
-    # A line break, also as source code, comments, quoted mail and markup write it.
-    gap = r"""(?:[\s"'`+,#*>]|\\+[nrt\r\n]|//|<br ?/?>|&#1[03];)+"""
-    field = r"(?:(?:Proc-Type|DEK-Info): ?[\w,-]+|(?:Version|Comment|Subject|Charset): [^\r\n\\]*)"
-    short_last_line = rf"""{base64}{{1,15}}(?:=|(?m:$)|["'\r…]|\.\.\.|\\+[nr])"""
-    forms = (
-        rf"{begin}(?:-{{0,3}}[^-])*{end}",
-        rf"{begin}(?:{gap}{field})*(?:(?:{gap})?{base64}{{16,}})*(?:{gap}{short_last_line})?",
-        rf"{base64}{{40,}}{gap}(?:{base64}{{16,}}{gap})*(?:{base64}+{gap}){{0,2}}{end}",
-    )
-    return "|".join(forms)
-
-
 # Assignments to credential-like names, cloud access key ids and long hexadecimal strings.
 BASE_RULES = (
     Rule(
@@ -101,7 +86,12 @@ BASE_RULES = (
 
 # Credentials that publicly documented formats give away.
 FORMAT_RULES = (
-    Rule("private_key", _private_key_pattern()),
+    Rule("private_key", pem_key()),
+    Rule("encoded_key", encoded_key()),
+    Rule("putty_key", putty_key()),
+    Rule("json_web_key", json_web_key()),
+    Rule("xml_key", xml_key()),
+    Rule("age_key", r"AGE-SECRET-KEY-1[0-9A-Z]{16,}"),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
