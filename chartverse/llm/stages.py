@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +25,9 @@ from chartverse.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# A stage takes the session, its input rows, the folder of tables and any options by name.
+Stage = Callable[..., DataFrame]
+Options = Mapping[str, dict[str, str]]
 
 
 def run_stages(
@@ -34,18 +36,20 @@ def run_stages(
     data_dir: str,
     filters: Collection[str] = (),
     run_id: str | None = None,
+    options: Options | None = None,
 ) -> DataFrame:
     """Pass ``docs`` through the named stages and return the last one's result as written.
 
     ``filters`` names the opening stages that keep rows unchanged, and of equal rows none, one or all. With a
     ``run_id``, every finished stage is recorded below ``spark.checkpoint.dir``, and a later call with that id goes on
-    from there. It is refused if the stages or the input files have changed.
+    from there. It is refused if the input files have changed, or the stages, or their ``options``, which are keyword
+    arguments by stage name.
 
     A call removes only folders that it made itself, also when it fails. A result that it took over stays.
     """
-    spark, names = docs.sparkSession, [name for name, _ in stages]
+    spark, names, options = docs.sparkSession, [name for name, _ in stages], options or {}
     filters = list(takewhile(filters.__contains__, names))
-    log = RunLog(docs, names, run_id) if run_id else None
+    log = RunLog(docs, names, run_id, options) if run_id else None
     home, finished = (log.path, log.finished()) if log else (scratch_path(spark, "stages"), [])
     made: dict[str, OwnFolder] = {}
 
@@ -63,7 +67,7 @@ def run_stages(
             docs = write(last, _select(docs, log.saved(last))) if last in filters else log.saved(last)
         for name, stage in stages[len(finished) :]:
             with temporary_scratch(spark):
-                docs = write(name, stage(spark, docs, data_dir))
+                docs = write(name, stage(spark, docs, data_dir, **options.get(name, {})))
             if log and name in filters:
                 log.save(name, _manifest(docs))
             elif log:
@@ -79,17 +83,19 @@ def run_stages(
 class RunLog:
     """Says where the saved table of each finished stage lies. A stage is finished once its record exists."""
 
-    def __init__(self, docs: DataFrame, stages: list[str], run_id: str):
+    def __init__(self, docs: DataFrame, stages: list[str], run_id: str, options: Options):
         self._spark, self._stages = docs.sparkSession, stages
         self.path = f"{shared_folder(self._spark)}/run-{run_id}"
         self._folder = Folder(self._spark, self.path)
 
         files = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
         plan = {"stages": stages, "files": files, "bytes": estimated_bytes(docs)}
+        if options:
+            plan["options"] = dict(options)
         if not self._folder.has("plan.json"):
             self._folder.write_json("plan.json", plan)
         elif self._folder.read_json("plan.json") != plan:
-            raise ValueError(f"run {run_id!r} began with other stages or input files; choose a new id")
+            raise ValueError(f"run {run_id!r} began with other stages, options or input files; choose a new id")
 
     def finished(self) -> list[str]:
         return list(takewhile(lambda stage: self._folder.has(f"finished-{stage}.json"), self._stages))
