@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from chartverse.llm.decontamination import drop_contaminated
-from chartverse.llm.language import fit_languages, keep_identified
+from chartverse.llm.language import LanguageModel, fit_languages, keep_identified
 from chartverse.llm.piece_model import load_piece_model
 from chartverse.llm.pieces import tokenize_and_verify
 from chartverse.llm.secret_scan import SecretLedger
@@ -24,14 +24,14 @@ from chartverse.scratch import scratch_path
 from chartverse.session import build_session
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, model_dir: str | None = None) -> DataFrame:
     """Drop the documents that are null, have no letter or are mostly in none of the corpus's languages.
 
-    One that mixes known languages, as by quoting, stays. The languages are always learned from the labelled rows of
-    the table ``documents``, so no text's fate depends on the batch it comes in. If that table has no labels, no
-    language is foreign and every text with a letter stays.
+    One that mixes known languages, as by quoting, stays. The model is the one saved in ``model_dir``, or else is
+    learned from the labelled rows of the table ``documents``; the labels of ``docs`` decide nothing. If it knows no
+    language, none is foreign and every text with a letter stays.
     """
-    model = fit_languages(read_documents(spark, sf_dir))
+    model = LanguageModel.load(spark, model_dir) if model_dir else fit_languages(read_documents(spark, sf_dir))
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\pL"))
     return keep_identified(spread(docs), model, min_score=0)
@@ -47,9 +47,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in every document, and update ``n_chars`` where the text changed. No row is dropped."""
-    return SecretLedger(spark, scratch_path(spark, "secret-ledger")).redact(docs, length_column="n_chars")
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Mask the secrets in every document, and update ``n_chars`` where the text changed. No row is dropped.
+
+    A ledger in ``ledger_dir`` outlives the run, so that later runs scan only the texts that it has not seen.
+    """
+    ledger = SecretLedger(spark, ledger_dir or scratch_path(spark, "secret-ledger"))
+    return ledger.redact(docs, length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,13 +73,27 @@ STAGES = [
 FILTERS = ("language_id", "simhash_near_dedup", "benchmark_decontamination")
 
 
-def run(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    run_id: str | None = None,
+    model_dir: str | None = None,
+    ledger_dir: str | None = None,
+) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to shared storage and read by the next stage.
 
     A stage's result and its scratch tables are removed as soon as they have served. Repeat a ``run_id``, in this
     session or a later one, to go on after the last stage that the run finished.
+
+    For recurring deliveries, give the ``model_dir`` of a saved language model, which judges all of them alike whatever
+    labels they have, and one ``ledger_dir`` for their secret scans.
     """
-    return run_stages(read_table(spark, sf_dir, "documents"), STAGES, sf_dir, FILTERS, run_id)
+    options = {}
+    if model_dir:
+        options["language_id"] = {"model_dir": model_dir}
+    if ledger_dir:
+        options["secret_scan"] = {"ledger_dir": ledger_dir}
+    return run_stages(read_table(spark, sf_dir, "documents"), STAGES, sf_dir, FILTERS, run_id, options)
 
 
 def main() -> None:
@@ -83,8 +101,11 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="where to write the token ids; must not exist yet")
     parser.add_argument("--run-id", help="repeat an id to resume that run")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.run_id).write.parquet(arguments.output_dir)
+    parser.add_argument("--language-model", help="the folder of a saved model, in place of one learned from the labels")
+    parser.add_argument("--secret-ledger", help="a folder that remembers scanned texts from one run to the next")
+    given = parser.parse_args()
+    tokens = run(build_session(), given.data_dir, given.run_id, given.language_model, given.secret_ledger)
+    tokens.write.parquet(given.output_dir)
 
 
 if __name__ == "__main__":
