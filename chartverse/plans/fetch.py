@@ -17,7 +17,7 @@ from chartverse.operators.backfill import pending_tracks
 from chartverse.operators.cascade import track_queries
 from chartverse.operators.catalog import with_queries
 from chartverse.operators.keyed import drop_known, first_per_key, lookup
-from chartverse.operators.requests import MAX_REQUESTS_PER_TRACK, plan_requests, worklist
+from chartverse.operators.requests import MAX_REQUESTS_PER_TRACK, plan_requests, request_counts, worklist
 from chartverse.operators.responses import FETCH_ORDER, HTTP_OK, HTTP_THROTTLED, response_log
 from chartverse.plans.counts import counting, job
 from chartverse.plans.lyrics import update_lyrics
@@ -27,6 +27,9 @@ from chartverse.sources.sending import Providers
 from chartverse.sources.tables import read_attempts, read_landed, table_path
 from chartverse.sources.workspace import Workspace
 
+EFFORT_TABLE = "refetch_effort"
+EFFORT_SCHEMA = "dataset string, uri string, requests int, given_up int"
+
 
 def stale_cutoff(searches: DataFrame, max_age: timedelta) -> datetime | None:
     """The instant ``max_age`` before the newest search; None without searches, so that nothing is stale."""
@@ -109,6 +112,9 @@ class FetchLoop:
         self._arrivals: list[Responses] = []
         self._latest: int | None = None
 
+    def has_tracks(self) -> bool:
+        return not self._tracks.isEmpty()
+
     def answers(self) -> Answers:
         """The current answers that the tracks' queries lead to."""
         if self._decoded is None:
@@ -137,12 +143,19 @@ class FetchLoop:
 
     def finish(self) -> int:
         """Go on hop by hop until no track waits, and count the replies."""
-        replies, goes_on = 0, not self._tracks.isEmpty()
+        replies, goes_on = 0, self.has_tracks()
         while goes_on:
             was_interrupted, more = self._is_open(), self.hop().total()
             replies, goes_on = replies + more, was_interrupted or more > 0
         return replies
 
+    def effort(self) -> DataFrame:
+        """Per track, its ``requests`` so far and those ``given_up``, from the answers that are already decoded."""
+        return request_counts(self._planned(), read_landed(self._spark, self._data_dir))
+
+    def _planned(self) -> DataFrame:
+        return plan_requests(self._tracks, follow_targets(*self.answers()))
+
     def _is_open(self) -> bool:
         return self._open.exists() and bool(self._open.current().folders)
 
@@ -150,8 +163,7 @@ class FetchLoop:
         return requests.where(F.col("kind").isin([endpoint.kind for endpoint in self._endpoints]))
 
     def _next_worklist(self) -> DataFrame:
-        planned = plan_requests(self._tracks, follow_targets(*self.answers()))
-        requests = materialize(self._sendable(worklist(planned, self._stale_before)), "worklist")
+        requests = materialize(self._sendable(worklist(self._planned(), self._stale_before)), "worklist")
         return requests if requests.isEmpty() else self._open.publish(requests).read()
 
     def _rest_of_worklist(self) -> DataFrame:
@@ -212,12 +224,24 @@ def refetch_lyrics(workspace: Workspace, catalog: DataFrame, run_dir: str, provi
     """Ask afresh for every stored track without text, then merge what was found into the store.
 
     Only the responses in ``run_dir`` count. A new folder starts a new run, and the same one resumes it.
+    ``read_effort`` then says what each track cost. If no track lacks text, nothing is sent or written.
     """
     loop = FetchLoop(workspace, pending_tracks(catalog, workspace.lyrics.read()), run_dir, providers)
     replies = loop.finish()
+    if loop.has_tracks():
+        workspace.snapshot(EFFORT_TABLE).publish(loop.effort())
     return {"replies": replies} | update_lyrics(workspace, catalog, loop.answers(), start_stores=False).counts
 
 
+def read_effort(workspace: Workspace) -> DataFrame:
+    """Per track of the latest refetch that had any, its ``requests`` and those ``given_up``; no rows before the first.
+
+    ``given_up`` tells a track that is worth another try from one for which the providers have nothing.
+    """
+    table = workspace.snapshot(EFFORT_TABLE)
+    return table.read() if table.exists() else workspace.spark.createDataFrame([], EFFORT_SCHEMA)
+
+
 def _chunks(requests: DataFrame, providers: Providers) -> Iterator[DataFrame]:
     count = math.ceil(requests.count() / providers.chunk_requests)
     numbered = requests.withColumn("chunk", F.pmod(F.xxhash64(*REQUEST_KEY), count))

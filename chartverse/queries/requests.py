@@ -11,13 +11,14 @@ from chartverse.operators.backfill import changes_between, pending_tracks
 from chartverse.operators.cascade import track_queries
 from chartverse.operators.frames import stack
 from chartverse.operators.keyed import lookup
-from chartverse.operators.requests import plan_requests, request_counts, trace
+from chartverse.operators.requests import plan_requests, trace
 from chartverse.operators.responses import as_requests
 from chartverse.plans.fetch import (
     copy_responses,
     fetch_missing,
     publish_rounds,
     publish_worklist,
+    read_effort,
     refetch_lyrics,
     stale_cutoff,
 )
@@ -26,7 +27,7 @@ from chartverse.reports import providers
 from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, SEARCH, TRACK_KEY
 from chartverse.sources.providers import RateLimit
 from chartverse.sources.sending import RecordedProviders
-from chartverse.sources.tables import read_attempts, read_landed, read_responses, read_table, read_tables
+from chartverse.sources.tables import read_attempts, read_responses, read_table, read_tables
 from chartverse.sources.workspace import Workspace
 
 # The requests per second at which each provider's recording is replayed.
@@ -82,10 +83,7 @@ def refetch_missing_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     import_lyrics(workspace, stored)
     refetch_lyrics(workspace, catalog, workspace.path("landed"), _recorded(spark, data_dir))
-
-    pending, landed = pending_tracks(catalog, stored), read_landed(spark, workspace.path("landed"))
-    effort = request_counts(plan_requests(pending, resolve_all(landed)), landed)
-    return lookup(changes_between(stored, workspace.lyrics.read()), effort, TRACK_KEY).selectExpr(
+    return lookup(changes_between(stored, workspace.lyrics.read()), read_effort(workspace), TRACK_KEY).selectExpr(
         *LYRICS_COLUMNS,
         "action = 'recovered' AS recovered",
         "zeroifnull(requests) AS requests",

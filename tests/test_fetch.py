@@ -16,7 +16,7 @@ import pytest
 from pyspark import cloudpickle
 
 from chartverse.operators import answers
-from chartverse.plans.fetch import fetch_all, fetch_missing, land_replies, publish_rounds, refetch_lyrics
+from chartverse.plans.fetch import fetch_all, fetch_missing, land_replies, publish_rounds, read_effort, refetch_lyrics
 from chartverse.plans.lyrics import import_lyrics, update_lyrics
 from chartverse.schemas import PAGE
 from chartverse.sources.providers import NO_REPLY, RateLimit, read_provider_settings
@@ -152,6 +152,7 @@ def test_a_refetch_decodes_each_response_once_and_finds_pages_landed_before(spar
     tracks = frame(spark, "catalog_tracks", [track("a", "Luna")])
     counts = refetch_lyrics(workspace, tracks, str(tmp_path / "run"), PROVIDERS).counts
     assert (counts["replies"], counts["recovered"]) == (3, 1)
+    assert tuples(read_effort(workspace), "uri", "requests", "given_up") == [("a", 4, 0)]
     assert decoded == Counter([*KNOWN, ("page", "/luna-lyrics")])
 
 
@@ -182,6 +183,7 @@ def test_a_refetch_fills_the_store_and_then_has_nothing_to_do(spark, workspace,
     counts = refetch_lyrics(workspace, tracks, str(tmp_path / "second"), PROVIDERS).counts
     assert [counts[name] for name in ("replies", "already_filled", "written")] == [0, 1, 0]
     assert workspace.lyrics.current() == version and not (tmp_path / "second").exists()
+    assert tuples(read_effort(workspace), "uri", "requests") == [("a", 4)]
 
 
 def test_planning_the_fetch_loop_resumes_after_the_last_worklist(spark, workspace, monkeypatch):
