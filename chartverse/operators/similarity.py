@@ -4,6 +4,10 @@ MinHash banding proposes candidates and the exact similarity decides, so no pair
 returned. Names with a long common part, such as one prolific artist, can crowd a band's bucket. Such a
 bucket is split by each name's rarest trigrams, which loses no qualifying pair (prefix filtering; Xiao et
 al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+
+Pairs that share a bucket grow with the square of the names, so they are judged where they meet: a bitmap of
+each name's trigrams bounds their overlap, and only pairs that can still qualify are shuffled on (Sandes et
+al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
 """
 
 from __future__ import annotations
@@ -16,13 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.frames import stack
-from chartverse.operators.keyed import drop_known, keep_known, lookup
+from chartverse.operators.frames import broadcast_if_small, compute_once, stack
+from chartverse.operators.keyed import drop_known, keep_known, keep_probably_known, lookup
 from chartverse.scratch import materialize
 
 # Loosens the bounds that prune candidates, so that rounding never prunes a pair exactly at the threshold.
 _ROUNDING = 1e-9
 
+# The buckets that one Bloom filter holds while passing about one in fifty of all others.
+_BUCKETS_PER_FILTER = 1 << 22
+
 
 def similar_names(
     left: DataFrame,
@@ -40,19 +47,23 @@ def similar_names(
     more pairs, or more names of one side, than ``crowd`` squared.
     """
     bands = math.ceil(math.log(miss_rate) / math.log1p(-min(threshold**band_width, 1 - miss_rate)))
-    names = _sketch_names(left, right, bands, band_width)
-    members = _bucket_members(names, threshold, crowd)
+    multipliers = np.random.default_rng(0).integers(2**32, size=(bands, band_width), dtype=np.uint32) | 1
+    names = _sketch_names(left, right)
+    members = _split_crowds(_bucket_members(names, multipliers), names, threshold, crowd)
 
-    needed_overlap = (F.col("left_size") + F.col("right_size")) * (threshold / (1 + threshold) - _ROUNDING)
+    sizes = F.col("left_size") + F.col("right_size")
+    needed_overlap = sizes * (threshold / (1 + threshold) - _ROUNDING)
+    # Each bit in which two bitmaps differ stands for at least one trigram that only one of the names has.
+    unshared = F.expr("bit_count(left_low_bits ^ right_low_bits) + bit_count(left_high_bits ^ right_high_bits)")
     candidates = (
         _side(members, "left")
         .join(_side(members, "right"), F.expr("left_bucket = right_bucket"))
-        .where(F.least("left_reach", "right_reach") >= needed_overlap)
+        .where(F.least("left_reach", "right_reach", (sizes - unshared) / 2) >= needed_overlap)
         .select("left_id", "right_id")
         .distinct()
     )
     pairs = candidates.join(_side(names, "left"), "left_id").join(_side(names, "right"), "right_id")
-    overlaps = pairs.withColumn("overlap", F.size(F.array_intersect("left_grams", "right_grams")))
+    overlaps = compute_once(pairs, "overlap", F.size(F.array_intersect(_grams("left_name"), _grams("right_name"))))
     similarity = F.expr("overlap / (left_size + right_size - overlap)")
     return overlaps.where(similarity >= threshold).select(
         "left_name", "right_name", similarity.alias("similarity")
@@ -63,64 +74,98 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return rows.where(F.col("side") == side).toDF(*(f"{side}_{name}" for name in rows.columns))
 
 
-def _sketch_names(left: DataFrame, right: DataFrame, bands: int, band_width: int) -> DataFrame:
-    """Give each distinct name of either side an ``id``, its set of ``grams`` and one bucket per band."""
+def _sketch_names(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Give each distinct name of either side an ``id``, and the ``size`` and bitmap of its set of trigrams.
+
+    Each trigram flips one of 128 bits, so a part that two names share never hides where they differ.
+    """
     sides = stack([left.selectExpr("'left' AS side", "name"), right.selectExpr("'right' AS side", "name")])
     names = sides.where("length(name) >= 3").distinct()
-    sketched = names.withColumn("sketch", _sketch("name", bands, band_width)).selectExpr(
+    hashed = compute_once(names, "hashes", F.transform(_grams("name"), lambda gram: F.hash(gram)))
+    flip = "(bits, place) -> bits ^ shiftleft(1L, place & 63)"
+    sketched = hashed.selectExpr(
         "side",
         "name",
         "monotonically_increasing_id() AS id",
-        "array_distinct(sketch.grams) AS grams",
-        "sketch.buckets",
+        "size(hashes) AS size",
+        f"aggregate(filter(hashes, place -> place < 0), 0L, {flip}) AS low_bits",
+        f"aggregate(filter(hashes, place -> place >= 0), 0L, {flip}) AS high_bits",
     )
-    return materialize(sketched.withColumn("size", F.size("grams")), "names")
+    return materialize(sketched, "names")
+
 
+def _bucket_members(names: DataFrame, multipliers: np.ndarray) -> DataFrame:
+    """One row per name and bucket, without most rows of the longer side that would meet nobody there.
 
-def _bucket_members(names: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """One row per name and bucket. ``reach`` bounds its overlap with a name that it meets only there."""
-    members = names.selectExpr("side", "id", "size", "size AS reach", "explode(buckets) AS bucket")
+    A Bloom filter of the shorter side's buckets drops those before any shuffle. It has a fixed size, so the
+    bands are taken in as many passes as keep it sparse.
+    """
+    lefts, rights = names.selectExpr("count_if(side = 'left')", "count_if(side = 'right')").first()
+    is_shorter = F.col("side") == ("left" if lefts <= rights else "right")
+    bands_per_pass = max(_BUCKETS_PER_FILTER // max(min(lefts, rights), 1), 1)
+
+    parts = []
+    for band in range(0, len(multipliers), bands_per_pass):
+        bucket = F.explode(_buckets("name", multipliers[band : band + bands_per_pass]))
+        members = names.withColumn("bucket", bucket).drop("name")
+        shorter = materialize(members.where(is_shorter), "members")
+        longer = keep_probably_known(members.where(~is_shorter), shorter.select("bucket"), "bucket")
+        parts += [shorter, materialize(longer, "members")]
+    return stack(parts)
+
+
+def _split_crowds(members: DataFrame, names: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Split the crowded buckets. ``reach`` bounds a member's overlap with a name that it meets only there."""
+    members = members.withColumn("reach", F.col("size"))
     load = F.expr("greatest(count_if(side = 'left'), 1) * greatest(count_if(side = 'right'), 1) AS load")
     crowded = materialize(members.groupBy("bucket").agg(load).where(F.col("load") > crowd**2), "crowded")
     if crowded.isEmpty():
         return members
 
     in_crowd = materialize(keep_known(members, crowded, ["bucket"]).drop("reach"), "in_crowd")
-    split = in_crowd.join(_rarest_grams(keep_known(names, in_crowd, ["id"]), threshold), "id")
+    crowded_names = materialize(keep_known(names.select("id", "size", "name"), in_crowd, ["id"]), "names")
+    split = in_crowd.join(_rarest_grams(crowded_names, threshold), "id")
     split = split.withColumn("bucket", F.xxhash64("bucket", "gram")).drop("gram")
     return stack([drop_known(members, crowded, ["bucket"]), materialize(split, "split")])
 
 
 def _rarest_grams(names: DataFrame, threshold: float) -> DataFrame:
     """For each name, enough of its rarest trigrams that any similar name must share one of them."""
-    grams = names.selectExpr("id", "size", "explode(grams) AS gram")
-    ranked = lookup(grams, grams.groupBy("gram").count(), ["gram"]).selectExpr(
+    sets = names.select("id", "size", _grams("name").alias("grams"))
+    counts = materialize(sets.selectExpr("explode(grams) AS gram").groupBy("gram").count(), "gram_counts")
+    # A name's trigrams travel as one row and are ranked where they land. A stated count keeps those tasks small.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grams = sets.repartition(partitions, "id").selectExpr("id", "size", "explode(grams) AS gram")
+    ranked = lookup(grams, broadcast_if_small(counts, "64"), ["gram"]).selectExpr(
         "*", "size + 1 - row_number() OVER (PARTITION BY id ORDER BY count, gram) AS reach"
     )
     in_prefix = F.col("reach") >= F.col("size") * (threshold - _ROUNDING)
     return ranked.where(in_prefix).select("id", "gram", "reach")
 
 
-def _sketch(name: str, bands: int, band_width: int) -> Column:
-    """A name's trigrams and buckets. Two names share a band's bucket with chance ``similarity ** width``."""
-    multipliers = np.random.default_rng(0).integers(2**32, size=(bands, band_width), dtype=np.uint32) | 1
+def _grams(name: str) -> Column:
+    """A name's set of trigrams. It is several times the name's size, so it is made where it is needed."""
+
+    def split(names):
+        grams, offsets = _trigrams(names)
+        return pa.ListArray.from_arrays(offsets, grams.view(np.int64))
+
+    return F.array_distinct(F.arrow_udf(split, "array<bigint>")(name))
+
+
+def _buckets(name: str, multipliers: np.ndarray) -> Column:
+    """A name's bucket per band, or row of ``multipliers``. Two names share it with chance ``similarity ** width``."""
 
     def sketch(names):
         grams, offsets = _trigrams(names)
         hashes = _scramble(grams).astype(np.uint32)
-        buckets = np.zeros((bands, len(names)), np.uint64)
+        buckets = np.zeros((len(multipliers), len(names)), np.uint64)
         for band, column in np.ndindex(multipliers.shape):
             least = np.minimum.reduceat(hashes * multipliers[band, column], offsets[:-1])
             buckets[band] = _scramble(buckets[band] ^ least)
-        lists = {
-            "grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
-            "buckets": pa.ListArray.from_arrays(
-                np.arange(len(offsets)) * bands, buckets.T.ravel().view(np.int64)
-            ),
-        }
-        return pa.StructArray.from_arrays(list(lists.values()), list(lists))
-
-    return F.arrow_udf(sketch, "struct<grams: array<bigint>, buckets: array<bigint>>")(name)
+        return pa.ListArray.from_arrays(np.arange(len(offsets)) * len(buckets), buckets.T.ravel().view(np.int64))
+
+    return F.arrow_udf(sketch, "array<bigint>")(name)
 
 
 def _trigrams(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:

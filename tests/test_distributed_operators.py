@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import groupby, pairwise, product
+from string import ascii_lowercase
 from unittest import mock
 
 import pyarrow as pa
@@ -145,3 +146,59 @@ def test_splitting_crowded_buckets_loses_no_pair(spark):
     assert split == plain
     assert ("abcdefghi", "abcdefghijkl", 0.7) in split
     assert set(split) <= similar and len(set(split)) == len(split) >= 0.99 * len(similar)
+
+
+def random_names(seed, count, length, ending=""):
+    rng = random.Random(seed)
+    return ["".join(rng.choices(ascii_lowercase, k=length)) + ending for _ in range(count)]
+
+
+def shuffled_rows(plan):
+    """The rows that all shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def pairs_and_shuffled_rows(spark, sides, **options):
+    frames = [scattered(spark, [{"name": name} for name in names]) for names in sides]
+    found = similar_names(*frames, 0.7, **options)
+    pairs = sorted((row.left_name, row.right_name) for row in found.collect())
+    return pairs, shuffled_rows(found._jdf.queryExecution().executedPlan())
+
+
+def test_pairs_that_share_only_an_artist_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = []
+    for count in (200, 800):
+        left, right = (random_names(seed, count, 10, " by one very busy artist") for seed in (1, 2))
+        pairs, rows = pairs_and_shuffled_rows(spark, [left, [*right, f"{left[0]}s"]], crowd=1000)
+        assert (left[0], f"{left[0]}s") in pairs
+        shuffled.append(rows)
+    assert 0 < shuffled[1] < 4.5 * shuffled[0]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_names_that_meet_nobody_are_not_shuffled_once_per_band(spark, configure, order):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    many = random_names(3, 2000, 30)
+    pairs, rows = pairs_and_shuffled_rows(spark, [[f"{name}s" for name in many[:5]], many][::order])
+    assert pairs == sorted((f"{name}s", name)[::order] for name in many[:5])
+    assert 0 < rows < 2 * len(many)
+
+
+def test_taking_the_bands_in_passes_loses_no_pair_of_any_length(spark, monkeypatch):
+    right = [name for length in (12, 42, 502) for name in random_names(length, 40, length)]
+    left = [name[: (len(name) - 2) * 7 // 10 + 2] for name in right]
+    grams = {name: values.grams(name) for name in [*left, *right]}
+    scored = ((a, b, values.jaccard(grams[a], grams[b])) for a, b in product(left, right))
+    similar = {pair for pair in scored if pair[2] >= 0.7}
+
+    sides = [scattered(spark, [{"name": name} for name in names]) for names in (left, right)]
+    at_once = tuples(similar_names(*sides, 0.7))
+    monkeypatch.setattr(similarity, "_BUCKETS_PER_FILTER", 20 * len(left))
+    assert tuples(similar_names(*sides, 0.7)) == at_once
+    assert set(at_once) <= similar and len(at_once) >= 0.98 * len(similar) > 80
