@@ -18,7 +18,7 @@ from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import FETCH_ORDER
 from chartverse.operators.search import with_best_hit
 from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, Responses
-from chartverse.scratch import cached
+from chartverse.scratch import cached, materialize, temporary_scratch
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming.runner import Stream
 
@@ -52,24 +52,27 @@ def keep_enriched(workspace: Workspace, catalog: DataFrame, responses: Responses
     """
     arriving = stack(decode_answers(rows, endpoint) for endpoint, rows in responses.items())
     answers = workspace.bucketed("live_current_answers", "request_key", _current).create(arriving.schema)
-    leads = workspace.bucketed("live_target_queries", "target", _distinct)
+    leads = workspace.bucketed("live_target_queries", "target", _distinct).create(_leads(arriving).schema)
     askers = workspace.bucketed("live_query_tracks", "query", _distinct)
     store = workspace.keyed("live_lyrics", TRACK_KEY)
 
     def enrich_anew(tracks: DataFrame, batch_id: int | None) -> None:
         with cached(tracks.drop("query", "bucket").distinct()) as each:
             searches = _by_hop(answers.find(track_queries(each).select("query"))).searches
-            with cached(searches):
-                texts = _by_hop(answers.find(searches.select("target"))).texts
+            with cached(searches), temporary_scratch(workspace.spark):
+                # The cascade joins the texts twice, and Spark reuses no shuffle that is fed by a cache.
+                texts = materialize(_by_hop(answers.find(searches.select("target"))).texts, "texts")
                 store.upsert(enrich(each, Answers(searches, texts)), batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         answers.append(batch, batch_id)
-        searches, texts = _by_hop(answers.read_last_batch())
-        answered = searches.selectExpr("request_key AS query", "target")
-        leads.append(answered.where("target IS NOT NULL"), batch_id)
-        queries = answered.unionByName(leads.find(texts.select("request_key"))).select("query")
-        enrich_anew(askers.find(queries), batch_id)
+        with cached(answers.read_last_batch().select(*REQUEST_KEY, "target")) as arrived:
+            searches, texts = _by_hop(arrived)
+            # Only earlier leads are looked up: the queries of this batch's own are among those answered.
+            answered, earlier = _leads(searches), leads.find(texts.select("request_key"))
+            leads.append(answered.where("target IS NOT NULL"), batch_id)
+            with cached(answered.unionByName(earlier).select("query").distinct()) as queries:
+                enrich_anew(askers.find(queries), batch_id)
 
     unstored = drop_known(catalog, store.read_unmerged(), TRACK_KEY) if store.exists() else catalog
     askers.append(track_queries(unstored))
@@ -104,6 +107,10 @@ def _by_hop(answers: DataFrame) -> Answers:
     return Answers(answers.where(is_search), answers.where(~is_search))
 
 
+def _leads(searches: DataFrame) -> DataFrame:
+    return searches.selectExpr("request_key AS query", "target")
+
+
 def _current(answers: DataFrame) -> DataFrame:
     return first_per_key(answers, REQUEST_KEY, [F.desc(name) for name in FETCH_ORDER])
 

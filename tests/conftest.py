@@ -74,3 +74,22 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def rows_read(spark):
+    """Count the rows that all tasks read from files while an action runs. A cached batch of rows counts as one."""
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(java.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, java.java.util.ArrayList())
+        return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    def during(action):
+        before = by_stage()
+        action()
+        return sum(rows for stage, rows in by_stage().items() if stage not in before)
+
+    return during
