@@ -14,7 +14,7 @@ from itertools import groupby
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -205,20 +205,35 @@ class BucketedTable(AppendTable):
     """A growing table in which a few values of ``key`` are found without reading the rest.
 
     Every file is sorted by a hash bucket of the key, so Parquet's statistics skip the pages of other buckets.
-    ``reduce`` drops superseded rows from whatever is written or found.
+    ``reduce`` drops superseded rows from whatever is written or found. Rows that differ in ``part`` go to different
+    files, so a filter that wants one part skips the files of the others.
     """
 
     max_folders = 32
     buckets = 4096
 
-    def __init__(self, spark: SparkSession, path: str, key: str, reduce: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        reduce: Callable[[DataFrame], DataFrame],
+        part: Column | None = None,
+    ):
         super().__init__(spark, path)
         self.key = key
         self._reduce = reduce
+        self._part = part
         self._bucket = F.pmod(F.hash(key), self.buckets)
 
     def stage(self, rows: DataFrame) -> Version:
-        return super().stage(self._reduce(rows).withColumn("bucket", self._bucket).sortWithinPartitions("bucket"))
+        bucketed = self._reduce(rows).withColumn("bucket", self._bucket)
+        if self._part is None:
+            return super().stage(bucketed.sortWithinPartitions("bucket"))
+        folder = uuid.uuid4().hex
+        parted = bucketed.withColumn("part", self._part).sortWithinPartitions("part", "bucket")
+        parted.write.partitionBy("part").parquet(f"{self._data.path}/{folder}")
+        return Version(bucketed.schema.jsonValue(), [folder])
 
     def create(self, schema: StructType) -> Self:
         return super().create(StructType(list(schema)).add("bucket", "integer"))
@@ -226,12 +241,15 @@ class BucketedTable(AppendTable):
     def find(self, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in the one column of ``keys``."""
         keys = keys.toDF(self.key).distinct()
-        touched = keys.agg(F.collect_set(self._bucket)).first()[0]
+        touched = keys.agg(F.collect_set(self._bucket)).first()[0] if self._folders() else []
         return self._reduce(keep_known(self.read_buckets(touched), keys, [self.key]))
 
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         return self.read().where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})").drop("bucket")
 
+    def _scan(self, version: Version, **options: str) -> DataFrame:
+        return super()._scan(version, recursiveFileLookup="true", **options)
+
 
 class KeyedTable(AppendTable):
     """A table with one row per key, for streams.

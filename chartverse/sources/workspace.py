@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chartverse.scratch import scratch_path
 from chartverse.sources.catalog_csv import CatalogCsv
@@ -108,5 +108,7 @@ class Workspace:
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), keys)
 
-    def bucketed(self, name: str, key: str, reduce: Callable[[DataFrame], DataFrame]) -> BucketedTable:
-        return BucketedTable(self.spark, self.path(name), key, reduce)
+    def bucketed(
+        self, name: str, key: str, reduce: Callable[[DataFrame], DataFrame], part: Column | None = None
+    ) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(name), key, reduce, part)

@@ -6,10 +6,12 @@ watermark. Each response is decoded where it is read, and neither state nor shuf
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartverse.operators.answers import FIRST_HOPS, Answers, decode_answers
+from chartverse.operators.answers import FIRST_HOPS, SECOND_HOPS, Answers, decode_answers
 from chartverse.operators.backfill import first_results, null_empty_lyrics, with_text, without_text
 from chartverse.operators.cascade import enrich, track_queries
 from chartverse.operators.frames import stack
@@ -17,7 +19,7 @@ from chartverse.operators.keyed import drop_known, first_per_key, overlay
 from chartverse.operators.pages import read_pages
 from chartverse.operators.responses import FETCH_ORDER
 from chartverse.operators.search import with_best_hit
-from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, Responses
+from chartverse.schemas import LYRICS_COLUMNS, REQUEST_KEY, TRACK_KEY, Endpoint, Responses
 from chartverse.scratch import cached, materialize, temporary_scratch
 from chartverse.sources.workspace import Workspace
 from chartverse.streaming.runner import Stream
@@ -49,9 +51,11 @@ def keep_enriched(workspace: Workspace, catalog: DataFrame, responses: Responses
     Three bucketed tables lead from a response to the tracks that it can change: the current answers, the queries
     that have led to each target, and the tracks that ask each query. A batch reads only its own buckets of these
     and reruns the cascade for the tracks it reaches. The catalog is read once, here, for tracks not yet stored.
+    Searches and texts are looked up one after the other, so they lie in separate files and neither reads the other.
     """
     arriving = stack(decode_answers(rows, endpoint) for endpoint, rows in responses.items())
-    answers = workspace.bucketed("live_current_answers", "request_key", _current).create(arriving.schema)
+    answers = workspace.bucketed("live_current_answers", "request_key", _current, part=_is_from(FIRST_HOPS))
+    answers.create(arriving.schema)
     leads = workspace.bucketed("live_target_queries", "target", _distinct).create(_leads(arriving).schema)
     askers = workspace.bucketed("live_query_tracks", "query", _distinct)
     store = workspace.keyed("live_lyrics", TRACK_KEY)
@@ -103,8 +107,12 @@ def _newest(*columns: str, among: str = "true") -> Column:
 
 
 def _by_hop(answers: DataFrame) -> Answers:
-    is_search = F.col("kind").isin([endpoint.kind for endpoint in FIRST_HOPS])
-    return Answers(answers.where(is_search), answers.where(~is_search))
+    # Parquet can skip a file for a list of wanted kinds, but not for the negation of one.
+    return Answers(answers.where(_is_from(FIRST_HOPS)), answers.where(_is_from(SECOND_HOPS)))
+
+
+def _is_from(endpoints: Sequence[Endpoint]) -> Column:
+    return F.col("kind").isin([endpoint.kind for endpoint in endpoints])
 
 
 def _leads(searches: DataFrame) -> DataFrame:
