@@ -17,12 +17,20 @@ _HAS_TEXT = "coalesce(lyrics != '', false)"
 
 
 def measure_files(charts: DataFrame) -> DataFrame:
-    """Per chart file, its ``row_count``, its distinct ``lines`` and whether a new edition has ``replaced`` it."""
-    files = charts.where(F.col("dataset").isin(*DATASETS)).groupBy(*FILE_KEY)
+    """Per chart file, its ``row_count``, its distinct ``lines`` and whether a new edition has ``replaced`` it.
+
+    The ``folder_no`` in which a file's rows are stored is passed on.
+    """
+    files = charts.where(F.col("dataset").isin(*DATASETS)).groupBy(*FILE_KEY, "folder_no")
     sized = files.agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT line_no) AS lines"))
     return sized.selectExpr("*", "dataset = 'old' AND count(*) OVER (PARTITION BY source_file) > 1 AS replaced")
 
 
+def outdated_files(files: DataFrame) -> DataFrame:
+    """The old ``files`` whose stored rows give way to those of ``moving_lines``."""
+    return select_dataset(files, "old").where("replaced OR row_count > lines")
+
+
 def moving_lines(charts: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of the new ``files`` and of the old ones that stay but have repeated rows, each line once.
 

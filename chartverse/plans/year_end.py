@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from chartverse.operators.catalog import unique_tracks
-from chartverse.operators.year_end import measure_files, moving_lines, moving_lyrics, moving_tracks
+from chartverse.operators.year_end import measure_files, moving_lines, moving_lyrics, moving_tracks, outdated_files
 from chartverse.plans.counts import counting, job
 from chartverse.schemas import DATASETS, FILE_KEY, TRACK_KEY
 from chartverse.scratch import materialize
@@ -40,20 +40,22 @@ def close_year(workspace: Workspace, run_id: str | None = None) -> dict[str, int
 def fold_charts(workspace: Workspace) -> dict[str, int]:
     """Add the new chart files to the old ones. Only the loads with a replaced or repeating file are rewritten."""
     charts = workspace.charts.read(*DATASETS)
-    files = materialize(measure_files(charts), "chart-files")
+    files = materialize(measure_files(workspace.charts.read_located(*DATASETS)), "chart-files")
     counts = files.selectExpr(
         "zeroifnull(sum(lines) FILTER (WHERE dataset = 'new')) AS charts_moved",
         "zeroifnull(sum(row_count - IF(replaced, 0, lines))) AS charts_dropped",
     ).first()
     if any(counts):
-        workspace.charts.upsert_groups(moving_lines(charts, files), FILE_KEY)
+        workspace.charts.upsert_groups(moving_lines(charts, files), FILE_KEY, outdated_files(files))
     return counts.asDict()
 
 
 @job
 def renew_baseline(workspace: Workspace) -> dict[str, int]:
     """Replace the baseline by the tracks of the old charts."""
-    return {"baseline": workspace.baseline.publish(unique_tracks(workspace.charts.read("old"))).read().count()}
+    tracks, counts = counting(unique_tracks(workspace.charts.read("old")), baseline="true")
+    workspace.baseline.publish(tracks)
+    return counts.get
 
 
 @job
@@ -71,8 +73,9 @@ def fold_lyrics(workspace: Workspace) -> dict[str, int]:
     """Add the new store's winning rows to the old one. Of a uri in both, the losing row counts as dropped."""
     store = workspace.lyrics
     before = store.read(*DATASETS)
-    moving = materialize(moving_lyrics(before), "moving-lyrics")
-    if moved := moving.count():
+    winning, counts = counting(moving_lyrics(before), moved="true")
+    moving = materialize(winning, "moving-lyrics")
+    if moved := counts.get["moved"]:
         store.upsert_groups(moving, TRACK_KEY)
     return {"lyrics_moved": moved, "lyrics_dropped": before.count() - store.read("old").count()}
 

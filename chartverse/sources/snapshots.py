@@ -116,6 +116,16 @@ class PartitionedTable(SnapshotTable):
         wanted = [name for name in version.folders if not partitions or _partition_value(name) in partitions]
         return self._scan_partitions(replace(version, folders=wanted))
 
+    def read_located(self, *partitions: str) -> DataFrame:
+        """Read the named partitions, with each row's ``folder_no``, which holds until the next write."""
+        version = self.current()
+        scans = [
+            self._scan_partitions(replace(version, folders=[name])).withColumn("folder_no", F.lit(number))
+            for number, name in enumerate(version.folders)
+            if _partition_value(name) in partitions
+        ]
+        return stack(scans) if scans else self._scan(replace(version, folders=[])).withColumn("folder_no", F.lit(0))
+
     def stage(self, rows: DataFrame, *, always: Iterable[str] = ()) -> Version:
         """Write ``rows`` unseen. The partitions in ``always`` exist afterwards even without rows."""
         write = uuid.uuid4().hex
@@ -136,10 +146,17 @@ class PartitionedTable(SnapshotTable):
         self._data.make(folder)
         self.commit_partitions(replace(self.current(), folders=[folder]))
 
-    def upsert_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of the stored rows with their keys, rewriting only folders that have some."""
+    def upsert_groups(self, rows: DataFrame, keys: Sequence[str], shared: DataFrame | None = None) -> None:
+        """Add ``rows`` in place of the stored rows with their keys, rewriting only folders that have some.
+
+        A group thus stays within one folder. A caller that knows from ``read_located`` which stored keys occur in
+        ``rows`` gives them as ``shared``, with their ``folder_no``. This saves the search for the folders.
+        """
         version = self.current()
-        touched = self._folders_holding(rows.select(*keys).distinct())
+        if shared is None:
+            touched = self._folders_holding(rows.select(*keys).distinct())
+        else:
+            touched = [version.folders[number] for number in shared.agg(F.collect_set("folder_no")).first()[0]]
         affected = self._scan_partitions(replace(version, folders=touched))
         staged = self.stage(replace_groups(affected, rows, keys))
         kept = [folder for folder in version.folders if folder not in touched]

@@ -7,7 +7,7 @@ import pytest
 from chartverse.cli import main
 from chartverse.plans.catalog import import_catalog, update_catalog
 from chartverse.plans.lyrics import import_lyrics
-from chartverse.plans.year_end import close_year
+from chartverse.plans.year_end import close_year, fold_charts
 from chartverse.schemas import FILE_KEY
 from chartverse.sources.catalog_csv import CatalogCsv
 from chartverse.sources.snapshots import MissingTableError
@@ -130,6 +130,30 @@ def test_a_run_that_stops_twice_ends_in_the_same_tables(year, monkeypatch):
     assert all(counts[name] == count for name, count in COUNTS.items() if not name.startswith("lyrics"))
 
 
+def test_folding_charts_reads_a_load_only_to_measure_and_to_move_it(spark, workspace, rows_read):
+    history = [line(f"t{number}", "Luna", "old", "first.csv", 0, line_no=number) for number in range(300)]
+    arrivals = [line(f"t{number}", "Sol", "new", "second.csv", 1, line_no=number) for number in range(300)]
+    workspace.charts.publish(frame(spark, "chart_rows", [*history, *arrivals, arrivals[0]]))
+    assert rows_read(lambda: fold_charts(workspace)) < 3 * len(history + arrivals)
+    assert workspace.charts.read("old").count() == 600
+
+
+def test_only_loads_with_an_outdated_file_are_rewritten_also_for_null_names(spark, workspace):
+    loads = [
+        [line("kept", "Luna", "old", "first.csv", 0)],
+        [line("withdrawn", "Mar", "old", None, 1), line("beside", "Mar", "old", "second.csv", 1)],
+        [line(None, "Sol", "old", "third.csv", 2, line_no=None)] * 2,
+        [line("edited", "Mar", "new", None, 1)],
+    ]
+    untouched = workspace.charts.publish(frame(spark, "chart_rows", loads[0])).current().folders
+    for load in loads[1:]:
+        workspace.charts.upsert_groups(frame(spark, "chart_rows", load), FILE_KEY)
+    before = workspace.charts.current().folders
+    fold_charts(workspace)
+    assert tuples(workspace.charts.read("old"), "uri") == [(None,), ("beside",), ("edited",), ("kept",)]
+    assert [name for name in workspace.charts.current().folders if name in before and "=old" in name] == untouched
+
+
 def test_nothing_changes_if_a_table_is_missing(spark, workspace):
     before = workspace.charts.publish(frame(spark, "chart_rows", CHARTS)).current()
     with pytest.raises(MissingTableError, match="catalog"):
